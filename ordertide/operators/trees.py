@@ -66,6 +66,36 @@ def tree_values(forest: Forest, rows: np.ndarray) -> np.ndarray:
     return values
 
 
+def feature_credits(forest: Forest, rows: np.ndarray) -> np.ndarray:
+    """Per row and feature, the change in value over the moves that the feature decided, averaged over trees."""
+    credits = np.zeros(rows.shape)
+    for chunk in chunks(forest, len(rows)):
+        part = credits[chunk].reshape(-1)
+        for walk, parent, child in moves(forest, rows[chunk]):
+            cell = walk // len(forest.roots) * rows.shape[1] + forest.feature.take(parent)
+            part += np.bincount(cell, forest.value.take(child) - forest.value.take(parent), len(part))
+    return credits / len(forest.roots)
+
+
+def roll_forward(
+    forest: Forest, recent: np.ndarray, calendar: np.ndarray, spans: list[tuple[int, int]], whole: bool
+) -> np.ndarray:
+    """Forecast many series one day at a time, shaped series by days.
+
+    A day's features are its ``calendar`` values, then for each span the mean of the values that many rows
+    back. The means skip NaN and are 0 if nothing is left.
+    """
+    reach = recent.shape[1]
+    values = np.hstack([np.nan_to_num(recent), np.zeros(calendar.shape[:2])])
+    known = np.hstack([~np.isnan(recent), np.ones(calendar.shape[:2])])
+    for day in range(reach, values.shape[1]):
+        windows = (slice(day - farthest, day - nearest + 1) for farthest, nearest in spans)
+        means = [values[:, rows].sum(axis=1) / np.maximum(known[:, rows].sum(axis=1), 1) for rows in windows]
+        forecast = tree_values(forest, np.column_stack([calendar[:, day - reach], *means])).mean(axis=1)
+        values[:, day] = np.rint(forecast) if whole else forecast
+    return values[:, reach:]
+
+
 def prediction_interval(values: np.ndarray, level: float) -> np.ndarray:
     """Lower and upper percentile of each row's tree values, linearly interpolated."""
     tail = (100 - 100 * level) / 2

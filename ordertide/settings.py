@@ -69,8 +69,9 @@ class OrderMapping:
 class ForestSettings:
     """A bootstrapped, squared-error random forest that considers every feature at every split.
 
-    Without ``max_depth``, a series' own trees grow until their leaves are pure, and trees shared by
-    many series stop at a default depth. ``holdout_share`` of every series is kept out of training, and
+    Every series gets forests of its own unless ``shared`` asks for one per metric over all series.
+    Without ``max_depth``, a series' own trees grow until their leaves are pure, and shared trees stop
+    at a default depth. ``holdout_share`` of every series is kept out of training, and
     ``interval_level`` is the share of tree values that a prediction interval spans.
     """
 
@@ -80,6 +81,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     holdout_share: float = 0.2
     interval_level: float = 0.95
+    shared: bool = False
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:

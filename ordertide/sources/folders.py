@@ -1,0 +1,79 @@
+"""Bookkeeping in a folder on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed through Hadoop's file system API. Names are relative to it.
+
+    An instance deletes only entries that it created itself, so pointing a job at the wrong place never
+    destroys anything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._hadoop_path(path)
+        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created: set[str] = set()
+        self.location: str = self._system.makeQualified(root).toString()
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._entry(name))
+
+    def names(self, name: str) -> list[str]:
+        """The entries of a subfolder, without hidden ones; none if it does not exist."""
+        entries = self._system.listStatus(self._entry(name)) if self.has(name) else []
+        return sorted(found for entry in entries if not (found := entry.getPath().getName()).startswith(("_", ".")))
+
+    def new_name(self, prefix: str) -> str:
+        """Reserve a name that nothing else uses. Only what is written under such a name can be discarded."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._created.add(name)
+        return name
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry to a name that is not taken."""
+        if self.has(new_name):
+            raise FileExistsError(self.path(new_name))
+        self._system.mkdirs(self._entry(new_name).getParent())
+        if not self._system.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
+        self._created.discard(name)
+
+    def discard(self, name: str) -> None:
+        """Delete an entry if this instance created it, and leave it alone otherwise."""
+        if name in self._created:
+            self._system.delete(self._entry(name), True)
+            self._created.remove(name)
+
+    def read_record(self, name: str) -> Any:
+        stream = self._system.open(self._entry(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_record(self, name: str, value: Any) -> None:
+        """Write a small JSON file that appears whole or not at all. Fails if the name is taken."""
+        draft = self.new_name("_draft")
+        stream = self._system.create(self._entry(draft), False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        try:
+            self.rename(draft, name)
+        finally:
+            self.discard(draft)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path(name))
