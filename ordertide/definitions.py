@@ -11,6 +11,10 @@ from importlib.resources import files
 
 
 def sql_definition(package: str, name: str) -> str:
-    """The named statement, with each ``{fragment}`` replaced by that file of ``plans/sql/fragments``."""
-    text = files("ordertide").joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{(\w+[a-z])\}", lambda name: f"({sql_definition('plans', f'fragments/{name[1]}')})", text)
+    """The named statement of a package, ready to run."""
+    return with_fragments(files("ordertide").joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_fragments(sql: str) -> str:
+    """Replace each ``{name}`` by that file of ``plans/sql/fragments``, as a subquery."""
+    return re.sub(r"\{([a-z_]+)\}", lambda name: f"({sql_definition('plans', 'fragments/' + name[1])})", sql)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import CALENDAR_FIELDS
 from ordertide.functions.numbers import or_zero
 from ordertide.operators.series import daily_series, in_date_order, weekly_series
+from ordertide.session import spread
 from ordertide.settings import METRICS, STORE, StatusCodes
 
 # A table with a ``holiday_date`` column, or the (month, day) pairs that are holidays in every year.
@@ -98,21 +99,25 @@ def feature_table(series: DataFrame, holidays: Holidays, grain: Grain, keys: Seq
 
 
 def metric_rows(series: DataFrame, keys: Sequence[str] = STORE, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """One row per series, period and ``metric``, with the metric's value as ``label``."""
-    return series.unpivot([*keys, "period"], list(metrics), "metric", "label")
+    """One row per series, period and ``metric``, with the metric's value as ``label``.
 
+    The rows are partitioned by series and metric. Features, holdout, horizon and models all work within
+    those, so this is the only shuffle between a series and its predictions.
+    """
+    return spread(series.unpivot([*keys, "period"], list(metrics), "metric", "label"), *keys, "metric")
 
-def training_matrix(labels: DataFrame, holidays: Holidays, grain: Grain, keys: Sequence[str] = STORE) -> DataFrame:
-    """Give ``metric_rows`` their features. Missing values become 0 only after the means have skipped them."""
+
+def with_means(labels: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
+    """Give ``metric_rows`` their moving averages. Missing values become 0 only after the means have skipped them."""
     means = moving_averages("label", [*keys, "metric"])
-    return with_calendar(labels, holidays, grain.calendar).select(
-        *keys,
-        "period",
-        "metric",
-        *grain.calendar,
-        *(or_zero(mean).alias(name) for name, mean in means.items()),
-        or_zero("label").alias("label"),
-    )
+    filled = (or_zero(value).alias(name) for name, value in {**means, "label": "label"}.items())
+    return labels.select(*keys, "period", "metric", *filled)
+
+
+def training_matrix(labels: DataFrame, holidays: Holidays, grain: Grain, keys: Sequence[str] = STORE) -> DataFrame:
+    """Give ``metric_rows`` all their features, in the order in which models take them. No value is null."""
+    rows = with_calendar(with_means(labels, keys), holidays, grain.calendar)
+    return rows.select(*keys, "period", "metric", *grain.features, "label")
 
 
 def last_period(series: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
@@ -130,20 +135,30 @@ def horizon(anchors: DataFrame, grain: Grain) -> DataFrame:
 
 
 def horizon_features(series: DataFrame, holidays: Holidays, grain: Grain, keys: Sequence[str] = STORE) -> DataFrame:
-    """Each series' future periods, ready for scoring.
-
-    Their moving averages are unknown and set to 0. A forest reads that as a very quiet period, which biases
-    forecasts low; the recursive forecasts feed their own predictions back instead.
-    """
+    """Each series' future periods alone, with the features that ``append_future`` leads to."""
     future = horizon(last_period(series, keys), grain).select(*keys, "period", "last_period")
     return with_calendar(future, holidays, grain.calendar).withColumns({name: F.lit(0.0) for name in MEANS})
 
 
-def append_future(history: DataFrame, future: DataFrame) -> DataFrame:
-    """Follow a training matrix with the horizon's rows for each metric, telling them apart by ``is_future``."""
-    per_metric = future.drop("last_period").withColumn("metric", F.explode(F.lit(list(METRICS))))
-    return history.withColumn("is_future", F.lit(False)).unionByName(
-        per_metric.withColumn("is_future", F.lit(True)), allowMissingColumns=True
+def append_future(history: DataFrame, grain: Grain, keys: Sequence[str] = STORE) -> DataFrame:
+    """Let the last row of each series and metric generate the horizon's rows, which are marked ``is_future``.
+
+    Their moving averages are set to 0 and all else is null. A forest reads those zeros as a very quiet period,
+    which biases forecasts low; the recursive forecasts feed their own predictions back instead.
+    """
+    series = [*keys, "metric"]
+    is_last = F.lead("period").over(in_date_order(series)).isNull()
+    is_future = F.col("lead_days") > 0
+    unknown = {name: 0.0 if name in MEANS else None for name in history.columns if name not in (*series, "period")}
+    return (
+        history.withColumn("reach", F.when(is_last, F.datediff(grain.horizon_end("period"), "period")).otherwise(0))
+        .withColumn("lead_days", F.explode(F.sequence(F.lit(0), "reach", F.lit(grain.step_days))))
+        .select(
+            *series,
+            F.date_add("period", "lead_days").alias("period"),
+            is_future.alias("is_future"),
+            *(F.when(is_future, value).otherwise(F.col(name)).alias(name) for name, value in unknown.items()),
+        )
     )
 
 

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import wall_clock
 from ordertide.functions.numbers import round_forecast
 from ordertide.operators import series_forests, shared_forests
-from ordertide.operators.features import Grain, Holidays, append_future, horizon_features, metric_rows, training_matrix
+from ordertide.operators.features import Grain, Holidays, append_future, metric_rows, with_calendar, with_means
 from ordertide.operators.holdout import split_holdout
 from ordertide.settings import DEFAULT_FOREST, FORECASTS, METRICS, ForestSettings
 
 
-def split_matrix(
-    series: DataFrame, holidays: Holidays, grain: Grain, keys: Sequence[str], settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
-    """The series' training matrix with its held-out periods marked."""
-    matrix = training_matrix(metric_rows(series, keys), holidays, grain, keys)
-    return split_holdout(matrix, keys, settings).drop("series_rows", "holdout_rows")
+def split_history(series: DataFrame, keys: Sequence[str], settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """One row per series, period and metric with its moving averages and label, held-out periods marked."""
+    history = with_means(metric_rows(series, keys), keys)
+    return split_holdout(history, keys, settings).drop("series_rows", "holdout_rows")
 
 
 def predict_series(
@@ -30,10 +28,9 @@ def predict_series(
     """Fit a forest per metric, and predict every period of each series' history and horizon.
 
     Gives one row per series, period and metric. Forests learn from the periods that are not held out and
-    are never refitted on the rest. ``series`` is read twice, so callers materialize one that is costly.
+    are never refitted on the rest.
     """
-    history = split_matrix(series, holidays, grain, keys, settings)
-    matrix = append_future(history, horizon_features(series, holidays, grain, keys))
+    matrix = with_calendar(append_future(split_history(series, keys, settings), grain, keys), holidays, grain.calendar)
     if not settings.shared:
         return series_forests.fit_and_score(matrix, keys, grain.features, settings)
     features = (*grain.features, shared_forests.SERIES_LEVEL)

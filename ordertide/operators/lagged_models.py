@@ -22,7 +22,7 @@ from ordertide.operators.features import LAGGED_FEATURES, LOOKBACKS, Holidays
 from ordertide.operators.recursion import forecast_recursively
 from ordertide.operators.saved_forests import load_forests
 from ordertide.operators.shared_forests import fit_forest, node_table, on_demand_grid, predict, training_set
-from ordertide.session import concurrently
+from ordertide.session import concurrently, spread
 from ordertide.settings import DEFAULT_FOREST, STORE, ForestSettings
 
 # Scaled daily counts are mostly noise around a few calendar effects, which shallow trees already capture.
@@ -53,7 +53,7 @@ def _in_orders(prediction: str) -> Column:
 
 def forecast_stores(rows: DataFrame, holidays: Holidays, settings: ForestSettings = SCALED_FOREST) -> DataFrame:
     """Each store's next six months from one shared forest. Lookbacks past the last day use earlier forecasts."""
-    scaled = scale_by_store(rows)
+    scaled = scale_by_store(spread(rows, *STORE))
     with training_set(scaled, STORE, LAGGED_FEATURES) as train:
         if train is None:
             return rows.select(*STORE, "period", F.lit(0).alias("lead_days"), F.lit(0.0).alias("total_forecast"))

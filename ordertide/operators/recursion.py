@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.features import DAILY, Grain, Holidays, Lookback, feature_array, horizon, with_calendar
 from ordertide.operators.saved_forests import SavedForests
-from ordertide.session import spread
 
 
 def forecast_recursively(
@@ -32,10 +31,8 @@ def forecast_recursively(
     reach = max(lookback.farthest for lookback in lookbacks.values())
     values = F.sort_array(F.collect_list(F.struct("period", F.col("label").cast("double").alias("label"))))["label"]
     padded = F.concat(F.array_repeat(F.lit(None).cast("double"), reach), values)
-    anchors = (
-        spread(labels, *series)
-        .groupBy(*series)
-        .agg(F.max("period").alias("last_period"), F.slice(padded, -reach, reach).alias("recent"))
+    anchors = labels.groupBy(*series).agg(
+        F.max("period").alias("last_period"), F.slice(padded, -reach, reach).alias("recent")
     )
     days = F.sort_array(F.collect_list(F.struct("period", feature_array(calendar).alias("cells"))))["cells"]
     packed = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import day_of, week_ending
 from ordertide.functions.numbers import or_zero
 from ordertide.functions.predicates import first_that_applies, is_settled, present
+from ordertide.session import spread
 from ordertide.settings import METRICS, ORDER_CODES, STORE, SUMMARY_CODES, StatusCodes
 
 
@@ -98,7 +99,7 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], value: str, step_days: int =
 
 def daily_totals(orders: DataFrame) -> DataFrame:
     """Each store's counted orders on every day from its first to its last, 0 on days without any."""
-    return fill_gaps(order_series(orders), STORE, "total").drop("is_filled")
+    return fill_gaps(spread(order_series(orders), *STORE), STORE, "total").drop("is_filled")
 
 
 def weekly_status_sums(summary: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from ordertide.operators.batches import SCORES, as_matrix, scores
 from ordertide.operators.features import feature_array
 from ordertide.operators.trees import grow, tree_values
-from ordertide.session import spread
 from ordertide.settings import ForestSettings
 
 
@@ -40,9 +39,9 @@ def fit_and_score(
         known = series["is_holdout"].is_valid().to_numpy()
         held = series["is_holdout"].fill_null(False).to_numpy()
         train = known & ~held if np.any(known & ~held) else known
-        values = tree_values(grow(rows[train], labels[train], settings), rows)
+        values = np.hstack([tree_values(part, rows) for part in grow(rows[train], labels[train], settings)])
         columns = [*series.drop_columns("features").columns, *scores(values, settings.interval_level, held).flatten()]
         return pa.table(columns, names=schema.names)
 
     packed = matrix.select(*carried.names, feature_array(features).alias("features"))
-    return spread(packed, *keys, "metric").groupBy(*keys, "metric").applyInArrow(fit_one, schema)
+    return packed.groupBy(*keys, "metric").applyInArrow(fit_one, schema)

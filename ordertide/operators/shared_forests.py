@@ -20,7 +20,7 @@ from ordertide.functions.numbers import or_zero
 from ordertide.operators.batches import SCORES
 from ordertide.operators.features import LOOKBACKS, MEANS
 from ordertide.operators.saved_forests import load_forests
-from ordertide.session import cached, concurrently, materialize, new_folder, spread
+from ordertide.session import cached, concurrently, materialize, new_folder
 from ordertide.settings import METRICS, ForestSettings
 
 # Depth bounds the model, and with it what MLlib collects and broadcasts, whatever the number of rows.
@@ -166,7 +166,7 @@ def fit_and_score(
 ) -> DataFrame:
     """Like ``series_forests.fit_and_score``, with one forest per metric for all series together."""
     spark = matrix.sparkSession
-    matrix = materialize(spread(matrix, *keys, "metric"))
+    matrix = materialize(matrix)
 
     def fit_metric(metric: str) -> DataFrame | None:
         rows = on_demand_grid(matrix.where((F.col("metric") == metric) & ~F.col("is_holdout")))

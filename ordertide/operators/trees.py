@@ -98,79 +98,101 @@ def roll_forward(
 
 def prediction_interval(values: np.ndarray, level: float) -> np.ndarray:
     """Lower and upper percentile of each row's tree values, linearly interpolated."""
-    tail = (100 - 100 * level) / 2
-    return np.percentile(np.sort(values, axis=1), [tail, 100 - tail], axis=1)
+    ordered = np.sort(values, axis=1)
+    position = np.array([1 - level, 1 + level]) / 2 * (values.shape[1] - 1)
+    below, above = ordered[:, np.floor(position).astype(int)], ordered[:, np.ceil(position).astype(int)]
+    return (below + (above - below) * (position % 1)).T
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> Forest:
-    """Fit a forest on one series, extending all of its trees by one level per pass.
-
-    A sample is a row as drawn into one tree's bootstrap. ``order`` lists the samples once per feature,
-    grouped by node and ascending in that feature, so running sums price every possible split.
-    """
+def grow(rows: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> Iterator[Forest]:
+    """Fit a forest on one series. It comes in parts, each of as many trees as the processor's cache holds."""
     random = np.random.default_rng(settings.seed)
     draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), size=settings.trees)
-    tree, row = np.nonzero(draws)
-    weight, label = draws[tree, row].astype(float), labels[row]
-    varying = np.flatnonzero(np.ptp(rows, axis=0) > 0) if np.ptp(rows, axis=0).any() else np.array([0])
-    cells = np.ascontiguousarray(rows[row][:, varying].T)
-    order = np.stack([np.lexsort((column, tree)) for column in cells])
-    sizes = np.bincount(tree)
-
-    levels, first_id = [], 0
-    while len(sizes):
-        ids = first_id + np.arange(len(sizes))
-        first_id += len(sizes)
-        starts = np.cumsum(sizes) - sizes
-        own_weight, own_label = weight.take(order[0]), label.take(order[0])
-        mean = np.add.reduceat(own_weight * own_label, starts) / np.add.reduceat(own_weight, starts)
+    for part in np.array_split(draws, min(settings.trees, 1 + draws.size // WALKS_PER_CHUNK)):
+        yield grow_trees(rows, labels, part, settings, random)
+
+
+def grow_trees(
+    rows: np.ndarray, labels: np.ndarray, draws: np.ndarray, settings: ForestSettings, random: np.random.Generator
+) -> Forest:
+    """Grow one tree per row of ``draws``, which tells how often its bootstrap drew each row, a level per pass.
+
+    A sample is a row as drawn into one tree. A bin gathers a node's samples that have one value of one
+    feature. Bins stay ordered by node, feature and value, so running sums over them price every split exactly.
+    """
+    varying = np.flatnonzero(np.ptp(rows, axis=0)) if np.ptp(rows, axis=0).any() else np.array([0])
+    values, ranks = zip(*(np.unique(rows[:, feature], return_inverse=True) for feature in varying))
+    counts, width = np.array([len(distinct) for distinct in values]), len(varying)
+    values, column_of = np.concatenate(values), np.repeat(np.arange(width), counts)
+
+    node, row = np.nonzero(draws)
+    weight, label = draws[node, row].astype(float), labels[row]
+    bins = (np.column_stack(ranks) + np.cumsum(counts) - counts)[row] + node[:, None] * len(values)
+    bin_node, bin_value = np.divmod(np.arange(len(draws) * len(values)), len(values))
+
+    levels, ids = [], np.arange(len(draws))
+    while len(ids):
+        node_weight = np.bincount(node, weight)
+        mean = np.bincount(node, weight * label) / node_weight
         feature, threshold, children = np.zeros_like(ids), np.zeros(len(ids)), np.column_stack([ids, ids])
         levels.append((feature, threshold, children, mean))
 
-        mixed = np.maximum.reduceat(own_label, starts) > np.minimum.reduceat(own_label, starts)
-        if not mixed.any() or len(levels) - 1 == settings.max_depth:
+        residual = weight * (label - mean.take(node))
+        is_mixed = np.bincount(node, np.abs(residual)) > 1e-9
+        if not is_mixed.any() or len(levels) - 1 == settings.max_depth:
             break
-        order, sizes = order.compress(np.repeat(mixed, sizes), axis=1), sizes[mixed]
-        column, cut, left_size = _best_splits(cells, weight, label, order, sizes, mean[mixed], settings, random)
-        found = left_size > 0
-        split = np.flatnonzero(mixed)[found]
-        feature[split], threshold[split] = varying[column[found]], cut[found]
-        children[split] = first_id + np.arange(2 * len(split)).reshape(2, -1).T
-
-        if not found.all():
-            order = order.compress(np.repeat(found, sizes), axis=1)
-        sizes, left_size = sizes[found], left_size[found]
-        goes_left = np.empty(len(label), dtype=bool)
-        goes_left[order[0]] = cells[np.repeat(column[found], sizes), order[0]] <= np.repeat(cut[found], sizes)
-        left = goes_left.take(order).ravel()
-        order = np.hstack([order.compress(side).reshape(len(cells), -1) for side in (left, ~left)])
-        sizes = np.concatenate([left_size, sizes - left_size])
-    return Forest(np.arange(settings.trees), *map(np.concatenate, zip(*levels)))
-
-
-def _best_splits(cells, weight, label, order, sizes, mean, settings, random):
-    """Per node, the column, threshold and left-hand sample count that remove most squared error.
-
-    The count is 0 where no split is allowed. Equally good columns are chosen between at random.
+        kept = np.flatnonzero(is_mixed.take(node))
+        node, weight, label, residual, bins = (array.take(kept, 0) for array in (node, weight, label, residual, bins))
+
+        bin_weight = np.bincount(bins.ravel(), np.repeat(weight, width))
+        used = np.flatnonzero(bin_weight > 0)
+        renumbered = np.empty(len(bin_weight), dtype=np.intp)
+        renumbered[used] = np.arange(len(used))
+        bins, bin_node, bin_value = renumbered.take(bins), bin_node.take(used), bin_value.take(used)
+        bin_residual = np.bincount(bins.ravel(), np.repeat(residual, width))
+        group_weight = np.repeat(node_weight * is_mixed, width)
+        group = bin_node * width + column_of.take(bin_value)
+        best = _best_bins(bin_node, group, group_weight, bin_weight.take(used), bin_residual, settings, random)
+
+        split, column = bin_node[best], column_of[bin_value[best]]
+        feature[split], threshold[split] = varying[column], (values[bin_value[best]] + values[bin_value[best + 1]]) / 2
+        ids = ids[-1] + 1 + np.arange(2 * len(split))
+        children[split] = ids.reshape(2, -1).T
+
+        # All left children come first and keep their parents' bins; right children get a copy of them.
+        place = np.full(len(mean), -1)
+        place[split] = np.arange(len(split))
+        node = place.take(node)
+        if len(split) < np.count_nonzero(is_mixed):
+            node, weight, label, bins = (array[node >= 0] for array in (node, weight, label, bins))
+        goes_right = bins.take(np.arange(len(node)) * width + column.take(node)) > best.take(node)
+        node += goes_right * len(split)
+        bins += (goes_right * len(used))[:, None]
+        bin_node = place.take(bin_node)
+        bin_node, bin_value = np.concatenate([bin_node, bin_node + len(split)]), np.concatenate([bin_value, bin_value])
+    return Forest(np.arange(len(draws)), *map(np.concatenate, zip(*levels)))
+
+
+def _best_bins(
+    node: np.ndarray,
+    group: np.ndarray,
+    group_weight: np.ndarray,
+    weight: np.ndarray,
+    residual: np.ndarray,
+    settings: ForestSettings,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """For each node that can be split, the bin after which a cut removes most squared error.
+
+    A group is the bins of one node and feature. Its residuals add up to 0, so their running sum restarts by
+    itself. Equally good features are chosen between at random.
     """
-    starts = np.cumsum(sizes) - sizes
-    samples = order[0]
-    residual = np.empty(len(label))
-    residual[samples] = weight.take(samples) * (label.take(samples) - np.repeat(mean, sizes))
-    node_weight = np.add.reduceat(weight.take(samples), starts)
-
-    left = weight.take(order).cumsum(axis=1)
-    right = np.repeat(np.cumsum(node_weight), sizes) - left
-    left -= np.repeat(np.cumsum(node_weight) - node_weight, sizes)
-    ordered = cells.take(order + np.arange(len(cells))[:, None] * len(label))
-    allowed = np.minimum(left, right) >= settings.min_leaf_rows
-    allowed[:, :-1] &= ordered[:, :-1] < ordered[:, 1:]
-    gain = (residual.take(order).cumsum(axis=1) ** 2 + 1e-12) * allowed / np.maximum(left * right, 1)
-
-    best = np.maximum.reduceat(gain, starts, axis=1)
-    column = np.argmax(best * (1 + 1e-9 * random.random(best.shape)), axis=0)
-    top = best[column, np.arange(len(sizes))]
-    at_top = np.flatnonzero(gain[np.repeat(column, sizes), np.arange(len(samples))] == np.repeat(top, sizes))
-    position = at_top[np.searchsorted(at_top, starts)]
-    cut = (ordered[column, position] + ordered[column, position + 1]) / 2
-    return column, cut, np.where(top > 0, position - starts + 1, 0)
+    right = np.cumsum(group_weight).take(group) - np.cumsum(weight)
+    left = group_weight.take(group) - right
+    cuts = np.flatnonzero(np.minimum(left, right) >= settings.min_leaf_rows)
+    gain = (np.cumsum(residual).take(cuts) ** 2 + 1e-12) / (left * right).take(cuts)
+    gain *= 1 + 1e-9 * random.random(len(group_weight)).take(group.take(cuts))
+    node, top = node.take(cuts), np.zeros(node[-1] + 1)
+    np.maximum.at(top, node, gain)
+    winners = np.flatnonzero(gain == top.take(node))
+    return cuts[winners[np.diff(node[winners], prepend=-1) > 0]]

@@ -19,7 +19,7 @@ from ordertide.operators.saved_forests import SavedForests, load_forests
 from ordertide.operators.series import daily_series
 from ordertide.plans.snapshot import GENERATED_AT
 from ordertide.plans.training import read_saved_forests
-from ordertide.session import materialize, new_folder, spread
+from ordertide.session import new_folder
 from ordertide.settings import METRICS, STORE, STORE_DAY
 from ordertide.sources.inputs import read_holidays, read_summary, read_table
 from ordertide.sources.tables import publish
@@ -38,9 +38,12 @@ def _load(spark: SparkSession, data: str, model: str | None, metrics: Sequence[s
     return load_forests(nodes, DAILY.features, metrics)
 
 
-def _history(series: DataFrame, holidays: Holidays, metrics: Sequence[str] = METRICS) -> DataFrame:
-    labels = spread(features.metric_rows(series, STORE, metrics), *STORE, "metric")
-    return features.training_matrix(labels, holidays, DAILY)
+def _labels(spark: SparkSession, data: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    return features.metric_rows(daily_series(read_summary(spark, data)), STORE, metrics)
+
+
+def _history(spark: SparkSession, data: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    return features.training_matrix(_labels(spark, data, metrics), read_holidays(spark, data), DAILY)
 
 
 def forecast_with_saved_forest(
@@ -52,19 +55,17 @@ def forecast_with_saved_forest(
 ) -> DataFrame:
     """Publish each reporting store's fitted history and six-month forecast from the saved model."""
     output = output or new_folder(spark, "saved-forest")
-    forests, holidays = _load(spark, data, model), read_holidays(spark, data)
-    series = materialize(spread(daily_series(read_summary(spark, data)), *STORE))
-    matrix = features.append_future(_history(series, holidays), features.horizon_features(series, holidays, DAILY))
-    return publish(forecast_table(forests.score(matrix), STORE, generated_at), f"{output}/forecast")
+    periods = features.append_future(features.with_means(_labels(spark, data)), DAILY)
+    scored = _load(spark, data, model).score(features.with_calendar(periods, read_holidays(spark, data), DAILY.calendar))
+    return publish(forecast_table(scored, STORE, generated_at), f"{output}/forecast")
 
 
 def saved_forest_intervals(spark: SparkSession, data: str, model: str | None = None) -> DataFrame:
     """All store history as scored by the saved model, with 95% intervals across trees and each series' error."""
-    history = _history(daily_series(read_summary(spark, data)), read_holidays(spark, data))
     squared_error = F.pow(F.col("prediction") - F.col("label"), 2)
     return (
         _load(spark, data, model)
-        .score(history)
+        .score(_history(spark, data))
         .select(
             *STORE_DAY,
             "metric",
@@ -79,7 +80,7 @@ def saved_forest_intervals(spark: SparkSession, data: str, model: str | None = N
 
 def saved_forest_contributions(spark: SparkSession, data: str, model: str | None = None) -> DataFrame:
     """Each day's predicted total, split into what the week, the date, holidays and recent demand added."""
-    history = _history(daily_series(read_summary(spark, data)), read_holidays(spark, data), ["total"])
+    history = _history(spark, data, ["total"])
     credits = {
         group: sum(F.get("credits", DAILY.features.index(name)) for name in names)
         for group, names in CREDIT_GROUPS.items()
@@ -91,7 +92,7 @@ def saved_forest_contributions(spark: SparkSession, data: str, model: str | None
 
 def recursive_forecast(spark: SparkSession, data: str, model: str | None = None) -> DataFrame:
     """Six months per reporting store, each day's forecast feeding the next day's moving averages."""
-    labels = features.metric_rows(daily_series(read_summary(spark, data)))
+    labels = _labels(spark, data)
     lookbacks = {name: Lookback(rows) for name, rows in MEANS.items()}
     forests, holidays = _load(spark, data, model), read_holidays(spark, data)
     return align_predictions(forecast_recursively(labels, holidays, forests, lookbacks, STORE, whole=True), STORE_DAY)

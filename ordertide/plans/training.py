@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import holdout, lagged_models, series_forests, shared_forests
-from ordertide.operators.features import DAILY, LAGGED_FEATURES, WEEKLY
-from ordertide.operators.forecasting import split_matrix
+from ordertide.operators.features import DAILY, LAGGED_FEATURES, WEEKLY, with_calendar
+from ordertide.operators.forecasting import split_history
 from ordertide.operators.saved_forests import load_forests
 from ordertide.operators.series import order_series, weekly_series
 from ordertide.plans.datasets import lagged_features
@@ -52,7 +52,8 @@ def read_saved_forests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _store_days(spark: SparkSession, data: str, forest: ForestSettings) -> DataFrame:
-    return split_matrix(order_series(read_orders(spark, data)), read_holidays(spark, data), DAILY, STORE, forest)
+    history = split_history(order_series(read_orders(spark, data)), STORE, forest)
+    return with_calendar(history, read_holidays(spark, data), DAILY.calendar)
 
 
 def train_and_save_forests(
@@ -81,7 +82,8 @@ def holdout_intervals(spark: SparkSession, data: str, forest: ForestSettings = S
 
 def holdout_rmse(spark: SparkSession, data: str, forest: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The holdout error of each store's own weekly forests, beside that of predicting its training mean."""
-    matrix = split_matrix(weekly_series(read_summary(spark, data)), read_holidays(spark, data), WEEKLY, STORE, forest)
+    history = split_history(weekly_series(read_summary(spark, data)), STORE, forest)
+    matrix = with_calendar(history, read_holidays(spark, data), WEEKLY.calendar)
     scored = series_forests.fit_and_score(matrix, STORE, WEEKLY.features, forest)
     return holdout.holdout_rmse(scored).where(F.col("train_rows") > 0)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import day_of
@@ -44,25 +44,29 @@ class RevisedSums:
         """Apply one version per entity. A version that contributes nothing needs a row with a null key."""
         if not is_behind(self.ledger, batch_id):
             return
-        entity, version = self.entity, F.col(self.version)
-        with cached(contributions):
-            stored = contributions.limit(0)
-            if self.ledger.exists():
-                stored = self.ledger.read(self.ledger.partitions_of(contributions))
-            offered = contributions.select(entity, version.alias("offered")).distinct()
-            with cached(stored.join(offered, entity)) as earlier:
-                standing = earlier.groupBy(entity, "offered").agg(F.max(version).alias("standing"))
-                is_outdated = F.coalesce(F.col("offered") <= F.col("standing"), F.lit(False))
-                accepted = contributions.join(standing.where(is_outdated), entity, "left_anti")
-                retracted = (
-                    earlier.join(standing.where(~is_outdated), entity)
-                    .where(version.eqNullSafe(F.col("standing")))
-                    .select(*self.keys, *((-F.col(name)).alias(name) for name in self.measures))
-                )
-                if is_behind(self.sums, batch_id):
-                    difference = self._add_up(accepted.select(*retracted.columns).unionByName(retracted))
-                    self.sums.merge(difference, self._add_and_prune, batch=batch_id)
-                self.ledger.append(accepted, batch=batch_id)
+        with cached(self._outcome(contributions)) as outcome:
+            if is_behind(self.sums, batch_id):
+                sign = F.when(F.col("is_offered"), 1).otherwise(-1)
+                difference = outcome.withColumns({name: sign * F.col(name) for name in self.measures})
+                self.sums.merge(self._add_up(difference), self._add_and_prune, batch=batch_id)
+            self.ledger.append(outcome.where("is_offered").select(*contributions.columns), batch=batch_id)
+
+    def _outcome(self, contributions: DataFrame) -> DataFrame:
+        """The rows of the offered versions that win (``is_offered``), and of the versions that they replace."""
+        rows = contributions.withColumn("is_offered", F.lit(True))
+        if self.ledger.exists():
+            stored = self.ledger.read(self.ledger.partitions_of(contributions))
+            # Summing first keeps an entity with very many identical rows from reaching one task.
+            earlier = (
+                stored.join(contributions.select(self.entity).distinct(), self.entity, "left_semi")
+                .groupBy(self.entity, self.version, *self.keys)
+                .agg(F.lit(False).alias("is_offered"), *(F.sum(name).alias(name) for name in self.measures))
+            )
+            rows = rows.unionByName(earlier)
+        is_offered, version, entity = F.col("is_offered"), F.col(self.version), Window.partitionBy(self.entity)
+        offered, standing = (F.max(F.when(side, version)).over(entity) for side in (is_offered, ~is_offered))
+        matters = F.coalesce(offered > standing, F.lit(True)) & (is_offered | version.eqNullSafe(standing))
+        return rows.withColumn("matters", matters).where("matters")
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self.measures)
@@ -85,7 +89,8 @@ class OrderChanges(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.revised.open(_order_contributions(as_versions(self.orders)).where(present(*STORE_DAY)))
-        self.revised.revise(_order_contributions(latest_changes(batch)), batch_id)
+        with cached(_order_contributions(latest_changes(batch))) as contributions:
+            self.revised.revise(contributions, batch_id)
 
     def result(self) -> DataFrame:
         return self.series.read().withColumns({name: F.nullif(name, F.lit(0)) for name in ORDER_CODES.by_metric()})
@@ -98,8 +103,8 @@ def _order_contributions(versions: DataFrame) -> DataFrame:
         "change_id",
         "store_id",
         F.when(counts, day_of("ordered_at")).alias("period"),
-        F.lit(1).alias("total"),
-        *(F.col("status").eqNullSafe(code).cast("int").alias(name) for name, code in ORDER_CODES.by_metric().items()),
+        F.lit(1).cast("long").alias("total"),
+        *(F.col("status").eqNullSafe(code).cast("long").alias(name) for name, code in ORDER_CODES.by_metric().items()),
     )
 
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ordertide.definitions import sql_definition, with_fragments
+
 
 def run_sql(data: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
@@ -18,6 +24,34 @@ def run_sql(data: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def ask(data: str, sql: str) -> pd.DataFrame:
+    """Like ``run_sql`` as a pandas table. ``{name}`` stands for that fragment of the definitions."""
+    return run_sql(data, with_fragments(sql)).to_pandas()
+
+
+def defined(data: str, name: str) -> pd.DataFrame:
+    """What the named batch job must return, according to its SQL definition."""
+    return run_sql(data, sql_definition("plans", name)).to_pandas()
+
+
+def fetch(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def in_background(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:
+    """Run independent jobs side by side. Each one's failure surfaces in the test that asks for its result."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job=job: job().toArrow()) for name, job in jobs.items()}
+
+
+def root_mean_square(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def six_months_after(last: date) -> list[date]:
+    return list(pd.date_range(last, pd.Timestamp(last) + pd.DateOffset(months=6)).date[1:])
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in order with nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
