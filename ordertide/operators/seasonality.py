@@ -89,7 +89,9 @@ def demand_clusters(
         # A layout that depends only on the rows makes the random starts repeatable.
         tasks = math.ceil(count / PROFILES_PER_TASK)
         train = materialize(profiles.repartition(tasks, *STORE).sortWithinPartitions(*STORE).select("features"))
-        fits = (partial(KMeans(k=clusters, seed=seed + n, maxIter=100, tol=1e-5).fit, train) for n in range(starts))
+        # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+        k_means = partial(KMeans, k=clusters, maxIter=100, tol=1e-5, solver="row")
+        fits = (partial(k_means(seed=seed + start).fit, train) for start in range(starts))
         best = min(
             concurrently(counted.sparkSession, *fits),
             key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 9)),

@@ -11,7 +11,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordertide.definitions import sql_definition, with_fragments
 
@@ -34,6 +36,12 @@ def defined(data: str, name: str) -> pd.DataFrame:
     return run_sql(data, sql_definition("plans", name)).to_pandas()
 
 
+def table_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows that lives in the JVM, so that reading it starts no Python tasks."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
 def fetch(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
