@@ -23,8 +23,10 @@ from ordertide.plans import (
     store_forecasts,
     training,
 )
-from ordertide.plans.configuration import load_jobs
+from ordertide.plans.configuration import load_database, load_jobs
 from ordertide.session import build_session
+from ordertide.sources.inputs import read_archive
+from ordertide.sources.tables import Table
 from ordertide.streaming import closed_days, overruns, retraining, revisions, series
 
 _BATCH = (forecasts, runner, store_forecasts, scoring, training, datasets, ingestion, publishing, monitoring, demand)
@@ -51,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ordertide", description="Order-demand forecasting on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    forecast = commands.add_parser("forecast", help="run the forecast jobs of a configuration file, resuming if stopped")
+    forecast = commands.add_parser("forecast", help="run or resume the forecast jobs of a configuration file")
     forecast.add_argument("config", type=Path, help="TOML file with the sources, targets and connection settings")
     forecast.add_argument("names", nargs="*", help="the jobs to run, in order (default: all)")
     forecast.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
@@ -61,10 +63,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run one job or report on a data folder")
     run.add_argument("name", choices=folder_jobs(), metavar="name", help="see the list command")
     run.add_argument("data", help="folder with the input tables as <name>.parquet")
-    run.add_argument("options", nargs="*", metavar="option=value", help="for example output=PATH or run_date=2025-09-03")
+    run.add_argument("options", nargs="*", metavar="option=value", help="such as output=PATH or run_date=2025-09-03")
     run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it")
     run.set_defaults(command=_run)
 
+    publish = commands.add_parser("publish", help="replace a database table with the newest archived store forecasts")
+    publish.add_argument("data", help="folder with forecast_archive.parquet")
+    publish.add_argument("config", type=Path, help="TOML file with the connection settings")
+    publish.add_argument("database", help="the database's name in that file")
+    publish.add_argument("table")
+    publish.add_argument("--allow-empty", action="store_true", help="replace the table even with no rows")
+    publish.set_defaults(command=_publish)
+
+    unused = commands.add_parser("unused", help="list the folders that a written table no longer needs")
+    unused.add_argument("table", help="the table's folder")
+    unused.set_defaults(command=_unused)
+
     commands.add_parser("list", help="list the jobs and reports that run on a data folder").set_defaults(command=_list)
 
     parsed = parser.parse_args(arguments)
@@ -93,6 +107,16 @@ def _run(parsed: argparse.Namespace) -> None:
         result.show()
 
 
+def _publish(parsed: argparse.Namespace) -> None:
+    archive, database = read_archive(build_session(), parsed.data), load_database(parsed.config, parsed.database)
+    publishing.publish_newest_run(archive, database, parsed.table, parsed.allow_empty)
+
+
+def _unused(parsed: argparse.Namespace) -> None:
+    for folder in Table(build_session(), parsed.table).unused_folders():
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in folder_jobs().items():
         print(" ".join([name, *(f"[{option}=]" for option in _options(job))]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import day_of
 from ordertide.functions.numbers import error_measures, or_zero, rmse
 from ordertide.operators.series import counted_orders, in_date_order
+from ordertide.session import broadcast_if_small
 from ordertide.settings import METRICS, STORE, STORE_DAY
 
 
@@ -76,7 +77,8 @@ def calibrated_bands(
             }
         )
         .where(~is_past)
-        .select(*STORE_DAY, "total_forecast", "error_count", bound(0).alias("lower_bound"), bound(1).alias("upper_bound"))
+        .withColumns({"lower_bound": bound(0), "upper_bound": bound(1)})
+        .select(*STORE_DAY, "total_forecast", "error_count", "lower_bound", "upper_bound")
     )
 
 
@@ -140,15 +142,15 @@ def orders_missed_by_runs(archive: DataFrame, orders: DataFrame) -> DataFrame:
     running sum carries it on, and to the few runs that missed it.
     """
     runs = archive.select(*STORE, "generated_at").distinct()
-    # One row per calendar day with a run, holding the day's few run times.
-    run_days = runs.groupBy(day_of("generated_at").alias("run_day")).agg(F.collect_set("generated_at").alias("times"))
+    by_day = archive.groupBy(day_of("generated_at").alias("run_day")).agg(F.collect_set("generated_at").alias("times"))
+    run_days = broadcast_if_small(by_day, items_per_row="size(times)")
 
     def coarsen(rows: DataFrame, name: str) -> DataFrame:
         """Move a time back to the day's start, or to the latest run at or before it on that day."""
         time = F.col(name)
         last_run = F.array_max(F.filter("times", lambda run: run <= time))
         joined = rows.join(run_days, day_of(name) == F.col("run_day"), "left")
-        return joined.withColumn(name, F.coalesce(last_run, day_of(name).cast("timestamp_ntz"))).drop("run_day", "times")
+        return joined.withColumn(name, F.coalesce(last_run, day_of(name).cast("timestamp_ntz"))).select(*rows.columns)
 
     # A run sees an order if it starts strictly after ``unseen_until``.
     unseen_until = F.greatest("ordered_at", F.col("loaded_at") - F.expr("INTERVAL 1 MICROSECOND"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.parsing import QUOTED_FIELD, matches, unquote
 from ordertide.functions.predicates import first_that_applies
-from ordertide.session import materialize
+from ordertide.session import broadcast_if_small, materialize
 
 # The first letters of each month's name in English and in Spanish, from January.
 MONTH_NAMES = (
@@ -30,11 +30,16 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
     sender's other dates decides (``sender``), failing that the majority of everyone's (``network``), and
     failing that ``day_first`` (``default``). A text that is no real date gives nulls.
     """
-    readings = materialize(_readings(lines))
+    lines = _with_date_text(lines)
+    # A date is written in few ways, so each distinct text is read once however many lines have it.
+    texts = materialize(lines.groupBy("store_id", "day_text").count())
+    readings = broadcast_if_small(_readings(texts.select("day_text").distinct()))
+
     by_day, by_month = F.col("day_first"), F.col("month_first")
     vote = F.when(F.col("is_numeric"), by_day.isNotNull().cast("int") - by_month.isNotNull().cast("int"))
-    votes = readings.groupBy("store_id").agg(F.sum(vote).alias("sender_vote"))
-    sender, network = F.col("sender_vote"), F.col("network_vote")
+    votes = texts.join(readings, "day_text").groupBy("store_id").agg(F.sum(vote * F.col("count")).alias("sender_vote"))
+    votes = broadcast_if_small(votes)
+    sender, network = F.col("sender_vote"), F.lit(votes.agg(F.sum("sender_vote")).first()[0] or 0)
     is_clear = ~F.coalesce(by_day != by_month, F.lit(False))
     prefers_day = F.when(sender != 0, sender > 0).when(network != 0, network > 0).otherwise(day_first)
     layout = first_that_applies(
@@ -45,8 +50,8 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
     evidence = first_that_applies(text=is_clear, sender=sender != 0, network=network != 0, default=F.lit(True))
     period = F.when(F.col("layout") == "day_first", by_day).otherwise(F.coalesce("year_first", by_month))
     return (
-        readings.join(materialize(votes), "store_id", "left")
-        .withColumn("network_vote", votes.agg(F.sum(sender)).scalar())
+        lines.join(readings, "day_text", "left")
+        .join(votes, "store_id", "left")
         .withColumn("layout", layout)
         .select(
             "line_id",
@@ -59,29 +64,36 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
     )
 
 
-def _readings(lines: DataFrame) -> DataFrame:
-    """Each line's date under every layout in which it is a real one."""
-    text = F.regexp_replace(F.lower(F.trim("date_text")), _TIME_SUFFIX, "")
-    parts = F.split(F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"), _SEPARATOR)
-    first, second, third = (F.when(F.size("parts") == 3, F.get("parts", position)) for position in range(3))
+def _with_date_text(lines: DataFrame) -> DataFrame:
+    """Add each line's first field as ``date_text``, and as ``day_text`` the same in lower case without a time."""
     return (
         lines.withColumn("date_text", F.regexp_extract("raw_line", _FIRST_FIELD, 1))
         .withColumn("date_text", unquote(F.col("date_text")))
-        .withColumn("parts", parts)
-        .select(
-            "line_id",
-            "store_id",
-            "date_text",
-            matches(F.concat(first, second), r"\d++").alias("is_numeric"),
-            F.when(F.length(first) == 4, _date(first, second, third)).alias("year_first"),
-            _date(third, second, first).alias("day_first"),
-            _date(third, first, second).alias("month_first"),
-        )
+        .withColumn("day_text", F.regexp_replace(F.lower(F.trim("date_text")), _TIME_SUFFIX, ""))
+    )
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """The texts that are a real date under some layout, with the date under each."""
+    parts = F.split(F.regexp_replace("day_text", r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"), _SEPARATOR)
+    first, second, third = (F.get("parts", position) for position in range(3))
+    reading = F.struct(
+        matches(F.concat(first, second), r"\d++").alias("is_numeric"),
+        F.when(F.length(first) == 4, _date(first, second, third)).alias("year_first"),
+        _date(third, second, first).alias("day_first"),
+        _date(third, first, second).alias("month_first"),
+    )
+    return (
+        texts.withColumn("parts", parts)
+        .where(F.size("parts") == 3)
+        .select("day_text", F.inline(F.array(reading)))
+        .where(F.coalesce("year_first", "day_first", "month_first").isNotNull())
     )
 
 
 def _date(year: Column, month: Column, day: Column) -> Column:
     named = F.greatest(*(F.array_position(F.lit(list(names)), month.substr(1, 3)) for names in MONTH_NAMES))
     century = F.when(F.length(year) != 2, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
-    text = F.concat(century, year, F.lit("-"), F.when(named > 0, named.cast("string")).otherwise(month), F.lit("-"), day)
+    month_number = F.when(named > 0, named.cast("string")).otherwise(month)
+    text = F.concat_ws("-", F.concat(century, year), month_number, day)
     return F.nullif(F.regexp_extract(text, r"\A(?!0000)\d{4}-\d\d?-\d\d?\z", 0), F.lit("")).try_cast("date")

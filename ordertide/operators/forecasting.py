@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import wall_clock
-from ordertide.functions.numbers import round_forecast
+from ordertide.functions.numbers import error_measures, or_zero, round_forecast
 from ordertide.operators import series_forests, shared_forests
 from ordertide.operators.features import Grain, Holidays, append_future, metric_rows, with_calendar, with_means
 from ordertide.operators.holdout import split_holdout
@@ -51,9 +52,38 @@ def align_predictions(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def forecast_table(scored: DataFrame, keys: Sequence[str], generated_at: datetime) -> DataFrame:
     """One row per series and period. History and future carry the same generation time."""
-    return align_predictions(scored, [*keys, "period", "is_future"]).withColumn("generated_at", wall_clock(generated_at))
+    aligned = align_predictions(scored, [*keys, "period", "is_future"])
+    return aligned.withColumn("generated_at", wall_clock(generated_at))
 
 
 def filter_after(forecast: DataFrame, run_date: date) -> DataFrame:
     """The periods strictly after the run date. A series that ended six months ago has none left."""
     return forecast.where(F.col("period") > run_date)
+
+
+def horizon_backtest(
+    series: DataFrame, holidays: Holidays, grain: Grain, cutoff: date, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Forecast a single series from before ``cutoff``, and measure the error by metric and month ahead.
+
+    The holdout error says little about the horizon, whose moving averages are unknown. This tries both ways
+    of filling them in: ``future_means`` is "zero" or "recursive".
+    """
+    past = series.where(F.col("period") < cutoff)
+    zero, recursive = (
+        predict_series(past, holidays, grain, (), replace(settings, recursive=name == "recursive"))
+        .where("is_future")
+        .select(F.lit(name).alias("future_means"), "metric", "period", round_forecast("prediction").alias("forecast"))
+        for name in ("zero", "recursive")
+    )
+    lead_month = F.floor(F.months_between("period", F.lit(cutoff))).cast("int") + 1
+    return (
+        zero.unionByName(recursive)
+        .join(metric_rows(series, ()), ["metric", "period"])
+        .groupBy("future_means", "metric", lead_month.alias("lead_month"))
+        .agg(
+            F.count("*").alias("period_count"),
+            F.avg(or_zero("label")).alias("actual_mean"),
+            *error_measures(F.col("forecast") - or_zero("label")),
+        )
+    )

@@ -42,14 +42,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest(states, ["order_id"], ["change_id"])
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """For a changed order its highest change alone; for any other all of its rows, repeats included.
+def apply_changes(untouched: DataFrame, changed: DataFrame) -> DataFrame:
+    """Replace all rows of each changed order by its one new state. Other rows stay, repeats included.
 
     A deleted order keeps a marker row, so that an older change arriving later cannot bring it back.
     """
-    changed = versions.where(F.col("change_id").isNotNull())
-    untouched = versions.where(F.col("change_id").isNull()).join(changed, "order_id", "left_anti")
-    return untouched.unionByName(latest(changed, ["order_id"], ["change_id"]))
+    return untouched.join(changed, "order_id", "left_anti").unionByName(changed)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Reduce a mix of untouched rows and changes of any age to the current state of every order."""
+    changed = latest(versions.where(F.col("change_id").isNotNull()), ["order_id"], ["change_id"])
+    return apply_changes(versions.where(F.col("change_id").isNull()), changed)
 
 
 def live_orders(versions: DataFrame) -> DataFrame:
@@ -74,5 +78,7 @@ def series_increment(orders: DataFrame) -> DataFrame:
 def add_increments(increments: DataFrame) -> DataFrame:
     """Add up rows of ``series_increment`` by store and day."""
     return increments.groupBy(*STORE_DAY).agg(
-        *sum_metrics(), F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at")
+        *sum_metrics(),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )

@@ -21,7 +21,7 @@ from ordertide.operators.batches import SCORES, as_lists, as_matrix, scores
 from ordertide.operators.features import Lookback, feature_array
 from ordertide.operators.trees import Forest, feature_credits, roll_forward, tree_values
 from ordertide.session import materialize
-from ordertide.settings import DEFAULT_FOREST, METRICS
+from ordertide.settings import INTERVAL_LEVEL, METRICS
 
 # About 80 MB of arrays per Python worker.
 MAX_BROADCAST_NODES = 2_000_000
@@ -62,7 +62,7 @@ class BroadcastForests:
         self.features = tuple(features)
         self._model = nodes.sparkSession.sparkContext.broadcast(_as_arrays(fetched))
 
-    def score(self, rows: DataFrame, level: float = DEFAULT_FOREST.interval_level, detailed: str = "false") -> DataFrame:
+    def score(self, rows: DataFrame, level: float = INTERVAL_LEVEL, detailed: str = "false") -> DataFrame:
         """Add the trees' mean as ``prediction``, and the bounds of the central ``level`` of their values.
 
         Rows that meet the SQL condition ``detailed`` also get ``tree_predictions``, in tree order.
@@ -157,7 +157,7 @@ class JoinedForests:
         self.features = tuple(features)
         self._nodes = nodes
 
-    def score(self, rows: DataFrame, level: float = DEFAULT_FOREST.interval_level, detailed: str = "false") -> DataFrame:
+    def score(self, rows: DataFrame, level: float = INTERVAL_LEVEL, detailed: str = "false") -> DataFrame:
         in_tree_order = F.sort_array(F.collect_list(F.struct("tree", "node_value")))["node_value"]
         scored = self._over_trees(
             rows,

@@ -24,9 +24,11 @@ PROFILES_PER_TASK = 500_000
 def calendar_profile(totals: DataFrame, fields: tuple[str, ...] = ("weekday", "day_of_month", "month")) -> DataFrame:
     """Gap-free daily totals by calendar bucket. ``demand_index`` is a bucket's mean over the store's mean."""
     buckets = [
-        F.struct(F.lit(name).alias("calendar_field"), CALENDAR_FIELDS[name]("period").alias("bucket")) for name in fields
+        F.struct(F.lit(name).alias("calendar_field"), CALENDAR_FIELDS[name]("period").alias("bucket"))
+        for name in fields
     ]
     field = Window.partitionBy(*STORE, "calendar_field")
+    store_mean = F.sum("orders").over(field) / F.sum("day_count").over(field)
     return (
         totals.select(*STORE, "total", F.inline(F.array(*buckets)))
         .groupBy(*STORE, "calendar_field", "bucket")
@@ -36,7 +38,7 @@ def calendar_profile(totals: DataFrame, fields: tuple[str, ...] = ("weekday", "d
             F.median("total").alias("median_total"),
             F.sum("total").alias("orders"),
         )
-        .withColumn("demand_index", F.col("mean_total") / (F.sum("orders").over(field) / F.sum("day_count").over(field)))
+        .withColumn("demand_index", F.col("mean_total") / store_mean)
         .drop("orders")
     )
 
@@ -99,7 +101,8 @@ def demand_clusters(
         assigned = best.transform(profiles)
 
     means = assigned.groupBy("prediction").agg(
-        F.min("store_id").alias("first_store"), F.array(*(F.avg(F.get("shares", day)) for day in WEEKDAYS)).alias("mean")
+        F.min("store_id").alias("first_store"),
+        F.array(*(F.avg(F.get("shares", day)) for day in WEEKDAYS)).alias("mean"),
     )
     numbered = (
         means.agg(F.sort_array(F.collect_list(F.struct("first_store", "prediction", "mean"))).alias("clusters"))

@@ -77,12 +77,15 @@ def sum_metrics() -> list[Column]:
     return [F.sum(metric).alias(metric) for metric in METRICS]
 
 
-def fill_gaps(rows: DataFrame, keys: Sequence[str], value: str, step_days: int = 1) -> DataFrame:
+def fill_gaps(
+    rows: DataFrame, keys: Sequence[str], value: str, step_days: int = 1, through: Column | str = "period"
+) -> DataFrame:
     """Give each series a row with ``value`` 0 and ``is_filled`` for every period missing inside its own span.
 
-    Each row generates the periods up to the next one, so no calendar has to be joined.
+    Each row generates the periods up to the next one, so no calendar has to be joined. The last row can
+    extend the span ``through`` a later date.
     """
-    until = F.coalesce(F.date_sub(F.lead("period").over(in_date_order(keys)), step_days), "period")
+    until = F.coalesce(F.date_sub(F.lead("period").over(in_date_order(keys)), step_days), through)
     offsets = F.sequence(F.lit(0), F.datediff("until", "period"), F.lit(step_days))
     is_filled = F.col("offset") > 0
     return (
@@ -112,9 +115,9 @@ def weekly_status_sums(summary: DataFrame, keys: Sequence[str] = STORE) -> DataF
     return fill_gaps(weeks, [*keys, "status"], "quantity", step_days=7)
 
 
-def unstack_weeks(status_weeks: DataFrame, keys: Sequence[str] = STORE, codes: StatusCodes = SUMMARY_CODES) -> DataFrame:
+def unstack_weeks(weeks: DataFrame, keys: Sequence[str] = STORE, codes: StatusCodes = SUMMARY_CODES) -> DataFrame:
     """One row per series and week that some status spans. A status is null outside its own span."""
-    return status_weeks.groupBy(*keys, "period").agg(*pivot_statuses(codes))
+    return weeks.groupBy(*keys, "period").agg(*pivot_statuses(codes))
 
 
 def with_weekly_total(weeks: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ordertide.operators.batches import SCORES, as_matrix, scores
-from ordertide.operators.features import feature_array
-from ordertide.operators.trees import grow, tree_values
+from ordertide.operators.features import MEANS, feature_array
+from ordertide.operators.trees import Forest, grow, tree_values
 from ordertide.settings import ForestSettings
 
 
@@ -39,9 +39,19 @@ def fit_and_score(
         known = series["is_holdout"].is_valid().to_numpy()
         held = series["is_holdout"].fill_null(False).to_numpy()
         train = known & ~held if np.any(known & ~held) else known
-        values = np.hstack([tree_values(part, rows) for part in grow(rows[train], labels[train], settings)])
+        forest = grow(rows[train], labels[train], settings)
+        values = tree_values(forest, _with_recursive_means(forest, rows, labels[known]) if settings.recursive else rows)
         columns = [*series.drop_columns("features").columns, *scores(values, settings.interval_level, held).flatten()]
         return pa.table(columns, names=schema.names)
 
     packed = matrix.select(*carried.names, feature_array(features).alias("features"))
     return packed.groupBy(*keys, "metric").applyInArrow(fit_one, schema)
+
+
+def _with_recursive_means(forest: Forest, rows: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """Give each row after the history, as its last features, the means of the labels and forecasts before it."""
+    rows, values = rows.copy(), list(history)
+    for row in rows[len(history) :]:
+        row[-len(MEANS) :] = [np.mean(values[-count:]) for count in MEANS.values()]
+        values.append(tree_values(forest, row[None]).mean())
+    return rows

@@ -104,12 +104,16 @@ def prediction_interval(values: np.ndarray, level: float) -> np.ndarray:
     return (below + (above - below) * (position % 1)).T
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> Iterator[Forest]:
-    """Fit a forest on one series. It comes in parts, each of as many trees as the processor's cache holds."""
+def grow(rows: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> Forest:
+    """Fit a forest on one series, as many trees at a time as the processor's cache holds."""
     random = np.random.default_rng(settings.seed)
     draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), size=settings.trees)
-    for part in np.array_split(draws, min(settings.trees, 1 + draws.size // WALKS_PER_CHUNK)):
-        yield grow_trees(rows, labels, part, settings, random)
+    parts, first_id = [], 0
+    for some in np.array_split(draws, min(settings.trees, 1 + draws.size // WALKS_PER_CHUNK)):
+        part = grow_trees(rows, labels, some, settings, random)
+        parts.append(part._replace(roots=part.roots + first_id, children=part.children + first_id))
+        first_id += len(part.value)
+    return Forest(*map(np.concatenate, zip(*parts)))
 
 
 def grow_trees(

@@ -47,6 +47,11 @@ def load_jobs(
     return {name: config.job(**_choose(config.jobs, name, "job")) for name in names or config.jobs}, config.state
 
 
+def load_database(path: Path, name: str) -> Database:
+    """The connection settings that a file has under this name."""
+    return _database(tomllib.loads(path.read_text(encoding="utf-8")).get("databases", {}), name)
+
+
 @dataclass(frozen=True)
 class _Configuration:
     spark: SparkSession
@@ -67,7 +72,7 @@ class _Configuration:
         forest: dict | None = None,
     ) -> ForecastJob:
         sources = {"orders": self._orders, "summary": self._summary, "workbooks": self._workbooks}
-        targets = {"table": self._table, "database": self._database_target, "export": self._export}
+        targets = {"table": self._table, "database": self._database_table, "export": self._export}
         return ForecastJob(
             _build(sources, "source", **source),
             self._holidays(**self.holidays),
@@ -88,7 +93,7 @@ class _Configuration:
         codes: dict | None = None,
         **columns: Any,
     ) -> SummarySource:
-        rows = scan_files(self.spark, path, format) if path else DatabaseTable(self.spark, self._database(database), table)
+        rows = scan_files(self.spark, path, format) if path else self._database_table(database, table, "plain")
         return RawOrders(rows, OrderMapping(codes=StatusCodes(**codes) if codes else ORDER_CODES, **columns))
 
     def _summary(self, path: str, format: str = "parquet", codes: dict | None = None) -> SummarySource:
@@ -102,21 +107,19 @@ class _Configuration:
     def _table(self, path: str) -> Target:
         return Table(self.spark, path)
 
-    def _database_target(self, database: str, table: str, columns: str = "database") -> Target:
-        return DatabaseTable(self.spark, self._database(database), table, _choose(COLUMN_STYLES, columns, "column style"))
+    def _database_table(self, database: str, table: str, columns: str = "database") -> Target:
+        names = _choose(COLUMN_STYLES, columns, "column style")
+        return DatabaseTable(self.spark, _database(self.databases, database), table, names)
 
-    def _export(self, path: str, format: str = "xlsx", per_store: bool = False) -> Target:
-        return Export(self.spark, path, format, per_store)
-
-    def _database(self, name: str) -> Database:
-        """``$NAME`` in a setting stands for that environment variable, which keeps passwords out of the file."""
-        given = _choose(self.databases, name, "database")
-        settings = {key: Template(str(value)).substitute(os.environ) for key, value in given.items()}
-        url, connections = settings.pop("url"), int(settings.pop("connections", Database.connections))
-        return Database(url, settings, connections)
+    def _export(self, path: str, format: str = "xlsx") -> Target:
+        return Export(self.spark, path, format)
 
     def _holidays(
-        self, path: str | None = None, format: str = "parquet", yearly: Sequence[Sequence[int]] | None = None, decreed: Sequence[date] = ()
+        self,
+        path: str | None = None,
+        format: str = "parquet",
+        yearly: Sequence[Sequence[int]] | None = None,
+        decreed: Sequence[date] = (),
     ) -> Holidays:
         if path:
             return conform(scan_files(self.spark, path, format), SCHEMAS["holiday_calendar"], path)
@@ -125,6 +128,14 @@ class _Configuration:
         return argentine_holidays(self.spark, self.run_date.year + 1, decreed)
 
 
+def _database(databases: Mapping[str, Mapping[str, Any]], name: str) -> Database:
+    """``$NAME`` in a setting stands for that environment variable, which keeps passwords out of the file."""
+    given = _choose(databases, name, "database")
+    settings = {key: Template(str(value)).substitute(os.environ) for key, value in given.items()}
+    url, connections = settings.pop("url"), int(settings.pop("connections", Database.connections))
+    return Database(url, settings, connections)
+
+
 def _build(builders: Mapping[str, Any], what: str, kind: str, **settings: Any) -> Any:
     return _choose(builders, kind, f"kind of {what}")(**settings)
 

@@ -1,4 +1,4 @@
-"""Each store's series and model inputs as tables."""
+"""Series and model inputs as tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,12 @@ def daily_features(spark: SparkSession, data: str) -> DataFrame:
     return features.feature_table(series.daily_series(read_summary(spark, data)), read_holidays(spark, data), DAILY)
 
 
+def network_training_matrix(spark: SparkSession, data: str) -> DataFrame:
+    """The rows that the daily forecast from orders learns from: features and a label per day and metric."""
+    labels = features.metric_rows(series.order_series(read_orders(spark, data), keys=()), keys=())
+    return features.training_matrix(labels, read_holidays(spark, data), DAILY, keys=())
+
+
 def weekly_features(spark: SparkSession, data: str) -> DataFrame:
     """Each reporting store's weekly metrics with calendar fields, holiday flag and moving averages."""
     return features.feature_table(series.weekly_series(read_summary(spark, data)), read_holidays(spark, data), WEEKLY)

@@ -12,7 +12,7 @@ from ordertide.functions.dates import wall_clock
 from ordertide.functions.predicates import first_that_applies
 from ordertide.operators import orders as order_tables
 from ordertide.operators.date_guessing import guess_dates
-from ordertide.session import concurrently, materialize, new_folder
+from ordertide.session import cached, concurrently, new_folder
 from ordertide.settings import METRICS, STORE_DAY
 from ordertide.sources import lines, workbooks
 from ordertide.sources.inputs import read_orders, read_table
@@ -23,9 +23,9 @@ BY_ORDER_MONTH = Partitioning("order_month", "trunc(order_date, 'month')")
 
 def _publish_with_quarantine(
     good: DataFrame, bad: DataFrame, output: str, name: str, partitioning: Partitioning | None = None
-) -> DataFrame:
+) -> list[DataFrame]:
     writes = partial(publish, good, f"{output}/{name}", partitioning), partial(publish, bad, f"{output}/quarantine")
-    return concurrently(good.sparkSession, *writes)[0]
+    return concurrently(good.sparkSession, *writes)
 
 
 def _uploads(spark: SparkSession, data: str, files: str | None) -> DataFrame:
@@ -41,8 +41,9 @@ def ingest_summary_workbooks(
 ) -> DataFrame:
     """Write one typed summary from the uploads, or from a folder of ``files``, and quarantine what is unusable."""
     output = output or new_folder(spark, "workbook-summary")
-    parsed = materialize(workbooks.parse_summary_workbooks(workbooks.current_uploads(_uploads(spark, data, files))))
-    return _publish_with_quarantine(workbooks.accepted_rows(parsed), workbooks.rejected_rows(parsed), output, "summary")
+    with cached(workbooks.parse_summary_workbooks(workbooks.current_uploads(_uploads(spark, data, files)))) as parsed:
+        good, bad = workbooks.accepted_rows(parsed), workbooks.rejected_rows(parsed)
+        return _publish_with_quarantine(good, bad, output, "summary")[0]
 
 
 def audit_summary_workbooks(spark: SparkSession, data: str, files: str | None = None) -> DataFrame:
@@ -50,16 +51,19 @@ def audit_summary_workbooks(spark: SparkSession, data: str, files: str | None =
     return workbooks.audit_workbooks(_uploads(spark, data, files))
 
 
-def ingest_summary_csv(spark: SparkSession, data: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def ingest_summary_csv(
+    spark: SparkSession, data: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Write a typed summary from comma-separated lines, or from a folder of ``files``, and quarantine bad lines.
 
     Returns the outcome of every data line.
     """
     output = output or new_folder(spark, "csv-summary")
-    parsed, is_good = materialize(lines.parse_summary_lines(_lines(spark, data, files))), F.col("problem").isNull()
-    bad = parsed.where(~is_good).select("line_id", "store_id", "raw_line", "problem")
-    _publish_with_quarantine(parsed.where(is_good).drop("raw_line", "problem"), bad, output, "summary")
-    return parsed.drop("raw_line")
+    with cached(lines.parse_summary_lines(_lines(spark, data, files))) as parsed:
+        good = parsed.where(F.col("problem").isNull()).drop("raw_line", "problem")
+        bad = parsed.where(F.col("problem").isNotNull()).select("line_id", "store_id", "raw_line", "problem")
+        summary, quarantine = _publish_with_quarantine(good, bad, output, "summary")
+    return summary.unionByName(quarantine.drop("raw_line"), allowMissingColumns=True)
 
 
 def guess_summary_dates(spark: SparkSession, data: str, files: str | None = None) -> DataFrame:
@@ -72,7 +76,7 @@ def land_order_facts(spark: SparkSession, data: str, output: str | None = None)
     output = output or new_folder(spark, "landed-orders")
     raw = read_orders(spark, data, "order_id", "loaded_at")
     good, bad = order_tables.one_row_per_order(raw), order_tables.incomplete_orders(raw)
-    return _publish_with_quarantine(good, bad, output, "orders", BY_ORDER_MONTH)
+    return _publish_with_quarantine(good, bad, output, "orders", BY_ORDER_MONTH)[0]
 
 
 def merge_changes(table: Table, changes: DataFrame) -> None:
@@ -81,11 +85,17 @@ def merge_changes(table: Table, changes: DataFrame) -> None:
 
 
 def merge_order_changes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Merge the feed's inserts, updates and deletes into the order table, which starts as the raw orders."""
+    """Merge the feed's inserts, updates and deletes into the order table.
+
+    The first merge starts from the raw orders. Later ones rewrite only the blocks of order ids that change.
+    """
     table = Table(spark, f"{output or new_folder(spark, 'merged-orders')}/orders", BY_ORDER_BLOCK)
-    if not table.exists():
-        table.replace(order_tables.as_versions(read_orders(spark, data, "order_id")))
-    merge_changes(table, read_table(spark, data, "order_changes"))
+    changes = read_table(spark, data, "order_changes")
+    if table.exists():
+        merge_changes(table, changes)
+    else:
+        raw = order_tables.as_versions(read_orders(spark, data, "order_id"))
+        table.replace(order_tables.apply_changes(raw, order_tables.latest_changes(changes)))
     return order_tables.live_orders(table.read())
 
 

@@ -35,7 +35,11 @@ def run_jobs(
     if unknown := [name for name in names if name not in jobs]:
         raise ValueError(f"unknown job {unknown[0]!r}; choose from {', '.join(jobs)}")
     records = Folder(spark, f"{state}/{run_date}")
-    pending = [name for name in dict.fromkeys(names) if not records.has(f"finished/{name}")]
+    finished = {name: records.read_record(f"finished/{name}") for name in records.names("finished") if name in names}
+    for name, record in finished.items():
+        if record["target"] != jobs[name].target.location:
+            raise ValueError(f"{name} already ran for {run_date} into {record['target']}; use another state folder")
+    pending = [name for name in dict.fromkeys(names) if name not in finished]
     for name in pending:
         jobs[name].check()
     if pending:
@@ -44,9 +48,9 @@ def run_jobs(
         for name in pending[:stop_after]:
             log.info("running %s (start %d)", name, attempt)
             jobs[name].run()
-            records.create_record(f"finished/{name}", {"attempt": attempt, "target": jobs[name].target.location})
-    finished = records.names("finished")
-    return {name: records.read_record(f"finished/{name}")["attempt"] for name in names if name in finished}
+            finished[name] = {"attempt": attempt, "target": jobs[name].target.location}
+            records.create_record(f"finished/{name}", finished[name])
+    return {name: finished[name]["attempt"] for name in names if name in finished}
 
 
 def run_report(jobs: Mapping[str, ForecastJob], attempts: Mapping[str, int]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators import features
-from ordertide.operators.features import DAILY, MEANS, Holidays, Lookback
+from ordertide.operators.features import DAILY, MEANS, Lookback
 from ordertide.operators.forecasting import align_predictions, forecast_table
 from ordertide.operators.recursion import forecast_recursively
 from ordertide.operators.saved_forests import SavedForests, load_forests
@@ -56,7 +56,8 @@ def forecast_with_saved_forest(
     """Publish each reporting store's fitted history and six-month forecast from the saved model."""
     output = output or new_folder(spark, "saved-forest")
     periods = features.append_future(features.with_means(_labels(spark, data)), DAILY)
-    scored = _load(spark, data, model).score(features.with_calendar(periods, read_holidays(spark, data), DAILY.calendar))
+    matrix = features.with_calendar(periods, read_holidays(spark, data), DAILY.calendar)
+    scored = _load(spark, data, model).score(matrix)
     return publish(forecast_table(scored, STORE, generated_at), f"{output}/forecast")
 
 

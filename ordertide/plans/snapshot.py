@@ -9,3 +9,5 @@ LAST_COMPLETE_DAY = date(2025, 8, 31)
 # The last three complete months, on which models are judged.
 RECENT_MONTHS = (date(2025, 6, 1), date(2025, 7, 1), date(2025, 8, 1))
 RECENT_FROM = RECENT_MONTHS[0]
+# The start of the latest six-month horizon whose outcome is known.
+LAST_HORIZON_FROM = date(2025, 3, 1)

@@ -8,7 +8,8 @@ changes AS (
     FROM steps
     JOIN runs AS newer USING (store_id, generated_at)
     LEFT JOIN runs AS older
-        ON older.store_id = steps.store_id AND older.generated_at = previous_generated_at AND older.period = newer.period
+        ON older.store_id = steps.store_id AND older.period = newer.period
+        AND older.generated_at = previous_generated_at
     WHERE previous_generated_at IS NOT NULL
 )
 SELECT store_id, generated_at, previous_generated_at, count(change) AS shared_days,

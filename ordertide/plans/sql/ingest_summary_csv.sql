@@ -14,7 +14,8 @@ unquoted AS (
 typed AS (
     SELECT *,
         try_strptime(fields[1], ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y']) AS moment,
-        [strftime(moment, '%Y-%m-%d'), strftime(moment, '%Y-%m-%d %H:%M:%S'), strftime(moment, '%d/%m/%Y')] AS spellings,
+        [strftime(moment, '%Y-%m-%d'), strftime(moment, '%Y-%m-%d %H:%M:%S'), strftime(moment, '%d/%m/%Y')]
+            AS spellings,
         if(list_contains(spellings, fields[1]), moment::DATE, NULL) AS parsed_day,
         if(regexp_full_match(fields[3], '-?[0-9]+'), try_cast(fields[3] AS BIGINT), NULL) AS number
     FROM unquoted

@@ -12,7 +12,8 @@ trades AS (SELECT category, weekday, count(*) AS peers, median(level) AS level F
 everyone AS (SELECT weekday, count(*) AS peers, median(level) AS level FROM levels GROUP BY ALL),
 days AS (
     SELECT store_id, category,
-        unnest(generate_series(greatest(opened_on, DATE '2025-09-01'), DATE '2026-02-28', INTERVAL 1 DAY))::DATE AS period
+        unnest(generate_series(greatest(opened_on, DATE '2025-09-01'), DATE '2026-02-28', INTERVAL 1 DAY))::DATE
+            AS period
     FROM stores WHERE opened_on > '2025-08-03'
 )
 SELECT store_id, period, coalesce(trades.peers, everyone.peers, 0) AS peer_count,

@@ -34,7 +34,8 @@ def train_forest(matrix: DataFrame, metric: str, features: Sequence[str], table:
     if all(table.progress().get(name) == value for name, value in recipe.items()):
         return
     rows = matrix.where(F.col("metric") == metric)
-    with shared_forests.training_set(shared_forests.on_demand_grid(rows.where("NOT is_holdout")), STORE, features) as train:
+    gridded = shared_forests.on_demand_grid(rows.where("NOT is_holdout"))
+    with shared_forests.training_set(gridded, STORE, features) as train:
         if train is None:
             raise ValueError(f'there are no rows to train "{metric}" on')
         model, train_rows = shared_forests.fit_forest(train, forest), train.count()
@@ -66,10 +67,12 @@ def train_and_save_forests(
     output = output or new_folder(spark, "forests")
     matrix = materialize(_store_days(spark, data, forest))
     tables = {metric: Table(spark, f"{output}/{metric}") for metric in METRICS}
-    concurrently(spark, *(partial(train_forest, matrix, name, DAILY.features, tables[name], forest) for name in METRICS))
+    fits = (partial(train_forest, matrix, metric, DAILY.features, table, forest) for metric, table in tables.items())
+    concurrently(spark, *fits)
     counts = (F.when(F.col("metric") == name, table.progress()["train_rows"]) for name, table in tables.items())
+    train_rows = F.coalesce(*counts).cast("long")
     return shared_forests.feature_importance(read_saved_forests(spark, output), DAILY.features).select(
-        "metric", "feature", "feature_no", F.coalesce(*counts).cast("long").alias("train_rows"), "tree_count", "importance"
+        "metric", "feature", "feature_no", train_rows.alias("train_rows"), "tree_count", "importance"
     )
 
 
@@ -104,7 +107,9 @@ def lagged_forest_backtest(
     return predictions
 
 
-def boosted_challenger(spark: SparkSession, data: str, output: str | None = None, cutoff: date = RECENT_FROM) -> DataFrame:
+def boosted_challenger(
+    spark: SparkSession, data: str, output: str | None = None, cutoff: date = RECENT_FROM
+) -> DataFrame:
     """Try gradient-boosted trees against the forest on the recent months, and write each store's winner."""
     output = output or new_folder(spark, "challenger")
     predictions = lagged_models.challenge_with_boosting(materialize(lagged_features(spark, data)), cutoff)

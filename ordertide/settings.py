@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 METRICS = ("total", "delivered", "cancelled")
 FORECASTS = tuple(f"{metric}_forecast" for metric in METRICS)
 
+INTERVAL_LEVEL = 0.95
+
 # Series keys. No keys at all means one series for the whole network.
 STORE = ("store_id",)
 STORE_DAY = ("store_id", "period")
@@ -73,6 +75,9 @@ class ForestSettings:
     Without ``max_depth``, a series' own trees grow until their leaves are pure, and shared trees stop
     at a default depth. ``holdout_share`` of every series is kept out of training, and
     ``interval_level`` is the share of tree values that a prediction interval spans.
+
+    ``chronological`` holds out each series' latest periods instead of random ones. ``recursive`` takes the
+    moving averages of future periods from the forecasts before them instead of setting them to 0.
     """
 
     trees: int = 100
@@ -80,8 +85,10 @@ class ForestSettings:
     max_depth: int | None = None
     min_leaf_rows: int = 1
     holdout_share: float = 0.2
-    interval_level: float = 0.95
+    interval_level: float = INTERVAL_LEVEL
     shared: bool = False
+    chronological: bool = False
+    recursive: bool = False
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:
@@ -92,6 +99,8 @@ class ForestSettings:
             raise ValueError("holdout_share must be at least 0 and below 1")
         if not 0 < self.interval_level <= 1:
             raise ValueError("interval_level must be above 0 and at most 1")
+        if self.shared and self.recursive:
+            raise ValueError("recursive forecasts need each series' own forests, not shared ones")
 
 
 DEFAULT_FOREST = ForestSettings()

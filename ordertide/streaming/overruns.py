@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.runs import current_forecasts
@@ -19,7 +19,7 @@ class ForecastOverruns(StreamJob):
     """Raises an alert once a day's orders reach ``factor`` times its forecast plus ``margin``.
 
     The alert tells the time of the order that reached the level. A late order can move that earlier, so
-    order times are kept, and each batch looks again at just the store days that it touches.
+    order times are kept, and each batch looks again at just the partitions that it touches.
     """
 
     def __init__(
@@ -33,41 +33,39 @@ class ForecastOverruns(StreamJob):
         super().__init__(forecasts.sparkSession, folder)
         level = factor * F.greatest("total_forecast", F.lit(0)) + margin
         self.levels = materialize(forecasts.select(*STORE_DAY, "total_forecast", level.alias("alert_level")))
+        self.forecast_span = self.levels.agg(F.min("period"), F.max("period")).first()
         self.order_times = self.table("order_times", partitioning)
         self.alerts = self.table("alerts", partitioning)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_behind(self.alerts, batch_id):
             return
-        orders = counted_orders(batch).select(*STORE_DAY, "ordered_at")
+        day = list(STORE_DAY)
+        orders = counted_orders(batch).where(F.col("period").between(*self.forecast_span)).select(*day, "ordered_at")
         append_once(self.order_times, orders, batch_id)
-        with cached(orders.select(*STORE_DAY).distinct().join(self.levels, list(STORE_DAY))) as touched:
-            times = self.order_times.read(self.order_times.partitions_of(touched))
+        times = self.order_times.read(self.order_times.partitions_of(orders))
+        totals = times.groupBy(*day).agg(F.count("*").alias("total"))
+        with cached(self.levels.join(totals, day).where(F.col("total") >= F.col("alert_level"))) as overrun:
+            # Overruns are rare. Once they are cached Spark knows their size, and need not shuffle the order times.
+            times = self.order_times.read(self.order_times.partitions_of(overrun))
             # A day's total only grows, so the greater one marks the newer alert.
-            self.alerts.merge(overruns(times, touched), lambda rows: latest(rows, STORE_DAY, ["total"]), batch=batch_id)
+            alerts = with_time_reached(overrun, times)
+            self.alerts.merge(alerts, lambda rows: latest(rows, STORE_DAY, ["total"]), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-def overruns(order_times: DataFrame, levels: DataFrame) -> DataFrame:
-    """The store days whose orders reach their ``alert_level``, with the ``total`` and the time it was reached.
+def with_time_reached(days: DataFrame, order_times: DataFrame) -> DataFrame:
+    """Add ``reached_at``, the time of each store day's order number ``alert_level``.
 
     A busy store's day is never sorted: counts per minute find the deciding minute, and only its orders are ranked.
     """
-    day = list(STORE_DAY)
-    timed = order_times.withColumn("minute", 60 * F.hour("ordered_at") + F.minute("ordered_at"))
-    alert = [*day, "total_forecast", "alert_level", "total"]
-    minutes = (
-        timed.groupBy(*day, "minute")
-        .agg(F.count("*").alias("weight"))
-        .join(levels, day)
-        .withColumns({"total": F.sum("weight").over(Window.partitionBy(*day)), "position": F.col("alert_level")})
-        .where(F.col("total") >= F.col("alert_level"))
-    )
-    deciding = timed.join(narrow_to_position(minutes, alert, "minute"), [*day, "minute"])
-    reached = narrow_to_position(deciding.withColumn("weight", F.lit(1)), alert, "ordered_at")
-    return reached.select(*alert, F.col("ordered_at").alias("reached_at"))
+    timed = order_times.withColumns({"minute": 60 * F.hour("ordered_at") + F.minute("ordered_at"), "weight": F.lit(1)})
+    orders = timed.join(days, list(STORE_DAY))
+    minutes = narrow_to_position(orders.withColumn("position", F.col("alert_level")), STORE_DAY, "minute")
+    reached = narrow_to_position(orders.join(minutes, [*STORE_DAY, "minute"]), days.columns, "ordered_at")
+    return reached.select(*days.columns, F.col("ordered_at").alias("reached_at"))
 
 
 def stream_forecast_overruns(

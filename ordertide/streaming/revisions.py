@@ -79,9 +79,7 @@ class RevisedSums:
 class OrderChanges(StreamJob):
     """The daily store series of ``orders``, kept right while a change feed moves, restates and deletes them."""
 
-    def __init__(
-        self, orders: DataFrame, folder: str | None = None, partitioning: Partitioning = BY_MONTH
-    ) -> None:
+    def __init__(self, orders: DataFrame, folder: str | None = None, partitioning: Partitioning = BY_MONTH) -> None:
         super().__init__(orders.sparkSession, folder)
         self.orders, self.series = orders, self.table("series", partitioning)
         ledger = self.table("ledger", BY_ORDER_BLOCK)
@@ -112,6 +110,7 @@ class WorkbookIntake(StreamJob):
     """The summary of a stream of uploads, in which a file's new version replaces all that the old one held."""
 
     KEYS = (*STORE_DAY, "status")
+    MEASURES = ("row_count", "quantity")
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, partitioning: Partitioning = BY_MONTH, buckets: int = 8
@@ -120,7 +119,7 @@ class WorkbookIntake(StreamJob):
         self.summary = self.table("summary", partitioning)
         self.quarantine = self.table("quarantine")
         ledger = self.table("ledger", by_hash("file_name", buckets))
-        self.revised = RevisedSums(self.summary, ledger, "file_name", "workbook_id", self.KEYS, ("row_count", "quantity"))
+        self.revised = RevisedSums(self.summary, ledger, "file_name", "workbook_id", self.KEYS, self.MEASURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_summary_workbooks(current_uploads(batch))) as parsed:

@@ -55,7 +55,9 @@ class WeeklySums(StreamJob):
             .agg(day_bits, *pivot_statuses(SUMMARY_CODES))
         )
         self.weeks.merge(
-            with_weekly_total(weeks), lambda rows: rows.groupBy(*STORE_DAY).agg(day_bits, *sum_metrics()), batch=batch_id
+            with_weekly_total(weeks),
+            lambda rows: rows.groupBy(*STORE_DAY).agg(day_bits, *sum_metrics()),
+            batch=batch_id,
         )
 
     def result(self) -> DataFrame:

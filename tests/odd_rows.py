@@ -11,6 +11,7 @@ day = date.fromisoformat
 
 MORNING_RUN, EVENING_RUN = at("2025-03-10 06:00:00"), at("2025-03-10 18:30:00.250000")
 NEWEST_RUN = at("2025-08-20 07:00:00.999999")
+BURST = at("2024-10-01 20:00")
 TICK = timedelta(microseconds=1)
 
 
@@ -98,11 +99,14 @@ def _orders() -> list[tuple]:
         *((store, at("2025-08-15 10:00"), "ENTREGADO", at("2025-08-15 11:00")) for store in (-(2**62), 2**40, 2**62)),
         # A burst within one minute, whose earliest orders arrive last.
         *(
-            (901, at("2024-10-01 20:00") + timedelta(seconds=second // 2), "CANCELADO", at("2025-08-30") - timedelta(9 * second))
+            (901, BURST + timedelta(seconds=second // 2), "CANCELADO", at("2025-08-30") - timedelta(9 * second))
             for second in range(30)
         ),
     ]
-    rows = [(800_000 + number, store, None, ordered, status, None, loaded) for number, (store, ordered, status, loaded) in enumerate(timed)]
+    rows = [
+        (800_000 + number, store, None, ordered, status, None, loaded)
+        for number, (store, ordered, status, loaded) in enumerate(timed)
+    ]
     # One order loaded several times at the same instant.
     statuses = ("ENTREGADO", "ENTREGADO", "～", "\U0001f69a", None)
     return rows + [(700_000, 901, 1, at("2025-05-05 10:00"), status, "", at("2025-05-05 11:00")) for status in statuses]
@@ -119,5 +123,9 @@ def _forecasts() -> list[tuple]:
         (901, day("2025-03-12"), 5, 1, 1, EVENING_RUN),
         (901, day("2025-03-13"), -5, 1, 1, EVENING_RUN),
         (901, day("2025-03-14"), 5, -3, 1, EVENING_RUN),
-        *((store, day("2025-08-25") + timedelta(lead), lead**3 - 9, 1, 0, NEWEST_RUN) for store in (1, 901, 999) for lead in range(14)),
+        *(
+            (store, day("2025-08-25") + timedelta(lead), lead**3 - 9, 1, 0, NEWEST_RUN)
+            for store in (1, 901, 999)
+            for lead in range(14)
+        ),
     ]

@@ -67,7 +67,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ in their last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     exact = [field.name for field in expected.schema if not pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))

@@ -34,7 +34,8 @@ def assert_near_rank(values, estimate, quantile, tolerance):
 
 def test_demand_quantiles(result, data):
     sql = "SELECT zone_id, isodow(period) - 1 AS weekday, total FROM {order_series} JOIN stores USING (store_id)"
-    groups, estimates = ask(data, sql).groupby(["zone_id", "weekday"]).total, result("approx_demand_quantiles", "zone_id", "weekday")
+    groups = ask(data, sql).groupby(["zone_id", "weekday"]).total
+    estimates = result("approx_demand_quantiles", "zone_id", "weekday")
     assert len(estimates) == groups.ngroups
     for key, totals in groups:
         row = estimates.loc[key]
@@ -44,7 +45,8 @@ def test_demand_quantiles(result, data):
 
 
 def test_load_delay(result, data):
-    sql = """SELECT date_trunc('month', ordered_at)::DATE AS month, floor(date_diff('us', ordered_at, loaded_at) / 1e6) AS delay
+    sql = """SELECT date_trunc('month', ordered_at)::DATE AS month,
+        floor(date_diff('us', ordered_at, loaded_at) / 1e6) AS delay
         FROM order_facts"""
     months, estimates = ask(data, sql).groupby("month").delay, result("approx_load_delay", "month_start")
     assert len(estimates) == months.ngroups
@@ -58,7 +60,8 @@ def test_load_delay(result, data):
 def test_active_customers(result, data):
     sql = """SELECT zone_id, period + ((8 - isodow(period)) % 7)::INT AS week, customer_id
         FROM {counted_orders} JOIN stores USING (store_id)"""
-    weeks, estimates = ask(data, sql).groupby(["zone_id", "week"]).customer_id, result("approx_active_customers", "zone_id", "period")
+    weeks = ask(data, sql).groupby(["zone_id", "week"]).customer_id
+    estimates = result("approx_active_customers", "zone_id", "period")
     customers = {key: set(ids.dropna()) for key, ids in weeks}
     assert estimates.total.to_dict() == weeks.size().to_dict()
     for (zone, week), (_, *estimated) in estimates.iterrows():
@@ -98,7 +101,8 @@ def test_smoothing_forecast(result, data):
 
 
 def test_clusters_are_settled_and_explain_most_of_the_variation(result, data):
-    counts = ask(data, "SELECT store_id, isodow(period) AS day FROM {counted_orders}").value_counts().unstack(fill_value=0)
+    weekdays = ask(data, "SELECT store_id, isodow(period) AS day FROM {counted_orders}")
+    counts = weekdays.value_counts().unstack(fill_value=0)
     counts, clusters = counts[counts.sum(axis=1) >= 100].sort_index(), result("store_demand_clusters", "store_id")
     assert clusters.order_count.to_dict() == counts.sum(axis=1).to_dict()
     assert clusters.cluster_no.unique().tolist() == [0, 1, 2, 3, 4]

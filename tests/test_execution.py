@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from ordertide import session
 from ordertide.cli import folder_jobs
 from ordertide.session import new_folder, shared_folder
 
@@ -47,6 +48,16 @@ def test_scans_read_only_the_needed_columns_and_days(spark, data, capsys):
     assert re.search(r"PushedFilters: .*IsNotNull\(ordered_at\)", plan)
 
 
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
+def test_a_join_side_is_broadcast_only_within_the_bound(spark, monkeypatch, capsys, rows, is_broadcast):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ITEMS", 10)
+    cautious = spark.newSession()
+    cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = cautious.range(100).join(session.broadcast_if_small(cautious.range(rows)), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == is_broadcast
+    assert joined.count() == rows
+
+
 def cluster_session(**settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

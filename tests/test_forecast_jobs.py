@@ -15,11 +15,13 @@ from ordertide.plans.forecasts import ForecastJob
 from ordertide.plans.ingestion import ingest_summary_workbooks
 from ordertide.plans.snapshot import GENERATED_AT, RUN_DATE
 from ordertide.settings import METRICS, ForestSettings, OrderMapping
+from ordertide.sources.inputs import read_summary
 from ordertide.sources.summaries import RawOrders, SummaryTable
 from ordertide.sources.tables import Table
 from tests.support import ask, fetch, in_background, root_mean_square, rows_of, six_months_after
 
 JOBS = ("forecast_daily_from_orders", "forecast_daily_from_workbooks", "forecast_weekly_from_workbooks")
+TALLIES = {"workbooks": "ingest_summary_workbooks", "summary": "read_summary"}
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,16 @@ def outputs(tmp_path_factory):
 @pytest.fixture(scope="module")
 def result(spark, data, outputs):
     writing = [runner.run_forecast_jobs, *(getattr(forecasts, name) for name in JOBS), forecasts.forecast_mapped_source]
-    others = [forecasts.compare_daily_with_weekly_forecast, forecasts.holdout_preview, ingest_summary_workbooks]
+    others = [
+        forecasts.forecast_daily_from_summary,
+        forecasts.forecast_weekly_from_summary,
+        forecasts.compare_daily_with_weekly_forecast,
+        forecasts.holdout_preview,
+        forecasts.network_holdout_rmse,
+        forecasts.network_horizon_backtest,
+        ingest_summary_workbooks,
+        read_summary,
+    ]
     results = in_background(
         {job.__name__: partial(job, spark, data, str(outputs / job.__name__)) for job in writing}
         | {job.__name__: partial(job, spark, data) for job in others}
@@ -42,7 +53,8 @@ def result(spark, data, outputs):
 def order_days(data):
     sql = """SELECT ordered_at::DATE AS period, count(*) AS total, count_if(status = 'ENTREGADO')::INT AS delivered,
         count_if(status = 'CANCELADO')::INT AS cancelled
-        FROM order_facts WHERE lower(status) IN ('entregado', 'cancelado') AND period IS NOT NULL GROUP BY 1 ORDER BY 1"""
+        FROM order_facts WHERE lower(status) IN ('entregado', 'cancelado') AND period IS NOT NULL
+        GROUP BY 1 ORDER BY 1"""
     return ask(data, sql).set_index("period")
 
 
@@ -66,7 +78,7 @@ def test_daily_forecast_from_orders(spark, result, outputs, order_days):
         assert forecast[f"{metric}_forecast"].between(order_days[metric].min(), order_days[metric].max()).all()
 
     errors, held = (
-        fetch(Table(spark, f"{outputs}/{JOBS[0]}/reports/{name}").read()) for name in ("holdout_rmse", "holdout_predictions")
+        fetch(Table(spark, f"{outputs}/{JOBS[0]}/reports/holdout_{name}").read()) for name in ("rmse", "predictions")
     )
     assert len(errors) == 3
     for metric, train_rows, holdout_rows, rmse, _ in errors.itertuples(index=False):
@@ -77,28 +89,32 @@ def test_daily_forecast_from_orders(spark, result, outputs, order_days):
         assert rmse < order_days[metric].std()
 
 
-def test_daily_forecast_from_workbooks(result):
-    rows = result("ingest_summary_workbooks")
+@pytest.mark.parametrize("source", TALLIES)
+def test_daily_forecast_from_tallies(result, source):
+    rows = result(TALLIES[source])
     by_status = rows.pivot_table("quantity", "period", "status", "sum")
     total = rows.groupby("period").quantity.sum()
-    series = pd.DataFrame({"total": total, "delivered": by_status.Entregado, "cancelled": by_status.Cancelado}).fillna(0)
-    assert_fits(result(JOBS[1]), series, six_months_after(series.index[-1]))
+    series = pd.concat([total, by_status.Entregado, by_status.Cancelado], axis=1, keys=METRICS).fillna(0)
+    assert_fits(result(f"forecast_daily_from_{source}"), series, six_months_after(series.index[-1]))
 
 
-def test_weekly_forecast_from_workbooks(result):
-    rows = result("ingest_summary_workbooks")
+@pytest.mark.parametrize("source", TALLIES)
+def test_weekly_forecast_from_tallies(result, source):
+    rows = result(TALLIES[source]).dropna(subset="period")
     rows["week"] = rows.period.map(closing_monday)
     spans = rows.groupby("status").week.agg(["min", "max"]).itertuples(index=False)
     weeks = sorted({week for first, last in spans for week in pd.date_range(first, last, freq="7D").date})
     sums = rows.pivot_table("quantity", "week", "status", "sum").reindex(weeks).fillna(0)
-    series = pd.DataFrame({"total": sums.Entregado + sums.Cancelado, "delivered": sums.Entregado, "cancelled": sums.Cancelado})
-    assert_fits(result(JOBS[2]), series, [weeks[-1] + timedelta(weeks=ahead) for ahead in range(1, 27)])
+    series = pd.concat([sums.Entregado + sums.Cancelado, sums.Entregado, sums.Cancelado], axis=1, keys=METRICS)
+    future = [weeks[-1] + timedelta(weeks=ahead) for ahead in range(1, 27)]
+    assert_fits(result(f"forecast_weekly_from_{source}"), series, future)
 
 
 def test_a_mapped_source_is_forecast_per_key(result, data):
     sql = """SELECT o_orderpriority, max(o_orderdate)::DATE FROM orders
         WHERE upper(o_orderstatus) IN ('F', 'P') AND o_orderpriority IS NOT NULL GROUP BY 1 ORDER BY 1"""
-    expected = [(key, day) for key, last in ask(data, sql).values for day in six_months_after(last) if day > date(2001, 8, 1)]
+    horizons = [(key, day) for key, last in ask(data, sql).values for day in six_months_after(last)]
+    expected = [(key, day) for key, day in horizons if day > date(2001, 8, 1)]
     assert sorted(map(tuple, result("forecast_mapped_source")[["series_key", "period"]].values)) == expected
 
 
@@ -114,6 +130,24 @@ def test_the_preview_shows_the_main_jobs_own_trees(spark, result, outputs):
     assert reported.sort_values(["metric", "sample_no"]).prediction.tolist() == preview.prediction.tolist()
 
 
+def test_holdout_errors_for_random_and_for_the_latest_days(spark, result, outputs, order_days):
+    errors = result("network_holdout_rmse").set_index(["holdout", "metric"])
+    reported = fetch(Table(spark, f"{outputs}/{JOBS[0]}/reports/holdout_rmse").read()).set_index("metric")
+    for metric in METRICS:
+        assert errors.rmse["random", metric] == pytest.approx(reported.rmse[metric])
+        earlier, latest = np.split(order_days[metric].values, [reported.train_rows[metric]])
+        assert errors.baseline_rmse["latest", metric] == pytest.approx(root_mean_square(latest - earlier.mean()))
+
+
+def test_recursive_means_are_less_biased_than_zeros(result, order_days):
+    report = result("network_horizon_backtest").query("metric == 'total'").sort_values("lead_month")
+    zero, recursive = (report[report.future_means == name] for name in ("zero", "recursive"))
+    march = order_days.total[date(2025, 3, 1) : date(2025, 3, 31)]
+    assert zero.lead_month.tolist() == recursive.lead_month.tolist() == [1, 2, 3, 4, 5, 6]
+    assert zero[["period_count", "actual_mean"]].iloc[0].tolist() == pytest.approx([len(march), march.mean()])
+    assert zero.bias.mean() < -abs(recursive.bias.mean())
+
+
 def test_the_comparison_of_grains_agrees_with_both_jobs(result):
     daily, weekly = result(JOBS[1]), result(JOBS[2]).set_index("period")
     by_week = daily.groupby(daily.period.map(closing_monday))
@@ -144,7 +178,8 @@ def small_job(spark, folder):
         "if(id % 3 = 0, 'CANCELADO', 'ENTREGADO') AS status",
     )
     target = Table(spark, f"{folder}/forecast")
-    return ForecastJob(RawOrders(orders), [], DAILY, target, f"{folder}/reports", GENERATED_AT, forest=ForestSettings(trees=5))
+    forest = ForestSettings(trees=5)
+    return ForecastJob(RawOrders(orders), [], DAILY, target, f"{folder}/reports", GENERATED_AT, forest=forest)
 
 
 def test_failed_and_empty_runs_leave_the_old_rows(spark, small_job, caplog):
@@ -152,7 +187,8 @@ def test_failed_and_empty_runs_leave_the_old_rows(spark, small_job, caplog):
     with pytest.raises(ValueError, match='"cancelled"'):
         replace(small_job, source=RawOrders(small_job.source.table.where("status = 'ENTREGADO'"))).run()
     with pytest.raises(ValueError, match='"estado"'):
-        replace(small_job, source=RawOrders(small_job.source.table, OrderMapping(status="estado", keys={"x": "y"}))).run()
+        mapping = OrderMapping(status="estado", keys={"x": "y"})
+        replace(small_job, source=RawOrders(small_job.source.table, mapping)).run()
     with caplog.at_level(logging.INFO, "ordertide"):
         assert replace(small_job, publish_after=date(2025, 7, 20)).run().count() == 0
     assert rows_of(small_job.target.read()) == [(0,)]
@@ -198,6 +234,9 @@ def test_a_restart_runs_only_what_has_not_finished(spark, folder):
     assert start(RUN_DATE) == start(RUN_DATE) == {"a": 1, "b": 2, "c": 2}
     assert calls == ["a", "b", "b", "c"]
     assert start(RUN_DATE + timedelta(1)) == {"a": 1, "b": 1, "c": 1}
+    jobs["a"].location = "elsewhere"
+    with pytest.raises(ValueError, match="already ran"):
+        start(RUN_DATE)
 
 
 @pytest.mark.parametrize(("names", "message"), [(["a", "z"], "unknown job 'z'"), (["a", "b"], "column is missing")])

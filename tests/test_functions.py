@@ -35,7 +35,8 @@ def test_forecasts_are_rounded_half_to_even(spark):
 
 def test_division_stays_exact_beyond_64_bits(spark):
     values, factor, divisor = [-7, -5, -1, 0, 1, 3, 5, 2**62 + 1, 2**62 + 3], 2**61 + 1, 2**62 + 2
-    quotients = evaluate(spark, lambda v: divide_half_even(wide(v) * wide(F.lit(factor)), F.lit(divisor)), values, "long")
+    quotient = divide_half_even(wide("value") * wide(F.lit(factor)), F.lit(divisor))
+    quotients = evaluate(spark, lambda _: quotient, values, "long")
     assert quotients == [round(Fraction(value * factor, divisor)) for value in values]
 
 

@@ -15,7 +15,8 @@ def test_a_folder_of_text_files_is_split_into_summary_and_quarantine(spark, tmp_
     (tmp_path / "sent" / "local_12" / "march.csv").write_bytes(text.encode("utf-8-sig"))
     assert ingest_summary_csv(spark, "unused", folder, files=str(tmp_path / "sent")).count() == 2
     assert rows_of(Table(spark, f"{folder}/summary").read().drop("line_id")) == [(12, date(2024, 2, 29), 'a, "b"', 3)]
-    assert rows_of(Table(spark, f"{folder}/quarantine").read().drop("line_id")) == [(12, '2024-03-01,"Entreg', "layout")]
+    quarantine = Table(spark, f"{folder}/quarantine").read()
+    assert rows_of(quarantine.drop("line_id")) == [(12, '2024-03-01,"Entreg', "layout")]
 
 
 def guess(spark, lines, **options):

@@ -51,7 +51,8 @@ def written(spark, result, outputs):
 
 def share_of_stores_improved(rows, prediction, baseline, actual="actual", min_rows=60):
     stores = [store for _, store in rows.groupby("store_id") if len(store) >= min_rows]
-    return np.mean([root_mean_square(s[prediction] - s[actual]) < root_mean_square(s[baseline] - s[actual]) for s in stores])
+    errors = [[root_mean_square(store[name] - store[actual]) for name in (prediction, baseline)] for store in stores]
+    return np.mean([error < baseline_error for error, baseline_error in errors])
 
 
 def assert_store_forecast(forecast, series, horizon, min_rows):
@@ -80,9 +81,10 @@ def test_store_weekly_forecast(spark, result, written, outputs, data):
         HAVING count(DISTINCT period) < 2 OR NOT list_has_all(list(status), ['Entregado', 'Cancelado'])"""
     skipped = set(ask(data, sql).store_id)
     assert set(written("store_weekly_forecast/reports/skipped_stores").store_id) == skipped
-    forecast, series = result("store_weekly_forecast"), defined(data, "weekly_features").query("store_id not in @skipped")
+    forecast = result("store_weekly_forecast")
+    series = defined(data, "weekly_features").query("store_id not in @skipped")
     assert_store_forecast(forecast, series, lambda last: [last + timedelta(weeks=n) for n in range(1, 27)], 50)
-    assert Export(spark, f"{outputs}/store_weekly_forecast/forecast", "csv", per_store=True).read().count() == len(forecast)
+    assert Export(spark, f"{outputs}/store_weekly_forecast/forecast", "csv").read().count() == len(forecast)
 
 
 def test_weekly_holdout_error_beats_the_training_mean(result, data):
@@ -174,7 +176,8 @@ def test_tuning_saves_the_candidate_with_the_lowest_error(spark, result, written
 
 @pytest.fixture(scope="module")
 def three_stores(spark):
-    days = spark.range(360, numPartitions=1).selectExpr("id % 3 AS store_id", "DATE '2025-01-06' + int(id / 3) AS period")
+    numbers = spark.range(360, numPartitions=1)
+    days = numbers.selectExpr("id % 3 AS store_id", "DATE '2025-01-06' + int(id / 3) AS period")
     total = "bigint((1 + 4 * store_id) * (2 + weekday(period)) + pmod(hash(store_id, period), 5) - 2)"
     return days.selectExpr("*", *(f"{total} AS {metric}" for metric in METRICS))
 
@@ -195,13 +198,15 @@ def test_the_top_of_a_deep_shared_forest_is_the_shallow_forest_whatever_the_layo
     with shared_forests.training_set(rows.repartition(5), STORE, features) as train:
         deep = shared_forests.fit_forest(train, ForestSettings(trees=4, max_depth=5))
     top = shared_forests.node_table(spark, deep, "total", features).where("node_depth <= 2")
-    both = fetch(load_forests(top, features, ["total"]).score(shared_forests.predict(shallow, rows, features, "shallow")))
+    predicted = shared_forests.predict(shallow, rows, features, "shallow")
+    both = fetch(load_forests(top, features, ["total"]).score(predicted))
     assert np.allclose(both.prediction, both.shallow)
 
 
 def test_stores_of_different_sizes_keep_their_level_and_week_through_the_horizon(three_stores):
     forecast = lagged_models.forecast_stores(lagged_features(three_stores, []), [], ForestSettings(trees=10))
-    store, weekday, level = np.transpose(rows_of(forecast.groupBy("store_id", F.weekday("period")).avg("total_forecast")))
+    by_weekday = forecast.groupBy("store_id", F.weekday("period")).avg("total_forecast")
+    store, weekday, level = np.transpose(rows_of(by_weekday))
     np.testing.assert_allclose(level, (1 + 4 * store) * (2 + weekday), rtol=0.2)
 
 
@@ -209,7 +214,8 @@ def test_a_backtest_cannot_see_the_day_it_predicts(three_stores):
     origin, changed_from = date(2025, 4, 1), date(2025, 4, 10)
 
     def predict(series):
-        rows = lagged_models.backtest_months(lagged_features(series, []), [origin], ForestSettings(trees=4, max_depth=3))
+        forest = ForestSettings(trees=4, max_depth=3)
+        rows = lagged_models.backtest_months(lagged_features(series, []), [origin], forest)
         return rows_of(rows.where(F.col("period") <= changed_from).select(*DAY, "prediction"))
 
     altered = three_stores.withColumn("total", F.when(F.col("period") >= changed_from, 999).otherwise(F.col("total")))
@@ -219,7 +225,8 @@ def test_a_backtest_cannot_see_the_day_it_predicts(three_stores):
 def test_without_training_rows_predictions_are_null(three_stores):
     rows, cutoff = lagged_features(three_stores, []), date(2025, 1, 1)
     assert rows_of(lagged_models.backtest_months(rows, [cutoff]).select("prediction").distinct()) == [(None,)]
-    assert rows_of(lagged_models.challenge_with_boosting(rows, cutoff).select("boosted_prediction").distinct()) == [(None,)]
+    challenge = lagged_models.challenge_with_boosting(rows, cutoff)
+    assert rows_of(challenge.select("boosted_prediction").distinct()) == [(None,)]
     report, _, nodes = lagged_models.tune(rows, cutoff, (8, 4), (1, 20))
     assert nodes is None
     assert rows_of(report.where("is_best")) == [(4, 20, 0, 360, None, None, True)]

@@ -101,7 +101,8 @@ def test_horizon(spark, grain, last, expected):
 
 
 def test_the_run_date_itself_is_not_published(spark):
-    assert rows_of(filter_after(summary_of(spark, TALLIES), day("2025-01-14")).select("period")) == [(day("2025-02-04"),)]
+    published = filter_after(summary_of(spark, TALLIES), day("2025-01-14"))
+    assert rows_of(published.select("period")) == [(day("2025-02-04"),)]
 
 
 def test_a_holiday_listed_twice_repeats_no_row(spark):
@@ -115,7 +116,8 @@ def test_holdout_is_a_fifth_rounded_up_and_depends_only_on_the_series(spark):
     days = days.selectExpr("store_id", "date_add(DATE '2025-01-01', int(number)) AS period")
 
     def held(rows, seed=42):
-        return rows_of(split_holdout(rows, settings=ForestSettings(seed=seed)).where("is_holdout").select(*days.columns))
+        split = split_holdout(rows, settings=ForestSettings(seed=seed))
+        return rows_of(split.where("is_holdout").select(*days.columns))
 
     everyone = held(days)
     assert [sum(store == size for store, _ in everyone) for size in range(1, 41)] == [-(-n // 5) for n in range(1, 41)]
@@ -124,7 +126,7 @@ def test_holdout_is_a_fifth_rounded_up_and_depends_only_on_the_series(spark):
 
 
 def test_narrowing_finds_the_value_at_a_position(spark):
-    rows = [(position, value, weight) for position in range(8) for value, weight in ((30, 1), (10, 2), (20, 2), (20, 1))]
+    rows = [(position, *weighted) for position in range(8) for weighted in ((30, 1), (10, 2), (20, 2), (20, 1))]
     items = spark.createDataFrame(rows, "wanted int, value int, weight int").withColumn("position", F.col("wanted"))
     found = narrow_to_position(items, ["wanted"], "value").select("wanted", "value", "position")
     assert rows_of(found) == [(1, 10, 1), (2, 10, 2), (3, 20, 1), (4, 20, 2), (5, 20, 3), (6, 30, 1)]

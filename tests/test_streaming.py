@@ -25,7 +25,8 @@ def at(days, hours=0):
 
 def orders(spark, *rows):
     """Delivered orders of store 1, each given as its id, the time it was placed and the time it was loaded."""
-    return table_of(spark, [(number, 1, None, placed, "ENTREGADO", loaded) for number, placed, loaded in rows], SCHEMAS["order_facts"])
+    facts = [(number, 1, None, placed, "ENTREGADO", loaded) for number, placed, loaded in rows]
+    return table_of(spark, facts, SCHEMAS["order_facts"])
 
 
 class Stopped(Exception):
@@ -89,10 +90,14 @@ def test_a_day_is_emitted_once_when_it_closes(spark, folder, apply_with_stops):
 
 def test_a_change_takes_back_what_the_order_counted_before(spark, folder, apply_with_stops):
     existing, moved = orders(spark, (1, at(0), at(0)), (1, at(0), at(0))), (2, date(2025, 4, 10), 1, None, 1)
-    batches = [([(20, 1, "U", 2, at(40), "CANCELADO", at(0))], [moved]), ([(10, 1, "D", None, None, None, at(0))], [moved])]
-    batches.append(([(30, 1, "D", None, None, None, at(0))], []))
-    for batch_id, (changes, series) in enumerate(batches):
-        apply_with_stops(lambda: OrderChanges(existing, folder), table_of(spark, changes, SCHEMAS["order_changes"]), batch_id)
+    batches = [
+        ((20, 1, "U", 2, at(40), "CANCELADO", at(0)), [moved]),
+        ((10, 1, "D", None, None, None, at(0)), [moved]),
+        ((30, 1, "D", None, None, None, at(0)), []),
+    ]
+    for batch_id, (change, series) in enumerate(batches):
+        batch = table_of(spark, [change], SCHEMAS["order_changes"])
+        apply_with_stops(lambda: OrderChanges(existing, folder), batch, batch_id)
         assert rows_of(OrderChanges(existing, folder).result()) == series
 
 

@@ -90,9 +90,8 @@ def test_landing_accounts_for_every_row(spark, data, folder):
     reasons = dict(rows_of(Table(spark, f"{folder}/quarantine").read().groupBy("reason").count()))
     assert set(reasons) == {"missing_store_id", "missing_ordered_at", "missing_status"}
     assert landed.agg(F.sum("copies")).first()[0] + sum(reasons.values()) == len(ask(data, "SELECT 1 FROM order_facts"))
-    assert rows_of(Table(spark, f"{folder}/orders").read(["2024-02-01"]).agg(F.min("order_date"), F.max("order_date"))) == [
-        (date(2024, 2, 1), date(2024, 2, 29))
-    ]
+    february = Table(spark, f"{folder}/orders").read(["2024-02-01"])
+    assert rows_of(february.agg(F.min("order_date"), F.max("order_date"))) == [(date(2024, 2, 1), date(2024, 2, 29))]
 
 
 def test_changes_may_be_merged_in_any_order_and_twice(spark, folder):

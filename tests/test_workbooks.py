@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 
 from ordertide.plans.ingestion import audit_summary_workbooks, ingest_summary_workbooks
+from ordertide.sources.inputs import SCHEMAS
 from ordertide.sources.tables import Table
 from ordertide.sources.workbooks import parse_summary_workbooks
 from ordertide.streaming.revisions import stream_workbook_intake
 from tests.odd_rows import HEADERS
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, table_of
 from tests.workbook_files import first_tab, workbook
 
 
@@ -36,7 +37,8 @@ def accepted_by_hand(data):
                 day = date.fromisoformat(day) if isinstance(day, str) else date(1899, 12, 30) + timedelta(int(day))
             except (TypeError, ValueError):
                 continue
-            if quantity is None or re.fullmatch(r"-?[0-9]+", quantity if isinstance(quantity, str) else f"{quantity:g}"):
+            written = quantity if isinstance(quantity, str) else f"{quantity or 0:g}"
+            if re.fullmatch(r"-?[0-9]+", written):
                 yield upload["workbook_id"], number, upload["store_id"], day, status, quantity and int(quantity)
 
 
@@ -65,11 +67,12 @@ def test_streamed_uploads_add_up_like_the_current_files(spark, data):
         if status is not None:
             quantities[store, day, status] += quantity or 0
             counts[store, day, status] += 1
-    assert rows_of(stream_workbook_intake(spark, data)) == sorted((*key, quantities[key], counts[key]) for key in counts)
+    expected = sorted((*key, quantities[key], counts[key]) for key in counts)
+    assert rows_of(stream_workbook_intake(spark, data)) == expected
 
 
 def parse(spark, content):
-    uploads = spark.createDataFrame([(1, 1, "a", content)], "workbook_id long, store_id long, file_name string, file_bytes binary")
+    uploads = table_of(spark, [(1, 1, "a.xlsx", None, content)], SCHEMAS["summary_workbooks"])
     return rows_of(parse_summary_workbooks(uploads).select("sheet_row", "period", "status", "quantity", "problem"))
 
 
@@ -88,7 +91,11 @@ def test_cells_are_typed_or_rejected(spark):
         ["1 aprox", None, "Cancelado", 45_351],
     ]
     leap_day, parsed = date(2024, 2, 29), parse(spark, workbook(rows))
-    assert parsed[1:4] == [(2, leap_day, " Entregado ", 3, None), (3, leap_day, None, -2, None), (5, leap_day, "Cancelado", None, None)]
+    assert parsed[1:4] == [
+        (2, leap_day, " Entregado ", 3, None),
+        (3, leap_day, None, -2, None),
+        (5, leap_day, "Cancelado", None, None),
+    ]
     assert [row[-1] for row in parsed[4:]] == ["date"] * 4 + ["quantity"] * 2
 
 
@@ -132,7 +139,8 @@ def test_a_folder_of_files_is_ingested_and_its_bad_parts_quarantined(spark, tmp_
         path.write_bytes(content)
     summary = ingest_summary_workbooks(spark, "unused", folder, files=str(tmp_path / "uploads"))
     assert rows_of(summary.drop("workbook_id")) == [(2, 7, date(2024, 2, 29), "Entregado", 4)]
-    assert rows_of(Table(spark, f"{folder}/quarantine").read().select("store_id", "sheet_row", "problem", "detail")) == [
+    quarantine = Table(spark, f"{folder}/quarantine").read()
+    assert rows_of(quarantine.select("store_id", "sheet_row", "problem", "detail")) == [
         (7, 3, "date", '["ayer","Entregado","1"]'),
         (8, 1, "unreadable", "BadZipFile: File is not a zip file"),
     ]
