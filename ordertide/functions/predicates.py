@@ -18,7 +18,9 @@ def present(*names: str) -> Column:
 
 def is_settled(codes: StatusCodes) -> Column:
     """True where ``status`` is delivered or cancelled in any case. Padded spellings do not match."""
-    return F.lower("status").isin(codes.delivered.lower(), codes.cancelled.lower())
+    exact = list(codes.by_metric().values())
+    # Nearly all rows have the exact spelling, and testing that first spares them the conversion.
+    return F.col("status").isin(exact) | F.lower("status").isin([code.lower() for code in exact])
 
 
 def first_that_applies(**conditions: Column) -> Column:

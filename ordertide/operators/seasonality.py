@@ -92,7 +92,7 @@ def demand_clusters(
         tasks = math.ceil(count / PROFILES_PER_TASK)
         train = materialize(profiles.repartition(tasks, *STORE).sortWithinPartitions(*STORE).select("features"))
         # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
-        k_means = partial(KMeans, k=clusters, maxIter=100, tol=1e-5, solver="row")
+        k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=100, tol=1e-5, solver="row")
         fits = (partial(k_means(seed=seed + start).fit, train) for start in range(starts))
         best = min(
             concurrently(counted.sparkSession, *fits),

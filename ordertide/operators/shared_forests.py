@@ -20,7 +20,7 @@ from ordertide.functions.numbers import or_zero
 from ordertide.operators.batches import SCORES
 from ordertide.operators.features import LOOKBACKS, MEANS
 from ordertide.operators.saved_forests import load_forests
-from ordertide.session import cached, concurrently, materialize, new_folder
+from ordertide.session import cached, concurrently, heap_per_task_mb, materialize, new_folder
 from ordertide.settings import METRICS, ForestSettings
 
 # Depth bounds the model, and with it what MLlib collects and broadcasts, whatever the number of rows.
@@ -82,7 +82,9 @@ def fit_forest(train: DataFrame, settings: ForestSettings, bins: int = GRID_BINS
         featureSubsetStrategy="all",
         maxBins=bins,
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=40,
+        # Every task holds statistics of this size several times over. Less means more passes, not another model.
+        maxMemoryInMB=min(256, max(8, heap_per_task_mb(train.sparkSession) // 8)),
     ).fit(train)
 
 

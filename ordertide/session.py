@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ordertide-")
     if context.getCheckpointDir() is None:
@@ -93,12 +93,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def heap_per_task_mb(spark: SparkSession) -> int:
+    """Roughly how much of an executor's heap each running task can count on."""
+    context = spark.sparkContext
+    if _is_local(spark):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "8"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
