@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.dates import day_of
 from ordertide.functions.numbers import error_measures, or_zero, rmse
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.series import counted_orders, in_date_order
-from ordertide.session import broadcast_if_small
+from ordertide.session import materialize
 from ordertide.settings import METRICS, STORE, STORE_DAY
 
 
@@ -143,14 +144,15 @@ def orders_missed_by_runs(archive: DataFrame, orders: DataFrame) -> DataFrame:
     """
     runs = archive.select(*STORE, "generated_at").distinct()
     by_day = archive.groupBy(day_of("generated_at").alias("run_day")).agg(F.collect_set("generated_at").alias("times"))
-    run_days = broadcast_if_small(by_day, items_per_row="size(times)")
+    run_days = materialize(by_day)
 
     def coarsen(rows: DataFrame, name: str) -> DataFrame:
         """Move a time back to the day's start, or to the latest run at or before it on that day."""
         time = F.col(name)
         last_run = F.array_max(F.filter("times", lambda run: run <= time))
-        joined = rows.join(run_days, day_of(name) == F.col("run_day"), "left")
-        return joined.withColumn(name, F.coalesce(last_run, day_of(name).cast("timestamp_ntz"))).select(*rows.columns)
+        joined = lookup_join(rows.withColumn("run_day", day_of(name)), run_days, ["run_day"], "left", "size(times)")
+        day_start = F.col("run_day").cast("timestamp_ntz")
+        return joined.withColumn(name, F.coalesce(last_run, day_start)).select(*rows.columns)
 
     # A run sees an order if it starts strictly after ``unseen_until``.
     unseen_until = F.greatest("ordered_at", F.col("loaded_at") - F.expr("INTERVAL 1 MICROSECOND"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.parsing import QUOTED_FIELD, matches, unquote
 from ordertide.functions.predicates import first_that_applies
-from ordertide.session import broadcast_if_small, materialize
+from ordertide.operators.joins import lookup_join
+from ordertide.session import materialize
 
 # The first letters of each month's name in English and in Spanish, from January.
 MONTH_NAMES = (
@@ -33,12 +34,12 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
     lines = _with_date_text(lines)
     # A date is written in few ways, so each distinct text is read once however many lines have it.
     texts = materialize(lines.groupBy("store_id", "day_text").count())
-    readings = broadcast_if_small(_readings(texts.select("day_text").distinct()))
+    readings = materialize(_readings(texts.select("day_text").distinct()))
 
     by_day, by_month = F.col("day_first"), F.col("month_first")
     vote = F.when(F.col("is_numeric"), by_day.isNotNull().cast("int") - by_month.isNotNull().cast("int"))
-    votes = texts.join(readings, "day_text").groupBy("store_id").agg(F.sum(vote * F.col("count")).alias("sender_vote"))
-    votes = broadcast_if_small(votes)
+    ballots = lookup_join(texts, readings, ["day_text"])
+    votes = materialize(ballots.groupBy("store_id").agg(F.sum(vote * F.col("count")).alias("sender_vote")))
     sender, network = F.col("sender_vote"), F.lit(votes.agg(F.sum("sender_vote")).first()[0] or 0)
     is_clear = ~F.coalesce(by_day != by_month, F.lit(False))
     prefers_day = F.when(sender != 0, sender > 0).when(network != 0, network > 0).otherwise(day_first)
@@ -50,8 +51,7 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
     evidence = first_that_applies(text=is_clear, sender=sender != 0, network=network != 0, default=F.lit(True))
     period = F.when(F.col("layout") == "day_first", by_day).otherwise(F.coalesce("year_first", by_month))
     return (
-        lines.join(readings, "day_text", "left")
-        .join(votes, "store_id", "left")
+        lookup_join(lookup_join(lines, readings, ["day_text"], "left"), votes, ["store_id"], "left")
         .withColumn("layout", layout)
         .select(
             "line_id",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.dates import day_of
 from ordertide.functions.predicates import first_that_applies, present
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.selection import latest
 from ordertide.operators.series import counted_orders, pivot_statuses, sum_metrics
+from ordertide.session import materialize
 from ordertide.settings import ORDER_CODES, STORE_DAY
 
 ORDER_STATE = ("store_id", "ordered_at", "status")
@@ -47,7 +49,8 @@ def apply_changes(untouched: DataFrame, changed: DataFrame) -> DataFrame:
 
     A deleted order keeps a marker row, so that an older change arriving later cannot bring it back.
     """
-    return untouched.join(changed, "order_id", "left_anti").unionByName(changed)
+    changed = materialize(changed)
+    return lookup_join(untouched, changed.select("order_id"), ["order_id"], "left_anti").unionByName(changed)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

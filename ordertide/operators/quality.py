@@ -81,7 +81,6 @@ def compare_summary_with_orders(summary: DataFrame, orders: DataFrame) -> DataFr
         .agg(*sums)
         .groupBy(*STORE, month_start("period").alias("month_start"), "metric")
         .agg(*sums, F.count_if(gap > 0).alias("differing_days"), F.max(gap).alias("largest_gap"))
-        # A semi join would be pushed below the aggregations, where it would shuffle raw orders by store.
         .join(summary.select(*STORE).distinct(), "store_id")
     )
 

@@ -11,12 +11,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-MAX_BROADCAST_ITEMS = 1_000_000
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,17 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, items_per_row: str = "1") -> DataFrame:
-    """Prepare the narrow side of a join with raw rows: count it, and broadcast it only if it is small.
-
-    Spark cannot foresee how far an aggregation shrinks its input. Adaptive execution finds out, but only
-    after it has shuffled the raw side as well. A side that is too large is joined by shuffle as usual.
-    """
-    rows = materialize(rows)
-    items = rows.agg(F.sum(F.expr(items_per_row))).first()[0] or 0
-    return F.broadcast(rows) if items <= MAX_BROADCAST_ITEMS else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost partitions are recomputed from their lineage."""

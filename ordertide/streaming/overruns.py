@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.runs import current_forecasts
 from ordertide.operators.selection import latest, narrow_to_position
 from ordertide.operators.series import counted_orders
@@ -46,10 +47,8 @@ class ForecastOverruns(StreamJob):
         times = self.order_times.read(self.order_times.partitions_of(orders))
         totals = times.groupBy(*day).agg(F.count("*").alias("total"))
         with cached(self.levels.join(totals, day).where(F.col("total") >= F.col("alert_level"))) as overrun:
-            # Overruns are rare. Once they are cached Spark knows their size, and need not shuffle the order times.
-            times = self.order_times.read(self.order_times.partitions_of(overrun))
-            # A day's total only grows, so the greater one marks the newer alert.
             alerts = with_time_reached(overrun, times)
+            # A day's total only grows, so the greater one marks the newer alert.
             self.alerts.merge(alerts, lambda rows: latest(rows, STORE_DAY, ["total"]), batch=batch_id)
 
     def result(self) -> DataFrame:
@@ -61,8 +60,12 @@ def with_time_reached(days: DataFrame, order_times: DataFrame) -> DataFrame:
 
     A busy store's day is never sorted: counts per minute find the deciding minute, and only its orders are ranked.
     """
-    timed = order_times.withColumns({"minute": 60 * F.hour("ordered_at") + F.minute("ordered_at"), "weight": F.lit(1)})
-    orders = timed.join(days, list(STORE_DAY))
+    orders = (
+        lookup_join(order_times, days, STORE_DAY)
+        .groupBy(*days.columns, "ordered_at")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("minute", 60 * F.hour("ordered_at") + F.minute("ordered_at"))
+    )
     minutes = narrow_to_position(orders.withColumn("position", F.col("alert_level")), STORE_DAY, "minute")
     reached = narrow_to_position(orders.join(minutes, [*STORE_DAY, "minute"]), days.columns, "ordered_at")
     return reached.select(*days.columns, F.col("ordered_at").alias("reached_at"))

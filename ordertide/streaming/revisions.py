@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import day_of
 from ordertide.functions.numbers import or_zero
 from ordertide.functions.predicates import is_settled, present
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.orders import as_versions, latest_changes
 from ordertide.session import cached
 from ordertide.settings import METRICS, ORDER_CODES, STORE_DAY
@@ -58,7 +59,7 @@ class RevisedSums:
             stored = self.ledger.read(self.ledger.partitions_of(contributions))
             # Summing first keeps an entity with very many identical rows from reaching one task.
             earlier = (
-                stored.join(contributions.select(self.entity).distinct(), self.entity, "left_semi")
+                lookup_join(stored, contributions.select(self.entity).distinct(), [self.entity], "left_semi")
                 .groupBy(self.entity, self.version, *self.keys)
                 .agg(F.lit(False).alias("is_offered"), *(F.sum(name).alias(name) for name in self.measures))
             )

@@ -4,10 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordertide import session
 from ordertide.cli import folder_jobs
+from ordertide.operators import joins
 from ordertide.session import new_folder, shared_folder
+from tests.support import rows_of
 
 # Shuffles by job, not counting the one that makes the holiday dates distinct.
 SHUFFLES = {
@@ -48,14 +50,30 @@ def test_scans_read_only_the_needed_columns_and_days(spark, data, capsys):
     assert re.search(r"PushedFilters: .*IsNotNull\(ordered_at\)", plan)
 
 
-@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
-def test_a_join_side_is_broadcast_only_within_the_bound(spark, monkeypatch, capsys, rows, is_broadcast):
-    monkeypatch.setattr(session, "MAX_BROADCAST_ITEMS", 10)
-    cautious = spark.newSession()
-    cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = cautious.range(100).join(session.broadcast_if_small(cautious.range(rows)), "id")
-    assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == is_broadcast
-    assert joined.count() == rows
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one key, and a lookup of ten keys, in a session that never broadcasts by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(9000, numPartitions=32).selectExpr("int(if(id % 3 = 0, 7, nullif(id, 5))) AS key", "id")
+    return rows, session.range(10).selectExpr("id AS key", "-id AS value")
+
+
+def test_a_lookup_is_broadcast_only_within_the_bound(skewed, monkeypatch, capsys):
+    for bound, is_broadcast in ((10, True), (9, False)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ITEMS", bound)
+        assert ("BroadcastHashJoin" in plan_of(joins.lookup_join(*skewed, ["key"]), capsys)) == is_broadcast
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_beyond_the_bound_a_hot_key_is_spread_and_the_rows_stay_the_same(skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ITEMS", 0)
+    rows, lookup = skewed
+    joined = joins.lookup_join(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    hot_rows_by_task = joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count()
+    assert all(count < 1000 for _, count in hot_rows_by_task.collect())
 
 
 def cluster_session(**settings):
