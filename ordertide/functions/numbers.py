@@ -11,6 +11,12 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def mean_of_array(values: Column | str) -> Column:
+    """The mean of an array's non-null values; null if it has none."""
+    known = F.array_compact(values)
+    return F.try_divide(F.aggregate(known, F.lit(0.0), lambda so_far, value: so_far + value), F.size(known))
+
+
 def round_forecast(prediction: Column | str) -> Column:
     """A prediction as a whole number of orders. Halves go to the even neighbour, so sums are not biased."""
     return F.rint(prediction).cast("long")
@@ -48,7 +54,7 @@ def error_measures(error: Column) -> list[Column]:
     return [F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), rmse(error).alias("rmse")]
 
 
-def sketched_quantiles(value: str, quantiles: dict[str, float], accuracy: int = 10_000) -> list[Column]:
+def sketched_quantiles(value: str, quantiles: dict[str, float], accuracy: int = 2_000) -> list[Column]:
     """Aggregates: the named quantiles from one sketch, each within ``1 / accuracy`` of its true rank."""
     sketch = F.percentile_approx(value, list(quantiles.values()), accuracy)
     return [sketch[position].alias(name) for position, name in enumerate(quantiles)]

@@ -68,7 +68,8 @@ def smoothing_forecast(
     """Each store's next six months by exponential smoothing with a damped trend and a weekly season.
 
     The first week sets level and season. The later days are folded in one by one inside the JVM, with the
-    seven seasonal terms kept as a queue whose head belongs to the next day.
+    seven seasonal terms kept as a queue whose head belongs to the next day. A store's array of totals has
+    one entry per calendar day, whatever its number of orders.
     """
 
     def state(level: Column, trend: Column, seasons: list[Column]) -> Column:

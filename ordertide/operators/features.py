@@ -101,10 +101,12 @@ def feature_table(series: DataFrame, holidays: Holidays, grain: Grain, keys: Seq
 def metric_rows(series: DataFrame, keys: Sequence[str] = STORE, metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row per series, period and ``metric``, with the metric's value as ``label``.
 
-    The rows are partitioned by series and metric. Features, holdout, horizon and models all work within
-    those, so this is the only shuffle between a series and its predictions.
+    Features, holdout, horizon and models all work within a series and metric, so the shuffle here is the
+    only one between a series and its predictions. A single series is spread by metric instead of by keys.
     """
-    return spread(series.unpivot([*keys, "period"], list(metrics), "metric", "label"), *keys, "metric")
+    labels = (F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("label")) for metric in metrics)
+    columns = [*keys, "period", F.inline(F.array(*labels))]
+    return spread(series, *keys).select(columns) if keys else spread(series.select(columns), "metric")
 
 
 def with_means(labels: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:

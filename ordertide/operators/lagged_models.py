@@ -6,24 +6,21 @@ Every function takes the rows of ``lagged_features`` and reads them several time
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
-from itertools import product
-from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_start
-from ordertide.functions.numbers import constant_rmse, or_zero, rmse
+from ordertide.functions.numbers import or_zero, rmse
 from ordertide.operators.features import LAGGED_FEATURES, LOOKBACKS, Holidays
 from ordertide.operators.recursion import forecast_recursively
 from ordertide.operators.saved_forests import load_forests
-from ordertide.operators.shared_forests import fit_forest, node_table, on_demand_grid, predict, training_set
+from ordertide.operators.shared_forests import fit_forest, node_table, predict, training_set
 from ordertide.session import concurrently, spread
-from ordertide.settings import DEFAULT_FOREST, STORE, ForestSettings
+from ordertide.settings import STORE, ForestSettings
 
 # Scaled daily counts are mostly noise around a few calendar effects, which shallow trees already capture.
 SCALED_FOREST = ForestSettings(max_depth=6)
@@ -122,75 +119,3 @@ def challenge_results(predictions: DataFrame) -> DataFrame:
     )
     boosting_wins = F.col("boosted_rmse") < F.col("forest_rmse")
     return errors.withColumn("winner", F.when(boosting_wins, "boosted").when(~boosting_wins, "forest"))
-
-
-class Tuning(NamedTuple):
-    """The error of every candidate, and the best one's settings and nodes (None without training rows)."""
-
-    report: DataFrame
-    settings: ForestSettings
-    nodes: DataFrame | None
-
-
-def tune(
-    rows: DataFrame,
-    cutoff: date,
-    depths: Sequence[int],
-    leaf_sizes: Sequence[int],
-    settings: ForestSettings = DEFAULT_FOREST,
-) -> Tuning:
-    """Try every depth with every leaf size, training before ``cutoff`` and validating from it on.
-
-    Trees grow level by level, so the top of a deep forest is exactly the shallow forest of the same seed.
-    One fit per leaf size therefore serves all depths. Ties go to the simpler model.
-    """
-    spark = rows.sparkSession
-    rows = rows.withColumns({"label": F.col("total"), "metric": F.lit("total")}).fillna(0, list(LOOKBACKS))
-    is_train = F.col("period") < cutoff
-    with training_set(on_demand_grid(rows.where(is_train)), STORE, LAGGED_FEATURES) as train:
-
-        def deepest(leaf_size: int) -> DataFrame:
-            model = fit_forest(train, replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size))
-            return node_table(spark, model, "total", LAGGED_FEATURES)
-
-        fits = [] if train is None else [partial(deepest, leaf_size) for leaf_size in leaf_sizes]
-        forests = dict(zip(leaf_sizes, concurrently(spark, *fits)))
-
-    def cut(depth: int, leaf_size: int) -> DataFrame | None:
-        if leaf_size not in forests:
-            return None
-        splits = F.col("node_depth") < depth
-        links = ("feature", "threshold", "left_id", "right_id", "error_removed")
-        top = forests[leaf_size].where(F.col("node_depth") <= depth)
-        return top.withColumns({name: F.when(splits, F.col(name)) for name in links})
-
-    def validate(depth: int, leaf_size: int) -> float | None:
-        if (nodes := cut(depth, leaf_size)) is None:
-            return None
-        scored = load_forests(nodes, LAGGED_FEATURES, ["total"]).score(rows.where(~is_train))
-        return scored.agg(rmse(F.col("prediction") - F.col("label"))).first()[0]
-
-    candidates = list(product(sorted(depths), sorted(leaf_sizes, reverse=True)))
-    errors = dict(zip(candidates, concurrently(spark, *(partial(validate, *pair) for pair in candidates))))
-    best = min(candidates, key=lambda pair: errors[pair] or 0.0)
-
-    trained, validated = F.when(is_train, F.col("label")), F.when(~is_train, F.col("label"))
-    outcomes = [
-        F.struct(
-            F.lit(pair[0]).alias("max_depth"),
-            F.lit(pair[1]).alias("min_leaf_rows"),
-            F.lit(errors[pair]).cast("double").alias("rmse"),
-            F.lit(pair == best).alias("is_best"),
-        )
-        for pair in sorted(candidates)
-    ]
-    report = (
-        rows.agg(
-            F.count(trained).alias("train_rows"),
-            F.count(validated).alias("validation_rows"),
-            constant_rmse(validated, F.avg(trained)).alias("baseline_rmse"),
-        )
-        .select("*", F.inline(F.array(*outcomes)))
-        .select("max_depth", "min_leaf_rows", "train_rows", "validation_rows", "rmse", "baseline_rmse", "is_best")
-    )
-    return Tuning(report, replace(settings, max_depth=best[0], min_leaf_rows=best[1]), cut(*best))

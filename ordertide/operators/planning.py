@@ -31,10 +31,9 @@ def reconcile_metrics(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def recent_weights(orders: DataFrame, run: DataFrame, days: int) -> DataFrame:
-    """Each store's ``weight``: its counted orders on the given number of days before the run's day."""
-    run_day = run.agg(F.max(day_of("generated_at"))).first()[0]
-    # Plain bounds on the time column let the scan skip everything outside these days.
+def recent_weights(orders: DataFrame, archive: DataFrame, days: int) -> DataFrame:
+    """Each store's ``weight``: its counted orders on the given number of days before the day of the newest run."""
+    run_day = archive.agg(F.max(day_of("generated_at"))).first()[0]
     start, end = (F.date_sub(F.lit(run_day), back).cast("timestamp_ntz") for back in (days, 0))
     recent = orders.where((F.col("ordered_at") >= start) & (F.col("ordered_at") < end))
     return counted_orders(recent).groupBy(*STORE).agg(F.count("*").alias("weight"))

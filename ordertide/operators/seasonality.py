@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import CALENDAR_FIELDS
-from ordertide.functions.numbers import or_zero
+from ordertide.functions.numbers import mean_of_array, or_zero
 from ordertide.operators.features import Holidays, flag_holidays
 from ordertide.operators.series import in_date_order
 from ordertide.session import concurrently, materialize
@@ -47,18 +47,16 @@ def holiday_effect(totals: DataFrame, holidays: Holidays) -> DataFrame:
     """Each holiday's total against the same weekday up to two weeks around it, leaving out other holidays."""
     ordinary = F.when(~F.col("is_holiday"), F.col("total"))
     nearby = F.array(*(F.lag(ordinary, days).over(in_date_order()) for days in (14, 7, -7, -14)))
-    nearby_sum = F.aggregate("nearby", F.lit(0.0), lambda so_far, total: so_far + total)
     return (
         flag_holidays(totals, holidays)
         .withColumn("nearby", nearby)
         .where("is_holiday")
-        .withColumn("nearby", F.array_compact("nearby"))
         .select(
             *STORE,
             F.col("period").alias("holiday_date"),
             "total",
-            F.size("nearby").alias("comparison_days"),
-            F.try_divide(nearby_sum, F.size("nearby")).alias("usual_total"),
+            F.size(F.array_compact("nearby")).alias("comparison_days"),
+            mean_of_array("nearby").alias("usual_total"),
         )
         .withColumn("lift", F.try_divide("total", "usual_total"))
     )

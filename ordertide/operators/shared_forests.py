@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.folders import Folder
 from ordertide.functions.numbers import or_zero
 from ordertide.operators.batches import SCORES
 from ordertide.operators.features import LOOKBACKS, MEANS
 from ordertide.operators.saved_forests import load_forests
-from ordertide.session import cached, concurrently, heap_per_task_mb, materialize, new_folder
+from ordertide.session import cached, concurrently, heap_per_task_mb, materialize, shared_folder
 from ordertide.settings import METRICS, ForestSettings
 
 # Depth bounds the model, and with it what MLlib collects and broadcasts, whatever the number of rows.
@@ -107,9 +108,17 @@ def node_table(
     MLlib shows its nodes to Python only in saved form, so the model passes through the shared folder.
     Node ids are unique across metrics.
     """
-    path = new_folder(spark, "forest")
-    model.save(path)
-    saved = spark.read.parquet(f"{path}/data").select(
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.new_name("forest")
+    try:
+        model.save(folder.path(name))
+        return materialize(_from_saved(spark.read.parquet(folder.path(f"{name}/data")), metric, features))
+    finally:
+        folder.discard(name)
+
+
+def _from_saved(saved: DataFrame, metric: str, features: Sequence[str]) -> DataFrame:
+    saved = saved.select(
         F.col("treeID").alias("tree_no"),
         F.col("nodeData.id").alias("id"),
         F.col("nodeData.leftChild").alias("left"),
@@ -146,6 +155,14 @@ def _with_depth(tree: pa.Table) -> pa.Table:
     return tree.append_column("node_depth", pa.array(depth))
 
 
+def cut_at_depth(nodes: DataFrame, depth: int) -> DataFrame:
+    """The top of a node table. Trees grow level by level, so this is the forest that a fit to that depth gives."""
+    splits = F.col("node_depth") < depth
+    of_splits = ("feature", "threshold", "left_id", "right_id", "error_removed")
+    top = nodes.where(F.col("node_depth") <= depth)
+    return top.withColumns({name: F.when(splits, F.col(name)) for name in of_splits})
+
+
 def feature_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per metric and feature, its share of the squared error that the splits remove; 0 without splits."""
     removed = [or_zero(F.sum(F.when(F.col("feature") == name, F.col("error_removed")))) for name in features]

@@ -6,6 +6,7 @@ Arrow batch. The method is that of Breiman, "Random Forests", Machine Learning 4
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,26 +28,28 @@ class Forest(NamedTuple):
     value: np.ndarray
 
 
+def _at(array: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``array[positions]`` for positions known to be valid, in NumPy's fastest mode."""
+    return array.take(positions, mode="wrap")
+
+
 def moves(forest: Forest, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk all rows down all trees in step, yielding ``(walk, parent, child)`` for each level.
+    """Walk all rows down all trees in step, yielding ``(cell, parent, child)`` for each level.
 
-    Walk ``i`` takes row ``i // trees`` down tree ``i % trees``. A finished walk stays on its node until
-    enough have finished to make dropping them worthwhile.
+    Entry ``i`` belongs to row ``i // trees`` and tree ``i % trees``. ``cell`` is the place, in the flattened
+    rows, of the value that decided the move. A finished walk stays on its node.
     """
-    trees = len(forest.roots)
-    cells, children = np.ravel(rows), forest.children.ravel()
-    walk = np.arange(len(rows) * trees)
-    first_cell = walk // trees * rows.shape[1]
-    node = np.tile(forest.roots, len(rows))
-    while len(walk):
-        goes_right = cells.take(first_cell + forest.feature.take(node)) > forest.threshold.take(node)
-        child = children.take(2 * node + goes_right)
-        yield walk, node, child
-        moved = child != node
-        node = child
-        if np.count_nonzero(moved) < 0.7 * len(walk):
-            kept = np.flatnonzero(moved)
-            walk, first_cell, node = walk.take(kept), first_cell.take(kept), node.take(kept)
+    values, children = np.ravel(rows), forest.children.ravel()
+    first_cell = np.repeat(np.arange(len(rows)) * rows.shape[1], len(forest.roots))
+    parent = np.tile(forest.roots, len(rows))
+    for _ in range(len(forest.value)):
+        cell = first_cell + _at(forest.feature, parent)
+        child = _at(children, 2 * parent + (_at(values, cell) > _at(forest.threshold, parent)))
+        yield cell, parent, child
+        if np.array_equal(parent, child):
+            return
+        parent = child
+    raise ValueError("the links between the nodes form a cycle")
 
 
 def chunks(forest: Forest, row_count: int) -> Iterator[slice]:
@@ -59,10 +62,8 @@ def tree_values(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """Every tree's value for every row, shaped rows by trees."""
     values = np.empty((len(rows), len(forest.roots)))
     for chunk in chunks(forest, len(rows)):
-        reached = np.empty(values[chunk].size, dtype=np.intp)
-        for walk, _, child in moves(forest, rows[chunk]):
-            reached[walk] = child
-        values[chunk] = forest.value.take(reached).reshape(-1, len(forest.roots))
+        _, _, reached = deque(moves(forest, rows[chunk]), maxlen=1).pop()
+        values[chunk] = _at(forest.value, reached).reshape(-1, len(forest.roots))
     return values
 
 
@@ -71,9 +72,8 @@ def feature_credits(forest: Forest, rows: np.ndarray) -> np.ndarray:
     credits = np.zeros(rows.shape)
     for chunk in chunks(forest, len(rows)):
         part = credits[chunk].reshape(-1)
-        for walk, parent, child in moves(forest, rows[chunk]):
-            cell = walk // len(forest.roots) * rows.shape[1] + forest.feature.take(parent)
-            part += np.bincount(cell, forest.value.take(child) - forest.value.take(parent), len(part))
+        for cell, parent, child in moves(forest, rows[chunk]):
+            part += np.bincount(cell, _at(forest.value, child) - _at(forest.value, parent), len(part))
     return credits / len(forest.roots)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import week_ending
@@ -97,7 +97,7 @@ def active_customers(orders: DataFrame, stores: DataFrame) -> DataFrame:
     ids are never shuffled and no order is read twice.
     """
 
-    def trailing(weeks: int):
+    def trailing(weeks: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days_around(["zone_id"], 7 - 7 * weeks, 0)))
 
     by_store = (

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import accuracy, quality, runs
+from ordertide.operators import accuracy, missed_orders, quality, runs
 from ordertide.operators.series import daily_totals, order_series
 from ordertide.plans.snapshot import LAST_COMPLETE_DAY, RECENT_FROM, RUN_DATE
 from ordertide.sources.inputs import read_archive, read_holidays, read_orders, read_summary, read_table
@@ -56,7 +56,7 @@ def forecast_revisions(spark: SparkSession, data: str) -> DataFrame:
 
 def orders_missed_by_runs(spark: SparkSession, data: str) -> DataFrame:
     """What each past run could see, and how many earlier orders reached the table only after it."""
-    return accuracy.orders_missed_by_runs(read_archive(spark, data), read_orders(spark, data, "loaded_at"))
+    return missed_orders.orders_missed_by_runs(read_archive(spark, data), read_orders(spark, data, "loaded_at"))
 
 
 def baseline_backtest(spark: SparkSession, data: str) -> DataFrame:

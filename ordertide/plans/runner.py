@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.folders import Folder
 from ordertide.plans.forecasts import ForecastJob, daily_orders_job, daily_workbooks_job, weekly_workbooks_job
 from ordertide.plans.snapshot import GENERATED_AT, RUN_DATE
 from ordertide.session import new_folder
-from ordertide.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 

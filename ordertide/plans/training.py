@@ -15,15 +15,14 @@ from ordertide.operators.features import DAILY, LAGGED_FEATURES, WEEKLY, with_ca
 from ordertide.operators.forecasting import split_history
 from ordertide.operators.saved_forests import load_forests
 from ordertide.operators.series import order_series, weekly_series
+from ordertide.operators.tuning import tune
 from ordertide.plans.datasets import lagged_features
 from ordertide.plans.snapshot import RECENT_FROM, RECENT_MONTHS
 from ordertide.session import concurrently, materialize, new_folder
-from ordertide.settings import DEFAULT_FOREST, METRICS, STORE, STORE_DAY, ForestSettings
+from ordertide.settings import DEFAULT_FOREST, METRICS, SHARED_FOREST, STORE, STORE_DAY, ForestSettings
 from ordertide.sources.inputs import read_holidays, read_orders, read_summary
 from ordertide.sources.tables import Table, publish
 
-SHARED_FOREST = ForestSettings(shared=True)
-
 
 def train_forest(matrix: DataFrame, metric: str, features: Sequence[str], table: Table, forest: ForestSettings) -> None:
     """Fit one metric's shared forest and save its nodes, feature order and settings, unless already saved.
@@ -39,7 +38,7 @@ def train_forest(matrix: DataFrame, metric: str, features: Sequence[str], table:
         if train is None:
             raise ValueError(f'there are no rows to train "{metric}" on')
         model, train_rows = shared_forests.fit_forest(train, forest), train.count()
-    nodes = materialize(shared_forests.node_table(matrix.sparkSession, model, metric, features))
+    nodes = shared_forests.node_table(matrix.sparkSession, model, metric, features)
     held_out = shared_forests.predict(model, rows.where("is_holdout"), features, "fitted")
     differs = F.abs(F.col("prediction") - F.col("fitted")) > 1e-9 * (1 + F.abs("fitted"))
     if load_forests(nodes, features, [metric]).score(held_out).agg(F.count_if(differs)).first()[0]:
@@ -128,7 +127,7 @@ def tune_forest(
 ) -> DataFrame:
     """Choose tree depth and leaf size on the recent months, and save the best forest with its settings."""
     output = output or new_folder(spark, "tuning")
-    report, settings, nodes = lagged_models.tune(materialize(lagged_features(spark, data)), cutoff, depths, leaf_sizes)
+    report, settings, nodes = tune(materialize(lagged_features(spark, data)), cutoff, depths, leaf_sizes)
     if nodes is not None:
         Table(spark, f"{output}/best_forest").replace(nodes, features=LAGGED_FEATURES, settings=asdict(settings))
     return report

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.folders import Folder
 from ordertide.session import cached
-from ordertide.sources.folders import Folder
 
 # Appending to a partition that already lies in this many folders rewrites it into one.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -127,9 +127,13 @@ class Table:
         return [self._folder.path(name) for name in names if name.startswith("data-") and name not in used]
 
     def _current(self) -> _Version:
-        number = self._known.number or max(map(int, self._folder.names("_versions")), default=0)
-        while number and self._folder.has(_record_name(number + 1)):
-            number += 1
+        """The newest version. Numbers have no gaps, so a doubling search finds it without listing them all."""
+        number, step = self._known.number, 1
+        while step:
+            if self._folder.has(_record_name(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
         if number != self._known.number:
             self._known = self._load(number)
         return self._known

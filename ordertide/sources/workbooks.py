@@ -69,21 +69,22 @@ def decode_sheets(uploads: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def _sheet_rows(content: bytes | None, headers: Sequence[str]) -> list[tuple]:
+    titles, columns, rows = [], [], []
     try:
         sheet = read_first_sheet(content or b"")
+        for number, cells in sheet.rows:
+            if number == 1:
+                titles = [cells[column] for column in sorted(cells)]
+                leftmost = {cells[column][1]: column for column in sorted(cells, reverse=True)}
+                columns = [leftmost[header] for header in headers] if leftmost.keys() >= set(headers) else []
+            elif any(wanted := [cells.get(column) for column in columns]):
+                rows.append((number, wanted, sheet.counts_from_1904, None))
     except MemoryError:
         raise
     except Exception as error:
         # Arbitrary bytes fail in arbitrary ways, and one sender's file must not stop the others'.
         return [(1, None, None, f"{type(error).__name__}: {error}")]
-    titles = sorted(sheet.rows.pop(1, {}).items())
-    leftmost = {text: column for column, (_, text) in reversed(titles)}
-    rows = [(1, [cell for _, cell in titles], sheet.counts_from_1904, None)]
-    if all(header in leftmost for header in headers):
-        for number, cells in sheet.rows.items():
-            if any(wanted := [cells.get(leftmost[header]) for header in headers]):
-                rows.append((number, wanted, sheet.counts_from_1904, None))
-    return rows
+    return [(1, titles, sheet.counts_from_1904, None), *rows]
 
 
 def cell_text(position: int, kind: str | None = None) -> Column:

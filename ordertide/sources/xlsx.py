@@ -9,8 +9,8 @@ import io
 import posixpath
 import re
 import zipfile
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
 NUMBER, TEXT, OTHER = "number", "text", "other"
@@ -26,35 +26,28 @@ _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
 
 class Sheet(NamedTuple):
-    """Non-empty cells as ``rows[row number][column number] = (kind, text)``, both counted from 1."""
+    """Each row's number with its non-empty cells, as ``(kind, text)`` by column number. Both count from 1."""
 
-    rows: dict[int, dict[int, tuple[str, str]]]
+    rows: Iterator[tuple[int, dict[int, tuple[str, str]]]]
     counts_from_1904: bool
 
 
 def read_first_sheet(content: bytes) -> Sheet:
-    """The first sheet in tab order, which need not be the first one stored. Raises if the file is damaged."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if damaged := archive.testzip():
-            raise zipfile.BadZipFile(f"{damaged} is damaged")
-        book_part = _related_parts(archive, "")["officeDocument"]
-        parts, book = _related_parts(archive, book_part), ElementTree.fromstring(archive.read(book_part))
-        space = book.tag.removesuffix("workbook")
-        shared = ElementTree.fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
-        strings = [_rich_text(item, space) for item in shared]
-        tab = book.find(f"{space}sheets/{space}sheet")
-        (link,) = (value for name, value in tab.attrib.items() if name.endswith("}id"))
-
-        rows, number = {}, 0
-        for _, row in ElementTree.iterparse(archive.open(parts[link])):
-            if row.tag == f"{space}row":
-                number = int(row.get("r", number + 1))
-                if not 0 < number < 2**31:
-                    raise ValueError(f"{number} is not a row number")
-                rows[number] = _cells(row, space, strings)
-                row.clear()
-        properties = book.find(f"{space}workbookPr")
-        return Sheet(rows, properties is not None and properties.get("date1904") in ("1", "true"))
+    """The first sheet in tab order, which need not be the first one stored.
+
+    Rows are parsed as they are asked for. A damaged file raises an error, here or while it is being read.
+    """
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    if damaged := archive.testzip():
+        raise zipfile.BadZipFile(f"{damaged} is damaged")
+    book_part = _related_parts(archive, "")["officeDocument"]
+    parts, book = _related_parts(archive, book_part), ElementTree.fromstring(archive.read(book_part))
+    space = book.tag.removesuffix("workbook")
+    shared = ElementTree.fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
+    (link,) = (value for name, value in book.find(f"{space}sheets/{space}sheet").items() if name.endswith("}id"))
+    rows = _rows(archive.open(parts[link]), space, [_rich_text(item, space) for item in shared])
+    properties = book.find(f"{space}workbookPr")
+    return Sheet(rows, properties is not None and properties.get("date1904") in ("1", "true"))
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -72,12 +65,25 @@ def _rich_text(item: ElementTree.Element, space: str) -> str:
     return _ESCAPED_CONTROL.sub(lambda code: chr(int(code[1], 16)), text)
 
 
+def _rows(sheet: IO[bytes], space: str, strings: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+    number, row_tag = 0, f"{space}row"
+    for _, row in ElementTree.iterparse(sheet):
+        if row.tag == row_tag:
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number < 2**31:
+                raise ValueError(f"row {number} cannot follow row {previous}")
+            yield number, _cells(row, space, strings)
+            row.clear()
+
+
 def _cells(row: ElementTree.Element, space: str, strings: list[str]) -> dict[int, tuple[str, str]]:
-    cells, column = {}, 0
+    cells, column, value_tag = {}, 0, f"{space}v"
     for cell in row.findall(f"{space}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0) or column + 1
-        stored_as, text = cell.get("t", "n"), cell.findtext(f"{space}v")
+        named = 0
+        for letter in cell.get("r", "").rstrip("0123456789"):
+            named = 26 * named + ord(letter) - ord("A") + 1
+        column = named or column + 1
+        stored_as, text = cell.get("t", "n"), cell.findtext(value_tag)
         if stored_as == "inlineStr":
             text = "".join(_rich_text(item, space) for item in cell.findall(f"{space}is"))
         elif stored_as == "s" and text:

@@ -118,13 +118,13 @@ class WorkbookIntake(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.summary = self.table("summary", partitioning)
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.table("quarantine", Partitioning("batch_group", "batch DIV 100"))
         ledger = self.table("ledger", by_hash("file_name", buckets))
         self.revised = RevisedSums(self.summary, ledger, "file_name", "workbook_id", self.KEYS, self.MEASURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_summary_workbooks(current_uploads(batch))) as parsed:
-            append_once(self.quarantine, rejected_rows(parsed), batch_id)
+            append_once(self.quarantine, rejected_rows(parsed).withColumn("batch", F.lit(batch_id)), batch_id)
             # Title rows and rejected rows stay, without a status, so that even an unusable version is recorded.
             contributions = (
                 parsed.withColumn("status", F.when(F.col("problem").isNull(), F.col("status")))

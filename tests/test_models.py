@@ -11,6 +11,7 @@ from ordertide.operators import lagged_models, shared_forests
 from ordertide.operators.features import DAILY, WEEKLY, lagged_features
 from ordertide.operators.forecasting import predict_series
 from ordertide.operators.saved_forests import load_forests
+from ordertide.operators.tuning import tune
 from ordertide.plans import scoring, store_forecasts, training
 from ordertide.plans.snapshot import RECENT_FROM, RECENT_MONTHS
 from ordertide.settings import METRICS, STORE, ForestSettings
@@ -197,7 +198,7 @@ def test_the_top_of_a_deep_shared_forest_is_the_shallow_forest_whatever_the_layo
         shallow = shared_forests.fit_forest(train, ForestSettings(trees=4, max_depth=2))
     with shared_forests.training_set(rows.repartition(5), STORE, features) as train:
         deep = shared_forests.fit_forest(train, ForestSettings(trees=4, max_depth=5))
-    top = shared_forests.node_table(spark, deep, "total", features).where("node_depth <= 2")
+    top = shared_forests.cut_at_depth(shared_forests.node_table(spark, deep, "total", features), 2)
     predicted = shared_forests.predict(shallow, rows, features, "shallow")
     both = fetch(load_forests(top, features, ["total"]).score(predicted))
     assert np.allclose(both.prediction, both.shallow)
@@ -227,6 +228,6 @@ def test_without_training_rows_predictions_are_null(three_stores):
     assert rows_of(lagged_models.backtest_months(rows, [cutoff]).select("prediction").distinct()) == [(None,)]
     challenge = lagged_models.challenge_with_boosting(rows, cutoff)
     assert rows_of(challenge.select("boosted_prediction").distinct()) == [(None,)]
-    report, _, nodes = lagged_models.tune(rows, cutoff, (8, 4), (1, 20))
+    report, _, nodes = tune(rows, cutoff, (8, 4), (1, 20))
     assert nodes is None
     assert rows_of(report.where("is_best")) == [(4, 20, 0, 360, None, None, True)]

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.folders import Folder
 from ordertide.operators.orders import as_versions, live_orders
 from ordertide.plans import ingestion, publishing
 from ordertide.sources import tables
-from ordertide.sources.folders import Folder
 from ordertide.sources.inputs import SCHEMAS, read_table
 from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table
 from tests.support import ask, rows_of
