@@ -21,7 +21,8 @@ def status_spellings(orders: DataFrame, summary: DataFrame) -> DataFrame:
     def spellings(source: str, rows: DataFrame, codes: StatusCodes, in_total: Column) -> DataFrame:
         exact = {metric: F.col("status") == code for metric, code in codes.by_metric().items()}
         feeds = first_that_applies(**exact, total_only=in_total, nothing=F.lit(True))
-        return distinct_statuses(rows).select(F.lit(source).alias("source"), "*", feeds.alias("feeds"))
+        statuses = distinct_statuses(rows, F.count("*").alias("row_count"))
+        return statuses.select(F.lit(source).alias("source"), "*", feeds.alias("feeds"))
 
     dated_orders = orders.withColumn("period", day_of("ordered_at"))
     return spellings("order_facts", dated_orders, ORDER_CODES, is_settled(ORDER_CODES)).unionByName(

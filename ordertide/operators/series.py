@@ -46,11 +46,9 @@ def count_orders(orders: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
     )
 
 
-def distinct_statuses(summary: DataFrame) -> DataFrame:
-    """Every spelling of a status, null included, with its number of rows and its first and last day."""
-    return summary.groupBy("status").agg(
-        F.count("*").alias("row_count"), F.min("period").alias("first_day"), F.max("period").alias("last_day")
-    )
+def distinct_statuses(summary: DataFrame, measure: Column) -> DataFrame:
+    """Every spelling of a status, null included, with the aggregate ``measure`` and its first and last day."""
+    return summary.groupBy("status").agg(measure, F.min("period").alias("first_day"), F.max("period").alias("last_day"))
 
 
 def pivot_statuses(codes: StatusCodes) -> list[Column]:

@@ -29,6 +29,8 @@ SCHEMAS = {
 # Loose files tell their sender by their folder, whose name ends in the store's id: local_17/july.xlsx.
 STORE_IN_PATH = r"(\d+)/[^/]*$"
 
+_CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": "true"}
+
 
 def require_columns(available: Iterable[str], needed: Iterable[str], source: str) -> None:
     """Fail, naming the first needed column that is absent. As everywhere in Spark, case is ignored."""
@@ -44,8 +46,11 @@ def quoted(name: str) -> str:
 
 
 def scan_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Files with the columns that they themselves name. CSV needs a header and is read as text."""
-    options = {"header": "true", "escape": '"', "enforceSchema": "false"} if file_format == "csv" else {}
+    """Files with the columns that they themselves name.
+
+    CSV needs a header and is read as text. Its quoted fields may span lines, so it divides into tasks by file.
+    """
+    options = _CSV_OPTIONS if file_format == "csv" else {}
     return spark.read.format(file_format).options(**options).load(path)
 
 

@@ -8,10 +8,11 @@ from ordertide.functions.dates import CALENDAR_FIELDS, seconds_between, wall_clo
 from ordertide.functions.numbers import divide_half_even, round_forecast, wide
 from ordertide.functions.parsing import parse_period, whole_number
 from ordertide.sources.holidays import argentine_holidays, easter_sunday
+from tests.support import table_of
 
 
 def evaluate(spark, expression, values, kind):
-    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    rows = table_of(spark, [(value,) for value in values], f"value {kind}")
     return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
 
 

@@ -4,9 +4,10 @@ from datetime import date
 
 from ordertide.operators.date_guessing import guess_dates
 from ordertide.plans.ingestion import guess_summary_dates, ingest_summary_csv
-from ordertide.sources.inputs import SCHEMAS
+from ordertide.sources.inputs import SCHEMAS, scan_files
+from ordertide.sources.summaries import RawOrders
 from ordertide.sources.tables import Table
-from tests.support import defined, fetch, rows_of
+from tests.support import defined, fetch, rows_of, table_of
 
 
 def test_a_folder_of_text_files_is_split_into_summary_and_quarantine(spark, tmp_path, folder):
@@ -19,8 +20,14 @@ def test_a_folder_of_text_files_is_split_into_summary_and_quarantine(spark, tmp_
     assert rows_of(quarantine.drop("line_id")) == [(12, '2024-03-01,"Entreg', "layout")]
 
 
+def test_an_order_file_may_have_line_breaks_inside_quotes(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text('note,ordered_at,status\n"ring\n""twice""",2024-02-29 23:00:00,ENTREGADO\n')
+    summary = RawOrders(scan_files(spark, str(tmp_path), "csv")).load()
+    assert rows_of(summary.rows) == [(date(2024, 2, 29), "ENTREGADO", 1)]
+
+
 def guess(spark, lines, **options):
-    rows = spark.createDataFrame([(number, *line) for number, line in enumerate(lines)], SCHEMAS["summary_csv_lines"])
+    rows = table_of(spark, [(number, *line) for number, line in enumerate(lines)], SCHEMAS["summary_csv_lines"])
     return [row[1:] for row in rows_of(guess_dates(rows, **options).select("line_id", "period", "evidence"))]
 
 

@@ -11,7 +11,7 @@ from ordertide.operators.forecasting import filter_after
 from ordertide.operators.holdout import split_holdout
 from ordertide.operators.selection import narrow_to_position
 from ordertide.settings import SUMMARY_CODES, ForestSettings
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 day = date.fromisoformat
 
@@ -32,7 +32,7 @@ TALLIES = [
 
 def summary_of(spark, tallies):
     rows = [(1, period and day(period), status, quantity) for period, status, quantity in tallies]
-    return spark.createDataFrame(rows, "store_id long, period date, status string, quantity long")
+    return table_of(spark, rows, "store_id long, period date, status string, quantity long")
 
 
 def test_daily_means_span_rows_and_skip_missing_values(spark):
@@ -69,7 +69,7 @@ def test_other_cases_count_in_the_total_only(spark):
     orders = [(29, "ENTREGADO"), (29, "ENTREGADO"), (29, "CANCELADO"), (30, "ENTREGADO"), (30, "entregado")]
     orders += [(30, "PENDIENTE"), (30, "ENTREGADO "), (31, "CANCELADO"), (31, None), (None, "ENTREGADO")]
     rows = [(number and datetime(2024, 8, number, 23, 59), status) for number, status in orders]
-    counted = series.order_series(spark.createDataFrame(rows, "ordered_at timestamp_ntz, status string"), ())
+    counted = series.order_series(table_of(spark, rows, "ordered_at timestamp_ntz, status string"), ())
     assert [row[1:] for row in rows_of(counted)] == [(3, 2, 1), (2, 1, None), (1, None, 1)]
 
 
@@ -106,7 +106,7 @@ def test_the_run_date_itself_is_not_published(spark):
 
 
 def test_a_holiday_listed_twice_repeats_no_row(spark):
-    calendar = spark.createDataFrame([(day("2024-12-25"),)] * 2, "holiday_date date")
+    calendar = table_of(spark, [(day("2024-12-25"),)] * 2, "holiday_date date")
     flags = rows_of(features.flag_holidays(summary_of(spark, TALLIES), calendar).select("is_holiday"))
     assert flags == [(False,)] * (len(TALLIES) - 1) + [(True,)]
 
@@ -127,6 +127,6 @@ def test_holdout_is_a_fifth_rounded_up_and_depends_only_on_the_series(spark):
 
 def test_narrowing_finds_the_value_at_a_position(spark):
     rows = [(position, *weighted) for position in range(8) for weighted in ((30, 1), (10, 2), (20, 2), (20, 1))]
-    items = spark.createDataFrame(rows, "wanted int, value int, weight int").withColumn("position", F.col("wanted"))
+    items = table_of(spark, rows, "wanted int, value int, weight int").withColumn("position", F.col("wanted"))
     found = narrow_to_position(items, ["wanted"], "value").select("wanted", "value", "position")
     assert rows_of(found) == [(1, 10, 1), (2, 10, 2), (3, 20, 1), (4, 20, 2), (5, 20, 3), (6, 30, 1)]

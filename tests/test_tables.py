@@ -12,7 +12,7 @@ from ordertide.plans import ingestion, publishing
 from ordertide.sources import tables
 from ordertide.sources.inputs import SCHEMAS, read_table
 from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table
-from tests.support import ask, rows_of
+from tests.support import ask, rows_of, table_of
 
 BY_PARITY = Partitioning("parity", "id % 2")
 JANUARY, MARCH = datetime(2025, 1, 5, 12), datetime(2025, 3, 5, 12)
@@ -97,11 +97,11 @@ def test_landing_accounts_for_every_row(spark, data, folder):
 def test_changes_may_be_merged_in_any_order_and_twice(spark, folder):
     orders = [(number, 1, None, JANUARY, "PENDIENTE", JANUARY) for number in (1, 1, 2, 2, 2**40)]
     table = Table(spark, folder, BY_ORDER_BLOCK)
-    table.replace(as_versions(spark.createDataFrame(orders, SCHEMAS["order_facts"])))
+    table.replace(as_versions(table_of(spark, orders, SCHEMAS["order_facts"])))
     newer = [(20, 1, "D", None, None, None, MARCH), (21, 2**40, "U", 2, MARCH, "ENTREGADO", MARCH)]
     older = [(10, 1, "U", 1, JANUARY, "ENTREGADO", MARCH), (11, 2**40, "D", None, None, None, MARCH)]
     for feed in (newer, older, newer):
-        ingestion.merge_changes(table, spark.createDataFrame(feed, SCHEMAS["order_changes"]))
+        ingestion.merge_changes(table, table_of(spark, feed, SCHEMAS["order_changes"]))
         assert rows_of(live_orders(table.read()).select("order_id", "change_id")) == [(2, None), (2, None), (2**40, 21)]
 
 
@@ -109,13 +109,13 @@ def test_a_refresh_adds_each_order_once(spark, folder):
     orders = [(1, 1, None, JANUARY, "ENTREGADO", JANUARY), (2, 1, None, JANUARY, "CANCELADO", MARCH)]
     for loaded, expected in ((0, []), (1, [(1, 1, None)]), (2, [(2, 1, 1)]), (2, [(2, 1, 1)])):
         table = Table(spark, folder, BY_MONTH)
-        ingestion.refresh_series(table, spark.createDataFrame(orders[:loaded], SCHEMAS["order_facts"]))
+        ingestion.refresh_series(table, table_of(spark, orders[:loaded], SCHEMAS["order_facts"]))
         assert rows_of(table.read().select("total", "delivered", "cancelled")) == expected
 
 
 def test_upserting_resumes_with_the_runs_it_has_not_seen(spark, folder):
     runs = [(1, 1, date(2025, 4, 1), 9, 9, 0, MARCH), *((2, 1, date(2025, 4, day), 5, 5, 0, JANUARY) for day in (1, 2))]
-    archive = spark.createDataFrame(runs, SCHEMAS["forecast_archive"]).withColumnRenamed("forecast_date", "period")
+    archive = table_of(spark, runs, SCHEMAS["forecast_archive"]).withColumnRenamed("forecast_date", "period")
     publishing.merge_new_runs(Table(spark, folder, BY_MONTH), archive.where("forecast_id = 1"))
     table = Table(spark, folder, BY_MONTH)
     publishing.merge_new_runs(table, archive)
