@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +25,11 @@ class Folder:
         self.location: str = self._system.makeQualified(root).toString()
 
     def path(self, name: str) -> str:
+        """The full path of an entry."""
         return f"{self.location}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether the entry exists."""
         return self._system.exists(self._entry(name))
 
     def names(self, name: str) -> list[str]:
@@ -56,6 +59,7 @@ class Folder:
             self._created.remove(name)
 
     def read_record(self, name: str) -> Any:
+        """The value that ``create_record`` stored."""
         stream = self._system.open(self._entry(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -75,5 +79,5 @@ class Folder:
         finally:
             self.discard(draft)
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))

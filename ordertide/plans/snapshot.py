@@ -6,7 +6,7 @@ RUN_DATE = date(2025, 9, 3)
 GENERATED_AT = datetime(2025, 9, 3, 6)
 LAST_COMPLETE_DAY = date(2025, 8, 31)
 
-# The last three complete months, on which models are judged.
+# The last three complete months, on which models are assessed.
 RECENT_MONTHS = (date(2025, 6, 1), date(2025, 7, 1), date(2025, 8, 1))
 RECENT_FROM = RECENT_MONTHS[0]
 # The start of the latest six-month horizon whose outcome is known.

@@ -20,11 +20,11 @@ typed AS (
         if(regexp_full_match(fields[3], '-?[0-9]+'), try_cast(fields[3] AS BIGINT), NULL) AS number
     FROM unquoted
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT has_layout THEN 'layout' WHEN parsed_day IS NULL THEN 'date'
         WHEN number IS NULL AND fields[3] IS NOT NULL THEN 'quantity' END AS problem
     FROM typed
 )
 SELECT line_id, store_id, if(problem IS NULL, parsed_day, NULL) AS period,
     if(problem IS NULL, fields[2], NULL) AS status, if(problem IS NULL, number, NULL) AS quantity, problem
-FROM judged
+FROM checked

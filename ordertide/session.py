@@ -14,24 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+_AT_STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this package's preferred settings. The jobs give the same results in any other session."""
-    builder = SparkSession.builder.appName("ordertide").config(map={**SESSION_DEFAULTS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ordertide").config(map={**_AT_STARTUP, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

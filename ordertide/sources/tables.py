@@ -46,6 +46,7 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 class _Version(NamedTuple):
     number: int
     schema: dict | None
+    partitioned_by: str | None
     partitions: dict[str, list[str]]
     progress: dict[str, Any]
 
@@ -59,11 +60,13 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
         self.spark = spark
         self.partitioning = partitioning
+        self._partitioned_by = partitioning.expression if partitioning else None
         self._folder = Folder(spark, path)
-        self._known = _Version(0, None, {}, {})
+        self._known = _Version(0, None, None, {}, {})
         self.location = self._folder.location
 
     def exists(self) -> bool:
+        """Whether anything has been committed, even if it had no rows."""
         return self._current().number > 0
 
     def progress(self) -> dict[str, Any]:
@@ -100,7 +103,7 @@ class Table:
 
     def append(self, rows: DataFrame, dropping: Collection[str] = (), **progress: Any) -> None:
         """Add ``rows``, and in the same step take the partitions named in ``dropping`` out of the table."""
-        version = self._current()
+        version = self._base_for_change()
         scattered = [
             value
             for value, names in version.partitions.items()
@@ -112,7 +115,7 @@ class Table:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
         """Rewrite the partitions that ``changes`` touches with what ``combine`` makes of old and new rows together."""
-        version = self._current()
+        version = self._base_for_change()
         if not version.partitions:
             self._commit(combine(changes), version, [], progress)
             return
@@ -121,7 +124,7 @@ class Table:
             self._commit(combine(self.read(touched).unionByName(changes)), version, touched, progress)
 
     def unused_folders(self) -> list[str]:
-        """Data that the current version does not need. Runs never delete each other's files; operators may."""
+        """Data that the current version does not need. Operators may delete it while no job is running."""
         used = self._current().folders()
         names = self._folder.names(".")
         return [self._folder.path(name) for name in names if name.startswith("data-") and name not in used]
@@ -138,6 +141,13 @@ class Table:
             self._known = self._load(number)
         return self._known
 
+    def _base_for_change(self) -> _Version:
+        """The newest version. Under another partitioning, a change would miss the rows that it should meet."""
+        version = self._current()
+        if version.partitions and version.partitioned_by != self._partitioned_by:
+            raise ValueError(f"{self.location} is partitioned by {version.partitioned_by}, not {self._partitioned_by}")
+        return version
+
     def _load(self, number: int) -> _Version:
         return _Version(**self._folder.read_record(_record_name(number)))
 
@@ -145,7 +155,8 @@ class Table:
         partitions = {value: base.partitions[value] for value in base.partitions.keys() - set(replaced)}
         for value, name in self._write(rows).items():
             partitions[value] = [*partitions.get(value, []), name]
-        version = _Version(base.number + 1, rows.schema.jsonValue(), partitions, {**base.progress, **progress})
+        progress = {**base.progress, **progress}
+        version = _Version(base.number + 1, rows.schema.jsonValue(), self._partitioned_by, partitions, progress)
         self._folder.create_record(_record_name(version.number), version._asdict())
         self._known = version
         if (expired := version.number - VERSIONS_KEPT) > 0:

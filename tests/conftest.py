@@ -24,7 +24,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Every task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

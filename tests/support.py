@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +43,17 @@ def table_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
+def with_lost_tasks(frame: DataFrame) -> DataFrame:
+    """The same rows, but every task's first attempt dies after it has passed them all on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return frame.mapInArrow(pass_on_and_die, frame.schema)
+
+
 def fetch(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.cli import folder_jobs
 from ordertide.operators import joins
-from ordertide.session import new_folder, shared_folder
+from ordertide.session import heap_per_task_mb, new_folder, shared_folder
 from tests.support import rows_of
 
 # Shuffles by job, not counting the one that makes the holiday dates distinct.
@@ -76,6 +76,11 @@ def test_beyond_the_bound_a_hot_key_is_spread_and_the_rows_stay_the_same(skewed,
     assert all(count < 1000 for _, count in hot_rows_by_task.collect())
 
 
+def test_on_a_cluster_a_tasks_heap_follows_the_executor_settings(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert heap_per_task_mb(spark) == 1024 // 8
+
+
 def cluster_session(**settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

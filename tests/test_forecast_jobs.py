@@ -18,7 +18,7 @@ from ordertide.settings import METRICS, ForestSettings, OrderMapping
 from ordertide.sources.inputs import read_summary
 from ordertide.sources.summaries import RawOrders, SummaryTable
 from ordertide.sources.tables import Table
-from tests.support import ask, fetch, in_background, root_mean_square, rows_of, six_months_after
+from tests.support import ask, fetch, in_background, root_mean_square, rows_of, six_months_after, with_lost_tasks
 
 JOBS = ("forecast_daily_from_orders", "forecast_daily_from_workbooks", "forecast_weekly_from_workbooks")
 TALLIES = {"workbooks": "ingest_summary_workbooks", "summary": "read_summary"}
@@ -196,6 +196,12 @@ def test_failed_and_empty_runs_leave_the_old_rows(spark, small_job, caplog):
     assert caplog.text.count("holdout_preview") == 3 * 4
 
 
+def test_a_forecast_is_the_same_when_tasks_are_lost(small_job):
+    expected = rows_of(small_job.run())
+    orders = small_job.source.table.select("ordered_at", "status")
+    assert rows_of(replace(small_job, source=RawOrders(with_lost_tasks(orders))).run()) == expected
+
+
 def test_shared_forests_still_tell_series_apart(small_job):
     source = RawOrders(small_job.source.table, OrderMapping(keys={"local.id": "store_id"}))
     forecast = fetch(replace(small_job, source=source, forest=ForestSettings(trees=5, shared=True)).run())

@@ -68,6 +68,8 @@ def test_a_replay_that_stopped_between_commit_and_checkpoint_resumes(spark, data
     resumed = stream_daily_series(spark, data, folder, batches=4)
     assert_same_table(resumed.toArrow(), run_sql(data, sql_definition("streaming", "daily_series")))
     assert Table(spark, f"{folder}/series").progress() == {"batch": 3}
+    with pytest.raises(ValueError, match="checkpoint was lost"):
+        DailySeries(spark, folder).apply(orders(spark), 0)
 
 
 def test_replaying_nothing_gives_an_empty_table(spark, folder):

@@ -12,7 +12,7 @@ from ordertide.plans import ingestion, publishing
 from ordertide.sources import tables
 from ordertide.sources.inputs import SCHEMAS, read_table
 from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table
-from tests.support import ask, rows_of, table_of
+from tests.support import ask, rows_of, table_of, with_lost_tasks
 
 BY_PARITY = Partitioning("parity", "id % 2")
 JANUARY, MARCH = datetime(2025, 1, 5, 12), datetime(2025, 3, 5, 12)
@@ -30,6 +30,12 @@ def test_a_failed_write_leaves_rows_and_progress_as_they_were(spark, folder):
     assert (ids(table), table.progress(), table.unused_folders()) == ([0, 1], {"step": 1}, [])
 
 
+def test_lost_tasks_leave_no_extra_rows(spark, folder):
+    table = Table(spark, folder)
+    table.append(with_lost_tasks(spark.range(50)))
+    assert ids(table) == list(range(50))
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, folder):
     table = Table(spark, folder, BY_PARITY)
     table.replace(spark.range(4))
@@ -44,6 +50,12 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, folder):
     assert ids(table) == []
 
 
+def test_a_change_under_another_partitioning_is_refused(spark, folder):
+    Table(spark, folder, BY_PARITY).replace(spark.range(4))
+    with pytest.raises(ValueError, match="partitioned by id % 2"):
+        Table(spark, folder, Partitioning("third", "id % 3")).append(spark.range(1))
+
+
 def test_appends_are_compacted_and_only_a_writers_own_old_files_are_cleared(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
     monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
