@@ -16,6 +16,12 @@ from ordertide.operators.series import in_date_order
 from ordertide.settings import METRICS, STORE, STORE_DAY
 
 
+def with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Add the metrics of each forecast's store and day. Orders from before the first forecast are never counted."""
+    since = forecasts.agg(F.min("period")).scalar()
+    return forecasts.join(actuals.where(F.col("period") >= since), list(STORE_DAY), "left")
+
+
 def accuracy_by_store(forecasts: DataFrame, actuals: DataFrame, through: date) -> DataFrame:
     """Each store's error per metric over its forecast days up to ``through``. A day without orders counts as 0."""
     pairs = [
@@ -24,8 +30,7 @@ def accuracy_by_store(forecasts: DataFrame, actuals: DataFrame, through: date) -
     ]
     error = F.col("forecast") - F.col("actual")
     return (
-        forecasts.where(F.col("period") <= through)
-        .join(actuals, list(STORE_DAY), "left")
+        with_actuals(forecasts.where(F.col("period") <= through), actuals)
         .select(*STORE, F.inline(F.array(*pairs)))
         .groupBy(*STORE, "metric")
         .agg(
@@ -42,8 +47,7 @@ def error_by_lead(runs: DataFrame, actuals: DataFrame, through: date) -> DataFra
     """Each run's error in the total, by how many weeks ahead the forecast day lay."""
     lead_days = F.datediff("period", day_of("generated_at"))
     return (
-        runs.where((lead_days > 0) & (F.col("period") <= through))
-        .join(actuals, list(STORE_DAY), "left")
+        with_actuals(runs.where((lead_days > 0) & (F.col("period") <= through)), actuals)
         .groupBy("generated_at", F.ceil(lead_days / 7).cast("int").alias("lead_week"))
         .agg(
             F.count("*").alias("forecast_count"),
@@ -68,7 +72,7 @@ def calibrated_bands(
         return F.when(F.col("error_count") >= min_errors, F.greatest(shifted, F.lit(0.0)))
 
     return (
-        forecasts.join(actuals, list(STORE_DAY), "left")
+        with_actuals(forecasts, actuals)
         .withColumns(
             {
                 "error_count": F.count(error).over(whole),

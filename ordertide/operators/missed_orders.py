@@ -21,13 +21,12 @@ def orders_missed_by_runs(archive: DataFrame, orders: DataFrame) -> DataFrame:
     running sum carries it on, and to the few runs that missed it.
     """
     runs = archive.select(*STORE, "generated_at").distinct()
-    schedules = runs.groupBy(*STORE).agg(F.sort_array(F.collect_list("generated_at")).alias("runs"))
+    schedules = materialize(runs.groupBy(*STORE).agg(F.sort_array(F.collect_list("generated_at")).alias("runs")))
     is_seen, day = F.col("run_no") == F.col("seen_by"), day_of("ordered_at")
     per_run = (
-        _count_between_runs(orders, archive)
-        .join(schedules, "store_id")
-        .withColumn("seen_by", F.size(_runs_up_to("unseen_until")))
-        .withColumn("run_no", F.explode(F.sequence(F.size(_runs_up_to("ordered_at")), F.col("seen_by"))))
+        lookup_join(_count_between_runs(orders, archive), schedules, STORE, items_per_row="size(runs)")
+        .withColumn("seen_by", _first_run_after("unseen_until"))
+        .withColumn("run_no", F.explode(F.sequence(_first_run_after("ordered_at"), F.col("seen_by"))))
         .groupBy(*STORE, "run_no")
         .agg(
             F.sum(F.when(is_seen, F.col("count"))).alias("newly_known"),
@@ -54,18 +53,20 @@ def orders_missed_by_runs(archive: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _count_between_runs(orders: DataFrame, archive: DataFrame) -> DataFrame:
     """Count each store's orders by their coarsened times. A run sees an order if it is later than ``unseen_until``."""
-    run_days = materialize(
-        archive.groupBy(day_of("generated_at").alias("run_day")).agg(F.collect_set("generated_at").alias("runs"))
-    )
+    by_day = archive.groupBy(day_of("generated_at").alias("run_day"))
+    # At most 366 narrow rows a year, so this is safe to broadcast.
+    run_days = F.broadcast(by_day.agg(F.min("generated_at").alias("first"), F.max("generated_at").alias("last")))
     unseen_until = F.greatest("ordered_at", F.col("loaded_at") - F.expr("INTERVAL 1 MICROSECOND"))
     timed = counted_orders(orders).select(*STORE, "ordered_at", unseen_until.alias("unseen_until"))
     for name in ("ordered_at", "unseen_until"):
-        # The time moves back to the day's start, or to the latest run up to it on that day.
-        coarse = F.coalesce(F.array_max(_runs_up_to(name)), F.col("run_day").cast("timestamp_ntz"))
-        joined = lookup_join(timed.withColumn("run_day", day_of(name)), run_days, ["run_day"], "left", "size(runs)")
+        # A time moves back to its day's last run or to the day's start, but never across a run.
+        from_first_run = F.when(F.col(name) >= F.col("first"), F.least(name, "last"))
+        coarse = F.coalesce(from_first_run, F.col("run_day").cast("timestamp_ntz"))
+        joined = timed.withColumn("run_day", day_of(name)).join(run_days, "run_day", "left")
         timed = joined.withColumn(name, coarse).select(*timed.columns)
     return timed.groupBy(*timed.columns).count()
 
 
-def _runs_up_to(time: str) -> Column:
-    return F.filter("runs", lambda run: run <= F.col(time))
+def _first_run_after(time: str) -> Column:
+    """That run's place in the store's schedule, counting from 0."""
+    return F.size(F.filter("runs", lambda run: run <= F.col(time)))

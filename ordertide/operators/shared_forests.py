@@ -67,7 +67,8 @@ def training_set(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
     if count == 0:
         yield None
         return
-    tasks = max(math.ceil(count / ROWS_PER_TRAINING_TASK), min(8, math.ceil(count / 10_000)))
+    # Cores usually come in eights, so tasks do too, unless that would leave each with very few rows.
+    tasks = min(8 * math.ceil(count / (8 * ROWS_PER_TRAINING_TASK)), math.ceil(count / 10_000))
     laid_out = rows.repartition(tasks, *keys, "period").sortWithinPartitions(features[-1], *features, *keys, "period")
     with cached(_assemble(laid_out, features).select("features", F.col("label").cast("double"))) as train:
         yield train
