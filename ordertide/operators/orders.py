@@ -40,7 +40,10 @@ def as_versions(orders: DataFrame) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each order's state after the highest ``change_id`` of a feed, whatever the order of arrival."""
-    states = changes.select("order_id", *ORDER_STATE, "change_id", (F.col("op") == DELETE).alias("is_deleted"))
+    is_deleted = F.col("op") == DELETE
+    # A deleted order has no state, so its marker row counts nowhere even for readers that overlook the flag.
+    state = (F.when(~is_deleted, F.col(name)).alias(name) for name in ORDER_STATE)
+    states = changes.select("order_id", *state, "change_id", is_deleted.alias("is_deleted"))
     return latest(states, ["order_id"], ["change_id"])
 
 

@@ -97,8 +97,7 @@ class _Configuration:
         return RawOrders(rows, OrderMapping(codes=StatusCodes(**codes) if codes else ORDER_CODES, **columns))
 
     def _summary(self, path: str, format: str = "parquet", codes: dict | None = None) -> SummarySource:
-        rows = Table(self.spark, path).read() if format == "table" else scan_files(self.spark, path, format)
-        return SummaryTable(rows, StatusCodes(**codes) if codes else SUMMARY_CODES)
+        return SummaryTable(scan_files(self.spark, path, format), StatusCodes(**codes) if codes else SUMMARY_CODES)
 
     def _workbooks(self, path: str, format: str = "xlsx", codes: dict | None = None) -> SummarySource:
         uploads = read_workbook_folder(self.spark, path) if format == "xlsx" else scan_files(self.spark, path, format)

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.sources.tables import Table
+
 # The columns that the jobs use. A table may have more.
 SCHEMAS = {
     "order_facts": """order_id BIGINT, store_id BIGINT, customer_id BIGINT, ordered_at TIMESTAMP_NTZ,
@@ -46,10 +48,12 @@ def quoted(name: str) -> str:
 
 
 def scan_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Files with the columns that they themselves name.
+    """Files with the columns that they themselves name. The format "table" is what this package's jobs write.
 
     CSV needs a header and is read as text. Its quoted fields may span lines, so it divides into tasks by file.
     """
+    if file_format == "table":
+        return Table(spark, path).read()
     options = _CSV_OPTIONS if file_format == "csv" else {}
     return spark.read.format(file_format).options(**options).load(path)
 

@@ -72,7 +72,7 @@ def test_intervals(result, walker, history):
         assert rows.actual.tolist() == history[metric].fillna(0).tolist()
     for _, rows in scored.groupby(["store_id", "metric"]):
         assert np.allclose(rows.series_rmse, root_mean_square(rows.prediction - rows.actual))
-    for row in scored.sample(WALKED_ROWS, random_state=0).itertuples():
+    for row in scored.sample(frac=1, random_state=0).head(WALKED_ROWS).itertuples():
         values = walker.values(row.metric, row.period, *means(history, row, row.metric))
         expected = [values.mean(), *np.percentile(values, [2.5, 97.5])]
         assert [row.prediction, row.lower_bound, row.upper_bound] == pytest.approx(expected, abs=1e-9)
@@ -83,7 +83,7 @@ def test_forecast(result, walker, history):
     assert list(forecast[~forecast.is_future].set_index(["store_id", "period"]).index) == list(history.index)
     for store, rows in forecast.groupby("store_id"):
         assert rows[rows.is_future].period.tolist() == six_months_after(history.loc[store].index.max())
-    for row in forecast.sample(WALKED_ROWS, random_state=0).itertuples():
+    for row in forecast.sample(frac=1, random_state=0).head(WALKED_ROWS).itertuples():
         for metric in METRICS:
             values = walker.values(metric, row.period, *((0, 0) if row.is_future else means(history, row, metric)))
             assert getattr(row, f"{metric}_forecast") == round(values.mean())
@@ -92,7 +92,7 @@ def test_forecast(result, walker, history):
 def test_contributions(result, walker, history):
     explained = result("saved_forest_contributions")
     assert len(explained) == len(history)
-    for row in explained.sample(WALKED_ROWS, random_state=0).itertuples():
+    for row in explained.sample(frac=1, random_state=0).head(WALKED_ROWS).itertuples():
         paths, credits = list(walker.paths("total", row.period, *means(history, row, "total"))), Counter()
         for path in paths:
             for parent, child in zip(path, path[1:]):

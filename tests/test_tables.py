@@ -10,7 +10,8 @@ from ordertide.folders import Folder
 from ordertide.operators.orders import as_versions, live_orders
 from ordertide.plans import ingestion, publishing
 from ordertide.sources import tables
-from ordertide.sources.inputs import SCHEMAS, read_table
+from ordertide.sources.inputs import SCHEMAS, read_table, scan_files
+from ordertide.sources.summaries import RawOrders
 from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table
 from tests.support import ask, rows_of, table_of, with_lost_tasks
 
@@ -110,11 +111,12 @@ def test_changes_may_be_merged_in_any_order_and_twice(spark, folder):
     orders = [(number, 1, None, JANUARY, "PENDIENTE", JANUARY) for number in (1, 1, 2, 2, 2**40)]
     table = Table(spark, folder, BY_ORDER_BLOCK)
     table.replace(as_versions(table_of(spark, orders, SCHEMAS["order_facts"])))
-    newer = [(20, 1, "D", None, None, None, MARCH), (21, 2**40, "U", 2, MARCH, "ENTREGADO", MARCH)]
+    newer = [(20, 1, "D", 1, JANUARY, "ENTREGADO", MARCH), (21, 2**40, "U", 2, MARCH, "ENTREGADO", MARCH)]
     older = [(10, 1, "U", 1, JANUARY, "ENTREGADO", MARCH), (11, 2**40, "D", None, None, None, MARCH)]
     for feed in (newer, older, newer):
         ingestion.merge_changes(table, table_of(spark, feed, SCHEMAS["order_changes"]))
         assert rows_of(live_orders(table.read()).select("order_id", "change_id")) == [(2, None), (2, None), (2**40, 21)]
+    assert rows_of(RawOrders(scan_files(spark, folder, "table")).load().rows) == [(MARCH.date(), "ENTREGADO", 1)]
 
 
 def test_a_refresh_adds_each_order_once(spark, folder):
