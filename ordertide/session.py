@@ -90,7 +90,8 @@ def heap_per_task_mb(spark: SparkSession) -> int:
     context = spark.sparkContext
     if _is_local(spark):
         return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
-    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "8"))
+    heap = context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g")
+    return heap // int(spark.conf.get("spark.executor.cores", "8"))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -24,6 +24,8 @@ class ClosedDays(StreamJob):
     order for a day already emitted is late too. Late rows go to a side table; only open days are kept as state.
     """
 
+    COLUMNS = ("order_id", *StreamJob.COLUMNS)
+
     def __init__(self, spark: SparkSession, folder: str | None = None, open_days: int = 4) -> None:
         super().__init__(spark, folder)
         self.open_days = open_days
@@ -64,4 +66,4 @@ def stream_closed_days(
     spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the orders as a stream, emitting each store's daily count once, three days after the day ends."""
-    return ClosedDays(spark, output).replay(read_orders(spark, data, "order_id", "loaded_at"), "loaded_at", batches)
+    return ClosedDays(spark, output).replay(read_orders(spark, data, "order_id", "loaded_at"), batches)

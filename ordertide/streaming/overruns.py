@@ -76,4 +76,4 @@ def stream_forecast_overruns(
 ) -> DataFrame:
     """Replay the orders as a stream, alerting when a store's day runs well past its current forecast."""
     job = ForecastOverruns(current_forecasts(read_archive(spark, data)), output)
-    return job.replay(read_orders(spark, data, "loaded_at"), "loaded_at", batches)
+    return job.replay(read_orders(spark, data, "loaded_at"), batches)

@@ -80,6 +80,9 @@ class RevisedSums:
 class OrderChanges(StreamJob):
     """The daily store series of ``orders``, kept right while a change feed moves, restates and deletes them."""
 
+    COLUMNS = ("change_id", "order_id", "op", *StreamJob.COLUMNS)
+    ARRIVAL = "changed_at"
+
     def __init__(self, orders: DataFrame, folder: str | None = None, partitioning: Partitioning = BY_MONTH) -> None:
         super().__init__(orders.sparkSession, folder)
         self.orders, self.series = orders, self.table("series", partitioning)
@@ -110,6 +113,8 @@ def _order_contributions(versions: DataFrame) -> DataFrame:
 class WorkbookIntake(StreamJob):
     """The summary of a stream of uploads, in which a file's new version replaces all that the old one held."""
 
+    COLUMNS = ("workbook_id", "store_id", "file_name", "file_bytes")
+    ARRIVAL = "uploaded_at"
     KEYS = (*STORE_DAY, "status")
     MEASURES = ("row_count", "quantity")
 
@@ -142,11 +147,11 @@ def stream_order_changes(
 ) -> DataFrame:
     """Replay the change feed as a stream, taking back from the daily series what each order counted before."""
     job = OrderChanges(read_orders(spark, data, "order_id"), output)
-    return job.replay(read_table(spark, data, "order_changes"), "changed_at", batches)
+    return job.replay(read_table(spark, data, "order_changes"), batches)
 
 
 def stream_workbook_intake(
     spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the uploads as a stream, keeping the summary current as new versions replace old ones."""
-    return WorkbookIntake(spark, output).replay(read_table(spark, data, "summary_workbooks"), "uploaded_at", batches)
+    return WorkbookIntake(spark, output).replay(read_table(spark, data, "summary_workbooks"), batches)

@@ -40,6 +40,9 @@ class WeeklySums(StreamJob):
     The days reported in a week are kept as one bit per weekday, which merges without counting a day twice.
     """
 
+    COLUMNS = (*STORE_DAY, "status", "quantity")
+    ARRIVAL = "reported_at"
+
     def __init__(self, spark: SparkSession, folder: str | None = None, partitioning: Partitioning = BY_MONTH) -> None:
         super().__init__(spark, folder)
         self.weeks = self.table("weeks", partitioning)
@@ -71,6 +74,9 @@ class MovingAverages(StreamJob):
     these can never matter again, and the state stays the same size however long the stream runs.
     """
 
+    COLUMNS = (*STORE_DAY, "status", "quantity")
+    ARRIVAL = "reported_at"
+
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int = 8) -> None:
         super().__init__(spark, folder)
         self.features = self.table("features", by_hash("store_id", buckets))
@@ -106,18 +112,18 @@ def stream_daily_series(
     spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the orders as a stream, keeping every store's daily counts current."""
-    return DailySeries(spark, output).replay(read_orders(spark, data, "loaded_at"), "loaded_at", batches)
+    return DailySeries(spark, output).replay(read_orders(spark, data, "loaded_at"), batches)
 
 
 def stream_weekly_sums(
     spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the tallies as a stream, keeping every store's weekly series current."""
-    return WeeklySums(spark, output).replay(read_summary(spark, data), "reported_at", batches)
+    return WeeklySums(spark, output).replay(read_summary(spark, data), batches)
 
 
 def stream_moving_averages(
     spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the tallies as a stream, keeping every store's latest moving averages ready for scoring."""
-    return MovingAverages(spark, output).replay(read_summary(spark, data), "reported_at", batches)
+    return MovingAverages(spark, output).replay(read_summary(spark, data), batches)

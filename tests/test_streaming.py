@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from ordertide.definitions import sql_definition
 from ordertide.settings import ForestSettings
 from ordertide.sources.inputs import SCHEMAS
-from ordertide.sources.tables import Table
+from ordertide.sources.tables import BY_DAY, Table
 from ordertide.streaming.closed_days import ClosedDays
 from ordertide.streaming.overruns import ForecastOverruns
 from ordertide.streaming.retraining import RetrainingPolicy, TriggeredRetraining
@@ -72,8 +72,22 @@ def test_a_replay_that_stopped_between_commit_and_checkpoint_resumes(spark, data
         DailySeries(spark, folder).apply(orders(spark), 0)
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, folder, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), DailySeries(spark, folder, BY_DAY)
+    orders(spark, (1, at(0), at(0))).write.parquet(inbox)
+    query = job.start(spark.readStream.schema(SCHEMAS["order_facts"]).parquet(inbox), processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [(1, DAY, 1, 1, None, at(0))]
+        orders(spark, (2, at(0), at(400))).write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [(1, DAY, 2, 2, None, at(400))]
+    finally:
+        query.stop()
+
+
 def test_replaying_nothing_gives_an_empty_table(spark, folder):
-    assert ClosedDays(spark, folder).replay(orders(spark), "loaded_at").collect() == []
+    assert ClosedDays(spark, folder).replay(orders(spark)).collect() == []
 
 
 def test_a_day_is_emitted_once_when_it_closes(spark, folder, apply_with_stops):
