@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import is_weekend
 from ordertide.functions.numbers import or_zero
 from ordertide.operators.features import DAILY, Holidays, flag_holidays, horizon
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.seasonality import WEEKDAYS, orders_by_weekday
 from ordertide.operators.series import counted_orders, in_date_order
 from ordertide.session import materialize
@@ -123,10 +124,9 @@ def new_store_forecast(
         )
     )
     everyone = profiles.where("is_everyone").select("peers").scalar()
-    new_stores = (
-        stores.where(F.col("opened_on") > last_day - timedelta(7 * new_weeks))
-        .join(profiles, "category", "left")
-        .withColumns({"peers": F.coalesce("peers", everyone), "last_period": F.lit(last_day)})
+    is_new = F.col("opened_on") > last_day - timedelta(7 * new_weeks)
+    new_stores = lookup_join(stores.where(is_new), profiles, ["category"], "left").withColumns(
+        {"peers": F.coalesce("peers", everyone), "last_period": F.lit(last_day)}
     )
     return (
         horizon(new_stores, DAILY)

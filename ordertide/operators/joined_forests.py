@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import mean_of_array, or_zero
+from ordertide.functions.predicates import present
 from ordertide.operators.features import Lookback, feature_array
+from ordertide.operators.joins import lookup_join
 from ordertide.session import materialize
 from ordertide.settings import INTERVAL_LEVEL
 
@@ -55,7 +57,7 @@ class JoinedForests:
         # The ids are stored before use, since a recomputed partition could number its rows differently.
         rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
         start = rows.select("row_id", F.col("metric").alias("root_of"), feature_array(self.features).alias("cells"))
-        walks = start.join(self._nodes, "root_of").withColumns(
+        walks = lookup_join(start, self._nodes.where(present("root_of")), ["root_of"]).withColumns(
             {
                 "tree": F.struct("tree_no", "node_id"),
                 "root_value": F.col("node_value"),
@@ -85,6 +87,6 @@ class JoinedForests:
         moved = F.col("can_move") & F.col("node_value").isNotNull()
         gain = F.when(moved, F.col("node_value") - F.col("parent_value"))
         credits = F.transform("credits", lambda credit, i: credit + or_zero(F.when(F.col("split") == i, gain)))
-        return leaving.join(self._nodes, "node_id", "left").withColumns(
+        return lookup_join(leaving, self._nodes, ["node_id"], "left").withColumns(
             {"moved": moved, "credits": credits, "node_value": F.coalesce("node_value", "parent_value")}
         )

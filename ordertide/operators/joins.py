@@ -16,7 +16,7 @@ SALTS = 1024
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", items_per_row: str = "1"
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` with one row per key, which the caller has cached or materialized.
+    """Join ``rows`` to a narrow ``lookup`` with few rows per key. Callers cache or materialize a costly lookup.
 
     The lookup is counted and, if small, broadcast. Adaptive execution would find that out too, but only
     after shuffling the raw rows. A large lookup is joined by shuffle, with the rows of hot keys salted over

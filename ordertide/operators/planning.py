@@ -45,6 +45,7 @@ def allocate(network: DataFrame, weights: DataFrame) -> DataFrame:
     Every store gets its share rounded down. The orders left over go to the largest fractions, and among
     equal ones to the lowest store ids. Ranking all stores of a day would put them in one task. Instead,
     stores of equal weight are ranked as one class, and only those tied at the cut are narrowed down by id.
+    Classes are few: n orders cannot make more than the square root of 2n different weights.
     """
     weights = materialize(weights)
     classes = weights.groupBy("weight").agg(F.count("*").alias("stores"))
