@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from ordertide.cli import folder_jobs
 from ordertide.operators import joins
-from ordertide.session import heap_per_task_mb, new_folder, shared_folder
+from ordertide.operators.features import DAILY
+from ordertide.operators.forecasting import predict_series
+from ordertide.operators.series import order_series
+from ordertide.session import heap_per_task_mb, materialize, new_folder, shared_folder
+from ordertide.sources.inputs import read_orders
 from tests.support import rows_of
 
 # Shuffles by job, not counting the one that makes the holiday dates distinct.
@@ -43,6 +47,14 @@ def test_rows_are_aggregated_before_they_are_shuffled_and_then_stay_in_place(spa
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("keys", [(), ("store_id",)])
+def test_one_shuffle_that_is_never_coalesced_lies_between_a_series_and_its_predictions(spark, data, capsys, keys):
+    series = materialize(order_series(read_orders(spark, data), keys))
+    plan = plan_of(predict_series(series, [], DAILY, keys), capsys)
+    (shuffle,) = re.findall(r"Arguments: (?:hashpartitioning|SinglePartition).*", plan)
+    assert "REPARTITION_BY_NUM" in shuffle
+
+
 def test_scans_read_only_the_needed_columns_and_days(spark, data, capsys):
     plan = plan_of(folder_jobs()["forecast_accuracy_by_store"](spark, data), capsys)
     assert "struct<store_id:bigint,ordered_at:timestamp_ntz,status:string>" in plan
