@@ -5,13 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordertide.definitions import sql_definition
+from ordertide.definitions import sql_definition, with_fragments
 from ordertide.settings import ForestSettings
 from ordertide.sources.inputs import SCHEMAS
 from ordertide.sources.tables import BY_DAY, Table
 from ordertide.streaming.closed_days import ClosedDays
 from ordertide.streaming.overruns import ForecastOverruns
-from ordertide.streaming.retraining import RetrainingPolicy, TriggeredRetraining
+from ordertide.streaming.retraining import RetrainingPolicy, TriggeredRetraining, stream_triggered_retraining
 from ordertide.streaming.revisions import OrderChanges
 from ordertide.streaming.series import DailySeries, stream_daily_series
 from tests.support import assert_same_table, rows_of, run_sql, table_of
@@ -152,3 +152,19 @@ def test_only_a_challenger_that_beats_a_degraded_forecast_is_published(spark, fo
     assert rows_of(decisions) == [(1, 1, 1, None, "healthy"), (2, 1, 4, 0, "published"), (3, 1, 3, 7, "rejected")]
     published = rows_of(new_job().forecasts.read().drop("generated_at"))
     assert published == [(2, date(2025, 7, 1) + timedelta(ahead), 5) for ahead in range(183)]
+
+
+def test_a_review_measures_the_standing_forecast_against_real_orders(spark, data, folder):
+    sql = """WITH days AS (
+            SELECT store_id, (SELECT max(loaded_at)::DATE - 3 FROM order_facts) - period AS age,
+                (total_forecast - coalesce(total, 0)) ** 2 AS squared
+            FROM {current_forecasts} LEFT JOIN {order_series} USING (store_id, period)
+        )
+        SELECT store_id, sqrt(avg(squared) FILTER (age >= 28)) AS usual_rmse,
+            sqrt(avg(squared) FILTER (age < 28)) AS live_rmse, live_rmse <= 1.15 * usual_rmse AS is_healthy
+        FROM days WHERE age BETWEEN 0 AND 83
+        GROUP BY store_id HAVING least(count_if(age < 28), count_if(age >= 28)) >= 14"""
+    decisions = stream_triggered_retraining(spark, data, folder, batches=1)
+    found = decisions.selectExpr("store_id", "usual_rmse", "live_rmse", "decision = 'healthy' AS is_healthy").toArrow()
+    assert len(found) > 0
+    assert_same_table(found, run_sql(data, with_fragments(sql)))
