@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ITEMS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
 # A key with this share of the rows is hot, so there are at most a thousand such keys.
 HOT_SHARE = 0.001
 SALTS = 1024
@@ -18,11 +19,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup`` with few rows per key. Callers cache or materialize a costly lookup.
 
-    The lookup is counted and, if small, broadcast. Adaptive execution would find that out too, but only
+    The lookup is measured and, if small, broadcast. Adaptive execution would find that out too, but only
     after shuffling the raw rows. A large lookup is joined by shuffle, with the rows of hot keys salted over
     many tasks and only those keys' lookup rows repeated.
     """
-    if (lookup.agg(F.sum(F.expr(items_per_row))).first()[0] or 0) <= MAX_BROADCAST_ITEMS:
+    if _fits_a_broadcast(lookup, items_per_row):
         return rows.join(F.broadcast(lookup), list(keys), how)
     key = F.xxhash64(*keys)
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
@@ -32,3 +33,11 @@ def lookup_join(
         "salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     )
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def _fits_a_broadcast(lookup: DataFrame, items_per_row: str) -> bool:
+    """Whether the lookup has few items, and little in its columns that hold text or bytes at any depth."""
+    unbounded = [name for name, kind in lookup.dtypes if "string" in kind or "binary" in kind]
+    text = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in unbounded)))
+    items, text_bytes = lookup.agg(F.sum(F.expr(items_per_row)), F.sum(text)).first()
+    return (items or 0) <= MAX_BROADCAST_ITEMS and (text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES
