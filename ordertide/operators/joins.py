@@ -13,6 +13,8 @@ MAX_BROADCAST_TEXT_BYTES = 32 << 20
 HOT_SHARE = 0.001
 SALTS = 1024
 
+_SALT = "_lookup_salt"
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", items_per_row: str = "1"
@@ -28,11 +30,13 @@ def lookup_join(
     key = F.xxhash64(*keys)
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     # Salting by input partition, not at random, sends a recomputed partition's rows where they went before.
-    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
-    repeated = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys}).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    # Equal types hash alike. Named as text they allow nulls in every field, as a key read from a file needs.
+    types = dict(rows.dtypes)
+    repeated = lookup.withColumns({name: F.col(name).cast(types[name]) for name in keys}).withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     )
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def _fits_a_broadcast(lookup: DataFrame, items_per_row: str) -> bool:

@@ -88,6 +88,15 @@ def test_beyond_the_bound_a_hot_key_is_spread_and_the_rows_stay_the_same(skewed,
     assert all(count < 1000 for _, count in hot_rows_by_task.collect())
 
 
+def test_a_lookup_with_much_text_is_shuffled_whatever_its_key_and_the_rows_other_columns(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 99)
+    rows = skewed[0].selectExpr("struct(id) AS key", "'mine' AS salt")
+    lookup = skewed[1].selectExpr("struct(nullif(key, 0) AS id) AS key", "repeat('x', 10) AS text")
+    joined = joins.lookup_join(rows, lookup, ["key"])
+    assert "Broadcast" not in plan_of(joined, capsys)
+    assert rows_of(joined) == [((number,), "mine", "x" * 10) for number in range(1, 10)]
+
+
 def test_on_a_cluster_a_tasks_heap_follows_the_executor_settings(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert heap_per_task_mb(spark) == 1024 // 8
