@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def stream_path(path: str) -> str:
+    """A pattern that matches just this file or folder. A file stream takes a single file in no other way."""
+    parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 class Folder:
     """A folder addressed through Hadoop's file system API. Names are relative to it.
 
@@ -52,6 +66,33 @@ class Folder:
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
         self._created.discard(name)
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A hidden name to write under. Whatever still lies there at the end of the block is discarded."""
+        name = self.new_name("_draft")
+        try:
+            yield name
+        finally:
+            self.discard(name)
+
+    def set_aside(self, name: str) -> str | None:
+        """Keep an entry under ``_replaced``, where readers do not look, and tell its new name. None if it is absent."""
+        if not self.has(name):
+            return None
+        aside = f"_replaced/{name}-{uuid.uuid4().hex}"
+        self.rename(name, aside)
+        return aside
+
+    def swap_in(self, draft: str, name: str) -> None:
+        """Put a finished draft in the place of an entry, which is set aside, or put back if that fails."""
+        aside = self.set_aside(name)
+        try:
+            self.rename(draft, name)
+        except BaseException:
+            if aside:
+                self.rename(aside, name)
+            raise
+
     def discard(self, name: str) -> None:
         """Delete an entry if this instance created it, and leave it alone otherwise."""
         if name in self._created:
@@ -68,16 +109,13 @@ class Folder:
 
     def create_record(self, name: str, value: Any) -> None:
         """Write a small JSON file that appears whole or not at all. Fails if the name is taken."""
-        draft = self.new_name("_draft")
-        stream = self._system.create(self._entry(draft), False)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        try:
+        with self.draft() as draft:
+            stream = self._system.create(self._entry(draft), False)
+            try:
+                stream.write(json.dumps(value).encode())
+            finally:
+                stream.close()
             self.rename(draft, name)
-        finally:
-            self.discard(draft)
 
     def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path(name))

@@ -150,8 +150,7 @@ def skip_reason(periods: Column, delivered_periods: Column, cancelled_periods: C
     )
 
 
-def with_skip_reason(series: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
-    """Add to each row the ``reason`` why its series cannot be modelled. Absent statuses must still be null."""
-    whole = Window.partitionBy(*keys)
-    counts = (F.count(name).over(whole) for name in ("period", "delivered", "cancelled"))
-    return series.withColumn("reason", skip_reason(*counts))
+def unfit_series(series: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
+    """The keys of the series that cannot be modelled, with the ``reason``. Absent statuses must still be null."""
+    reason = skip_reason(*map(F.count, ("period", "delivered", "cancelled")))
+    return series.groupBy(*keys).agg(reason.alias("reason")).where(present("reason"))

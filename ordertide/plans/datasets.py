@@ -13,7 +13,7 @@ from ordertide.operators.holdout import split_holdout
 from ordertide.session import new_folder
 from ordertide.settings import STORE_DAY
 from ordertide.sources.inputs import read_holidays, read_orders, read_summary
-from ordertide.sources.tables import publish
+from ordertide.sources.plain_tables import publish
 
 
 def order_status_summary(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from ordertide.plans.training import read_saved_forests
 from ordertide.session import new_folder
 from ordertide.settings import METRICS, STORE, STORE_DAY
 from ordertide.sources.inputs import read_holidays, read_summary, read_table
-from ordertide.sources.tables import publish
+from ordertide.sources.plain_tables import publish
 
 # The features whose credits an explanation reports together.
 CREDIT_GROUPS = {

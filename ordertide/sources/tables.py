@@ -1,4 +1,4 @@
-"""Parquet tables whose changes become visible whole or not at all.
+"""Parquet tables for merges and streams, whose changes become visible whole or not at all.
 
 Spark writes every change into a new folder. A small numbered record then lists the folders that make up
 the table, along with the writer's progress, so that rows and progress can never disagree. A job that
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,8 @@ from ordertide.session import cached
 MAX_FOLDERS_PER_PARTITION = 32
 # Readers of a version have this many further commits to finish before the writer clears its own old files.
 VERSIONS_KEPT = 8
+# The partitions of a table that is partitioned by hash, unless its job is given another number.
+BUCKETS = 32
 
 _WHOLE = ""
 
@@ -43,6 +45,14 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})")
 
 
+def partitioned_writer(rows: DataFrame, partitioning: Partitioning | None) -> DataFrameWriter:
+    """A writer that gives each partition few files, yet splits one that is too large for a task."""
+    if partitioning is None:
+        return rows.write
+    column, expression = partitioning
+    return rows.withColumn(column, F.expr(expression)).hint("rebalance", column).write.partitionBy(column)
+
+
 class _Version(NamedTuple):
     number: int
     schema: dict | None
@@ -165,13 +175,9 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` into a new folder and tell where each partition value lies."""
-        name, writer = self._folder.new_name("data"), rows.write
-        if self.partitioning is not None:
-            column, expression = self.partitioning
-            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            writer = rows.withColumn(column, F.expr(expression)).hint("rebalance", column).write.partitionBy(column)
+        name = self._folder.new_name("data")
         try:
-            writer.parquet(self._folder.path(name))
+            partitioned_writer(rows, self.partitioning).parquet(self._folder.path(name))
         except Exception:
             self._folder.discard(name)
             raise
@@ -182,10 +188,3 @@ class Table:
 
 def _record_name(number: int) -> str:
     return f"_versions/{number:012d}"
-
-
-def publish(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> DataFrame:
-    """Replace the table in ``path`` with ``rows`` and return what it then holds."""
-    table = Table(rows.sparkSession, path, partitioning)
-    table.replace(rows)
-    return table.read()

@@ -11,12 +11,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordertide.definitions import sql_definition, with_fragments
+from ordertide.sources.inputs import SCHEMAS
 
 
 def run_sql(data: str, sql: str) -> pa.Table:
@@ -39,8 +41,18 @@ def defined(data: str, name: str) -> pd.DataFrame:
 
 def table_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of the rows that lives in the JVM, so that reading it starts no Python tasks."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def write_table(path: Path, name: str, rows: list[tuple]) -> None:
+    """Write rows of the named input table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), path)
+
+
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
 def with_lost_tasks(frame: DataFrame) -> DataFrame:
