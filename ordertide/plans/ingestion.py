@@ -12,11 +12,12 @@ from ordertide.functions.dates import wall_clock
 from ordertide.functions.predicates import first_that_applies
 from ordertide.operators import orders as order_tables
 from ordertide.operators.date_guessing import guess_dates
-from ordertide.session import cached, concurrently, new_folder
+from ordertide.session import cached, concurrently, materialize, new_folder
 from ordertide.settings import METRICS, STORE_DAY
 from ordertide.sources import lines, workbooks
-from ordertide.sources.inputs import read_orders, read_table
-from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table, publish
+from ordertide.sources.inputs import LOAD_DAY, read_loaded_orders, read_orders, read_table
+from ordertide.sources.plain_tables import publish
+from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table
 
 BY_ORDER_MONTH = Partitioning("order_month", "trunc(order_date, 'month')")
 
@@ -41,7 +42,8 @@ def ingest_summary_workbooks(
 ) -> DataFrame:
     """Write one typed summary from the uploads, or from a folder of ``files``, and quarantine what is unusable."""
     output = output or new_folder(spark, "workbook-summary")
-    with cached(workbooks.parse_summary_workbooks(workbooks.current_uploads(_uploads(spark, data, files)))) as parsed:
+    uploads = workbooks.current_uploads(_uploads(spark, data, files))
+    with cached(workbooks.reject_without_store(workbooks.parse_summary_workbooks(uploads))) as parsed:
         good, bad = workbooks.accepted_rows(parsed), workbooks.rejected_rows(parsed)
         return _publish_with_quarantine(good, bad, output, "summary")[0]
 
@@ -102,17 +104,23 @@ def merge_order_changes(spark: SparkSession, data: str, output: str | None = Non
 def refresh_series(table: Table, orders: DataFrame, loaded_before: datetime | None = None) -> None:
     """Add the orders loaded since the table's last refresh, however old their days, to its daily store series.
 
-    Loading must be complete up to ``loaded_before``, which defaults to just after the newest row. That mark
-    is committed with the counts, so no order is ever added twice.
+    Loading must be complete up to ``loaded_before``, which defaults to just after the newest counted order. That
+    mark is committed with the counts, so no order is ever added twice. The orders are scanned once, and only
+    from the mark's day on if they are partitioned by load day.
     """
-    loaded_at = F.col("loaded_at")
     mark = datetime.fromisoformat(table.progress()["loaded_before"]) if table.exists() else datetime.min
-    fresh = orders.where(loaded_at >= wall_clock(mark))
+    if table.exists() and loaded_before is not None and loaded_before <= mark:
+        return
+    fresh = orders.where(F.col("loaded_at") >= wall_clock(mark))
+    if LOAD_DAY in orders.columns:
+        fresh = fresh.where(F.col(LOAD_DAY) >= str(mark.date()))
+    if loaded_before is not None:
+        fresh = fresh.where(F.col("loaded_at") < wall_clock(loaded_before))
+    increment = materialize(order_tables.series_increment(fresh))
     if loaded_before is None:
-        newest = fresh.agg(F.max(loaded_at).cast("string")).first()[0]
+        newest = increment.agg(F.max("last_loaded_at").cast("string")).first()[0]
         loaded_before = datetime.fromisoformat(newest) + timedelta(microseconds=1) if newest else mark
     if loaded_before > mark or not table.exists():
-        increment = order_tables.series_increment(fresh.where(loaded_at < wall_clock(loaded_before)))
         table.merge(increment, order_tables.add_increments, loaded_before=loaded_before.isoformat())
 
 
@@ -124,7 +132,7 @@ def refresh_daily_series(
     ``effect`` tells whether the increment inserted, updated or kept each row.
     """
     table = Table(spark, f"{output or new_folder(spark, 'daily-series')}/series", BY_MONTH)
-    orders, since = read_orders(spark, data, "loaded_at"), wall_clock(increment_from)
+    orders, since = read_loaded_orders(spark, data), wall_clock(increment_from)
     refresh_series(table, orders, increment_from)
     refresh_series(table, orders)
     effect = first_that_applies(

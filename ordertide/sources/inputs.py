@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.folders import Folder, stream_path
 from ordertide.sources.tables import Table
 
 # The columns that the jobs use. A table may have more.
@@ -19,6 +21,7 @@ SCHEMAS = {
     "summary_workbooks": """workbook_id BIGINT, store_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ,
         file_bytes BINARY""",
     "summary_csv_lines": "line_id BIGINT, store_id BIGINT, raw_line STRING",
+    "summary_text_dates": "line_id BIGINT, store_id BIGINT, date_text STRING, status STRING, quantity BIGINT",
     "forecast_archive": """forecast_id BIGINT, store_id BIGINT, forecast_date DATE, total_forecast BIGINT,
         delivered_forecast BIGINT, cancelled_forecast BIGINT, generated_at TIMESTAMP_NTZ""",
     "stores": "store_id BIGINT, zone_id BIGINT, category STRING, opened_on DATE",
@@ -28,9 +31,12 @@ SCHEMAS = {
         threshold DOUBLE, left_id BIGINT, right_id BIGINT, node_value DOUBLE""",
 }
 
-# Loose files tell their sender by their folder, whose name ends in the store's id: local_17/july.xlsx.
-STORE_IN_PATH = r"(\d+)/[^/]*$"
+# Loose files tell their sender by their top folder, whose name ends in the store's id: local_17/2025/july.xlsx.
+STORE_IN_PATH = r"^[^/]*?(\d+)/"
+# An order table may be partitioned by this column, the date of ``loaded_at``.
+LOAD_DAY = "loaded_on"
 
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?/"
 _CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": "true"}
 
 
@@ -48,7 +54,7 @@ def quoted(name: str) -> str:
 
 
 def scan_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Files with the columns that they themselves name. The format "table" is what this package's jobs write.
+    """Files with the columns that they themselves name. The format "table" is what merges and streams write.
 
     CSV needs a header and is read as text. Its quoted fields may span lines, so it divides into tasks by file.
     """
@@ -80,11 +86,26 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return conform(scan_files(spark, path), SCHEMAS[name], path, *columns)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int, *columns: str) -> DataFrame:
+    """Like ``read_table``, as a stream of the table's files: oldest first, and about ``batch_bytes`` at a time."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(scan_files(spark, path).schema).option("maxBytesPerTrigger", batch_bytes)
+    # By default a stream would skip a file that is moved in with a date a week older than the newest file's.
+    return conform(reader.option("maxFileAge", "36500d").parquet(stream_path(path)), SCHEMAS[name], path, *columns)
+
+
 def read_orders(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
     """Every order's store, time and status."""
     return read_table(spark, folder, "order_facts", "store_id", "ordered_at", "status", *more_columns)
 
 
+def read_loaded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders with their ``loaded_at``, and with the load day if the table has that column."""
+    path = table_path(folder, "order_facts")
+    rows, columns = scan_files(spark, path), ["store_id", "ordered_at", "status", "loaded_at"]
+    return conform(rows, f"{SCHEMAS['order_facts']}, {LOAD_DAY} DATE", path, *columns, *{LOAD_DAY} & {*rows.columns})
+
+
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stores' own tallies, with their day as ``period``."""
     return read_table(spark, folder, "status_summary").withColumnRenamed("summary_date", "period")
@@ -100,7 +121,11 @@ def read_holidays(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "holiday_calendar")
 
 
-def with_sender(files: DataFrame, store_pattern: str = STORE_IN_PATH) -> DataFrame:
-    """Add each row's ``file_name`` and the ``store_id`` that the pattern finds in it, null if it finds none."""
-    path = F.col("_metadata.file_path")
-    return files.withColumns({"file_name": path, "store_id": F.regexp_extract(path, store_pattern, 1).try_cast("long")})
+def with_sender(files: DataFrame, uri: Column, root: str, store_pattern: str = STORE_IN_PATH) -> DataFrame:
+    """Add ``file_name``, the path of ``uri`` below ``root``, and the ``store_id`` found in it, if any."""
+    depth = len(re.sub(_SCHEME_AND_HOST, "", Folder(files.sparkSession, root).path("")).split("/")) - 1
+    # In a path, unlike in a form, a plus sign is not a space.
+    parts = F.split(F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))), "/")
+    below = F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts))
+    named = files.withColumn("file_name", F.array_join(below, "/"))
+    return named.withColumn("store_id", F.regexp_extract("file_name", store_pattern, 1).try_cast("long"))

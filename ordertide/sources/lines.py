@@ -15,7 +15,8 @@ _FIELDS = ("date_field", "status_field", "quantity_field")
 
 def read_line_folder(spark: SparkSession, path: str, store_pattern: str = STORE_IN_PATH) -> DataFrame:
     """All text files below a folder, shaped like the table of lines. Ids are unique but not consecutive."""
-    lines = with_sender(spark.read.text(path, recursiveFileLookup=True), store_pattern)
+    files = spark.read.text(path, recursiveFileLookup=True)
+    lines = with_sender(files, F.col("_metadata.file_path"), path, store_pattern)
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "store_id", F.col("value").alias("raw_line"))
 
 
@@ -27,11 +28,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def parse_summary_lines(lines: DataFrame) -> DataFrame:
     """Add each data line's ``period``, ``status`` and ``quantity``, or else its first ``problem``.
 
-    The problem is ``layout``, ``date`` or ``quantity``. Nothing is trimmed or repaired: Spark's own CSV
-    reader would close a cut-off quote silently, and the tally would be filed under half a status.
+    The problem is ``no_store``, ``layout``, ``date`` or ``quantity``. Nothing is trimmed or repaired: Spark's own
+    CSV reader would close a cut-off quote silently, and the tally would be filed under half a status.
     """
     line, record = F.col("raw_line"), csv_record(len(_FIELDS))
     problem = first_that_applies(
+        no_store=F.col("store_id").isNull(),
         layout=~line.rlike(record),
         date=F.col("period").isNull(),
         quantity=F.col("quantity").isNull() & F.col("quantity_field").isNotNull(),

@@ -26,7 +26,11 @@ _DECODED = "sheet_row INT, cells ARRAY<STRUCT<kind: STRING, text: STRING>>, coun
 def read_workbook_folder(spark: SparkSession, path: str, store_pattern: str = STORE_IN_PATH) -> DataFrame:
     """One workbook, or all below a folder, shaped like the upload table. A file's id is a hash of its path."""
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    return with_sender(files, store_pattern).select(
+    filled = with_sender(files, F.col("_metadata.file_path"), path, store_pattern)
+    # The reader lists empty files but gives them no row, and their senders should hear of them too.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = with_sender(listing, F.col("uri"), path, store_pattern).join(filled, "file_name", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("file_name").alias("workbook_id"),
         "store_id",
         "file_name",
@@ -127,6 +131,13 @@ def parse_summary_workbooks(uploads: DataFrame) -> DataFrame:
     )
 
 
+def reject_without_store(parsed: DataFrame) -> DataFrame:
+    """Reduce each parsed file whose store is unknown to its title row, with the problem ``no_store``."""
+    is_known = F.col("store_id").isNotNull()
+    problem = F.when(is_known, F.col("problem")).otherwise("no_store")
+    return parsed.where(is_known | (F.col("sheet_row") == 1)).withColumn("problem", problem)
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The usable rows of parsed workbooks, as a summary."""
     columns = ("workbook_id", "sheet_row", "store_id", "period", "status", "quantity")

@@ -6,7 +6,6 @@ from ordertide.operators.date_guessing import guess_dates
 from ordertide.plans.ingestion import guess_summary_dates, ingest_summary_csv
 from ordertide.sources.inputs import SCHEMAS, scan_files
 from ordertide.sources.summaries import RawOrders
-from ordertide.sources.tables import Table
 from tests.support import defined, fetch, rows_of, table_of
 
 
@@ -15,11 +14,20 @@ def test_a_folder_of_text_files_is_split_into_summary_and_quarantine(spark, tmp_
     text = 'Fecha,Estado,CantidadPedidos\r\n29/02/2024,"a, ""b""",3\r\n\r\n2024-03-01,"Entreg\r\n'
     (tmp_path / "sent" / "local_12" / "march.csv").write_bytes(text.encode("utf-8-sig"))
     assert ingest_summary_csv(spark, "unused", folder, files=str(tmp_path / "sent")).count() == 2
-    assert rows_of(Table(spark, f"{folder}/summary").read().drop("line_id")) == [(12, date(2024, 2, 29), 'a, "b"', 3)]
-    quarantine = Table(spark, f"{folder}/quarantine").read()
+    assert rows_of(spark.read.parquet(f"{folder}/summary").drop("line_id")) == [(12, date(2024, 2, 29), 'a, "b"', 3)]
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
     assert rows_of(quarantine.drop("line_id")) == [(12, '2024-03-01,"Entreg', "layout")]
 
 
+def test_the_top_folder_tells_the_store_however_it_is_spelled(spark, tmp_path, folder):
+    for name in ("local 17/a.csv", "almacén+8/a.csv", "local_5/2025/a.csv", "otros/2025/a.csv", "a.csv"):
+        path = tmp_path / "sent in 2024" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("2024-03-01,Entregado,1")
+    lines = ingest_summary_csv(spark, "unused", folder, files=str(tmp_path / "sent in 2024"))
+    assert rows_of(lines.select("store_id", "problem")) == [*[(None, "no_store")] * 2, (5, None), (8, None), (17, None)]
+
+
 def test_an_order_file_may_have_line_breaks_inside_quotes(spark, tmp_path):
     (tmp_path / "orders.csv").write_text('note,ordered_at,status\n"ring\n""twice""",2024-02-29 23:00:00,ENTREGADO\n')
     summary = RawOrders(scan_files(spark, str(tmp_path), "csv")).load()
@@ -33,8 +41,8 @@ def guess(spark, lines, **options):
 
 def test_dates_with_one_reading(spark):
     texts = ["2024-01-25", "2024/1/25", "20240125", "2024-01-25T23:30:00.5Z", " 25.01.2024 ", "1/25/24 9:30 PM"]
-    texts += ["25-Jan-2024", '"January 25, 2024"', "25 de enero de 2024"]
-    not_dates = ["ayer", "", "31/02/2024", "2024-13-01", "1/2", "1/2/3/2024", "25/01/202"]
+    texts += ["25-Jan-2024", '"January 25, 2024"', "25 de enero de 2024", "\u00a025/1/2024\u00a0"]
+    not_dates = ["ayer", "", "31/02/2024", "2024-13-01", "1/2", "1/2/3/2024", "25/01/202", "2024-01-25 25:00"]
     found = guess(spark, [(1, f"{text};Entregado;1") for text in texts + not_dates])
     assert found == [(date(2024, 1, 25), "text")] * len(texts) + [(None, None)] * len(not_dates)
 
