@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -18,6 +19,30 @@ _CSV_FIELD = rf'({QUOTED_FIELD}|(?!")[^,]*+)'
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
+# The first letters of each month's name in English and in Spanish, from January.
+MONTH_NAMES = (
+    ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"),
+    ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic"),
+)
+# Two-digit years from this one on belong to the 1900s, as in POSIX.
+CENTURY_PIVOT = 69
+
+# The fields of a date format and the text that each accepts.
+_FORMAT_FIELDS = {
+    "yyyy": r"\d{4}",
+    "yy": r"\d\d",
+    "MMMM": r"[A-Za-z]{3,}",
+    "MMM": r"[A-Za-z]{3}",
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+    "HH": r"[01]\d|2[0-3]",
+    "H": r"[01]?\d|2[0-3]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """True where the whole text, up to its very end, has the pattern."""
@@ -40,8 +65,24 @@ def iso_day(text: Column) -> Column:
     return F.when(matches(text, _ISO_DAY), text.try_cast("date"))
 
 
-def parse_period(text: Column) -> Column:
-    """The day of a real date written yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or dd/MM/yyyy."""
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """The real date with these texts as its parts. The year may have two digits, and the month may be a name."""
+    start = F.lower(month.substr(1, 3))
+    named = F.greatest(*(F.array_position(F.lit(list(names)), start) for names in MONTH_NAMES))
+    century = F.when(F.length(year) != 2, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
+    month_number = F.when(named > 0, named.cast("string")).otherwise(month)
+    text = F.concat_ws("-", F.concat(century, year), month_number, day)
+    return F.nullif(F.regexp_extract(text, r"\A(?!0000)\d{4}-\d\d?-\d\d?\z", 0), F.lit("")).try_cast("date")
+
+
+def parse_period(text: Column, date_format: str | None = None) -> Column:
+    """The day of a real date written in ``date_format``, or else as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or dd/MM/yyyy.
+
+    Formats use the letters of Spark's, as in ``d MMM yy`` or ``yyyy-MM-dd'T'HH:mm``. Spark's own parser is not used,
+    because session settings decide whether it rejects a text, bends it or fails the job.
+    """
+    if date_format is not None:
+        return _formatted_day(text, date_format)
     year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     return (
         F.when(matches(text, rf"{_ISO_DAY}(?: {_TIME_OF_DAY})?"), text.substr(1, 10))
@@ -65,3 +106,18 @@ def whole_number(number: Column) -> Column:
     """A number in any notation, such as 3, 3.0 or 3E2, that is whole and fits 64 bits."""
     approximate = number.try_cast("double")
     return F.when(approximate == F.rint(approximate), number.try_cast("decimal(38, 0)").try_cast("long"))
+
+
+def _formatted_day(text: Column, date_format: str) -> Column:
+    pattern, letters = "", []
+    for token in (found[0] for found in re.finditer(r"([A-Za-z])\1*|'[^']*'|.", date_format)):
+        if token in _FORMAT_FIELDS:
+            pattern += f"({_FORMAT_FIELDS[token]})"
+            letters.append(token[0])
+        elif token.isalpha():
+            raise ValueError(f"{token!r} is not a field of a date format; choose from {', '.join(_FORMAT_FIELDS)}")
+        else:
+            pattern += re.escape(token.strip("'"))
+    if any(letters.count(letter) != 1 for letter in "yMd"):
+        raise ValueError(f"the date format {date_format!r} needs one year, one month and one day")
+    return date_from_parts(*(F.regexp_extract(text, rf"\A{pattern}\z", letters.index(letter) + 1) for letter in "yMd"))

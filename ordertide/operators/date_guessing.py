@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.parsing import QUOTED_FIELD, matches, unquote
+from ordertide.functions.parsing import QUOTED_FIELD, date_from_parts, matches, unquote
 from ordertide.functions.predicates import first_that_applies
 from ordertide.operators.joins import lookup_join
 from ordertide.session import materialize
 
-# The first letters of each month's name in English and in Spanish, from January.
-MONTH_NAMES = (
-    ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"),
-    ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic"),
-)
-# Two-digit years from this one on belong to the 1900s, as in POSIX.
-CENTURY_PIVOT = 69
+# An earlier year is taken for a typing error. Accepted, it would stretch a weekly series over centuries.
+EARLIEST_YEAR = 1900
 
 _FIRST_FIELD = rf"\A\s*+({QUOTED_FIELD}|[^,;\t]*+)"
-_TIME_SUFFIX = r"(?:\s++|t)\d\d?:\d\d(?::\d\d(?:\.\d++)?)?\s*+(?:[ap]m|z|[+-]\d\d:?\d\d)?\z"
+_PADDING = r"\A[\s\u00A0]++|[\s\u00A0]++\z"
+_TIME_SUFFIX = r"(?:\s++|t)(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?)?\s*+(?:[ap]m|z|[+-]\d\d:?\d\d)?\z"
 _SEPARATOR = r"\s++del?\s++|[-/.,\s]++"
 
 
 def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
-    """The ``period`` meant by the first field of each line, with its ``layout`` and the ``evidence`` for that.
+    """What ``guess_periods`` makes of the first field of each comma-separated line."""
+    fields = lines.select("line_id", "store_id", F.regexp_extract("raw_line", _FIRST_FIELD, 1).alias("date_text"))
+    return guess_periods(fields.withColumn("date_text", unquote(F.col("date_text"))), day_first)
+
+
+def guess_periods(rows: DataFrame, day_first: bool = False) -> DataFrame:
+    """Add the ``period`` that the sender ``store_id`` meant by ``date_text``, its ``layout`` and the ``evidence``.
 
     Year, month and day may come in any usual order, with any usual separator, a month name and a time.
     Most texts allow one reading only (evidence ``text``). For one such as 03/04/2025, the majority of the
     sender's other dates decides (``sender``), failing that the majority of everyone's (``network``), and
-    failing that ``day_first`` (``default``). A text that is no real date gives nulls.
+    failing that ``day_first`` (``default``). A text that is no real date or time gives nulls.
     """
-    lines = _with_date_text(lines)
+    bare = F.regexp_replace(F.lower("date_text"), _PADDING, "")
+    lines = rows.withColumn("day_text", F.regexp_replace(bare, _TIME_SUFFIX, ""))
     # A date is written in few ways, so each distinct text is read once however many lines have it.
     texts = materialize(lines.groupBy("store_id", "day_text").count())
     readings = materialize(_readings(texts.select("day_text").distinct()))
@@ -54,9 +57,7 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
         lookup_join(lookup_join(lines, readings, ["day_text"], "left"), votes, ["store_id"], "left")
         .withColumn("layout", layout)
         .select(
-            "line_id",
-            "store_id",
-            "date_text",
+            *rows.columns,
             period.alias("period"),
             "layout",
             F.when(F.col("layout").isNotNull(), evidence).alias("evidence"),
@@ -64,36 +65,19 @@ def guess_dates(lines: DataFrame, day_first: bool = False) -> DataFrame:
     )
 
 
-def _with_date_text(lines: DataFrame) -> DataFrame:
-    """Add each line's first field as ``date_text``, and as ``day_text`` the same in lower case without a time."""
-    return (
-        lines.withColumn("date_text", F.regexp_extract("raw_line", _FIRST_FIELD, 1))
-        .withColumn("date_text", unquote(F.col("date_text")))
-        .withColumn("day_text", F.regexp_replace(F.lower(F.trim("date_text")), _TIME_SUFFIX, ""))
-    )
-
-
 def _readings(texts: DataFrame) -> DataFrame:
     """The texts that are a real date under some layout, with the date under each."""
     parts = F.split(F.regexp_replace("day_text", r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"), _SEPARATOR)
     first, second, third = (F.get("parts", position) for position in range(3))
     reading = F.struct(
         matches(F.concat(first, second), r"\d++").alias("is_numeric"),
-        F.when(F.length(first) == 4, _date(first, second, third)).alias("year_first"),
-        _date(third, second, first).alias("day_first"),
-        _date(third, first, second).alias("month_first"),
+        F.when(F.length(first) == 4, date_from_parts(first, second, third)).alias("year_first"),
+        date_from_parts(third, second, first).alias("day_first"),
+        date_from_parts(third, first, second).alias("month_first"),
     )
     return (
         texts.withColumn("parts", parts)
         .where(F.size("parts") == 3)
         .select("day_text", F.inline(F.array(reading)))
-        .where(F.coalesce("year_first", "day_first", "month_first").isNotNull())
+        .where(F.year(F.coalesce("year_first", "day_first", "month_first")) >= EARLIEST_YEAR)
     )
-
-
-def _date(year: Column, month: Column, day: Column) -> Column:
-    named = F.greatest(*(F.array_position(F.lit(list(names)), month.substr(1, 3)) for names in MONTH_NAMES))
-    century = F.when(F.length(year) != 2, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
-    month_number = F.when(named > 0, named.cast("string")).otherwise(month)
-    text = F.concat_ws("-", F.concat(century, year), month_number, day)
-    return F.nullif(F.regexp_extract(text, r"\A(?!0000)\d{4}-\d\d?-\d\d?\z", 0), F.lit("")).try_cast("date")

@@ -64,17 +64,23 @@ LAGGED_FEATURES = (*LAGGED_CALENDAR, *LOOKBACKS)
 
 
 def flag_holidays(rows: DataFrame, holidays: Holidays) -> DataFrame:
-    """Add ``is_holiday``. A date that the calendar lists twice does not repeat any row."""
+    """Add ``is_holiday``. A date that the calendar lists twice does not repeat any row.
+
+    If the calendar has ``covered_from`` and ``covered_through``, a period outside those days is an error.
+    """
     if not isinstance(holidays, DataFrame):
         month_and_day = 100 * F.month("period") + F.dayofmonth("period")
         return rows.withColumn("is_holiday", month_and_day.isin([100 * month + day for month, day in holidays]))
     # Distinct dates number at most 366 a year whatever the calendar's size, so they are safe to broadcast.
     dates = F.broadcast(holidays.select("holiday_date").distinct())
-    return (
-        rows.join(dates, F.col("period") == F.col("holiday_date"), "left")
-        .withColumn("is_holiday", F.col("holiday_date").isNotNull())
-        .drop("holiday_date")
-    )
+    is_holiday = F.col("holiday_date").isNotNull()
+    if "covered_from" in holidays.columns:
+        first, last = holidays.agg(F.min("covered_from"), F.max("covered_through")).first()
+        message = f"the holiday calendar covers {first} to {last}, but not %s; give a calendar table that does"
+        failure = F.raise_error(F.format_string(message, F.col("period").cast("string")))
+        is_holiday = F.when(~F.col("period").between(first, last), failure).otherwise(is_holiday)
+    joined = rows.join(dates, F.col("period") == F.col("holiday_date"), "left")
+    return joined.withColumn("is_holiday", is_holiday).drop("holiday_date")
 
 
 def with_calendar(rows: DataFrame, holidays: Holidays, names: Sequence[str]) -> DataFrame:

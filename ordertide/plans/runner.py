@@ -30,7 +30,8 @@ def run_jobs(
 
     Returns, for each finished job, the number of the start that completed it. Every pending job's input is
     checked before anything is written. A job is recorded in the ``state`` folder once it has published; one
-    that stopped just short of that runs again, which is harmless since it replaces its target.
+    that stopped just short of that runs again, which is harmless since it replaces its target. One that had
+    nothing to publish stays unfinished, so that a later start tries it again.
     """
     if unknown := [name for name in names if name not in jobs]:
         raise ValueError(f"unknown job {unknown[0]!r}; choose from {', '.join(jobs)}")
@@ -47,25 +48,23 @@ def run_jobs(
         records.create_record(f"starts/{attempt}", {"pending": pending})
         for name in pending[:stop_after]:
             log.info("running %s (start %d)", name, attempt)
-            jobs[name].run()
-            finished[name] = {"attempt": attempt, "target": jobs[name].target.location}
-            records.create_record(f"finished/{name}", finished[name])
+            if not jobs[name].run().isEmpty():
+                finished[name] = {"attempt": attempt, "target": jobs[name].target.location}
+                records.create_record(f"finished/{name}", finished[name])
     return {name: finished[name]["attempt"] for name in names if name in finished}
 
 
 def run_report(jobs: Mapping[str, ForecastJob], attempts: Mapping[str, int]) -> DataFrame:
-    """What the target of each finished job now holds."""
+    """What each job's target now holds. ``attempt`` is null for a job that has not finished."""
     rows = (
-        jobs[name]
-        .target.read()
-        .agg(
+        job.target.read().agg(
             F.lit(name).alias("job"),
             F.count("*").alias("row_count"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
-            F.lit(attempt).alias("attempt"),
+            F.lit(attempts.get(name)).cast("int").alias("attempt"),
         )
-        for name, attempt in attempts.items()
+        for name, job in jobs.items()
     )
     return reduce(DataFrame.unionByName, rows)
 

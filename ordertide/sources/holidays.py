@@ -19,7 +19,10 @@ SHIFTS = (0, -1, -2, 4, 3, 0, 0)
 
 
 def argentine_holidays(spark: SparkSession, last_year: int, decreed: Sequence[date] = ()) -> DataFrame:
-    """A calendar from 2018 through ``last_year``. Bridge days follow no rule and must be given as ``decreed``."""
+    """A calendar from 2018 through ``last_year``. Bridge days follow no rule and must be given as ``decreed``.
+
+    The calendar states the days that it covers, so that a job fails on others instead of taking them for workdays.
+    """
     year = F.col("id").cast("int")
     fixed, movable = ([F.make_date(year, F.lit(m), F.lit(d)) for m, d in days] for days in (FIXED, MOVABLE))
     days = [
@@ -29,7 +32,8 @@ def argentine_holidays(spark: SparkSession, last_year: int, decreed: Sequence[da
         *map(F.lit, decreed),
     ]
     years = spark.range(FIRST_YEAR, last_year + 1, numPartitions=1).withColumn("easter", easter_sunday(year))
-    return years.select(F.explode(F.array(*days)).alias("holiday_date")).distinct()
+    coverage = {"covered_from": F.lit(date(FIRST_YEAR, 1, 1)), "covered_through": F.lit(date(last_year, 12, 31))}
+    return years.select(F.explode(F.array(*days)).alias("holiday_date")).distinct().withColumns(coverage)
 
 
 def easter_sunday(year: Column) -> Column:

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from fractions import Fraction
 
+import pytest
 from dateutil.easter import easter
 from pyspark.sql import functions as F
 
@@ -63,6 +64,25 @@ def test_easter(spark):
     assert evaluate(spark, easter_sunday, years, "int") == [easter(year) for year in years]
 
 
+@pytest.mark.parametrize(
+    ("date_format", "good", "bad"),
+    [
+        ("dd/MM/yyyy", "03/02/2024", ["3/2/2024", "30/02/2024", "03/02/2024 x", "2024-02-03", None]),
+        ("M.d.yy H:mm", "2.3.24 9:05", ["2x3x24 9:05", "2.3.24 24:00"]),
+        ("d 'de' MMMM 'de' yyyy", "3 de Febrero de 2024", ["3 de ayer de 2024"]),
+    ],
+)
+def test_a_declared_date_format_is_read_strictly(spark, date_format, good, bad):
+    days = evaluate(spark, lambda text: parse_period(text, date_format), [good, *bad], "string")
+    assert days == [date(2024, 2, 3)] + [None] * len(bad)
+
+
+@pytest.mark.parametrize("date_format", ["dd/MM", "DD/MM/YYYY"])
+def test_an_incomplete_or_unknown_date_format_is_refused(spark, date_format):
+    with pytest.raises(ValueError, match="date format"):
+        parse_period(F.col("text"), date_format)
+
+
 def test_holidays_by_rule(spark):
     calendar = argentine_holidays(spark, 2025, decreed=[date(2025, 5, 2)]).where("year(holiday_date) = 2025")
     assert " ".join(sorted(f"{row[0]:%m-%d}" for row in calendar.collect())) == (
