@@ -28,8 +28,8 @@ from ordertide.sources.database import Database, DatabaseTable
 from ordertide.sources.exports import Export
 from ordertide.sources.holidays import argentine_holidays
 from ordertide.sources.inputs import SCHEMAS, conform, scan_files
+from ordertide.sources.plain_tables import PlainTable
 from ordertide.sources.summaries import RawOrders, SummarySource, SummaryTable, SummaryWorkbooks
-from ordertide.sources.tables import Table
 from ordertide.sources.workbooks import read_workbook_folder
 
 GRAINS = {"daily": DAILY, "weekly": WEEKLY}
@@ -96,19 +96,24 @@ class _Configuration:
         rows = scan_files(self.spark, path, format) if path else self._database_table(database, table, "plain")
         return RawOrders(rows, OrderMapping(codes=StatusCodes(**codes) if codes else ORDER_CODES, **columns))
 
-    def _summary(self, path: str, format: str = "parquet", codes: dict | None = None) -> SummarySource:
-        return SummaryTable(scan_files(self.spark, path, format), StatusCodes(**codes) if codes else SUMMARY_CODES)
+    def _summary(
+        self, path: str, format: str = "parquet", codes: dict | None = None, date_format: str | None = None
+    ) -> SummarySource:
+        tallies = scan_files(self.spark, path, format)
+        return SummaryTable(tallies, StatusCodes(**codes) if codes else SUMMARY_CODES, date_format)
 
     def _workbooks(self, path: str, format: str = "xlsx", codes: dict | None = None) -> SummarySource:
         uploads = read_workbook_folder(self.spark, path) if format == "xlsx" else scan_files(self.spark, path, format)
         return SummaryWorkbooks(uploads, StatusCodes(**codes) if codes else SUMMARY_CODES)
 
     def _table(self, path: str) -> Target:
-        return Table(self.spark, path)
+        return PlainTable(self.spark, path)
 
-    def _database_table(self, database: str, table: str, columns: str = "database") -> Target:
+    def _database_table(
+        self, database: str, table: str, columns: str = "database", staging: str | None = None
+    ) -> Target:
         names = _choose(COLUMN_STYLES, columns, "column style")
-        return DatabaseTable(self.spark, _database(self.databases, database), table, names)
+        return DatabaseTable(self.spark, _database(self.databases, database), table, names, staging)
 
     def _export(self, path: str, format: str = "xlsx") -> Target:
         return Export(self.spark, path, format)

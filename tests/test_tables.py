@@ -1,4 +1,4 @@
-"""Versioned tables, and the incremental batch jobs built on them."""
+"""Plain and versioned tables, and the incremental batch jobs built on them."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -10,13 +10,16 @@ from ordertide.folders import Folder
 from ordertide.operators.orders import as_versions, live_orders
 from ordertide.plans import ingestion, publishing
 from ordertide.sources import tables
-from ordertide.sources.inputs import SCHEMAS, read_table, scan_files
+from ordertide.sources.inputs import SCHEMAS, read_loaded_orders, read_table, scan_files
+from ordertide.sources.plain_tables import publish
 from ordertide.sources.summaries import RawOrders
 from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table
-from tests.support import ask, rows_of, table_of, with_lost_tasks
+from tests.support import ask, rows_of, table_of, with_lost_tasks, write_table
 
 BY_PARITY = Partitioning("parity", "id % 2")
 JANUARY, MARCH = datetime(2025, 1, 5, 12), datetime(2025, 3, 5, 12)
+# Insert number, store and total of a run whose first insert was retried.
+RETRIED_RUN = ((1, 1, 7), (2, 1, 9), (3, 2, 3))
 
 
 def ids(table):
@@ -31,6 +34,15 @@ def test_a_failed_write_leaves_rows_and_progress_as_they_were(spark, folder):
     assert (ids(table), table.progress(), table.unused_folders()) == ([0, 1], {"step": 1}, [])
 
 
+def test_a_plain_table_survives_a_failed_write_and_never_replaces_foreign_files(spark, tmp_path):
+    publish(spark.range(2), str(tmp_path / "table"))
+    with pytest.raises(Exception, match="lost"):
+        publish(spark.range(9).where("id < 8 OR raise_error('lost') IS NULL"), str(tmp_path / "table"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [(0,), (1,)]
+    with pytest.raises(FileExistsError, match="not published"):
+        publish(spark.range(2), str(tmp_path))
+
+
 def test_lost_tasks_leave_no_extra_rows(spark, folder):
     table = Table(spark, folder)
     table.append(with_lost_tasks(spark.range(50)))
@@ -100,10 +112,10 @@ def test_an_absent_table_or_column_is_an_error(spark, folder):
 
 def test_landing_accounts_for_every_row(spark, data, folder):
     landed = ingestion.land_order_facts(spark, data, folder)
-    reasons = dict(rows_of(Table(spark, f"{folder}/quarantine").read().groupBy("reason").count()))
+    reasons = dict(rows_of(spark.read.parquet(f"{folder}/quarantine").groupBy("reason").count()))
     assert set(reasons) == {"missing_store_id", "missing_ordered_at", "missing_status"}
     assert landed.agg(F.sum("copies")).first()[0] + sum(reasons.values()) == len(ask(data, "SELECT 1 FROM order_facts"))
-    february = Table(spark, f"{folder}/orders").read(["2024-02-01"])
+    february = spark.read.parquet(f"{folder}/orders/order_month=2024-02-01")
     assert rows_of(february.agg(F.min("order_date"), F.max("order_date"))) == [(date(2024, 2, 1), date(2024, 2, 29))]
 
 
@@ -127,6 +139,38 @@ def test_a_refresh_adds_each_order_once(spark, folder):
         assert rows_of(table.read().select("total", "delivered", "cancelled")) == expected
 
 
+def test_a_refresh_scans_the_orders_once_and_skips_earlier_load_days(spark, tmp_path, folder):
+    def load(time):
+        path = tmp_path / "order_facts.parquet" / f"loaded_on={time.date()}" / "part.parquet"
+        write_table(path, "order_facts", [(1, 1, None, JANUARY, "ENTREGADO", time)])
+        return path
+
+    table, scanned = Table(spark, folder, BY_MONTH), spark.sparkContext.accumulator(0)
+    oldest = load(JANUARY)
+    load(MARCH)
+    counting = F.udf(lambda status: scanned.add(1) or status).asNondeterministic()
+    ingestion.refresh_series(table, read_loaded_orders(spark, str(tmp_path)).withColumn("status", counting("status")))
+    assert scanned.value == 2
+
+    load(datetime(2025, 4, 1))
+    orders = read_loaded_orders(spark, str(tmp_path))
+    # Spoilt on purpose, so that reading this file would fail.
+    oldest.write_bytes(b"not parquet")
+    ingestion.refresh_series(table, orders)
+    assert rows_of(table.read().select("total")) == [(3,)]
+
+
+def test_a_known_run_that_gained_rows_is_merged_again(spark, tmp_path, folder):
+    rows = [(number, store, date(2025, 4, 1), total, 0, 0, MARCH) for number, store, total in RETRIED_RUN]
+    for count, expected in ((1, [(1, 7)]), (3, [(1, 9), (2, 3)])):
+        write_table(tmp_path / "forecast_archive.parquet", "forecast_archive", rows[:count])
+        current = publishing.upsert_forecast_runs(spark, str(tmp_path), folder)
+        assert rows_of(current.select("store_id", "total_forecast")) == expected
+    files = set(Path(folder).rglob("*"))
+    publishing.upsert_forecast_runs(spark, str(tmp_path), folder)
+    assert set(Path(folder).rglob("*")) == files
+
+
 def test_upserting_resumes_with_the_runs_it_has_not_seen(spark, folder):
     runs = [(1, 1, date(2025, 4, 1), 9, 9, 0, MARCH), *((2, 1, date(2025, 4, day), 5, 5, 0, JANUARY) for day in (1, 2))]
     archive = table_of(spark, runs, SCHEMAS["forecast_archive"]).withColumnRenamed("forecast_date", "period")
