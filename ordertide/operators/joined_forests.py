@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import mean_of_array, or_zero
+from ordertide.functions.numbers import or_zero
 from ordertide.functions.predicates import present
-from ordertide.operators.features import Lookback, feature_array
+from ordertide.operators.features import feature_array
 from ordertide.operators.joins import lookup_join
 from ordertide.session import materialize
 from ordertide.settings import INTERVAL_LEVEL
 
 
 class JoinedForests:
-    """A model of any size, walked with one join per tree level. Its methods match those of ``BroadcastForests``."""
+    """A model of any size, walked with one join per tree level. It scores and explains like ``BroadcastForests``."""
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str]) -> None:
-        self.features = tuple(features)
+    def __init__(self, nodes: DataFrame, features: Sequence[str], max_nodes: int) -> None:
+        self.features, self.max_nodes = tuple(features), max_nodes
         self._nodes = nodes
 
     def score(self, rows: DataFrame, level: float = INTERVAL_LEVEL, detailed: str = "false") -> DataFrame:
@@ -38,19 +38,15 @@ class JoinedForests:
         credits = F.array(*(F.avg(F.get("credits", position)) for position in range(len(self.features))))
         return self._over_trees(rows, F.avg("root_value").alias("base_value"), credits.alias("credits"))
 
-    def roll_forward(self, series: DataFrame, lookbacks: Mapping[str, Lookback], whole: bool) -> DataFrame:
-        calendar, known = [name for name in self.features if name not in lookbacks], F.concat("recent", "forecasts")
-        means = {
-            name: or_zero(mean_of_array(F.slice(known, -farthest, farthest - nearest + 1)))
-            for name, (farthest, nearest) in lookbacks.items()
-        }
-        forecast = F.rint("prediction") if whole else F.col("prediction")
-        state = series.withColumn("forecasts", F.array().cast("array<double>"))
-        for step in range(series.agg(or_zero(F.max(F.size("days")))).first()[0]):
-            day = {name: F.get(F.get("days", step), position) for position, name in enumerate(calendar)}
-            scored = self.score(state.withColumns({**day, **means}))
-            state = scored.withColumn("forecasts", F.array_append("forecasts", forecast)).select(*state.columns)
-        return state.withColumn("forecasts", F.slice("forecasts", 1, F.size("days")))
+    def nodes_of(self, metric: str) -> DataFrame:
+        """One metric's nodes, and any others that their links lead to."""
+        own = self._nodes.where(F.col("metric") == metric)
+        while True:
+            linked = own.select(F.explode(F.array("left_id", "right_id")).alias("node_id")).distinct()
+            foreign = materialize(self._nodes.join(linked.join(own, "node_id", "left_anti"), "node_id", "left_semi"))
+            if foreign.isEmpty():
+                return own
+            own = own.unionByName(foreign)
 
     def _over_trees(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Add aggregates over each row's finished walks."""

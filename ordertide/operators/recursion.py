@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.features import DAILY, Grain, Holidays, Lookback, feature_array, horizon, with_calendar
-from ordertide.operators.saved_forests import SavedForests
+from ordertide.operators.saved_forests import SavedForests, roll_series
 
 
 def forecast_recursively(
@@ -42,7 +42,7 @@ def forecast_recursively(
         .agg(F.first("recent", ignorenulls=True).alias("recent"), days.alias("days"))
     )
     return (
-        model.roll_forward(packed, lookbacks, whole)
+        roll_series(model, packed, lookbacks, whole)
         .select(*series, "last_period", F.posexplode("forecasts").alias("step", "prediction"))
         .withColumn("lead_days", (F.col("step") + 1) * grain.step_days)
         .select(*series, F.date_add("last_period", "lead_days").alias("period"), "lead_days", "prediction")

@@ -12,13 +12,14 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.batches import SCORES, as_lists, as_matrix, scores
 from ordertide.operators.features import Lookback, feature_array
 from ordertide.operators.joined_forests import JoinedForests
-from ordertide.operators.trees import Forest, feature_credits, roll_forward, tree_values
+from ordertide.operators.trees import Forest, feature_credits, means_at_depths, roll_forward, tree_values
+from ordertide.session import materialize
 from ordertide.settings import INTERVAL_LEVEL, METRICS
 
 # About 80 MB of arrays per Python worker.
@@ -36,6 +37,7 @@ def load_forests(
     position = F.array_position(F.lit(list(features)), F.col("feature")).cast("int")
     nodes = nodes.select(
         "node_id",
+        "metric",
         F.when(F.col("node_depth") == 0, F.col("metric")).alias("root_of"),
         "tree_no",
         F.when((position > 0) & F.col("threshold").isNotNull(), position - 1).alias("position"),
@@ -44,21 +46,44 @@ def load_forests(
         "right_id",
         "node_value",
     )
-    fetched = nodes.limit(max_nodes + 1).toArrow()
-    fits = len(fetched) <= max_nodes
-    rooted = fetched["root_of"].unique().to_pylist() if fits else nodes.agg(F.collect_set("root_of")).first()[0]
+    count, rooted = nodes.agg(F.count("*"), F.collect_set("root_of")).first()
     for metric in metrics:
         if metric not in rooted:
             raise ValueError(f'the saved model has no tree for "{metric}"')
-    return BroadcastForests(nodes.sparkSession, fetched, features) if fits else JoinedForests(nodes, features)
+    return BroadcastForests(nodes, features) if count <= max_nodes else JoinedForests(nodes, features, max_nodes)
+
+
+def roll_series(model: SavedForests, series: DataFrame, lookbacks: Mapping[str, Lookback], whole: bool) -> DataFrame:
+    """``BroadcastForests.roll_forward`` for a model of either kind.
+
+    The days have to be taken in turn inside tasks, since joins would take thousands of Spark jobs. So a model that is
+    too large to send whole is sent one metric's forest at a time, and refused if even one is too large.
+    """
+    if isinstance(model, BroadcastForests):
+        return model.roll_forward(series, lookbacks, whole)
+    series = materialize(series)
+    rolled = series.limit(0).withColumn("forecasts", F.array().cast("array<double>"))
+    for metric in series.agg(F.collect_set("metric")).first()[0]:
+        nodes = model.nodes_of(metric)
+        if nodes.count() > model.max_nodes:
+            raise ValueError(f'the forest of "{metric}" has over {model.max_nodes} nodes, too many to send to tasks')
+        forest = BroadcastForests(nodes, model.features)
+        own = series.where(F.col("metric") == metric)
+        rolled = rolled.unionByName(materialize(forest.roll_forward(own, lookbacks, whole)))
+        forest.release()
+    return rolled
 
 
 class BroadcastForests:
     """A model that every task holds as arrays, so that scoring needs no shuffle."""
 
-    def __init__(self, spark: SparkSession, nodes: pa.Table, features: Sequence[str]) -> None:
+    def __init__(self, nodes: DataFrame, features: Sequence[str]) -> None:
         self.features = tuple(features)
-        self._model = spark.sparkContext.broadcast(_as_arrays(nodes))
+        self._model = nodes.sparkSession.sparkContext.broadcast(_as_arrays(nodes.toArrow()))
+
+    def release(self) -> None:
+        """Free the executors' copies."""
+        self._model.unpersist()
 
     def score(self, rows: DataFrame, level: float = INTERVAL_LEVEL, detailed: str = "false") -> DataFrame:
         """Add the trees' mean as ``prediction``, and the bounds of the central ``level`` of their values.
@@ -78,6 +103,22 @@ class BroadcastForests:
         walked = rows.withColumn("scores", walk("metric", feature_array(self.features), F.expr(detailed)))
         return walked.select(*rows.columns, "scores.*")
 
+    def score_at_depths(self, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Add ``predictions``: for each of the depths, the mean of the trees cut there, all from one walk."""
+        model, width = self._model, len(self.features)
+
+        def means(forest: Forest, cells: np.ndarray) -> pa.Array:
+            return as_lists(means_at_depths(forest, cells, depths), np.full(len(cells), len(depths)))
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def walk(metrics: pa.Array, features: pa.Array) -> pa.Array:
+            cells = as_matrix(features, width)
+            return _in_row_order(
+                (chosen, means(forest, cells[chosen])) for forest, chosen in _by_metric(model.value, metrics)
+            )
+
+        return rows.withColumn("predictions", walk.asNondeterministic()("metric", feature_array(self.features)))
+
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value``, the roots' mean, and ``credits``: what the splits on each feature add to it."""
         model, width = self._model, len(self.features)

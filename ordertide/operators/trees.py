@@ -7,7 +7,7 @@ Arrow batch. The method is that of Breiman, "Random Forests", Machine Learning 4
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +67,17 @@ def tree_values(forest: Forest, rows: np.ndarray) -> np.ndarray:
     return values
 
 
+def means_at_depths(forest: Forest, rows: np.ndarray, depths: Sequence[int]) -> np.ndarray:
+    """The trees' mean value after each of these numbers of moves, shaped rows by depths."""
+    means = np.empty((len(rows), len(depths)))
+    for chunk in chunks(forest, len(rows)):
+        levels = [parent for _, parent, _ in moves(forest, rows[chunk])]
+        for column, depth in enumerate(depths):
+            reached = levels[min(depth, len(levels) - 1)]
+            means[chunk, column] = _at(forest.value, reached).reshape(-1, len(forest.roots)).mean(axis=1)
+    return means
+
+
 def feature_credits(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """Per row and feature, the change in value over the moves that the feature decided, averaged over trees."""
     credits = np.zeros(rows.shape)

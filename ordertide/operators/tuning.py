@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import constant_rmse, rmse
 from ordertide.operators.features import LAGGED_FEATURES, LOOKBACKS
-from ordertide.operators.saved_forests import load_forests
+from ordertide.operators.saved_forests import BroadcastForests, load_forests
 from ordertide.operators.shared_forests import cut_at_depth, fit_forest, node_table, on_demand_grid, training_set
 from ordertide.session import concurrently
 from ordertide.settings import SHARED_FOREST, STORE, ForestSettings
@@ -36,7 +36,7 @@ def tune(
 ) -> Tuning:
     """Try every depth with every leaf size on ``lagged_features``, training before ``cutoff`` and validating after.
 
-    One fit per leaf size serves all depths, since a shallow forest is the top of the deepest one.
+    One fit and one walk per leaf size serve all depths, since a shallow forest is the top of the deepest one.
     Ties go to the smaller depth, then to the larger leaf.
     """
     spark = rows.sparkSession
@@ -53,19 +53,26 @@ def tune(
         deepest = (replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size) for leaf_size in leaf_sizes)
         grown = dict(zip(leaf_sizes, concurrently(spark, *(partial(_fit, train, each) for each in deepest))))
 
-    forests = {each: cut_at_depth(grown[each.min_leaf_rows], each.max_depth) for each in candidates}
-    errors = dict(zip(forests, concurrently(spark, *(partial(_validate, nodes, rows) for nodes in forests.values()))))
+    validations = (partial(_validate, nodes, rows, depths) for nodes in grown.values())
+    by_leaf = dict(zip(grown, concurrently(spark, *validations)))
+    errors = {each: by_leaf[each.min_leaf_rows][each.max_depth] for each in candidates}
     best = min(candidates, key=lambda each: errors[each] or 0.0)
-    return Tuning(_report(rows, errors, best), best, forests[best])
+    return Tuning(_report(rows, errors, best), best, cut_at_depth(grown[best.min_leaf_rows], best.max_depth))
 
 
 def _fit(train: DataFrame, settings: ForestSettings) -> DataFrame:
     return node_table(train.sparkSession, fit_forest(train, settings), "total", LAGGED_FEATURES)
 
 
-def _validate(nodes: DataFrame, rows: DataFrame) -> float | None:
-    scored = load_forests(nodes, LAGGED_FEATURES, ["total"]).score(rows.where("NOT is_train"))
-    return scored.agg(rmse(F.col("prediction") - F.col("label"))).first()[0]
+def _validate(nodes: DataFrame, rows: DataFrame, depths: Sequence[int]) -> dict[int, float | None]:
+    """The validation error of a deep forest when it is cut at each of the depths."""
+    model, rows = load_forests(nodes, LAGGED_FEATURES, ["total"]), rows.where("NOT is_train")
+    if isinstance(model, BroadcastForests):
+        errors = (rmse(F.get("predictions", position) - F.col("label")) for position in range(len(depths)))
+        return dict(zip(depths, model.score_at_depths(rows, depths).agg(*errors).first()))
+    cuts = {depth: load_forests(cut_at_depth(nodes, depth), LAGGED_FEATURES, ["total"]) for depth in depths}
+    error = rmse(F.col("prediction") - F.col("label"))
+    return {depth: cut.score(rows).agg(error).first()[0] for depth, cut in cuts.items()}
 
 
 def _report(rows: DataFrame, errors: Mapping[ForestSettings, float | None], best: ForestSettings) -> DataFrame:

@@ -21,18 +21,21 @@ from ordertide.plans.snapshot import RECENT_FROM, RECENT_MONTHS
 from ordertide.session import concurrently, materialize, new_folder
 from ordertide.settings import DEFAULT_FOREST, METRICS, SHARED_FOREST, STORE, STORE_DAY, ForestSettings
 from ordertide.sources.inputs import read_holidays, read_orders, read_summary
-from ordertide.sources.tables import Table, publish
+from ordertide.sources.plain_tables import publish
+from ordertide.sources.tables import Table
 
 
 def train_forest(matrix: DataFrame, metric: str, features: Sequence[str], table: Table, forest: ForestSettings) -> None:
-    """Fit one metric's shared forest and save its nodes, feature order and settings, unless already saved.
+    """Fit one metric's shared forest and save its nodes, feature order and settings.
 
-    The model is saved only after its node table has been seen to predict the held-out rows as it does itself.
+    Nothing is done if the saved forest was made from the same rows in the same way. A new one is saved only after
+    its node table has been seen to predict the held-out rows as it does itself.
     """
-    recipe = {"features": list(features), "settings": asdict(forest)}
+    rows = matrix.where(F.col("metric") == metric)
+    checksum = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*STORE_DAY, *features, "label"))).first()
+    recipe = {"features": list(features), "settings": asdict(forest), "input": list(checksum)}
     if all(table.progress().get(name) == value for name, value in recipe.items()):
         return
-    rows = matrix.where(F.col("metric") == metric)
     gridded = shared_forests.on_demand_grid(rows.where("NOT is_holdout"))
     with shared_forests.training_set(gridded, STORE, features) as train:
         if train is None:
@@ -61,7 +64,7 @@ def train_and_save_forests(
 ) -> DataFrame:
     """Train and save one forest per metric on all stores' days, and report which features they rely on.
 
-    Started again with the same ``output``, it keeps the metrics that were already trained.
+    Started again with the same ``output``, it keeps the metrics that were already trained on these days.
     """
     output = output or new_folder(spark, "forests")
     matrix = materialize(_store_days(spark, data, forest))

@@ -47,7 +47,7 @@ def result(spark, data, outputs):
 
 @pytest.fixture(scope="module")
 def written(spark, result, outputs):
-    return lambda path: fetch(Table(spark, f"{outputs}/{path}").read())
+    return lambda path: fetch(spark.read.parquet(f"{outputs}/{path}"))
 
 
 def share_of_stores_improved(rows, prediction, baseline, actual="actual", min_rows=60):
@@ -162,7 +162,7 @@ def test_both_contenders_beat_last_weeks_value(result, written, data):
     assert ((winners.winner == "boosted") == (winners.boosted_rmse < winners.forest_rmse)).all()
 
 
-def test_tuning_saves_the_candidate_with_the_lowest_error(spark, result, written, outputs, data):
+def test_tuning_saves_the_candidate_with_the_lowest_error(spark, result, outputs, data):
     report, days = result("tune_forest"), ask(data, "FROM {daily_totals}")
     train, validation = days.total[days.period < RECENT_FROM], days.total[days.period >= RECENT_FROM]
     assert len(report) == 6 and report.rmse.nunique() == 6
@@ -170,9 +170,14 @@ def test_tuning_saves_the_candidate_with_the_lowest_error(spark, result, written
     assert np.allclose(report.baseline_rmse, root_mean_square(validation - train.mean()))
     (best,) = report[report.is_best].itertuples()
     assert best.rmse == report.rmse.min() < best.baseline_rmse
-    saved = Table(spark, f"{outputs}/tune_forest/best_forest").progress()["settings"]
+    table = Table(spark, f"{outputs}/tune_forest/best_forest")
+    saved = table.progress()["settings"]
     assert (saved["max_depth"], saved["min_leaf_rows"]) == (best.max_depth, best.min_leaf_rows)
-    assert written("tune_forest/best_forest").node_depth.max() == best.max_depth
+    assert fetch(table.read()).node_depth.max() == best.max_depth
+    recent = training.lagged_features(spark, data).where(F.col("period") >= RECENT_FROM).fillna(0)
+    model = load_forests(table.read(), table.progress()["features"], ["total"])
+    scored = fetch(model.score(recent.withColumn("metric", F.lit("total"))))
+    assert best.rmse == pytest.approx(root_mean_square(scored.prediction - scored.total))
 
 
 @pytest.fixture(scope="module")
@@ -204,6 +209,28 @@ def test_the_top_of_a_deep_shared_forest_is_the_shallow_forest_whatever_the_layo
     assert np.allclose(both.prediction, both.shallow)
 
 
+def test_a_saved_forest_is_trained_again_when_its_rows_change(spark, three_stores, folder):
+    matrix = three_stores.selectExpr("*", "weekday(period) AS weekday", "'total' AS metric", "false AS is_holdout")
+    table = Table(spark, folder)
+    for label in (1, 2):
+        rows = matrix.withColumn("label", F.lit(label))
+        training.train_forest(rows, "total", ["weekday"], table, ForestSettings(trees=2))
+        assert rows_of(table.read().select("node_value").distinct()) == [(label,)]
+
+
+def test_the_demand_grid_lets_a_shared_forest_tell_the_busiest_store_apart(spark):
+    # Store n sells 2000 / n a day, so the three busiest all fall into MLlib's top quantile.
+    days = spark.range(8000).selectExpr("1 + id % 400 AS store_id", "date_from_unix_date(id) AS period")
+    rows = days.selectExpr("*", "2000 / store_id AS ma_7", "ma_7 AS label")
+
+    def error_at_the_busiest(training_rows):
+        with shared_forests.training_set(training_rows, STORE, ["ma_7"]) as train:
+            model = shared_forests.fit_forest(train, ForestSettings(trees=3))
+        return abs(shared_forests.predict(model, rows.where("store_id = 1"), ["ma_7"], "fitted").first().fitted - 2000)
+
+    assert error_at_the_busiest(shared_forests.on_demand_grid(rows)) < 100 < error_at_the_busiest(rows)
+
+
 def test_stores_of_different_sizes_keep_their_level_and_week_through_the_horizon(three_stores):
     forecast = lagged_models.forecast_stores(lagged_features(three_stores, []), [], ForestSettings(trees=10))
     by_weekday = forecast.groupBy("store_id", F.weekday("period")).avg("total_forecast")

@@ -153,14 +153,33 @@ def test_models_of_any_size_stop_where_a_walk_cannot_go_on(spark, damaged_nodes,
     explained = model.explain(rows).drop("metric", "is_holiday")
     assert rows_of(explained) == [(2, 5.5, [-1, -2]), (4, 5.5, [0, -1]), (5, 5.5, [0, 2])]
 
-    labels = spark.sql("VALUES (DATE '2024-12-23', 'total', 1), (DATE '2024-12-30', 'total', NULL)")
-    grain, lookbacks = replace(WEEKLY, horizon_weeks=3), {"mean": Lookback(2)}
-    future = forecast_recursively(labels.toDF("period", "metric", "label"), [(1, 6)], model, lookbacks, [], True, grain)
-    assert rows_of(future.select("period", "prediction")) == [
-        (date(2025, 1, 6), 2),
-        (date(2025, 1, 13), 4),
-        (date(2025, 1, 20), 4),
+
+def test_a_model_too_large_to_send_whole_is_rolled_forward_one_metric_at_a_time(spark, damaged_nodes):
+    # The other metric's root leads to a leaf of the first.
+    other = spark.createDataFrame([(20, "delivered", 0, 0, "mean", 9.0, 4, None, 7.0)], SCHEMAS["forest_nodes"])
+    labels = spark.sql(
+        """VALUES (DATE '2024-12-23', 'total', 1), (DATE '2024-12-30', 'total', NULL),
+        (DATE '2024-12-30', 'delivered', 3) AS labels(period, metric, label)"""
+    )
+
+    def roll(max_nodes, weeks):
+        """The forecasts, and the number of Spark jobs that they took."""
+        model = load_forests(damaged_nodes.union(other), ["is_holiday", "mean"], ["total"], max_nodes)
+        grain, group = replace(WEEKLY, horizon_weeks=weeks), f"{max_nodes} nodes, {weeks} weeks"
+        spark.sparkContext.setJobGroup(group, group)
+        future = forecast_recursively(labels, [(1, 6)], model, {"mean": Lookback(2)}, [], True, grain)
+        rows = rows_of(future.select("period", "metric", "prediction"))
+        return rows, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (whole, _), (short, few_jobs), (long, many_jobs) = roll(7, 26), roll(6, 3), roll(6, 26)
+    assert [row for row in short if row[1] == "total"] == [
+        (date(2025, 1, 6), "total", 2),
+        (date(2025, 1, 13), "total", 4),
+        (date(2025, 1, 20), "total", 4),
     ]
+    assert long == whole and whole[0] == (date(2025, 1, 6), "delivered", 1) and many_jobs < 1.2 * few_jobs
+    with pytest.raises(ValueError, match='"total" has over 5 nodes'):
+        roll(5, 3)
 
 
 @pytest.mark.parametrize("max_nodes", [6, 5])
