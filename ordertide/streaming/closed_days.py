@@ -11,9 +11,8 @@ from ordertide.functions.dates import day_of
 from ordertide.operators.series import counted_orders
 from ordertide.session import concurrently
 from ordertide.settings import STORE_DAY
-from ordertide.sources.inputs import read_orders
 from ordertide.sources.tables import BY_DAY, BY_MONTH
-from ordertide.streaming.job import REPLAY_BATCHES, StreamJob, append_once, is_behind
+from ordertide.streaming.job import BATCH_BYTES, StreamJob, append_once, is_behind
 
 
 class ClosedDays(StreamJob):
@@ -63,7 +62,7 @@ class ClosedDays(StreamJob):
 
 
 def stream_closed_days(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Replay the orders as a stream, emitting each store's daily count once, three days after the day ends."""
-    return ClosedDays(spark, output).replay(read_orders(spark, data, "order_id", "loaded_at"), batches)
+    """Follow the orders, emitting each store's daily count once, three days after the day ends."""
+    return ClosedDays(spark, output).catch_up(data, batch_bytes)

@@ -9,20 +9,23 @@ from ordertide.operators.joins import lookup_join
 from ordertide.operators.runs import current_forecasts
 from ordertide.operators.selection import latest, narrow_to_position
 from ordertide.operators.series import counted_orders
-from ordertide.session import cached, materialize
+from ordertide.session import cached, concurrently, materialize
 from ordertide.settings import STORE_DAY
-from ordertide.sources.inputs import read_archive, read_orders
+from ordertide.sources.inputs import read_archive
 from ordertide.sources.tables import BY_MONTH, Partitioning
-from ordertide.streaming.job import REPLAY_BATCHES, StreamJob, append_once, is_behind
+from ordertide.streaming.job import BATCH_BYTES, StreamJob, append_once, is_behind
 
 
 class ForecastOverruns(StreamJob):
     """Raises an alert once a day's orders reach ``factor`` times its forecast plus ``margin``.
 
     The alert tells the time of the order that reached the level. A late order can move that earlier, so
-    order times are kept, and each batch looks again at just the partitions that it touches.
+    order times are kept for the days that have a forecast. They are read only for the days that a batch adds
+    to and whose running total has reached the level.
     """
 
+    COLUMNS = ("store_id", "ordered_at", "status")
+
     def __init__(
         self,
         forecasts: DataFrame,
@@ -34,7 +37,7 @@ class ForecastOverruns(StreamJob):
         super().__init__(forecasts.sparkSession, folder)
         level = factor * F.greatest("total_forecast", F.lit(0)) + margin
         self.levels = materialize(forecasts.select(*STORE_DAY, "total_forecast", level.alias("alert_level")))
-        self.forecast_span = self.levels.agg(F.min("period"), F.max("period")).first()
+        self.totals = self.table("totals", partitioning)
         self.order_times = self.table("order_times", partitioning)
         self.alerts = self.table("alerts", partitioning)
 
@@ -42,18 +45,27 @@ class ForecastOverruns(StreamJob):
         if not is_behind(self.alerts, batch_id):
             return
         day = list(STORE_DAY)
-        orders = counted_orders(batch).where(F.col("period").between(*self.forecast_span)).select(*day, "ordered_at")
-        append_once(self.order_times, orders, batch_id)
-        times = self.order_times.read(self.order_times.partitions_of(orders))
-        totals = times.groupBy(*day).agg(F.count("*").alias("total"))
-        with cached(self.levels.join(totals, day).where(F.col("total") >= F.col("alert_level"))) as overrun:
-            alerts = with_time_reached(overrun, times)
+        with cached(counted_orders(batch).select(*day, "ordered_at")) as orders:
+            added = materialize(orders.groupBy(day).agg(F.count("*").alias("total")).join(self.levels, day))
+            concurrently(
+                self.spark,
+                lambda: append_once(self.order_times, lookup_join(orders, added, day, "left_semi"), batch_id),
+                lambda: self._add_totals(added.select(*day, "total"), batch_id),
+            )
+        touched = added.drop("total").join(self.totals.read(self.totals.partitions_of(added)), day)
+        with cached(touched.where(F.col("total") >= F.col("alert_level"))) as overrun:
+            alerts = with_time_reached(overrun, self.order_times.read(self.order_times.partitions_of(overrun)))
             # A day's total only grows, so the greater one marks the newer alert.
             self.alerts.merge(alerts, lambda rows: latest(rows, STORE_DAY, ["total"]), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _add_totals(self, added: DataFrame, batch_id: int) -> None:
+        if is_behind(self.totals, batch_id):
+            total = F.sum("total").alias("total")
+            self.totals.merge(added, lambda rows: rows.groupBy(*STORE_DAY).agg(total), batch=batch_id)
+
 
 def with_time_reached(days: DataFrame, order_times: DataFrame) -> DataFrame:
     """Add ``reached_at``, the time of each store day's order number ``alert_level``.
@@ -72,8 +84,8 @@ def with_time_reached(days: DataFrame, order_times: DataFrame) -> DataFrame:
 
 
 def stream_forecast_overruns(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Replay the orders as a stream, alerting when a store's day runs well past its current forecast."""
+    """Follow the orders, alerting when a store's day runs well past its current forecast."""
     job = ForecastOverruns(current_forecasts(read_archive(spark, data)), output)
-    return job.replay(read_orders(spark, data, "loaded_at"), batches)
+    return job.catch_up(data, batch_bytes)

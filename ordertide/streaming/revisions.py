@@ -11,13 +11,13 @@ from ordertide.functions.dates import day_of
 from ordertide.functions.numbers import or_zero
 from ordertide.functions.predicates import is_settled, present
 from ordertide.operators.joins import lookup_join
-from ordertide.operators.orders import as_versions, latest_changes
+from ordertide.operators.orders import ORDER_STATE, as_versions, latest_changes
 from ordertide.session import cached
 from ordertide.settings import METRICS, ORDER_CODES, STORE_DAY
-from ordertide.sources.inputs import read_orders, read_table
-from ordertide.sources.tables import BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table, by_hash
+from ordertide.sources.inputs import read_orders
+from ordertide.sources.tables import BUCKETS, BY_MONTH, BY_ORDER_BLOCK, Partitioning, Table, by_hash
 from ordertide.sources.workbooks import current_uploads, parse_summary_workbooks, rejected_rows
-from ordertide.streaming.job import REPLAY_BATCHES, StreamJob, append_once, is_behind
+from ordertide.streaming.job import BATCH_BYTES, StreamJob, append_once, is_behind
 
 
 class RevisedSums:
@@ -80,8 +80,7 @@ class RevisedSums:
 class OrderChanges(StreamJob):
     """The daily store series of ``orders``, kept right while a change feed moves, restates and deletes them."""
 
-    COLUMNS = ("change_id", "order_id", "op", *StreamJob.COLUMNS)
-    ARRIVAL = "changed_at"
+    SOURCE, COLUMNS = "order_changes", ("change_id", "order_id", "op", *ORDER_STATE)
 
     def __init__(self, orders: DataFrame, folder: str | None = None, partitioning: Partitioning = BY_MONTH) -> None:
         super().__init__(orders.sparkSession, folder)
@@ -111,15 +110,21 @@ def _order_contributions(versions: DataFrame) -> DataFrame:
 
 
 class WorkbookIntake(StreamJob):
-    """The summary of a stream of uploads, in which a file's new version replaces all that the old one held."""
+    """The summary of a stream of uploads, in which a file's new version replaces all that the old one held.
 
-    COLUMNS = ("workbook_id", "store_id", "file_name", "file_bytes")
-    ARRIVAL = "uploaded_at"
+    A batch reads the ledger's ``buckets`` of its file names, so give it several times as many as a batch has files.
+    """
+
+    SOURCE, COLUMNS = "summary_workbooks", ("workbook_id", "store_id", "file_name", "file_bytes")
     KEYS = (*STORE_DAY, "status")
     MEASURES = ("row_count", "quantity")
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, partitioning: Partitioning = BY_MONTH, buckets: int = 8
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        partitioning: Partitioning = BY_MONTH,
+        buckets: int = BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
         self.summary = self.table("summary", partitioning)
@@ -143,15 +148,15 @@ class WorkbookIntake(StreamJob):
 
 
 def stream_order_changes(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Replay the change feed as a stream, taking back from the daily series what each order counted before."""
+    """Follow the change feed, taking back from the daily series what each order counted before."""
     job = OrderChanges(read_orders(spark, data, "order_id"), output)
-    return job.replay(read_table(spark, data, "order_changes"), batches)
+    return job.catch_up(data, batch_bytes)
 
 
 def stream_workbook_intake(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Replay the uploads as a stream, keeping the summary current as new versions replace old ones."""
-    return WorkbookIntake(spark, output).replay(read_table(spark, data, "summary_workbooks"), batches)
+    """Follow the uploads, keeping the summary current as new versions replace old ones."""
+    return WorkbookIntake(spark, output, buckets=buckets).catch_up(data, batch_bytes)

@@ -14,9 +14,10 @@ from ordertide.operators.features import MEANS
 from ordertide.operators.orders import add_increments, series_increment
 from ordertide.operators.series import daily_series, pivot_statuses, sum_metrics, with_weekly_total
 from ordertide.settings import METRICS, STORE, STORE_DAY, SUMMARY_CODES
-from ordertide.sources.inputs import read_orders, read_summary
-from ordertide.sources.tables import BY_MONTH, Partitioning, by_hash
-from ordertide.streaming.job import REPLAY_BATCHES, StreamJob, is_behind
+from ordertide.sources.tables import BUCKETS, BY_MONTH, Partitioning, by_hash
+from ordertide.streaming.job import BATCH_BYTES, StreamJob, is_behind
+
+_TALLY = ("store_id", "summary_date", "status", "quantity")
 
 
 class DailySeries(StreamJob):
@@ -40,8 +41,7 @@ class WeeklySums(StreamJob):
     The days reported in a week are kept as one bit per weekday, which merges without counting a day twice.
     """
 
-    COLUMNS = (*STORE_DAY, "status", "quantity")
-    ARRIVAL = "reported_at"
+    SOURCE, COLUMNS = "status_summary", _TALLY
 
     def __init__(self, spark: SparkSession, folder: str | None = None, partitioning: Partitioning = BY_MONTH) -> None:
         super().__init__(spark, folder)
@@ -52,7 +52,8 @@ class WeeklySums(StreamJob):
             return
         day_bits = F.bit_or("day_bits").alias("day_bits")
         weeks = (
-            batch.where(present("period") & F.col("status").isin(*SUMMARY_CODES.by_metric().values()))
+            batch.withColumnRenamed("summary_date", "period")
+            .where(present("period") & F.col("status").isin(*SUMMARY_CODES.by_metric().values()))
             .withColumns({"day_bits": F.expr("shiftleft(1, weekday(period))"), "period": week_ending("period")})
             .groupBy(*STORE_DAY)
             .agg(day_bits, *pivot_statuses(SUMMARY_CODES))
@@ -71,19 +72,20 @@ class MovingAverages(StreamJob):
     """Each store's latest moving averages, from a stream of tallies.
 
     A store's row carries its seven latest days. Days only ever get added, so one that has dropped out of
-    these can never matter again, and the state stays the same size however long the stream runs.
+    these can never matter again, and the state stays the same size however long the stream runs. A batch rewrites
+    the ``buckets`` of its stores, so give the table several times as many as a batch has stores.
     """
 
-    COLUMNS = (*STORE_DAY, "status", "quantity")
-    ARRIVAL = "reported_at"
+    SOURCE, COLUMNS = "status_summary", _TALLY
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int = BUCKETS) -> None:
         super().__init__(spark, folder)
         self.features = self.table("features", by_hash("store_id", buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_behind(self.features, batch_id):
-            self.features.merge(_latest_means(daily_series(batch)), _merge_days, batch=batch_id)
+            days = daily_series(batch.withColumnRenamed("summary_date", "period"))
+            self.features.merge(_latest_means(days), _merge_days, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read().drop("days")
@@ -109,21 +111,21 @@ def _merge_days(stores: DataFrame) -> DataFrame:
 
 
 def stream_daily_series(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Replay the orders as a stream, keeping every store's daily counts current."""
-    return DailySeries(spark, output).replay(read_orders(spark, data, "loaded_at"), batches)
+    """Follow the orders, keeping every store's daily counts current."""
+    return DailySeries(spark, output).catch_up(data, batch_bytes)
 
 
 def stream_weekly_sums(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Replay the tallies as a stream, keeping every store's weekly series current."""
-    return WeeklySums(spark, output).replay(read_summary(spark, data), batches)
+    """Follow the tallies, keeping every store's weekly series current."""
+    return WeeklySums(spark, output).catch_up(data, batch_bytes)
 
 
 def stream_moving_averages(
-    spark: SparkSession, data: str, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Replay the tallies as a stream, keeping every store's latest moving averages ready for scoring."""
-    return MovingAverages(spark, output).replay(read_summary(spark, data), batches)
+    """Follow the tallies, keeping every store's latest moving averages ready for scoring."""
+    return MovingAverages(spark, output, buckets).catch_up(data, batch_bytes)

@@ -1,11 +1,17 @@
 """Streaming jobs under stops, repeated batches and late rows. Their final tables are checked with the definitions."""
 
+import os
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ordertide.definitions import sql_definition, with_fragments
+from ordertide.definitions import sql_definition
 from ordertide.settings import ForestSettings
 from ordertide.sources.inputs import SCHEMAS
 from ordertide.sources.tables import BY_DAY, Table
@@ -13,8 +19,8 @@ from ordertide.streaming.closed_days import ClosedDays
 from ordertide.streaming.overruns import ForecastOverruns
 from ordertide.streaming.retraining import RetrainingPolicy, TriggeredRetraining, stream_triggered_retraining
 from ordertide.streaming.revisions import OrderChanges
-from ordertide.streaming.series import DailySeries, stream_daily_series
-from tests.support import assert_same_table, rows_of, run_sql, table_of
+from ordertide.streaming.series import DailySeries, stream_daily_series, stream_moving_averages
+from tests.support import assert_same_table, in_background, rows_of, run_sql, table_of, write_table
 
 DAY = date(2025, 3, 1)
 
@@ -29,6 +35,25 @@ def orders(spark, *rows):
     return table_of(spark, facts, SCHEMAS["order_facts"])
 
 
+def in_files(data, folder, count):
+    """A data folder like ``data``, whose orders lie in this many files in order of arrival."""
+    table = pq.read_table(f"{data}/order_facts.parquet").sort_by("loaded_at")
+    (folder / "order_facts.parquet").mkdir(parents=True)
+    for number in range(count):
+        path = folder / "order_facts.parquet" / f"{number}.parquet"
+        pq.write_table(table[len(table) * number // count : len(table) * (number + 1) // count], path)
+        os.utime(path, (1e9, 1e9 + number * 1e7))
+    for name in ("forecast_archive.parquet", "holiday_calendar.parquet"):
+        (folder / name).symlink_to(Path(data, name))
+    return str(folder)
+
+
+def spoil(table, partition):
+    """Overwrite a partition's files on purpose, so that reading them fails."""
+    for path in Path(table.location.removeprefix("file:")).glob(f"*/*={partition}/*.parquet"):
+        path.write_bytes(b"not parquet")
+
+
 class Stopped(Exception):
     pass
 
@@ -54,8 +79,8 @@ def apply_with_stops(monkeypatch):
     return apply
 
 
-def test_a_replay_that_stopped_between_commit_and_checkpoint_resumes(spark, data, folder, monkeypatch):
-    apply = DailySeries.apply
+def test_a_stream_that_stopped_between_commit_and_checkpoint_resumes(spark, data, folder, tmp_path, monkeypatch):
+    apply, source = DailySeries.apply, in_files(data, tmp_path / "source", 4)
 
     def apply_and_stop(job, batch, batch_id):
         apply(job, batch, batch_id)
@@ -64,8 +89,8 @@ def test_a_replay_that_stopped_between_commit_and_checkpoint_resumes(spark, data
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(DailySeries, "apply", apply_and_stop)
-        stream_daily_series(spark, data, folder, batches=4)
-    resumed = stream_daily_series(spark, data, folder, batches=4)
+        stream_daily_series(spark, source, folder, batch_bytes=1)
+    resumed = stream_daily_series(spark, source, folder, batch_bytes=1)
     assert_same_table(resumed.toArrow(), run_sql(data, sql_definition("streaming", "daily_series")))
     assert Table(spark, f"{folder}/series").progress() == {"batch": 3}
     with pytest.raises(ValueError, match="checkpoint was lost"):
@@ -86,8 +111,30 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, folder, tmp_path):
         query.stop()
 
 
-def test_replaying_nothing_gives_an_empty_table(spark, folder):
-    assert ClosedDays(spark, folder).replay(orders(spark)).collect() == []
+def test_a_rerun_counts_added_files_once_and_starts_over_on_a_rewritten_one(spark, folder, tmp_path):
+    for file, count, total in (("a", 2, 2), ("b", 3, 5), ("a", 1, 4)):
+        rows = [(1, 1, None, at(0), "ENTREGADO", at(0))] * count
+        write_table(tmp_path / "order_facts.parquet" / f"{file}.parquet", "order_facts", rows)
+        assert rows_of(stream_daily_series(spark, str(tmp_path), folder).select("total")) == [(total,)]
+        assert any(Path(folder).glob("_replaced/series-*")) == (total == 4)
+    files = set(Path(folder).rglob("*"))
+    stream_daily_series(spark, str(tmp_path), folder)
+    assert set(Path(folder).rglob("*")) == files
+
+
+def test_an_empty_source_gives_an_empty_table(spark, folder, tmp_path):
+    write_table(tmp_path / "order_facts.parquet", "order_facts", [])
+    assert ClosedDays(spark, folder).catch_up(str(tmp_path)).collect() == []
+
+
+def test_a_small_batch_of_tallies_rewrites_only_its_stores_bucket(spark, folder, tmp_path):
+    def report(file, stores):
+        rows = [(store, DAY, "Entregado", 1, at(0)) for store in stores]
+        write_table(tmp_path / "status_summary.parquet" / file, "status_summary", rows)
+        return set(stream_moving_averages(spark, str(tmp_path), folder, buckets=1000).inputFiles())
+
+    before, after = report("a.parquet", range(12)), report("b.parquet", [3])
+    assert (len(before), len(after - before)) == (12, 1)
 
 
 def test_a_day_is_emitted_once_when_it_closes(spark, folder, apply_with_stops):
@@ -126,6 +173,16 @@ def test_late_orders_raise_an_alert_and_move_it_earlier(spark, folder, apply_wit
         assert rows_of(Table(spark, f"{folder}/alerts").read()) == alerts
 
 
+def test_order_times_are_kept_only_for_forecast_days_and_read_only_for_alerts(spark, folder):
+    forecasts = [(1, at(days).date(), 0) for days in (0, 31)]
+    job = ForecastOverruns(table_of(spark, forecasts, "store_id long, period date, total_forecast long"), folder)
+    job.apply(orders(spark, *((days, at(days), at(days)) for days in (0, 1, 31, 31))), 0)
+    assert job.order_times.read().count() == 3
+    spoil(job.order_times, DAY)
+    job.apply(orders(spark, (7, at(0), at(32)), (8, at(31, 5), at(32))), 1)
+    assert rows_of(job.result()) == [(1, date(2025, 4, 1), 0, 3, 3, at(31, 5))]
+
+
 def test_only_a_challenger_that_beats_a_degraded_forecast_is_published(spark, folder, apply_with_stops):
     # All stores sell 5 a day. In the last four weeks store 2's forecast goes wrong, and store 3's demand jumps.
     days = spark.range(360, numPartitions=1).selectExpr(
@@ -141,8 +198,10 @@ def test_only_a_challenger_that_beats_a_degraded_forecast_is_published(spark, fo
         "store_id",
         "CAST(period AS TIMESTAMP_NTZ) AS ordered_at",
         "explode(array_repeat('ENTREGADO', if(is_recent AND store_id = 3, 12, 5))) AS status",
-        "TIMESTAMP_NTZ '2025-07-03 05:00:00' AS loaded_at",
+        "TIMESTAMP_NTZ '2025-07-02 05:00:00' AS loaded_at",
     )
+    # This order moves the clock past the review of 3 July, which must not see it.
+    sold = sold.union(spark.sql("VALUES (1L, TIMESTAMP_NTZ '2025-06-29', 'ENTREGADO', TIMESTAMP_NTZ '2025-07-03')"))
 
     def new_job():
         return TriggeredRetraining(archive, [], folder, RetrainingPolicy(forest=ForestSettings(trees=3)))
@@ -154,17 +213,52 @@ def test_only_a_challenger_that_beats_a_degraded_forecast_is_published(spark, fo
     assert published == [(2, date(2025, 7, 1) + timedelta(ahead), 5) for ahead in range(183)]
 
 
-def test_a_review_measures_the_standing_forecast_against_real_orders(spark, data, folder):
-    sql = """WITH days AS (
-            SELECT store_id, (SELECT max(loaded_at)::DATE - 3 FROM order_facts) - period AS age,
-                (total_forecast - coalesce(total, 0)) ** 2 AS squared
-            FROM {current_forecasts} LEFT JOIN {order_series} USING (store_id, period)
+def test_the_published_model_learns_from_all_history_and_from_the_live_window(spark, folder):
+    # The store sells 5 a day, but sold 20 last August, and 7 in the four weeks in which its forecast was 50.
+    days = spark.range(500, numPartitions=1).selectExpr("1L AS store_id", "DATE '2025-06-30' - int(id) AS period", "id")
+    archive = days.selectExpr(
+        "*", "if(id < 28, 50L, 5L) AS total_forecast", "TIMESTAMP_NTZ '2024-01-01' AS generated_at", "1L AS forecast_id"
+    )
+    sold = days.selectExpr(
+        "store_id",
+        "CAST(period AS TIMESTAMP_NTZ) AS ordered_at",
+        "explode(array_repeat('ENTREGADO', CASE WHEN id < 28 THEN 7 WHEN month(period) = 8 THEN 20 ELSE 5 END)) status",
+        "TIMESTAMP_NTZ '2025-07-02' + make_dt_interval(int(id = 499)) AS loaded_at",
+    )
+    job = TriggeredRetraining(archive, [], folder, RetrainingPolicy(forest=ForestSettings(trees=10)))
+    job.apply(sold, 0)
+    by_month = dict(rows_of(job.forecasts.read().groupBy(F.month("period")).agg(F.median("total_forecast"))))
+    assert by_month[8] == 20 and by_month[7] == 7
+
+
+def test_every_weekly_review_is_held_on_what_was_loaded_by_then_wherever_batches_are_cut(spark, data, tmp_path):
+    follow = partial(stream_triggered_retraining, spark, batch_bytes=1)
+    runs = in_background({count: partial(follow, in_files(data, tmp_path / str(count), count)) for count in (1, 4, 7)})
+    for count in (4, 7):
+        assert_same_table(runs[count].result(), runs[1].result())
+
+    sql = """WITH reviews AS (
+            SELECT unnest(generate_series(TIMESTAMP '2023-01-05', max(loaded_at), INTERVAL 7 DAYS)) AS reviewed_at
+            FROM order_facts
+        ), standing AS (
+            SELECT store_id, reviewed_at, forecast_date, reviewed_at::DATE - 3 - forecast_date AS age,
+                arg_max(total_forecast, (generated_at, forecast_id)) AS forecast
+            FROM reviews JOIN forecast_archive ON generated_at < reviewed_at WHERE age BETWEEN 0 AND 83 GROUP BY ALL
+        ), days AS (
+            SELECT s.store_id, reviewed_at, age, (forecast - count(order_id)) ** 2 AS squared
+            FROM standing s LEFT JOIN (FROM order_facts WHERE lower(status) IN ('entregado', 'cancelado')) o
+                ON o.store_id = s.store_id AND ordered_at::DATE = forecast_date AND loaded_at < reviewed_at
+            GROUP BY s.store_id, reviewed_at, age, forecast
         )
-        SELECT store_id, sqrt(avg(squared) FILTER (age >= 28)) AS usual_rmse,
+        SELECT store_id, reviewed_at, sqrt(avg(squared) FILTER (age >= 28)) AS usual_rmse,
             sqrt(avg(squared) FILTER (age < 28)) AS live_rmse, live_rmse <= 1.15 * usual_rmse AS is_healthy
-        FROM days WHERE age BETWEEN 0 AND 83
-        GROUP BY store_id HAVING least(count_if(age < 28), count_if(age >= 28)) >= 14"""
-    decisions = stream_triggered_retraining(spark, data, folder, batches=1)
-    found = decisions.selectExpr("store_id", "usual_rmse", "live_rmse", "decision = 'healthy' AS is_healthy").toArrow()
-    assert len(found) > 0
-    assert_same_table(found, run_sql(data, with_fragments(sql)))
+        FROM days GROUP BY 1, 2 HAVING least(count_if(age < 28), count_if(age >= 28)) >= 14"""
+    # Until a store's first publication, only archived forecasts stand, and SQL can tell its errors.
+    found, expected = runs[1].result().to_pandas(), run_sql(data, sql).to_pandas()
+    published = found[found.decision == "published"].groupby("store_id").reviewed_at.min()
+    found, expected = (
+        rows[~(rows.reviewed_at > rows.store_id.map(published))].sort_values(["store_id", "reviewed_at"])
+        for rows in (found.assign(is_healthy=found.decision == "healthy")[expected.columns], expected)
+    )
+    assert len(published) > 0 and expected.reviewed_at.nunique() > 5
+    pd.testing.assert_frame_equal(found.reset_index(drop=True), expected.reset_index(drop=True))
