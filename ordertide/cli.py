@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from ordertide.plans import (
+    backfill,
     datasets,
     demand,
     forecasts,
@@ -23,13 +24,15 @@ from ordertide.plans import (
     store_forecasts,
     training,
 )
-from ordertide.plans.configuration import load_database, load_jobs
+from ordertide.plans.configuration import COLUMN_STYLES, load_database, load_jobs
 from ordertide.session import build_session
+from ordertide.sources.database import DatabaseTable
 from ordertide.sources.inputs import read_archive
 from ordertide.sources.tables import Table
 from ordertide.streaming import closed_days, overruns, retraining, revisions, series
 
-_BATCH = (forecasts, runner, store_forecasts, scoring, training, datasets, ingestion, publishing, monitoring, demand)
+_FORECASTING = (forecasts, runner, backfill, store_forecasts, scoring, training)
+_DATA = (datasets, ingestion, publishing, monitoring, demand)
 _STREAMING = (series, closed_days, revisions, overruns, retraining)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str, type(None): str}
 
@@ -38,7 +41,7 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that runs on a data folder, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in (*_FORECASTING, *_DATA, *_STREAMING)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -73,6 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     publish.add_argument("database", help="the database's name in that file")
     publish.add_argument("table")
     publish.add_argument("--allow-empty", action="store_true", help="replace the table even with no rows")
+    publish.add_argument("--staging", metavar="TABLE", help="an existing staging table, so that none is created")
+    publish.add_argument("--columns", choices=COLUMN_STYLES, default="database", help="how the table names its columns")
+    publish.add_argument("--after", type=date.fromisoformat, help="instead, all current forecasts after this day")
     publish.set_defaults(command=_publish)
 
     unused = commands.add_parser("unused", help="list the folders that a written table no longer needs")
@@ -108,8 +114,12 @@ def _run(parsed: argparse.Namespace) -> None:
 
 
 def _publish(parsed: argparse.Namespace) -> None:
-    archive, database = read_archive(build_session(), parsed.data), load_database(parsed.config, parsed.database)
-    publishing.publish_newest_run(archive, database, parsed.table, parsed.allow_empty)
+    spark, database = build_session(), load_database(parsed.config, parsed.database)
+    target = DatabaseTable(spark, database, parsed.table, COLUMN_STYLES[parsed.columns], parsed.staging)
+    if parsed.after:
+        publishing.publish_upcoming(read_archive(spark, parsed.data), target, parsed.after, parsed.allow_empty)
+    else:
+        publishing.publish_newest_run(read_archive(spark, parsed.data), target, parsed.allow_empty)
 
 
 def _unused(parsed: argparse.Namespace) -> None:

@@ -22,7 +22,7 @@ def split_holdout(rows: DataFrame, keys: Sequence[str] = STORE, settings: Forest
     whichever other series are present. Also adds the counts ``series_rows`` and ``holdout_rows``.
     """
     whole = Window.partitionBy(*keys, *({"metric"} & set(rows.columns)))
-    lot = F.md5(F.concat_ws("|", F.lit(settings.seed), *keys, "period"))
+    lot = F.md5(F.concat_ws("|", F.lit(settings.seed), *(() if settings.holdout_by_date else keys), "period"))
     shuffled = whole.orderBy(F.desc("period")) if settings.chronological else whole.orderBy(lot, "period")
     everything = shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # In floating point, 15 * 0.2 lies just above 3 and would be rounded up to 4.

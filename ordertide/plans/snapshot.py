@@ -11,3 +11,5 @@ RECENT_MONTHS = (date(2025, 6, 1), date(2025, 7, 1), date(2025, 8, 1))
 RECENT_FROM = RECENT_MONTHS[0]
 # The start of the latest six-month horizon whose outcome is known.
 LAST_HORIZON_FROM = date(2025, 3, 1)
+# The first run date with enough history behind it to be replayed.
+FIRST_BACKFILL = date(2024, 1, 1)

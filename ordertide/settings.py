@@ -78,6 +78,7 @@ class ForestSettings:
 
     ``chronological`` holds out each series' latest periods instead of random ones. ``recursive`` takes the
     moving averages of future periods from the forecasts before them instead of setting them to 0.
+    ``holdout_by_date`` draws the held-out periods without regard to a series' keys, as if it were the only one.
     """
 
     trees: int = 100
@@ -89,6 +90,7 @@ class ForestSettings:
     shared: bool = False
     chronological: bool = False
     recursive: bool = False
+    holdout_by_date: bool = False
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:
