@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import SpanHashes, byte_ranges, lists_by_owner, opens_run, scramble, structs
+from ordertide.llm.arrays import (
+    SpanHashes,
+    byte_ranges,
+    counting,
+    lists_by_owner,
+    opens_run,
+    run_lengths,
+    scramble,
+    structs,
+)
 from ordertide.llm.characters import Characters, Words
 from ordertide.llm.crf import Chains, Crf, fit_crf
 from ordertide.llm.documents import PORTION_BYTES, unused_name, with_computed
@@ -22,6 +31,9 @@ from ordertide.llm.samples import collect_examples
 _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _EXCLAMATION, _SYMBOL = _KINDS = range(7)
 # In training, one document in this many continues the chain of the one before, which shows the field switches.
 _SPLICE_ONE_IN = 8
+# No feature keeps growing with a line's length, so that one far longer than any in training is still judged rightly.
+_FULL_LINE_CHARACTERS = 400
+_REPEAT_SPAN_WORDS = 64
 
 
 def fit_quality_model(examples: DataFrame, bytes_per_label: int = 6 << 20) -> Crf:
@@ -86,7 +98,7 @@ class _Lines:
             ]
         )
         # The longer the line, the more its shape says.
-        size = np.log1p(self.lengths)[:, None] / 2 - 2
+        size = np.log1p(np.minimum(self.lengths, _FULL_LINE_CHARACTERS))[:, None] / 2 - 2
         self._features = np.hstack([shape, shape * size, size])
 
     def chains(self, first: np.ndarray) -> Chains:
@@ -111,11 +123,12 @@ def _judge(texts: pa.Array, model: Crf) -> pa.StructArray:
 
 
 def _word_features(words: Words, line_starts: np.ndarray) -> list[np.ndarray]:
-    """Per line, the mean word length and the shares of short words, of words said again, and said again at once."""
+    """Per line, the mean word length and the shares of words that are short, soon said again, and at once."""
     lines = np.searchsorted(line_starts, words.starts, "right") - 1
     lengths = words.ends - words.starts
     counts = np.maximum(np.bincount(lines, minlength=len(line_starts)), 1)
-    by_line_and_word = np.sort(lines << 32 | (words.hashes >> np.uint64(32)).astype(np.int64))
+    spans = (counting(run_lengths(opens_run(lines))) // _REPEAT_SPAN_WORDS).astype(np.uint64)
+    by_line_and_word = np.sort(lines << 32 | (scramble(words.hashes + spans) >> np.uint64(32)).astype(np.int64))
     measures = np.log(lengths), lengths <= 3, ~opens_run(by_line_and_word), ~opens_run(lines, words.hashes)
     return [np.bincount(lines, measure, len(line_starts)) / counts for measure in measures]
 
