@@ -22,11 +22,15 @@ def lookup_join(
     """Join ``rows`` to a narrow ``lookup`` with few rows per key. Callers cache or materialize a costly lookup.
 
     The lookup is measured and, if small, broadcast. Adaptive execution would find that out too, but only
-    after shuffling the raw rows. A large lookup is joined by shuffle, with the rows of hot keys salted over
-    many tasks and only those keys' lookup rows repeated.
+    after shuffling the raw rows. A large lookup gets a ``salted_join``.
     """
     if _fits_a_broadcast(lookup, items_per_row):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by shuffle, with the rows of hot keys salted over many tasks and only those keys' lookup rows repeated."""
     key = F.xxhash64(*keys)
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     # Salting by input partition, not at random, sends a recomputed partition's rows where they went before.
