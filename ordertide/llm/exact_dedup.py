@@ -8,7 +8,6 @@ groups of copies are read.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.folders import Folder
+from ordertide.folders import Folder, literal_path, stream_path
 from ordertide.llm.documents import session_settings, unused_name
 from ordertide.operators.joins import lookup_join
 from ordertide.session import cached, materialize, new_folder
@@ -76,10 +75,9 @@ class ExactDedup:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with the given trigger. After a failure it resumes at its last finished batch."""
-        reader = self.spark.readStream.schema(self._documents().schema)
-        # A stream takes a single file only if it is named by a pattern.
-        parent, _, name = _literal(self.source.rstrip("/")).rpartition("/")
-        stream = reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(f"{parent or '.'}/{{{name}}}")
+        # By default a stream would skip a file that is moved in with a date a week older than the newest file's.
+        reader = self.spark.readStream.schema(self._documents().schema).option("maxFileAge", "36500d")
+        stream = reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(stream_path(self.source))
         # Both branches below read this one shuffle, so each text is read and hashed once.
         arrivals = stream.select(
             F.col("doc_id").cast("long"),
@@ -135,7 +133,7 @@ class ExactDedup:
         sliced = hits.select("locator", "first", F.pmod(F.xxhash64("locator"), F.floor(F.sqrt("seen"))).alias("slice"))
         originals = sliced.withColumn("locator", F.col("first")).distinct()
         wanted = materialize(sliced.unionByName(originals))
-        files = [_literal(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
+        files = [literal_path(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
         if not files:
             return self.spark.createDataFrame([], _COLLISIONS)
         docs = self.spark.read.parquet(*files)
@@ -151,18 +149,18 @@ class ExactDedup:
     def _publish(self, rows: DataFrame, name: str) -> None:
         folder = Folder(self.spark, self.folder)
         if not folder.has(name):
-            draft = folder.new_name("_draft")
-            rows.write.parquet(folder.path(draft))
-            folder.rename(draft, name)
+            with folder.draft() as draft:
+                rows.write.parquet(folder.path(draft))
+                folder.rename(draft, name)
 
     def _ledger(self, name: str, schema: str) -> DataFrame:
         folder = Folder(self.spark, self.folder)
         if not folder.has(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(_literal(folder.path(name)), recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(literal_path(folder.path(name)), recursiveFileLookup=True)
 
     def _documents(self) -> DataFrame:
-        return self.spark.read.parquet(_literal(self.source))
+        return self.spark.read.parquet(literal_path(self.source))
 
 
 def _locator(files: DataFrame) -> Column:
@@ -170,17 +168,12 @@ def _locator(files: DataFrame) -> Column:
     return F.struct(metadata.file_path.alias("file"), metadata.row_index.alias("row"))
 
 
-def _literal(path: str) -> str:
-    """A path in which Spark's readers see no pattern."""
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
-
-
 def _parquet_location(docs: DataFrame) -> str | None:
     """The Parquet file or folder of which ``docs`` is the whole and unchanged content, if there is one."""
     for file in map(unquote, docs.inputFiles()[:1]):
         for location in (file.rpartition("/")[0], file):
             # Plans are equal only if the path is spelled alike, and a local one may have been given without scheme.
             for spelling in {location, location.removeprefix("file://"), location.replace("file://", "file:")}:
-                if docs.sameSemantics(docs.sparkSession.read.schema(docs.schema).parquet(_literal(spelling))):
+                if docs.sameSemantics(docs.sparkSession.read.schema(docs.schema).parquet(literal_path(spelling))):
                     return location
     return None
