@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _MAX_LOG_ODDS = 50.0
+# Far from the optimum the loss is almost linear, and an unlimited step would carry the weights to their clipping.
+_MAX_WEIGHT_CHANGE = 3.0
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def fit_crf(
         losses, gradients = zip(*(field(weights).loss_and_gradient(*example) for example in examples))
         return sum(losses) + l2 / 2 * weights @ weights, (sum(gradients) + l2 * weights) * scale
 
-    return field(_minimize(objective, len(scale), iterations) * scale)
+    return field(_minimize(objective, _MAX_WEIGHT_CHANGE / scale, iterations) * scale)
 
 
 class _ForwardBackward:
@@ -132,10 +134,13 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return x
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, iterations: int) -> np.ndarray:
-    """L-BFGS with backtracking, from the origin, until a step gains less than a ten-thousandth."""
-    point = np.zeros(size)
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], max_step: np.ndarray, iterations: int
+) -> np.ndarray:
+    """L-BFGS with backtracking, from the origin, until five steps together gain less than a thousandth."""
+    point = np.zeros(len(max_step))
     loss, gradient = objective(point)
+    earlier_losses = deque([np.inf], maxlen=5)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
     for _ in range(iterations):
         step, shares = -gradient, []
@@ -147,12 +152,13 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
             step *= moved @ turned / (turned @ turned)
         for (moved, turned), share in zip(history, reversed(shares)):
             step += (share - turned @ step / (moved @ turned)) * moved
+        step /= max(1, np.abs(step / max_step).max())
         while (trial := objective(point + step))[0] > loss + 1e-4 * gradient @ step:
             step /= 4
         if step @ (trial[1] - gradient) > 0:
             history.append((step, trial[1] - gradient))
-        point, gain = point + step, loss - trial[0]
-        loss, gradient = trial
-        if gain <= 1e-4 * loss:
+        earlier_losses.append(loss)
+        point, (loss, gradient) = point + step, trial
+        if earlier_losses[0] - loss <= 1e-3 * loss:
             break
     return point

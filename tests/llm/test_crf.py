@@ -60,3 +60,12 @@ def test_fitting_learns_to_let_neighbours_settle_noisy_items():
     chains = Chains.numeric(np.arange(len(marked)) % 100 == 0, noisy[:, None])
     crf = fit_crf([(chains, marked)])
     assert np.mean((noisy > 0.5) == marked) < 0.8 < 0.93 < np.mean((crf.marginals(chains) > 0.5) == marked)
+
+
+@pytest.mark.parametrize("one_in", [300, 700, 3000])
+def test_fitting_finds_a_very_rare_mark(one_in):
+    items = np.arange(100_000)
+    marked = items % one_in == 7
+    chains = Chains(items % 400 == 0, np.empty((len(items), 0)), (marked * (1 + items % 11))[:, None])
+    marginals = fit_crf([(chains, marked)], indicators=12, l2=0.01, iterations=40).marginals(chains)
+    assert ((marginals > 0.5) == marked).all()
