@@ -81,7 +81,7 @@ def fit_toxicity_model(
 
     summaries = with_computed(examples.dropna(subset="label"), summarize, "total double, peak double, size double")
     summaries = summaries.select("label", "total", "peak", "size", F.xxhash64("text", "label").alias("draw"))
-    sample = summaries.where("size > 0").orderBy("draw").limit(max_rows).toArrow().to_pandas()
+    sample = summaries.orderBy("draw").limit(max_rows).toArrow().to_pandas()
     documents = Chains.numeric(np.ones(len(sample), bool), sample[["total", "peak", "size"]].to_numpy())
     return ToxicityModel(tagger, fit_crf([(documents, sample["label"].to_numpy() == 1)], l2=0.1))
 
@@ -97,8 +97,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         marginals = model.tagger.marginals(words)
         summaries = _summaries(words, marginals, len(texts))
         documents = Chains.numeric(np.ones(len(texts), bool), np.column_stack(list(summaries.values())))
+        has_words = np.bincount(words.texts, minlength=len(texts)) > 0
         # The last digits would depend on which texts share a batch.
-        scores = np.round(model.calibration.marginals(documents) * (summaries["size"] > 0), 8)
+        scores = np.round(model.calibration.marginals(documents) * has_words, 8)
         return structs(toxicity=scores, spans=_spans(words, marginals > 0.5, len(texts)))
 
     return with_computed(docs, judge, f"toxicity double, {_SPANS}")
@@ -130,14 +131,17 @@ def _fit_tagger(sample: pa.RecordBatch) -> Tagger:
 
 
 def _summaries(words: Words, marginals: np.ndarray, count: int) -> dict[str, np.ndarray]:
-    """Per text, on a log scale: the expected toxic words in all and in its worst passage, and its number of words."""
+    """Per text, on a log scale: the expected toxic words in all and in its worst passage, and its passages.
+
+    Every text counts as at least one passage, so that mere shortness never looks like density.
+    """
     running = np.append(0, np.cumsum(marginals))
     sizes = np.bincount(words.texts, minlength=count)
     passage_ends = np.minimum(np.arange(len(words)) + _PASSAGE_WORDS, np.cumsum(sizes)[words.texts])
     peaks = np.zeros(count)
     np.maximum.at(peaks, words.texts, running[passage_ends] - running[:-1])
     totals = np.bincount(words.texts, marginals, count)
-    return {"total": np.log1p(totals), "peak": np.log1p(peaks), "size": np.log1p(sizes)}
+    return {"total": np.log1p(totals), "peak": np.log1p(peaks), "size": np.log(np.maximum(sizes / _PASSAGE_WORDS, 1))}
 
 
 def _spans(words: Words, toxic: np.ndarray, count: int) -> pa.ListArray:

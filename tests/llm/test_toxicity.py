@@ -30,7 +30,7 @@ def model(spark):
 
 
 def test_unseen_documents_are_told_apart(spark, model):
-    texts = [prose(seed) for seed in range(1000, 1040)] + [insulting(seed) for seed in range(2000, 2040)]
+    texts = ["An.", *map(prose, range(1000, 1039)), *map(insulting, range(2000, 2040)), "You grumpkin."]
     toxicity = np.array(column_of(score_toxicity(documents(spark, texts), model), "toxicity"))
     assert toxicity[:40].max() < 0.3 < toxicity[40:].min()
 
