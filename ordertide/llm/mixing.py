@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.documents import pick_rows, row_key, unused_name
 from ordertide.llm.hypergeometric import permuted, split_quotas
-from ordertide.session import materialize
+from ordertide.session import materialize, spread
 
 MAX_SOURCES = 100_000
 # A source's running word count is taken in this many slices, so that no task holds a large source.
@@ -140,7 +140,7 @@ def _deal_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
         raise ValueError(f"{count} sources are more than the {MAX_SOURCES} that one mix can weigh; group them first")
     shards = max(settings.min_shards, math.ceil((blocks or 0) / settings.blocks_per_shard))
     ranges = split_quotas(sources, shards, settings.seed).join(sources.select("source_no", "quota"), "source_no")
-    draws = ranges.repartition("shard").withColumn("draw", F.expr("explode(sequence(first, first + count - 1))"))
+    draws = spread(ranges, "shard").withColumn("draw", F.expr("explode(sequence(first, first + count - 1))"))
     block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(settings.seed), "source_no"))
     return draws.select("shard", "source_no", block.alias("block"))
 
