@@ -66,6 +66,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     """Add ``n_tokens`` and ``token_ids``, packed as little-endian unsigned 32-bit integers as training jobs read them.
 
     Null and empty texts have no tokens, and no token is special. Of overlapping pairs that tie, the leftmost merges.
+    Malformed UTF-8 is read as U+FFFD, and letters are those of the Unicode version that ``regex`` implements.
     With ``round_trip``, ``decoded`` holds the bytes that the ids decode to.
     """
 

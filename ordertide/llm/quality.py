@@ -88,18 +88,13 @@ class _Lines:
 
         identities = SpanHashes(characters.codes).of(starts, ends) ^ scramble(self.texts.astype(np.uint64))
         _, identity, copies = np.unique(identities, return_inverse=True, return_counts=True)
-        shape = np.column_stack(
-            [
-                np.sqrt(counts[filled, _UPPER:] / (self.lengths[:, None] + 1)),
-                kinds[starts] == _UPPER,
-                kinds[ends - 1 - (characters.codes[ends - 1] == ord("\r"))] == _PUNCTUATION,
-                1 - 1 / copies[identity],
-                *_word_features(Words(characters), starts),
-            ]
-        )
-        # The longer the line, the more its shape says.
+        shares = np.sqrt(counts[filled, _UPPER:] / (self.lengths[:, None] + 1))
+        shape = 2 * np.column_stack([shares, *_word_features(Words(characters), starts)])
+        last = ends - 1 - (characters.codes[ends - 1] == ord("\r"))
+        hints = np.column_stack([kinds[starts] == _UPPER, kinds[last] == _PUNCTUATION, 1 - 1 / copies[identity]])
+        # The longer the line, the more its shape says. A hint can hang on one character, so it is scaled to say little.
         size = np.log1p(np.minimum(self.lengths, _FULL_LINE_CHARACTERS))[:, None] / 2 - 2
-        self._features = np.hstack([shape, shape * size, size])
+        self._features = np.hstack([shape, shape * size, size, hints / 4])
 
     def chains(self, first: np.ndarray) -> Chains:
         """Each line's features next to those of its neighbours, in chains that begin at the ``first`` lines."""
