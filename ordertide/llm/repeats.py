@@ -32,10 +32,11 @@ from ordertide.llm.arrays import (
 from ordertide.llm.documents import PORTION_BYTES, staged, text_bytes, unused_name
 from ordertide.llm.excerpts import LAST_ID, document_key, find_excerpts
 from ordertide.llm.suffix_array import EnhancedSuffixArray
-from ordertide.operators.joins import lookup_join
+from ordertide.operators.joins import salted_join
 
 # Entries of a suffix array, and columns that describe them.
 _Findings = Iterator[tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]]
+_CONTENT = ("key", "content", "before", "windows", "data")
 _REMOVAL = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1000) ->
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     by_document = later.groupBy(F.struct("doc_id", "version").alias(key)).agg(F.collect_list(span).alias(spans))
     keyed = docs.withColumn(key, F.struct(*document_key()))
-    joined = lookup_join(keyed, staged(by_document, "repeat-spans"), [key], "left", f"size({spans})")
+    joined = salted_join(keyed, staged(by_document, "repeat-spans"), [key], "left")
     cut = F.arrow_udf(_cut_out, _REMOVAL).asNondeterministic()
     packed = joined.withColumn(result, cut(text_bytes(), F.coalesce(spans, F.array())))
     fields = {name: F.col(result)[name] for name in packed.schema[result].dataType.names}
@@ -86,19 +87,24 @@ def _occurrences(
 
     place = F.struct("doc_id", "version", "start")
     excerpts = find_excerpts(docs, width, crowd).withColumn("content", F.xxhash64("before", "windows", "data"))
-    distinct = excerpts.groupBy("key", "content", "before", "windows", "data").agg(
-        F.count("*").alias("copies"), F.min(place).alias("first")
-    )
-    by_key = distinct.select("*", "first.*").drop("first").repartition("key").sortWithinPartitions("key")
+    counted = excerpts.withColumns({"copies": F.lit(1), "first": place})
+    # Copies under a crowded key are merged before they are dealt out by key. Other keys have few, and need not be.
+    dealt = counted.where("NOT crowded").select(*_CONTENT, "copies", "first")
+    dealt = dealt.unionByName(_merge_copies(counted.where("crowded"))).repartition("key")
+    by_key = _merge_copies(dealt).select("*", "first.*").drop("first").sortWithinPartitions("key")
     schema = f"key long, content long, doc_id long, version long, start long, later boolean, shift long, {fields}"
     found = staged(by_key.mapInArrow(scan, schema), "repeats")
 
     for_copies = found.where("later").withColumn("first", place).drop("doc_id", "version", "start")
     copies = excerpts.select("key", "content", "doc_id", "version", "start")
-    in_copies = lookup_join(copies, for_copies, ["key", "content"]).where(place != F.col("first")).drop("first")
+    in_copies = salted_join(copies, for_copies, ["key", "content"]).where(place != F.col("first")).drop("first")
     return found.where("NOT later").unionByName(in_copies).withColumn("start", F.col("start") + F.col("shift"))
 
 
+def _merge_copies(excerpts: DataFrame) -> DataFrame:
+    return excerpts.groupBy(*_CONTENT).agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
+
+
 def _all_occurrences(array: EnhancedSuffixArray) -> _Findings:
     for length, low, high in array.maximal_repeats():
         digest = hashlib.sha256(array.suffixes[low][:length]).hexdigest()
