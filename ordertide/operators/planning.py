@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import day_of, month_start, week_ending
 from ordertide.functions.numbers import divide_half_even, floor_divide, wide
 from ordertide.functions.predicates import present
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.selection import narrow_to_position
 from ordertide.operators.series import counted_orders
 from ordertide.session import materialize
@@ -66,13 +67,16 @@ def allocate(network: DataFrame, weights: DataFrame) -> DataFrame:
     by_class = shares(classes).withColumns({"position": F.col("network_forecast") - given, "weight": F.col("stores")})
     # ``cut`` describes the last store to get an extra order, ever more precisely. It has a row per day at most.
     cut, levels = narrow_to_position(by_class, ["period"], "priority"), ["priority"]
-    by_store = shares(weights).withColumns({f"id_{shift}": F.shiftright("store_id", shift) for shift in _ID_SHIFTS})
-    for level in (f"id_{shift}" for shift in _ID_SHIFTS):
-        tied = by_store.join(F.broadcast(cut), ["period", *levels]).withColumn("weight", F.lit(1))
+    id_levels = {f"id_{shift}": F.shiftright("store_id", shift) for shift in _ID_SHIFTS}
+    at_cut = shares(classes).join(F.broadcast(cut), ["period", "priority"]).select("period", "priority", "weight")
+    contenders = materialize(lookup_join(weights, materialize(at_cut), ["weight"])).withColumns(id_levels)
+    for level in id_levels:
+        tied = contenders.join(F.broadcast(cut), ["period", *levels]).withColumn("weight", F.lit(1))
         cut, levels = narrow_to_position(tied, ["period", *levels], level), [*levels, level]
 
     last_served = cut.select("period", F.struct(*levels).alias("last_served"))
     extra = F.when(F.struct(*levels) <= F.col("last_served"), 1).otherwise(0)
+    by_store = shares(weights).withColumns(id_levels)
     return by_store.join(F.broadcast(last_served), "period", "left").select(
         *STORE_DAY, "weight", "network_forecast", (F.col("rounded_down") + extra).alias("allocated")
     )
