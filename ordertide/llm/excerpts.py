@@ -39,7 +39,8 @@ from ordertide.llm.documents import PORTION_BYTES, staged, text_bytes
 from ordertide.operators.joins import lookup_join
 from ordertide.session import materialize
 
-SECTION_BYTES = 1 << 18
+# No excerpt is longer, so a thousand under one key come to 32 MB at most.
+SECTION_BYTES = 1 << 15
 MAX_LINKED = 16
 # What precedes the first byte of a text. It differs from everything, itself included.
 NO_BYTE = -1

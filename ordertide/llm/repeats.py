@@ -44,8 +44,8 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1000) ->
     """Every occurrence of every maximal repeat of at least ``min_bytes`` bytes.
 
     Returns ``repeat_id`` (the SHA-256 of its bytes), ``length``, ``doc_id`` and ``start``. To bound the work per
-    task, a repeat that runs through text with more than ``crowd`` copies, or past many places where copies part, is
-    reported as a chain of overlapping repeats that cover the same bytes.
+    task, a repeat is reported as a chain of overlapping ones that cover the same bytes where it has more than
+    ``crowd`` copies, passes many places at which copies part, or crosses a multiple of 32 kB in its document.
     """
     found = _occurrences(docs, min_bytes, crowd, _all_occurrences, "length long, repeat_id string")
     return found.select("repeat_id", "length", F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"), "start")

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ordertide.llm.arrays import SpanHashes, counting, flat_bytes, opens_run
 from ordertide.llm.excerpts import NO_BYTE
@@ -24,16 +25,16 @@ class EnhancedSuffixArray:
 
     def __init__(self, excerpts: pa.RecordBatch, width: int) -> None:
         self._excerpts = excerpts
-        data, offsets = flat_bytes(excerpts["data"])
         entries = np.append(np.arange(len(excerpts)), np.flatnonzero(excerpts["copies"].to_numpy() > 1))
         windows = excerpts["windows"].to_numpy()[entries]
         rows, shifts = np.repeat(entries, windows), counting(windows)
+        heads, offsets = flat_bytes(pc.binary_slice(excerpts["data"], 0, windows.max() + width))
         starts = offsets[rows] + shifts
-        before = np.where(shifts == 0, excerpts["before"].to_numpy()[rows], data[starts - 1])
+        before = np.where(shifts == 0, excerpts["before"].to_numpy()[rows], heads[starts - 1])
 
-        kept = _in_diverse_buckets(SpanHashes(data).of(starts, starts + width), before)
-        text = data.tobytes()
-        suffixes = [text[start:end] for start, end in zip(starts[kept].tolist(), offsets[rows[kept] + 1].tolist())]
+        kept = _in_diverse_buckets(SpanHashes(heads).of(starts, starts + width), before)
+        texts = excerpts["data"].to_pylist()
+        suffixes = [texts[row][shift:] for row, shift in zip(rows[kept].tolist(), shifts[kept].tolist())]
         ranks = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         order = kept[ranks]
         self.suffixes = [suffixes[rank] for rank in ranks]

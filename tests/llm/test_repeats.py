@@ -83,6 +83,12 @@ def test_a_line_in_every_document_does_not_gather_under_one_key(spark):
     assert max(count for _, count in distinct.groupBy("key").count().collect()) <= 10
 
 
+def test_long_near_copies_and_long_periodic_texts_equal_brute_force(spark):
+    book = prose(0, 1500)
+    texts = [*(f"{'#' * 7 * number}{number} {book}" for number in range(5)), "a" * 200_000, "word é " * 30_000]
+    assert removed(documents(spark, texts), 100) == removed_by_brute_force(texts, 100)
+
+
 def test_odd_rows_each_get_a_result(spark):
     docs = odd_documents(spark)
     rows = remove_repeats(docs).collect()
