@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.session import shuffle_width
+
 MAX_BROADCAST_ITEMS = 1_000_000
 MAX_BROADCAST_TEXT_BYTES = 32 << 20
 # A key with this share of the rows is hot, so there are at most a thousand such keys.
 HOT_SHARE = 0.001
-SALTS = 1024
+MAX_SALTS = 1024
 
 _SALT = "_lookup_salt"
 
@@ -31,14 +33,14 @@ def lookup_join(
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by shuffle, with the rows of hot keys salted over many tasks and only those keys' lookup rows repeated."""
-    key = F.xxhash64(*keys)
+    key, salts = F.xxhash64(*keys), min(MAX_SALTS, 4 * shuffle_width(rows.sparkSession))
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     # Salting by input partition, not at random, sends a recomputed partition's rows where they went before.
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     # Equal types hash alike. Named as text they allow nulls in every field, as a key read from a file needs.
     types = dict(rows.dtypes)
     repeated = lookup.withColumns({name: F.col(name).cast(types[name]) for name in keys}).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+        _SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     )
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 

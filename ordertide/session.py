@@ -79,10 +79,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would pack such rows into too few tasks. Windows and
     groupings that follow reuse this partitioning, so it replaces their shuffle.
     """
-    spark = rows.sparkSession
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle before adaptive execution merges any, and at least one per core."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def heap_per_task_mb(spark: SparkSession) -> int:
