@@ -19,7 +19,8 @@ def labelled_texts(
     """The distinct whole ``text`` (UTF-8) and ``label`` of at most ``max_rows`` ids, chosen by a hash.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids, null labels, ids with conflicting labels and ids without a
-    document are ignored. A ``balanced`` sample has about equally many of each label, or all of a rare one.
+    document are ignored, and of an id's several texts the least is taken. A ``balanced`` sample has about equally
+    many of each label, or all of a rare one.
     """
     extremes = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(
         F.min("label").alias("label"), F.max("label").alias("other")
@@ -32,7 +33,8 @@ def labelled_texts(
         draw *= F.col("count")
     chosen = agreed.orderBy(draw, "doc_id").limit(max_rows).select("doc_id", "label")
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return materialize(texts.select("text", "label").distinct())
+    one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return materialize(one_per_id.select("text", "label").distinct())
 
 
 def collect_examples(examples: DataFrame, bytes_per_label: int, max_rows: int = MAX_EXAMPLES) -> pa.RecordBatch:

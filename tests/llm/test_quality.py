@@ -59,7 +59,7 @@ def test_without_examples_nothing_is_bad(spark):
 
 
 def test_samples_skip_doubtful_labels_and_keep_their_bounds(spark):
-    docs = documents(spark, [f"text {number:03}" for number in range(100)])
+    docs = documents(spark, [f"text {number:03}" for number in range(100)]).union(documents(spark, ["text 999"]))
     rows = [(0, 1), (0, 1), (1, 1), (1, 0), (2, None), (None, 1), (500, 1)]
     assert rows_of(labelled_texts(docs, table_of(spark, rows, "doc_id long, label int"))) == [(b"text 000", 1)]
     balanced = labelled_texts(docs, docs.selectExpr("doc_id", "int(doc_id < 4) AS label"), 30, balanced=True)
