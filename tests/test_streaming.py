@@ -18,9 +18,11 @@ from ordertide.sources.tables import BY_DAY, Table
 from ordertide.streaming.closed_days import ClosedDays
 from ordertide.streaming.overruns import ForecastOverruns
 from ordertide.streaming.retraining import RetrainingPolicy, TriggeredRetraining, stream_triggered_retraining
-from ordertide.streaming.revisions import OrderChanges
+from ordertide.streaming.revisions import OrderChanges, WorkbookIntake
 from ordertide.streaming.series import DailySeries, stream_daily_series, stream_moving_averages
+from tests.odd_rows import HEADERS
 from tests.support import assert_same_table, in_background, rows_of, run_sql, table_of, write_table
+from tests.workbook_files import workbook
 
 DAY = date(2025, 3, 1)
 
@@ -137,6 +139,18 @@ def test_a_small_batch_of_tallies_rewrites_only_its_stores_bucket(spark, folder,
     assert (len(before), len(after - before)) == (12, 1)
 
 
+def test_a_new_upload_reads_only_its_own_bucket_of_the_ledger(spark, folder):
+    def uploads(*files):
+        rows = [(n, 1, name, at(0), workbook([HEADERS, [str(DAY), "Entregado", n]])) for n, name in files]
+        return table_of(spark, rows, SCHEMAS["summary_workbooks"])
+
+    job = WorkbookIntake(spark, folder, buckets=1000)
+    job.apply(uploads((1, "a.xlsx"), (20, "b.xlsx")), 0)
+    spoil(job.revised.ledger, *job.revised.ledger.partitions_of(uploads((1, "a.xlsx"))))
+    job.apply(uploads((300, "b.xlsx")), 1)
+    assert rows_of(job.result()) == [(1, DAY, "Entregado", 301, 2)]
+
+
 def test_a_day_is_emitted_once_when_it_closes(spark, folder, apply_with_stops):
     batches = [
         ([(1, at(0), at(0)), (1, at(0), at(3, 23))], [], []),
