@@ -42,6 +42,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is a folder here, rather than a file or nothing."""
+        return self._system.isDirectory(self._hadoop_path(self.location))
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._system.exists(self._entry(name))

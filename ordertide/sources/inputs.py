@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.folders import Folder, stream_path
+from ordertide.folders import Folder, literal_path
 from ordertide.sources.tables import Table
 
 # The columns that the jobs use. A table may have more.
@@ -86,12 +86,22 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return conform(scan_files(spark, path), SCHEMAS[name], path, *columns)
 
 
+def stream_files(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
+    """A Parquet file or folder as a stream: oldest files first, and about ``batch_bytes`` at a time."""
+    # By default a stream would skip a file that is moved in with a date a week older than the newest file's.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    if Folder(spark, path).exists():
+        options["basePath"] = path
+    # A stream takes a single file only if it is named by a pattern.
+    parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
+    reader = spark.readStream.schema(spark.read.parquet(literal_path(path)).schema).options(**options)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int, *columns: str) -> DataFrame:
-    """Like ``read_table``, as a stream of the table's files: oldest first, and about ``batch_bytes`` at a time."""
+    """Like ``read_table``, as a stream of the table's files."""
     path = table_path(folder, name)
-    reader = spark.readStream.schema(scan_files(spark, path).schema).option("maxBytesPerTrigger", batch_bytes)
-    # By default a stream would skip a file that is moved in with a date a week older than the newest file's.
-    return conform(reader.option("maxFileAge", "36500d").parquet(stream_path(path)), SCHEMAS[name], path, *columns)
+    return conform(stream_files(spark, path, batch_bytes), SCHEMAS[name], path, *columns)
 
 
 def read_orders(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:

@@ -124,6 +124,12 @@ def test_a_rerun_counts_added_files_once_and_starts_over_on_a_rewritten_one(spar
     assert set(Path(folder).rglob("*")) == files
 
 
+def test_a_source_may_be_partitioned_by_a_column_that_the_job_needs(spark, folder, tmp_path):
+    rows = orders(spark, (1, at(0), at(0)))
+    rows.write.partitionBy("store_id").parquet(str(tmp_path / "order_facts.parquet"))
+    assert rows_of(stream_daily_series(spark, str(tmp_path), folder)) == [(1, DAY, 1, 1, None, at(0))]
+
+
 def test_an_empty_source_gives_an_empty_table(spark, folder, tmp_path):
     write_table(tmp_path / "order_facts.parquet", "order_facts", [])
     assert ClosedDays(spark, folder).catch_up(str(tmp_path)).collect() == []
