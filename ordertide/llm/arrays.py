@@ -24,8 +24,10 @@ def counting(lengths: np.ndarray) -> np.ndarray:
 
 def opens_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each item differs from the one before it in any of the columns."""
-    opens = np.ones(len(columns[0]), bool)
-    opens[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    opens = np.zeros(len(columns[0]), bool)
+    opens[:1] = True
+    for column in columns:
+        opens[1:] |= column[1:] != column[:-1]
     return opens
 
 

@@ -1,6 +1,6 @@
 """Byte-level BPE by merge replay: the merges are applied to a whole body of text at once, not word by word.
 
-Each task reduces its documents, ``REPLAY_BYTES`` at a time, to their distinct words. An inverted index lists where
+Each task reduces its documents, several megabytes at a time, to their distinct words. An inverted index lists where
 each mergeable pair of tokens stands in those words. The merges then run in rank order, each at all its positions in
 one step, and only the pairs next to them are looked up again. Nothing is shuffled.
 """
@@ -19,17 +19,18 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from ordertide.llm.arrays import binary_slices, counting, flat_bytes, offsets_of, opens_run, run_lengths, structs
-from ordertide.llm.documents import with_computed
+from ordertide.llm.arrays import counting, flat_bytes, offsets_of, opens_run, run_lengths, structs
+from ordertide.llm.documents import ARROW_BATCH_BYTES, with_computed
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 12 << 20
 # The vocabulary travels to every task.
 MAX_TOKENS = 1 << 20
 
 _NONE = -1
 _PACKED = np.dtype("<u4")
+# The first pairs are indexed in steps, which bounds the working arrays.
+_POSITIONS_PER_STEP = 1 << 17
 
 
 class Vocabulary:
@@ -71,12 +72,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        ids, offsets = _encode(texts, vocabulary)
-        fields = {"n_tokens": np.diff(offsets), "token_ids": binary_slices(ids, offsets[:-1], offsets[1:])}
-        return structs(**fields, decoded=_decode(fields["token_ids"], vocabulary)) if round_trip else structs(**fields)
+        packed = _encode(texts, vocabulary)
+        fields = {"n_tokens": np.diff(flat_bytes(packed)[1]) // _PACKED.itemsize, "token_ids": packed}
+        return structs(**fields, decoded=_decode(packed, vocabulary)) if round_trip else structs(**fields)
 
     fields = "n_tokens long, token_ids binary" + (", decoded binary" if round_trip else "")
-    return with_computed(docs, encode, fields, portion_bytes=REPLAY_BYTES)
+    return with_computed(docs, encode, fields, portion_bytes=ARROW_BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -98,7 +99,8 @@ class MergeReplay:
         self._pending = np.full(len(data), _NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._ranks: list[int] = []
-        self._post(positions[self._after != _NONE])
+        for step in np.array_split(positions, len(positions) // _POSITIONS_PER_STEP + 1):
+            self._post(step[self._after[step] != _NONE])
 
     def run(self) -> pa.LargeListArray:
         """Apply every merge in rank order, and return each word's tokens."""
@@ -145,8 +147,8 @@ class MergeReplay:
             self._index.setdefault(rank, []).append(positions[start:end])
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all texts, and each text's offset in them."""
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Each text's packed token ids."""
     split = regex.compile(vocabulary.pattern).findall
     numbers: dict[str, int] = defaultdict(itertools.count().__next__)
     numbered = [
@@ -155,9 +157,15 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     ]
     words = pa.array(list(numbers), pa.string())
     numbers.clear()
-    in_order = MergeReplay(words, vocabulary).run().take(np.concatenate(numbered))
-    offsets = in_order.offsets.to_numpy()[offsets_of([len(text) for text in numbered])]
-    return in_order.values.to_numpy().astype(_PACKED), offsets
+    tokens = MergeReplay(words, vocabulary).run()
+    bounds, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
+    lengths = np.diff(bounds)
+    offsets = offsets_of([lengths[text].sum() for text in numbered])
+    ids = np.empty(offsets[-1], _PACKED)
+    for text, start, end in zip(numbered, offsets, offsets[1:]):
+        ids[start:end] = values[np.repeat(bounds[text], lengths[text]) + counting(lengths[text])]
+    buffers = [None, pa.array(offsets * _PACKED.itemsize, pa.int32()).buffers()[1], pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
 def _decode(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -16,6 +16,8 @@ from ordertide.sources.inputs import quoted
 
 # Texts are handed to NumPy in portions of this size, whose working arrays still fit the processor's cache.
 PORTION_BYTES = 1 << 17
+# Spark's default is 64 MB, of which the JVM and Python each hold several copies outside the heap.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -28,6 +30,12 @@ def uniform(*seeds: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Limit the batches that this session hands to Python, unless its owner has set a limit."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, str(ARROW_BATCH_BYTES)))
+
+
 def with_computed(
     docs: DataFrame,
     compute: Callable[[pa.Array], pa.StructArray],
@@ -36,10 +44,12 @@ def with_computed(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the ``fields`` that ``compute`` derives from portions of one column, the only one that leaves the JVM."""
+    bound_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf(fields)
     def computed(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[rows]) for rows in byte_ranges(values, portion_bytes)])
+        portions = [compute(values[rows]) for rows in byte_ranges(values, portion_bytes)]
+        return portions[0] if len(portions) == 1 else pa.concat_arrays(portions)
 
     # The mark keeps the optimizer from copying the call into a later filter, which would run it twice.
     name = unused_name()
