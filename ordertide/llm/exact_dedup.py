@@ -80,12 +80,11 @@ class ExactDedup:
         stream = reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(stream_path(self.source))
         # Both branches below read this one shuffle, so each text is read and hashed once.
         arrivals = stream.select(
-            F.col("doc_id").cast("long"),
             self.digest(self.normalize(F.col("text"))).alias("digest"),
-            _locator(stream).alias("locator"),
-        ).repartition("locator")
+            F.struct(F.col("doc_id").cast("long").alias("doc_id"), _locator(stream).alias("locator")).alias("document"),
+        ).repartition("document")
         # The batch's time leads the entry, so that a stored entry is never displaced.
-        entry = F.struct(F.current_timestamp().alias("arrived"), "doc_id", "locator")
+        entry = F.struct(F.current_timestamp().alias("arrived"), "document")
         by_digest = arrivals.withColumn("entry", entry).groupBy("digest")
         entries = by_digest.agg(F.min("entry").alias("entry"), F.count("*").alias("seen"))
         writer = arrivals.unionByName(entries, allowMissingColumns=True).writeStream.outputMode("update")
@@ -118,8 +117,8 @@ class ExactDedup:
     def _record(self, batch: DataFrame, number: int) -> None:
         """Write a batch's part of the ledger. A repeated batch skips what its first attempt finished."""
         with cached(batch):
-            repeated = batch.where("seen > 1").select("digest", F.col("entry.locator").alias("first"), "seen")
-            arrivals = batch.where("seen IS NULL").select("doc_id", "digest", "locator")
+            repeated = batch.where("seen > 1").select("digest", F.col("entry.document.locator").alias("first"), "seen")
+            arrivals = batch.where("seen IS NULL").select("digest", "document.*")
             members = lookup_join(arrivals, repeated, ["digest"], "left")
             self._publish(members.withColumn("first", F.coalesce("first", "locator")), f"members/{number}")
         hits = self._ledger(f"members/{number}", _MEMBERS).where("first != locator")
@@ -171,7 +170,7 @@ def _locator(files: DataFrame) -> Column:
 def _parquet_location(docs: DataFrame) -> str | None:
     """The Parquet file or folder of which ``docs`` is the whole and unchanged content, if there is one."""
     for file in map(unquote, docs.inputFiles()[:1]):
-        for location in (file.rpartition("/")[0], file):
+        for location in (file, file.rpartition("/")[0]):
             # Plans are equal only if the path is spelled alike, and a local one may have been given without scheme.
             for spelling in {location, location.removeprefix("file://"), location.replace("file://", "file:")}:
                 if docs.sameSemantics(docs.sparkSession.read.schema(docs.schema).parquet(literal_path(spelling))):

@@ -34,7 +34,7 @@ def test_later_runs_meet_earlier_documents_and_bytes_overrule_equal_digests(spar
     assert rows_of(dedup.kept_documents()) == [(0, "same "), (3, "élan"), (4, "Élan"), (9, "same")]
 
 
-def test_a_batch_that_stopped_halfway_is_counted_once_in_state_on_disk(spark, folder, monkeypatch):
+def test_a_batch_that_stopped_halfway_is_counted_once_in_state_on_disk(spark, folder, monkeypatch, capsys):
     dedup = ExactDedup(spark, f"{folder}/docs", f"{folder}/job")
     add(spark, dedup.source, *((number, "one text") for number in range(50)), (50, "another"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -45,6 +45,8 @@ def test_a_batch_that_stopped_halfway_is_counted_once_in_state_on_disk(spark, fo
     assert decisions(dedup) == [*((number, 49, 50, number == 49) for number in range(50)), (50, 50, 1, True)]
     [state] = query.lastProgress.stateOperators
     assert state.numRowsTotal == 2 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    query.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
 
 
 def test_odd_rows_leave_exactly_one_row_per_text(spark):
