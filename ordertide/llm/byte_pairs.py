@@ -69,6 +69,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     Null and empty texts have no tokens, and no token is special. Of overlapping pairs that tie, the leftmost merges.
     Malformed UTF-8 is read as U+FFFD, and letters are those of the Unicode version that ``regex`` implements.
     With ``round_trip``, ``decoded`` holds the bytes that the ids decode to.
+
+    Every row, repeated or without an id, gets the tokens of its whole text. Columns of the added names are replaced,
+    others pass through, and an empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:

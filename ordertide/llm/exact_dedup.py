@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.folders import Folder, literal_path, stream_path
+from ordertide.folders import Folder, literal_path
 from ordertide.llm.documents import session_settings, unused_name
 from ordertide.operators.joins import lookup_join
 from ordertide.session import cached, materialize, new_folder
+from ordertide.sources.inputs import stream_files
 
 _LOCATOR = "struct<file: string, row: long>"
 _MEMBERS = f"doc_id long, digest string, locator {_LOCATOR}, first {_LOCATOR}, seen long"
@@ -46,9 +47,10 @@ def sha256(text: Column) -> Column:
 class ExactDedup:
     """Finds the copies among the documents in ``source``, a Parquet file or folder, keeping its state in ``folder``.
 
-    Texts are equal if they are identical after ``normalize``. Of equal texts the row with the largest ``doc_id``
-    stays; a null id counts as the smallest, and of rows that tie exactly one stays. Files may be added to the source
-    at any time but must not change, because locators point into them.
+    Whole texts are equal if they are identical after ``normalize``, which by default also makes null equal empty. Of
+    equal texts the row with the largest ``doc_id`` stays; a null id counts as the smallest, and of rows that tie or
+    repeat exactly one stays. Other columns play no part, and an empty source has no groups. Files may be added to the
+    source at any time but must not change, because locators point into them.
     """
 
     spark: SparkSession
@@ -75,9 +77,7 @@ class ExactDedup:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with the given trigger. After a failure it resumes at its last finished batch."""
-        # By default a stream would skip a file that is moved in with a date a week older than the newest file's.
-        reader = self.spark.readStream.schema(self._documents().schema).option("maxFileAge", "36500d")
-        stream = reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(stream_path(self.source))
+        stream = stream_files(self.spark, self.source, self.bytes_per_batch)
         # Both branches below read this one shuffle, so each text is read and hashed once.
         arrivals = stream.select(
             self.digest(self.normalize(F.col("text"))).alias("digest"),

@@ -76,8 +76,11 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, min_reach: float = 0.5) -> DataFrame:
     """Add the ``nearest_language``, its cosine ``similarity``, and the ``language``, which is "und" if that is too far.
 
-    Too far is a cosine distance beyond both the language's reach and ``min_reach``. A text without a letter, or any
+    Too far is a cosine distance beyond both the language's reach and ``min_reach``. A null or letterless text, or any
     text under a model without languages, is "und" in both columns with similarity 0. Ties go to the first by name.
+
+    Every row, repeated or without an id, is judged on its whole text alone. Columns of the added names are replaced,
+    others pass through, and an empty table stays empty.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     floors = np.append(1 - np.maximum(model.reaches, min_reach), 0)

@@ -66,6 +66,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template], threshold: flo
     Each has a ``license``, its ``dice``, and a ``start`` and ``end`` in characters. Where passages overlap, the one
     with more shared bigrams wins, then the closer one, then the earlier template. The added ``license`` and ``dice``
     are those of the document's best match in that same order, and null if it has none, as for null and empty texts.
+
+    Every row, repeated or without an id, is judged on its whole text alone. Columns of the added names are replaced,
+    others pass through, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -67,7 +67,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
     A source's words miss its target by at most half of one document. The plan depends on the rows and the seed, not
     on their order or partitioning. Null is a source like any other. Sources without a positive weight and documents
-    without words are never drawn; weights listed twice add up. Repeated rows count as separate documents.
+    without words are never drawn; weights listed twice add up. Repeated rows and rows without an id count as
+    separate documents, and ties in the seeded order go by id. Other columns, whatever their names, pass through, and
+    an empty table gives an empty mix.
     """
     seed = F.lit(settings.seed)
     sizes = materialize(docs.select(row_key(docs).alias("row_key"), "source", word_count().alias("size")))

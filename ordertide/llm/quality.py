@@ -55,6 +55,9 @@ def score_quality(docs: DataFrame, model: Crf) -> DataFrame:
 
     Quality is the probability that a line is good, averaged over the text's lines by their length. Blank lines are
     skipped, and a text that is null, empty or blank has quality 0.
+
+    Every row, repeated or without an id, is judged on its whole text alone. Columns of the added names are replaced,
+    others pass through, and an empty table stays empty.
     """
     return with_computed(docs, lambda texts: _judge(texts, model), "quality double, bad_lines array<long>")
 

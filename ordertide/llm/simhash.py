@@ -50,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it reaches.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits. Rows without an id link like any
-    other, and a group in which no row has one has a null ``component_id``.
+    other, and a group in which no row has one has a null ``component_id``. Null and wordless texts are one group,
+    repeated rows each get their row, other columns are ignored, and an empty table stays empty.
     """
     members, leaders = _members_and_leaders(docs.select("doc_id", "text"), shingle_words, radius, max_bucket)
     return lookup_join(members, leaders, ["fingerprint"], "left").select(

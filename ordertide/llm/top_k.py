@@ -45,7 +45,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, block_size: in
     Both tables have a ``vec_id`` and a ``vector`` of integers; other columns are ignored, as are rows with a null in
     those two. A query never finds its own id, and ties go to the smaller id. Repeated candidates are each listed; of
     queries that share an id the greatest vector is used. Shorter vectors count as padded with zeros. Vectors whose
-    scores could exceed 2**61 are refused.
+    scores could exceed 2**61 are refused. If either table is empty, so is the result.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")

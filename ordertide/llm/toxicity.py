@@ -89,7 +89,10 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``spans``: the runs of words that are more likely toxic than not.
 
-    A span's ``start`` and ``end`` count characters from 0, the end excluded. A text without words scores 0.
+    A span's ``start`` and ``end`` count characters from 0, the end excluded. A null or wordless text scores 0.
+
+    Every row, repeated or without an id, is judged on its whole text alone. Columns of the added names are replaced,
+    others pass through, and an empty table stays empty.
     """
 
     def judge(texts: pa.Array) -> pa.StructArray:
