@@ -18,12 +18,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-def stream_path(path: str) -> str:
-    """A pattern that matches just this file or folder. A file stream takes a single file in no other way."""
-    parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
-
-
 class Folder:
     """A folder addressed through Hadoop's file system API. Names are relative to it.
 
