@@ -84,8 +84,11 @@ def find_excerpts(docs: DataFrame, width: int, crowd: int) -> DataFrame:
         if too_varied.isEmpty():
             break
         settled.append(lookup_join(excerpts, too_varied, ["key"], "left_anti"))
-        parted = lookup_join(excerpts, too_varied, ["key"], "left_semi")
-        excerpts = staged(parted.mapInArrow(partial(_recut, width=width, gram=gram), _EXCERPTS), "repeat-excerpts")
+        # Each variant gets a key of its own, under which its copies find each other. Only the first is cut again.
+        parted = lookup_join(excerpts, too_varied, ["key"], "left_semi").withColumn("key", F.xxhash64("data"))
+        settled.append(parted)
+        firsts = parted.groupBy("key", "data").agg(F.min(F.struct(*place)).alias("first")).select("first.*", "data")
+        excerpts = staged(firsts.mapInArrow(partial(_recut, width=width, gram=gram), _EXCERPTS), "repeat-excerpts")
     return reduce(DataFrame.unionByName, settled, excerpts)
 
 

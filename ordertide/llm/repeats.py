@@ -29,7 +29,7 @@ from ordertide.llm.arrays import (
     structs,
     whole_groups,
 )
-from ordertide.llm.documents import PORTION_BYTES, staged, text_bytes, unused_name
+from ordertide.llm.documents import PORTION_BYTES, bound_arrow_batches, staged, text_bytes, unused_name
 from ordertide.llm.excerpts import LAST_ID, document_key, find_excerpts
 from ordertide.llm.suffix_array import EnhancedSuffixArray
 from ordertide.operators.joins import salted_join
@@ -45,17 +45,20 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1000) ->
 
     Returns ``repeat_id`` (the SHA-256 of its bytes), ``length``, ``doc_id`` and ``start``. To bound the work per
     task, a repeat is reported as a chain of overlapping ones that cover the same bytes where it has more than
-    ``crowd`` copies, passes many places at which copies part, or crosses a multiple of 32 kB in its document.
+    ``crowd`` copies, passes many places at which copies part, or crosses a multiple of 32 kB in its document. Where
+    a passage has more than ``crowd`` variants, each variant's copies are one repeat, and its first copy stands for
+    them in the repeats that it shares with other variants.
     """
     found = _occurrences(docs, min_bytes, crowd, _all_occurrences, "length long, repeat_id string")
-    return found.select("repeat_id", "length", F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"), "start")
+    return found.select("repeat_id", "length", F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"), "start").distinct()
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1000) -> DataFrame:
     """Remove all but the first occurrence of every repeat of at least ``min_bytes`` bytes, overlapping ones included.
 
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, in bytes) and ``kept``, the remaining bytes,
-    which may start or end inside a character. The result does not depend on ``crowd``.
+    which may start or end inside a character. The result does not depend on ``crowd``. A null text counts as empty.
+    Columns of the added names are replaced, others pass through, and an empty table stays empty.
     """
     later = _occurrences(docs, min_bytes, crowd, _later_occurrences, "length long")
     key, spans, result = unused_name(), unused_name(), unused_name()
@@ -75,6 +78,7 @@ def _occurrences(
     """What ``report`` finds in the suffix array, with the ``doc_id``, ``version`` and ``start`` of each occurrence."""
     if width < 1:
         raise ValueError("min_bytes must be positive")
+    bound_arrow_batches(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "key"):

@@ -19,6 +19,7 @@ from ordertide.llm.excerpts import NO_BYTE
 class EnhancedSuffixArray:
     """The sorted suffixes of distinct excerpts, with the prefix each shares with the last and the byte before it.
 
+    Each key's suffixes are ranked apart, so nothing depends on which keys share a task.
     An excerpt with several ``copies`` is entered twice: for its first copy, and for all ``later`` ones together.
     Entry i is the suffix ``shifts[i]`` bytes into the excerpt in row ``rows[i]``.
     """
@@ -32,16 +33,17 @@ class EnhancedSuffixArray:
         starts = offsets[rows] + shifts
         before = np.where(shifts == 0, excerpts["before"].to_numpy()[rows], heads[starts - 1])
 
-        kept = _in_diverse_buckets(SpanHashes(heads).of(starts, starts + width), before)
+        keys = excerpts["key"].to_numpy().view(np.uint64)[rows]
+        kept = _in_diverse_buckets(SpanHashes(heads).of(starts, starts + width) + keys, before)
         texts = excerpts["data"].to_pylist()
-        suffixes = [texts[row][shift:] for row, shift in zip(rows[kept].tolist(), shifts[kept].tolist())]
-        ranks = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        order = kept[ranks]
-        self.suffixes = [suffixes[rank] for rank in ranks]
+        suffixes = (texts[row][shift:] for row, shift in zip(rows[kept].tolist(), shifts[kept].tolist()))
+        ranked = sorted(zip(keys[kept].tolist(), suffixes, kept.tolist()))
+        order = np.array([entry for _, _, entry in ranked], np.int64)
+        self.suffixes = [suffix for _, suffix, _ in ranked]
         self.rows, self.shifts, self.before = rows[order], shifts[order], before[order]
         self.later = order >= windows[: len(excerpts)].sum()
-        shared = map(_common_prefix, self.suffixes, self.suffixes[1:])
-        self.common_prefixes = [0, *(length if length >= width else 0 for length in shared)]
+        shared = np.array(list(map(_common_prefix, [b"", *self.suffixes], self.suffixes)), np.int64)
+        self.common_prefixes = np.where((shared < width) | opens_run(keys[order]), 0, shared).tolist()
 
     def column(self, name: str) -> np.ndarray:
         """Each entry's value of a column of the excerpts."""

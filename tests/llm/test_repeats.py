@@ -83,6 +83,15 @@ def test_a_line_in_every_document_does_not_gather_under_one_key(spark):
     assert max(count for _, count in distinct.groupBy("key").count().collect()) <= 10
 
 
+def test_copies_of_a_text_with_many_variants_are_not_cut_up_with_them(spark):
+    base = prose(0, 6)
+    texts = [f"{base[:at]}#{base[at + 1 :]}" for at in range(0, len(base), 3)] + [base] * 30
+    docs = documents(spark, texts)
+    of_last_copy = excerpts.find_excerpts(docs, 100, crowd=4).where(f"doc_id = {len(texts) - 1}")
+    assert of_last_copy.count() < len(base) / 15
+    assert removed(docs, 100, crowd=4) == removed_by_brute_force(texts, 100)
+
+
 def test_long_near_copies_and_long_periodic_texts_equal_brute_force(spark):
     book = prose(0, 1500)
     texts = [*(f"{'#' * 7 * number}{number} {book}" for number in range(5)), "a" * 200_000, "word é " * 30_000]
