@@ -17,7 +17,7 @@ another that overlaps it, so it cuts a repeat in two and loses no window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -69,29 +69,34 @@ def find_excerpts(docs: DataFrame, width: int, crowd: int) -> DataFrame:
     """The excerpts of ``docs``. At most about ``crowd`` different ones share a ``key``.
 
     An excerpt lies at ``start`` in its document and follows the byte ``before``. Its suffixes start at the first
-    ``windows`` bytes of its ``data``.
+    ``windows`` bytes of its ``data``, and ``content`` is a hash of those three.
     """
     sections = _sections(docs, width)
     marks = staged(_mark_pieces(sections, width, crowd), "repeat-marks")
     place = ["doc_id", "version", "start"]
     marked = sections.dropDuplicates(place).join(marks, place)
-    excerpts = staged(marked.mapInArrow(partial(_excerpts, width=width), _EXCERPTS), "repeat-excerpts")
-    settled = []
+    excerpts, settled = _stage_excerpts(marked, partial(_excerpts, width=width)), []
     # Longer grams part a key that many different excerpts share. With whole windows as grams none can remain.
     for gram in (width - width // 6, width):
-        variants = excerpts.where("crowded").groupBy("key").agg(F.countDistinct(F.xxhash64("data")).alias("variants"))
-        too_varied = materialize(variants.where(F.col("variants") > crowd).select("key"))
+        variants = excerpts.where("crowded").groupBy("key").agg(F.countDistinct("content").alias("variants"))
+        too_varied = materialize(variants.where(F.col("variants") > crowd))
         if too_varied.isEmpty():
             break
-        settled.append(lookup_join(excerpts, too_varied, ["key"], "left_anti"))
         # Each variant gets a key of its own, under which its copies find each other. Only the first is cut again.
-        parted = lookup_join(excerpts, too_varied, ["key"], "left_semi").withColumn("key", F.xxhash64("data"))
-        settled.append(parted)
-        firsts = parted.groupBy("key", "data").agg(F.min(F.struct(*place)).alias("first")).select("first.*", "data")
-        excerpts = staged(firsts.mapInArrow(partial(_recut, width=width, gram=gram), _EXCERPTS), "repeat-excerpts")
+        is_parted = F.col("variants").isNotNull()
+        rekeyed = lookup_join(excerpts, too_varied, ["key"], "left")
+        rekeyed = rekeyed.withColumn("key", F.when(is_parted, F.xxhash64("key", "content")).otherwise(F.col("key")))
+        settled.append(rekeyed.drop("variants"))
+        firsts = rekeyed.where(is_parted).groupBy("key", "data").agg(F.min(F.struct(*place)).alias("first"))
+        excerpts = _stage_excerpts(firsts.select("first.*", "data"), partial(_recut, width=width, gram=gram))
     return reduce(DataFrame.unionByName, settled, excerpts)
 
 
+def _stage_excerpts(rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    excerpts = rows.mapInArrow(cut, _EXCERPTS).withColumn("content", F.xxhash64("before", "windows", "data"))
+    return staged(excerpts, "repeat-excerpts")
+
+
 class _Pieces:
     """The pieces of a batch of byte strings, none shorter than a window. Positions are those in ``data``."""
 

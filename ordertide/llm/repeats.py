@@ -90,7 +90,7 @@ def _occurrences(
                     yield pa.record_batch({name: values[entries] for name, values in origin.items()} | findings)
 
     place = F.struct("doc_id", "version", "start")
-    excerpts = find_excerpts(docs, width, crowd).withColumn("content", F.xxhash64("before", "windows", "data"))
+    excerpts = find_excerpts(docs, width, crowd)
     counted = excerpts.withColumns({"copies": F.lit(1), "first": place})
     # Copies under a crowded key are merged before they are dealt out by key. Other keys have few, and need not be.
     dealt = counted.where("NOT crowded").select(*_CONTENT, "copies", "first")
