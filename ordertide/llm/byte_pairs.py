@@ -9,21 +9,17 @@ from __future__ import annotations
 
 import base64
 import heapq
-import itertools
-from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
-from ordertide.llm.arrays import counting, flat_bytes, offsets_of, opens_run, run_lengths, structs
-from ordertide.llm.documents import ARROW_BATCH_BYTES, with_computed
+from ordertide.llm.arrays import byte_ranges, counting, flat_bytes, offsets_of, opens_run, run_lengths, structs
+from ordertide.llm.documents import ARROW_BATCH_BYTES, PORTION_BYTES, with_computed
+from ordertide.llm.word_split import SPLIT_PATTERN, split_words
 
-# The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The vocabulary travels to every task.
 MAX_TOKENS = 1 << 20
 
@@ -67,7 +63,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     """Add ``n_tokens`` and ``token_ids``, packed as little-endian unsigned 32-bit integers as training jobs read them.
 
     Null and empty texts have no tokens, and no token is special. Of overlapping pairs that tie, the leftmost merges.
-    Malformed UTF-8 is read as U+FFFD, and letters are those of the Unicode version that ``regex`` implements.
+    Malformed UTF-8 is read as U+FFFD, and letters are those of the Unicode version that ``split_words`` knows.
     With ``round_trip``, ``decoded`` holds the bytes that the ids decode to.
 
     Every row, repeated or without an id, gets the tokens of its whole text. Columns of the added names are replaced,
@@ -152,23 +148,14 @@ class MergeReplay:
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """Each text's packed token ids."""
-    split = regex.compile(vocabulary.pattern).findall
-    numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-    numbered = [
-        np.fromiter(map(numbers.__getitem__, split(text.decode(errors="replace"), concurrent=False)), np.int32)
-        for text in texts.to_pylist()
-    ]
-    words = pa.array(list(numbers), pa.string())
-    numbers.clear()
-    tokens = MergeReplay(words, vocabulary).run()
-    bounds, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
-    lengths = np.diff(bounds)
-    offsets = offsets_of([lengths[text].sum() for text in numbered])
-    ids = np.empty(offsets[-1], _PACKED)
-    for text, start, end in zip(numbered, offsets, offsets[1:]):
-        ids[start:end] = values[np.repeat(bounds[text], lengths[text]) + counting(lengths[text])]
-    buffers = [None, pa.array(offsets * _PACKED.itemsize, pa.int32()).buffers()[1], pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+    split = [split_words(texts[rows], vocabulary.pattern) for rows in byte_ranges(texts, PORTION_BYTES)]
+    word_bounds = offsets_of(np.concatenate([np.diff(portion.offsets) for portion in split]))
+    words = pa.chunked_array([portion.values for portion in split]).dictionary_encode().combine_chunks()
+    del split
+    tokens = MergeReplay(words.dictionary, vocabulary).run().take(words.indices)
+    offsets = pa.array(tokens.offsets.to_numpy()[word_bounds] * _PACKED.itemsize, pa.int32())
+    ids = tokens.values.to_numpy().astype(_PACKED)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets.buffers()[1], pa.py_buffer(ids)])
 
 
 def _decode(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:
