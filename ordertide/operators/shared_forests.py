@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from ordertide.settings import METRICS, ForestSettings
 # Depth bounds the model, and with it what MLlib collects and broadcasts, whatever the number of rows.
 DEFAULT_DEPTH = 7
 ROWS_PER_TRAINING_TASK = 250_000
+# Fewer rows than this do not repay the cost of another task.
+_LEAST_ROWS_PER_TASK = 10_000
 
 SERIES_LEVEL = "series_level"
 # The features that are measured in orders, and enough bins for their grid to reach a billion.
@@ -56,19 +60,22 @@ def with_series_level(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def training_set(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> Iterator[DataFrame | None]:
+def training_set(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], tasks: int | None = None
+) -> Iterator[DataFrame | None]:
     """``label`` and ``features`` of the rows, cached for fitting; None if there are no rows.
 
     MLlib's random draws follow the layout of its input. Here that depends on nothing but the rows, so a
     rerun gives the same model on any cluster. Hashing on the date too spreads even a single series, and
     sorting by the features makes neighbouring rows update the same nodes, which the processor's cache rewards.
     """
-    count = rows.count()
-    if count == 0:
+    if tasks is None:
+        count = rows.count()
+        # Cores usually come in eights, so tasks do too, unless that would leave each with very few rows.
+        tasks = min(8 * math.ceil(count / (8 * ROWS_PER_TRAINING_TASK)), math.ceil(count / _LEAST_ROWS_PER_TASK))
+    if tasks == 0:
         yield None
         return
-    # Cores usually come in eights, so tasks do too, unless that would leave each with very few rows.
-    tasks = min(8 * math.ceil(count / (8 * ROWS_PER_TRAINING_TASK)), math.ceil(count / 10_000))
     laid_out = rows.repartition(tasks, *keys, "period").sortWithinPartitions(features[-1], *features, *keys, "period")
     with cached(_assemble(laid_out, features).select("features", F.col("label").cast("double"))) as train:
         yield train
@@ -90,6 +97,32 @@ def fit_forest(train: DataFrame, settings: ForestSettings, bins: int = GRID_BINS
     ).fit(train)
 
 
+def fit_in_groups(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], metric: str, settings: ForestSettings, width: int = 4
+) -> DataFrame | None:
+    """The ``node_table`` of a deep forest whose trees are grown in groups, side by side; None if there are no rows.
+
+    Every MLlib task fills and ships statistics for all open nodes, however few its rows, and that soon costs more than
+    reading the rows. Trees are independent, so the rows go into few full tasks and the trees are divided until about
+    ``width`` tasks run at once. Many rows make one group. The groups depend on the number of rows, not on the cluster.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    if count == 0:
+        return None
+    tasks = math.ceil(count / (2 * ROWS_PER_TRAINING_TASK))
+    groups = min(math.ceil(width / tasks), math.ceil(count / _LEAST_ROWS_PER_TASK), settings.trees)
+    bounds = [settings.trees * group // groups for group in range(groups + 1)]
+    with training_set(rows, keys, features, tasks) as train:
+
+        def grow(first: int, end: int) -> DataFrame:
+            # MLlib adds a task's number to the seed, so the groups' seeds lie further apart than that.
+            own = replace(settings, trees=end - first, seed=settings.seed + first * tasks)
+            return node_table(spark, fit_forest(train, own), metric, features, first)
+
+        grown = concurrently(spark, *(partial(grow, *trees) for trees in pairwise(bounds)))
+    return reduce(DataFrame.unionByName, grown)
+
+
 def predict(model: PredictionModel | None, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """Add the model's prediction under ``name``; null if there was nothing to fit a model on."""
     if model is None:
@@ -102,9 +135,9 @@ def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def node_table(
-    spark: SparkSession, model: RandomForestRegressionModel, metric: str, features: Sequence[str]
+    spark: SparkSession, model: RandomForestRegressionModel, metric: str, features: Sequence[str], first_tree: int = 0
 ) -> DataFrame:
-    """A fitted forest as a table of nodes, with the ``error_removed`` by each split.
+    """A fitted forest as a table of nodes, with the ``error_removed`` by each split. Trees count from ``first_tree``.
 
     MLlib shows its nodes to Python only in saved form, so the model passes through the shared folder.
     Node ids are unique across metrics.
@@ -113,7 +146,8 @@ def node_table(
     name = folder.new_name("forest")
     try:
         model.save(folder.path(name))
-        return materialize(_from_saved(spark.read.parquet(folder.path(f"{name}/data")), metric, features))
+        saved = spark.read.parquet(folder.path(f"{name}/data"))
+        return materialize(_from_saved(saved.withColumn("treeID", F.col("treeID") + first_tree), metric, features))
     finally:
         folder.discard(name)
 

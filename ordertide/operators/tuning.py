@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import constant_rmse, rmse
 from ordertide.operators.features import LAGGED_FEATURES, LOOKBACKS
 from ordertide.operators.saved_forests import BroadcastForests, load_forests
-from ordertide.operators.shared_forests import cut_at_depth, fit_forest, node_table, on_demand_grid, training_set
+from ordertide.operators.shared_forests import cut_at_depth, fit_in_groups, on_demand_grid
 from ordertide.session import concurrently
 from ordertide.settings import SHARED_FOREST, STORE, ForestSettings
 
@@ -47,11 +47,11 @@ def tune(
         for depth in sorted(depths)
         for leaf_size in sorted(leaf_sizes, reverse=True)
     ]
-    with training_set(on_demand_grid(rows.where("is_train")), STORE, LAGGED_FEATURES) as train:
-        if train is None:
-            return Tuning(_report(rows, dict.fromkeys(candidates), candidates[0]), candidates[0], None)
-        deepest = (replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size) for leaf_size in leaf_sizes)
-        grown = dict(zip(leaf_sizes, concurrently(spark, *(partial(_fit, train, each) for each in deepest))))
+    fit = partial(fit_in_groups, on_demand_grid(rows.where("is_train")), STORE, LAGGED_FEATURES, "total")
+    deepest = (replace(settings, max_depth=max(depths), min_leaf_rows=leaf_size) for leaf_size in leaf_sizes)
+    grown = dict(zip(leaf_sizes, concurrently(spark, *(partial(fit, each) for each in deepest))))
+    if any(nodes is None for nodes in grown.values()):
+        return Tuning(_report(rows, dict.fromkeys(candidates), candidates[0]), candidates[0], None)
 
     validations = (partial(_validate, nodes, rows, depths) for nodes in grown.values())
     by_leaf = dict(zip(grown, concurrently(spark, *validations)))
@@ -60,10 +60,6 @@ def tune(
     return Tuning(_report(rows, errors, best), best, cut_at_depth(grown[best.min_leaf_rows], best.max_depth))
 
 
-def _fit(train: DataFrame, settings: ForestSettings) -> DataFrame:
-    return node_table(train.sparkSession, fit_forest(train, settings), "total", LAGGED_FEATURES)
-
-
 def _validate(nodes: DataFrame, rows: DataFrame, depths: Sequence[int]) -> dict[int, float | None]:
     """The validation error of a deep forest when it is cut at each of the depths."""
     model, rows = load_forests(nodes, LAGGED_FEATURES, ["total"]), rows.where("NOT is_train")

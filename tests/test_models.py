@@ -209,6 +209,23 @@ def test_the_top_of_a_deep_shared_forest_is_the_shallow_forest_whatever_the_layo
     assert np.allclose(both.prediction, both.shallow)
 
 
+def test_a_forest_grown_in_groups_has_each_tree_once_whatever_the_layout(spark):
+    rows = spark.range(25_000).selectExpr("id % 7 AS store_id", "id AS period", "id % 50 AS lag_1")
+    rows = rows.selectExpr("*", "lag_1 + pmod(hash(period), 9) AS label", "'total' AS metric")
+    settings = ForestSettings(trees=7, max_depth=4)
+    nodes, again, none = (
+        shared_forests.fit_in_groups(layout, STORE, ["lag_1"], "total", settings)
+        for layout in (rows, rows.repartition(5), rows.limit(0))
+    )
+    assert rows_of(nodes) == rows_of(again) and none is None
+    table = fetch(nodes)
+    roots = table[table.node_depth == 0]
+    assert table.node_id.is_unique and sorted(roots.tree_no) == list(range(7))
+    assert roots.node_value.is_unique, "every tree has a bootstrap sample of its own"
+    scored = fetch(load_forests(nodes, ["lag_1"], ["total"]).score(rows))
+    assert root_mean_square(scored.prediction - (scored.lag_1 + 4)) < 1
+
+
 def test_a_saved_forest_is_trained_again_when_its_rows_change(spark, three_stores, folder):
     matrix = three_stores.selectExpr("*", "weekday(period) AS weekday", "'total' AS metric", "false AS is_holdout")
     table = Table(spark, folder)
