@@ -37,7 +37,7 @@ STORE_IN_PATH = r"^[^/]*?(\d+)/"
 LOAD_DAY = "loaded_on"
 
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?/"
-_CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": "true"}
+_CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def require_columns(available: Iterable[str], needed: Iterable[str], source: str) -> None:
@@ -57,11 +57,13 @@ def scan_files(spark: SparkSession, path: str, file_format: str = "parquet") ->
     """Files with the columns that they themselves name. The format "table" is what merges and streams write.
 
     CSV needs a header and is read as text. Its quoted fields may span lines, so it divides into tasks by file.
+    The format "single_line_csv" is for files in which no field does, and divides even one file among many tasks.
     """
     if file_format == "table":
         return Table(spark, path).read()
-    options = _CSV_OPTIONS if file_format == "csv" else {}
-    return spark.read.format(file_format).options(**options).load(path)
+    if file_format in ("csv", "single_line_csv"):
+        return spark.read.csv(path, multiLine=file_format == "csv", **_CSV_OPTIONS)
+    return spark.read.load(path, file_format)
 
 
 def conform(rows: DataFrame, schema: str, source: str, *columns: str) -> DataFrame:
