@@ -12,6 +12,7 @@ import math
 import tomllib
 from collections.abc import Iterator, Sequence
 from importlib.resources import files
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -51,21 +52,30 @@ class _Passage(NamedTuple):
 
 
 def standard_templates() -> list[Template]:
-    """The wordings, headers and one-line notices of common software and content licences."""
+    """The wordings, titles, headers, one-line notices and SPDX tags of common software and content licences."""
     catalogue = tomllib.loads(files(__package__).joinpath("licenses.toml").read_text(encoding="utf-8"))
     templates = []
     for license_id, entry in catalogue["licenses"].items():
         notices = [f"{lead_in} {name}" for lead_in in catalogue["lead_ins"] for name in entry.get("names", [])]
-        templates += [Template(license_id, text) for text in [*entry.get("texts", []), *notices]]
+        tag = f"SPDX-License-Identifier: {license_id}" if entry.get("spdx", True) else None
+        texts = [*entry.get("texts", []), entry.get("title"), *notices, tag]
+        templates += [Template(license_id, text) for text in texts if text]
     return templates
 
 
+def read_templates(folder: str) -> list[Template]:
+    """A template for each ``<licence>.txt`` in a local folder, which is how SPDX publishes its full wordings."""
+    paths = sorted(path for path in Path(folder).iterdir() if path.suffix == ".txt")
+    return [Template(path.stem, path.read_text(encoding="utf-8")) for path in paths]
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template], threshold: float = 0.85) -> DataFrame:
     """Add ``matches``, the passages whose Dice coefficient with a template reaches ``threshold``, in text order.
 
     Each has a ``license``, its ``dice``, and a ``start`` and ``end`` in characters. Where passages overlap, the one
     with more shared bigrams wins, then the closer one, then the earlier template. The added ``license`` and ``dice``
     are those of the document's best match in that same order, and null if it has none, as for null and empty texts.
+    A long name with its version is most of a notice, so even a mention of it can match, with a ``dice`` below 1.
 
     Every row, repeated or without an id, is judged on its whole text alone. Columns of the added names are replaced,
     others pass through, and an empty table stays empty.

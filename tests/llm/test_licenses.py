@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from ordertide.llm.licenses import Template, scan_licenses, standard_templates
+from ordertide.llm.licenses import Template, read_templates, scan_licenses, standard_templates
 from tests.llm.support import column_of, documents, odd_documents, odd_rows, prose
 
 
@@ -27,11 +27,39 @@ def test_wrapping_case_spelling_and_small_edits_do_not_hide_a_licence(spark):
     assert text[row.matches[1].start : row.matches[1].end] == "RELEASED under the MIT licence"
 
 
+def test_tags_and_the_titles_of_long_wordings_name_their_licence(spark):
+    openings = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "Every file needs an SPDX-License-Identifier line.": None,
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007": "LGPL-3.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+        "They compared the GNU General Public License with the Apache License, Version 2.0.": None,
+    }
+    docs = documents(spark, [f"{opening}\n{prose(1)}" for opening in openings])
+    assert column_of(scan_licenses(docs, standard_templates()), "license") == list(openings.values())
+
+
+def test_full_wordings_from_a_folder_outrank_the_notices_that_they_quote(spark, tmp_path):
+    wording = f"{prose(5, 300)} Released under the MIT License. {prose(6, 300)}"
+    (tmp_path / "Made-Up-1.0.txt").write_text(wording)
+    (tmp_path / "notes.md").write_text(prose(7))
+    templates = standard_templates() + read_templates(str(tmp_path))
+    matches = column_of(scan_licenses(documents(spark, [wording[200:], prose(7)]), templates), "matches")
+    assert [[match["license"] for match in own] for own in matches] == [["Made-Up-1.0"], []]
+
+
 def test_mere_mentions_are_not_licences(spark):
     texts = ["We discussed the MIT license.", "He is licensed under the law.", "All rights matter.", "rights reserved"]
     assert column_of(scan_licenses(documents(spark, texts), standard_templates()), "license") == [None] * 4
 
 
+def test_a_long_name_with_its_version_is_reported_even_without_a_lead_in(spark):
+    docs = documents(spark, ["They read the GNU General Public License, version 3, aloud."])
+    [row] = scan_licenses(docs, standard_templates()).collect()
+    assert (row.license, row.dice) == ("GPL-3.0", pytest.approx(12 / 14))
+
+
 def test_size_bounds_lose_no_match_that_comparing_every_passage_finds(spark):
     def dice(words, template):
         ours, theirs = Counter(pairwise(words)), Counter(pairwise(template.text.split()))
