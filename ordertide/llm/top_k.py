@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.llm.arrays import counting, opens_run, run_lengths
 from ordertide.session import materialize, new_folder
 
 # A block of queries travels to every task, and has at most this many components.
@@ -120,19 +122,42 @@ def _histograms(
 
 
 def _best(candidates: DataFrame, block: _QueryBlock, thresholds: np.ndarray, k: int) -> DataFrame:
-    def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, scores in block.scores(batches):
-            # Any number of candidates may tie at the threshold, but only those with the k smallest ids can win.
-            tied = scores == thresholds[:, None]
-            queries, columns = np.nonzero((scores > thresholds[:, None]) | (tied & (tied.cumsum(axis=1) <= k)))
-            found = {"query_id": block.ids[queries], "vec_id": ids[columns], "score": scores[queries, columns]}
-            yield pa.record_batch(found)
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    reaching = partial(_finalists, block=block, thresholds=thresholds, k=k)
     finalists = candidates.mapInArrow(reaching, "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _finalists(
+    batches: Iterator[pa.RecordBatch], block: _QueryBlock, thresholds: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's candidates that can still win: the few above a query's threshold, and the k smallest ids tied at it."""
+
+    def found(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"query_id": block.ids[queries], "vec_id": ids, "score": scores})
+
+    tied_queries = tied_ids = np.empty(0, np.int64)
+    last_ids = np.full(len(thresholds), np.iinfo(np.int64).max)
+    for ids, scores in block.scores(batches):
+        queries, columns = _cells(scores > thresholds[:, None])
+        if len(queries):
+            yield found(queries, ids[columns], scores[queries, columns])
+        queries, columns = _cells((scores == thresholds[:, None]) & (ids <= last_ids[:, None]))
+        if len(queries):
+            tied_queries, tied_ids = np.append(tied_queries, queries), np.append(tied_ids, ids[columns])
+            order = np.lexsort((tied_ids, tied_queries))
+            places = counting(run_lengths(opens_run(tied_queries[order])))
+            last, kept = order[places == k - 1], order[places < k]
+            last_ids[tied_queries[last]] = tied_ids[last]
+            tied_queries, tied_ids = tied_queries[kept], tied_ids[kept]
+    yield found(tied_queries, tied_ids, thresholds[tied_queries])
+
+
+def _cells(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the marked cells. Where they are few, NumPy finds them far faster in a flat array."""
+    return np.divmod(np.flatnonzero(marked), marked.shape[1])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     return vectors.where(complete).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
