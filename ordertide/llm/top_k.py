@@ -94,7 +94,9 @@ def _kth_scores(candidates: DataFrame, block: _QueryBlock, k: int, bound: int, b
     from_top = Window.partitionBy("query").orderBy(F.desc("bin"))
     while width > 1:
         width = -(-width // bins)
-        counts = _histograms(candidates, block, lows.copy(), width, bins, k)
+        histograms = partial(_histograms, block=block, lows=lows.copy(), width=width, bins=bins, k=k)
+        by_task = candidates.mapInArrow(histograms, "query long, bin long, count long")
+        counts = by_task.groupBy("query", "bin").agg(F.sum("count").alias("count"))
         reaching = counts.withColumn("reaching", F.sum("count").over(from_top)).where(F.col("reaching") >= k)
         located = reaching.groupBy("query").agg(F.max("bin").alias("bin")).toArrow()
         lows[located["query"].to_numpy()] += located["bin"].to_numpy() * width
@@ -102,23 +104,28 @@ def _kth_scores(candidates: DataFrame, block: _QueryBlock, k: int, bound: int, b
 
 
 def _histograms(
-    candidates: DataFrame, block: _QueryBlock, lows: np.ndarray, width: int, bins: int, k: int
-) -> DataFrame:
-    """The ``count`` of each ``query``'s scores per ``bin`` from its low end upwards. One more bin takes all above."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(lows), bins + 1), np.int64)
-        for _, scores in block.scores(batches):
-            queries, columns = np.nonzero(scores >= lows[:, None])
-            cells = queries * (bins + 1) + np.minimum((scores[queries, columns] - lows[queries]) // width, bins)
-            counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
-        # A bin under this task's own k best cannot hold the k-th score of all.
-        higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        queries, numbers = np.nonzero((counts > 0) & (higher < k))
-        yield pa.record_batch({"query": queries, "bin": numbers, "count": counts[queries, numbers]})
-
-    by_task = candidates.mapInArrow(count, "query long, bin long, count long")
-    return by_task.groupBy("query", "bin").agg(F.sum("count").alias("count"))
+    batches: Iterator[pa.RecordBatch], block: _QueryBlock, lows: np.ndarray, width: int, bins: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's ``count`` of each ``query``'s scores per ``bin`` from its low end upwards. One more bin takes all above.
+
+    Once k of the task's scores reach a bin, the k-th score of all does too. From then on only the bins above it can
+    change where that score is located, and only they are counted.
+    """
+    counts, floors = np.zeros((len(lows), bins + 1), np.int64), lows
+    for step, (_, scores) in enumerate(block.scores(batches), 1):
+        queries, columns = _cells(scores >= floors[:, None])
+        numbers = np.minimum((scores[queries, columns] - lows[queries]) // width, bins)
+        np.add.at(counts.reshape(-1), queries * (bins + 1) + numbers, 1)
+        # The floors rise ever more slowly, so they are renewed each time that the number of steps has doubled.
+        if step.bit_count() == 1:
+            floors = lows + _bins_reached(counts, k) * width
+    queries, numbers = _cells((counts > 0) & (np.arange(bins + 1) >= _bins_reached(counts, k)[:, None] - 1))
+    yield pa.record_batch({"query": queries, "bin": numbers, "count": counts[queries, numbers]})
+
+
+def _bins_reached(counts: np.ndarray, k: int) -> np.ndarray:
+    """Per query, the number of bins that have at least k scores in or above them."""
+    return (counts[:, ::-1].cumsum(axis=1) >= k).sum(axis=1)
 
 
 def _best(candidates: DataFrame, block: _QueryBlock, thresholds: np.ndarray, k: int) -> DataFrame:
