@@ -21,6 +21,8 @@ from ordertide.session import materialize, spread
 MAX_SOURCES = 100_000
 # A source's running word count is taken in this many slices, so that no task holds a large source.
 _SLICES = 1024
+# Identical rows are placed as one, and then counted off in runs of this many, each of which can go to another task.
+_COPIES_PER_RUN = 100_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Mix:
     """A planned mix. Neither table holds text.
 
     ``placed`` has one row per input row, with its ``offset`` in its source's stream. ``draws`` has one row per use
-    of a document, with the ``shard`` and the ``position`` there.
+    of a document, with the ``shard`` and the ``position`` there. In both, ``copy`` tells identical rows apart.
     """
 
     docs: DataFrame
@@ -55,9 +57,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
-        place = ["source_no", "offset", "size"]
-        uses = self.draws.groupBy(place).agg(F.sum("size").alias("taken"))
-        return self.placed.join(uses, place, "left").select(
+        uses = self.draws.groupBy("row_key", "copy").agg(F.sum("size").alias("taken"))
+        return self.placed.join(uses, ["row_key", "copy"], "left").select(
             "row_key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
@@ -72,12 +73,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     an empty table gives an empty mix.
     """
     seed = F.lit(settings.seed)
-    sizes = materialize(docs.select(row_key(docs).alias("row_key"), "source", word_count().alias("size")))
-    sizes = sizes.withColumn("order", F.xxhash64(seed, "row_key")).withColumn(
-        "slice", F.struct("source", F.pmod("order", F.lit(_SLICES)).alias("number"))
+    measured = docs.select(row_key(docs).alias("row_key"), "source", word_count().alias("size"))
+    sizes = (
+        materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("copies")))
+        .withColumns({"words": F.col("size") * F.col("copies"), "order": F.xxhash64(seed, "row_key")})
+        .withColumn("slice", F.struct("source", F.pmod("order", F.lit(_SLICES)).alias("number")))
     )
-    slices = sizes.groupBy("slice").agg(F.sum("size").alias("words"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    slices = sizes.groupBy("slice").agg(F.sum("words").alias("slice_words"))
+    totals = sizes.groupBy("source").agg(F.sum("words").alias("source_size"))
     sources = materialize(
         source_targets(totals, weights, settings.share, settings.max_repeats).withColumns(
             {
@@ -88,15 +91,16 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     )
     earlier_slices = Window.partitionBy("source_no").orderBy("slice.number")
     starts = slices.join(sources, F.col("slice.source").eqNullSafe(F.col("source"))).withColumn(
-        "start", _sum_before("words", earlier_slices)
+        "start", _sum_before("slice_words", earlier_slices)
     )
     earlier_documents = Window.partitionBy("slice").orderBy("order", "row_key")
-    placed = materialize(
+    distinct = materialize(
         sizes.drop("source")
         .join(starts, "slice")
-        .withColumn("offset", F.col("start") + _sum_before("size", earlier_documents))
-        .select("row_key", "source", "source_no", "source_size", "target", "size", "offset")
+        .withColumn("offset", F.col("start") + _sum_before("words", earlier_documents))
+        .select("row_key", "source", "source_no", "source_size", "target", "size", "offset", "copies")
     )
+    placed = _each_copy(distinct)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_no", "middle"), "source_no", "middle")
     draws = _uses(placed, settings.block_words).join(_deal_blocks(sources, settings), ["source_no", "block"])
     return Mix(docs, placed, draws.withColumn("position", F.row_number().over(in_shard)))
@@ -124,13 +128,23 @@ def source_targets(totals: DataFrame, weights: DataFrame, share: float, max_repe
     return sources.withColumn("level", level).select("source", "source_size", target.alias("target"))
 
 
+def _each_copy(distinct: DataFrame) -> DataFrame:
+    """A row for each ``copy`` of a row, laid end to end from its ``offset``. Only repeated rows are shuffled."""
+    last, run = F.col("copies") - 1, F.col("run")
+    runs = distinct.where(last > 0).withColumn("run", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_RUN))))
+    numbers = F.sequence(run, F.least(run + _COPIES_PER_RUN - 1, last))
+    later = spread(runs, "row_key", "run").withColumn("copy", F.explode(numbers)).drop("run")
+    copies = distinct.withColumn("copy", F.lit(0).cast("long")).unionByName(later)
+    return copies.withColumn("offset", F.col("offset") + F.col("copy") * F.col("size")).drop("copies")
+
+
 def _uses(placed: DataFrame, block_words: int) -> DataFrame:
     """A row for each time that a document's middle word comes up before its source's stream reaches the target."""
     first = F.col("offset") + F.shiftright("size", 1)
     middles = F.sequence(first, F.ceil("target") - 1, F.col("source_size"))
     return (
         placed.where((F.col("size") > 0) & (first < F.col("target")))
-        .select("row_key", "source_no", "offset", "size", F.explode(middles).alias("middle"))
+        .select("row_key", "copy", "source_no", "size", F.explode(middles).alias("middle"))
         .withColumn("block", F.call_function("div", F.col("middle"), F.lit(block_words)))
     )
 
