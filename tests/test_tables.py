@@ -181,3 +181,27 @@ def test_upserting_resumes_with_the_runs_it_has_not_seen(spark, folder):
     assert rows_of(current) == [(5, JANUARY, JANUARY), (9, MARCH, JANUARY)]
     publishing.merge_new_runs(table, archive)
     assert table.read().inputFiles() == current.inputFiles()
+
+
+def daily_runs(spark, *numbers):
+    """An archive with one row per run, whose number is also its insert, its store and its day in March."""
+    rows = [(number, number, date(2025, 4, 1), 1, 1, 0, MARCH.replace(day=number)) for number in numbers]
+    return table_of(spark, rows, SCHEMAS["forecast_archive"]).withColumnRenamed("forecast_date", "period")
+
+
+def test_upserting_resumes_after_a_stop_from_progress_that_does_not_grow(spark, folder, monkeypatch):
+    merge_run, table = publishing.merge_run, Table(spark, folder, BY_MONTH)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(publishing, "merge_run", lambda *args, **progress: merge_run(*args, **progress) or 1 / 0)
+        publishing.merge_new_runs(table, daily_runs(spark, 1, 2, 3))
+    assert [time.day for time in publishing.merge_new_runs(table, daily_runs(spark, 1, 2, 3))] == [2, 3]
+    size = len(str(table.progress()))
+    assert [time.day for time in publishing.merge_new_runs(table, daily_runs(spark, 1, 2, 3, 4, 5))] == [4, 5]
+    assert table.read().count() == 5 and len(str(table.progress())) < size + 10
+
+
+def test_an_insert_that_shows_up_after_later_ones_is_merged(spark, folder):
+    table = Table(spark, folder, BY_MONTH)
+    for numbers in ((), (2,), (1, 2)):
+        publishing.merge_new_runs(table, daily_runs(spark, *numbers))
+        assert rows_of(table.read().select("store_id")) == [(number,) for number in numbers]
