@@ -58,7 +58,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
         uses = self.draws.groupBy("row_key", "copy").agg(F.sum("size").alias("taken"))
-        return self.placed.join(uses, ["row_key", "copy"], "left").select(
+        return self.placed.join(uses.hint("merge"), ["row_key", "copy"], "left").select(
             "row_key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
@@ -102,7 +102,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     )
     placed = _each_copy(distinct)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_no", "middle"), "source_no", "middle")
-    draws = _uses(placed, settings.block_words).join(_deal_blocks(sources, settings), ["source_no", "block"])
+    # Blocks, like uses, grow with the corpus although few rows may generate them, so they are never broadcast.
+    blocks = _deal_blocks(sources, settings).hint("merge")
+    draws = _uses(placed, settings.block_words).join(blocks, ["source_no", "block"])
     return Mix(docs, placed, draws.withColumn("position", F.row_number().over(in_shard)))
 
 
