@@ -9,17 +9,19 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_start
 from ordertide.functions.numbers import or_zero, rmse
+from ordertide.operators.binned_forests import BinnedForest, BinnedRows, boost
 from ordertide.operators.features import LAGGED_FEATURES, LOOKBACKS, Holidays
+from ordertide.operators.joins import lookup_join
 from ordertide.operators.recursion import forecast_recursively
 from ordertide.operators.saved_forests import load_forests
 from ordertide.operators.shared_forests import fit_forest, node_table, predict, training_set
-from ordertide.session import concurrently, spread
+from ordertide.session import concurrently, materialize, spread
 from ordertide.settings import STORE, ForestSettings
 
 # Scaled daily counts are mostly noise around a few calendar effects, which shallow trees already capture.
@@ -33,9 +35,9 @@ def scale_by_store(rows: DataFrame, before: date = date.max) -> DataFrame:
     That lets stores of any size share a model. The scale is the mean total before the given date, and at
     least 1. A store that opened later is measured against its own preceding days.
     """
-    usual = F.avg(F.when(F.col("period") < before, F.col("total"))).over(Window.partitionBy(*STORE))
-    scale = F.col("scale")
-    return rows.withColumn("scale", F.greatest(F.coalesce(usual, "prior_mean_28"), F.lit(1.0))).withColumns(
+    usual = F.avg(F.when(F.col("period") < before, F.col("total"))).alias("scale")
+    rows, scale = lookup_join(rows, materialize(rows.groupBy(*STORE).agg(usual)), STORE, "left"), F.col("scale")
+    return rows.withColumn("scale", F.greatest(F.coalesce(scale, "prior_mean_28"), F.lit(1.0))).withColumns(
         {
             **{name: or_zero(name) / scale for name in LOOKBACKS},
             # Multiples of 1/1024 add up exactly, so the order in which tasks finish cannot sway a split.
@@ -51,7 +53,7 @@ def _in_orders(prediction: str) -> Column:
 def forecast_stores(rows: DataFrame, holidays: Holidays, settings: ForestSettings = SCALED_FOREST) -> DataFrame:
     """Each store's next six months from one shared forest. Lookbacks past the last day use earlier forecasts."""
     scaled = scale_by_store(spread(rows, *STORE))
-    with training_set(scaled, STORE, LAGGED_FEATURES) as train:
+    with training_set(scaled, STORE, LAGGED_FEATURES, bins=SCALED_BINS) as train:
         if train is None:
             return rows.select(*STORE, "period", F.lit(0).alias("lead_days"), F.lit(0.0).alias("total_forecast"))
         nodes = node_table(rows.sparkSession, fit_forest(train, settings, SCALED_BINS), "total", LAGGED_FEATURES)
@@ -69,7 +71,7 @@ def backtest_months(rows: DataFrame, origins: Sequence[date], settings: ForestSe
 
     def from_origin(origin: date) -> DataFrame:
         scaled = scale_by_store(rows, origin)
-        with training_set(scaled.where(F.col("period") < origin), STORE, LAGGED_FEATURES) as train:
+        with training_set(scaled.where(F.col("period") < origin), STORE, LAGGED_FEATURES, bins=SCALED_BINS) as train:
             model = None if train is None else fit_forest(train, settings, SCALED_BINS)
         month = scaled.where((F.col("period") >= origin) & (month_start("period") == origin.replace(day=1)))
         return predict(model, month, LAGGED_FEATURES, "prediction").withColumn("origin", F.lit(origin))
@@ -97,10 +99,10 @@ def challenge_with_boosting(rows: DataFrame, cutoff: date, settings: ForestSetti
         maxIter=15, maxDepth=4, stepSize=0.3, minInstancesPerNode=20, maxBins=SCALED_BINS, seed=settings.seed
     )
     forest = boosted = None
-    with training_set(scaled.where(F.col("period") < cutoff), STORE, LAGGED_FEATURES) as train:
+    with training_set(scaled.where(F.col("period") < cutoff), STORE, LAGGED_FEATURES, bins=SCALED_BINS) as train:
         if train is not None:
             forest, boosted = concurrently(
-                rows.sparkSession, partial(fit_forest, train, settings, SCALED_BINS), partial(booster.fit, train)
+                rows.sparkSession, partial(fit_forest, train, settings, SCALED_BINS), partial(_boost, booster, train)
             )
     later = predict(forest, scaled.where(F.col("period") >= cutoff), LAGGED_FEATURES, "forest_prediction")
     return predict(boosted, later, LAGGED_FEATURES, "boosted_prediction").select(
@@ -112,6 +114,13 @@ def challenge_with_boosting(rows: DataFrame, cutoff: date, settings: ForestSetti
     )
 
 
+def _boost(booster: GBTRegressor, train: DataFrame | BinnedRows) -> GBTRegressionModel | BinnedForest:
+    if not isinstance(train, BinnedRows):
+        return booster.fit(train)
+    trees, depth = booster.getMaxIter(), booster.getMaxDepth()
+    return boost(train, trees, depth, booster.getMinInstancesPerNode(), booster.getStepSize())
+
+
 def challenge_results(predictions: DataFrame) -> DataFrame:
     """Each store's error under both models. The forest keeps its place unless boosting is strictly better."""
     errors = predictions.groupBy(*STORE).agg(

@@ -1,4 +1,4 @@
-"""One forest for many series, trained by MLlib on rows that stay distributed."""
+"""One forest for many series, trained on distributed rows: by MLlib, or from their bins if they are many."""
 
 from __future__ import annotations
 
@@ -20,14 +20,18 @@ from pyspark.sql.types import StructType
 
 from ordertide.folders import Folder
 from ordertide.functions.numbers import or_zero
-from ordertide.operators.batches import SCORES
-from ordertide.operators.features import LOOKBACKS, MEANS
+from ordertide.operators.batches import SCORES, as_lists, as_matrix
+from ordertide.operators.binned_forests import BinnedForest, BinnedRows, binned_rows, grow_forest
+from ordertide.operators.features import LOOKBACKS, MEANS, feature_array
 from ordertide.operators.saved_forests import load_forests
+from ordertide.operators.trees import tree_values
 from ordertide.session import cached, concurrently, heap_per_task_mb, materialize, shared_folder
 from ordertide.settings import METRICS, ForestSettings
 
 # Depth bounds the model, and with it what MLlib collects and broadcasts, whatever the number of rows.
 DEFAULT_DEPTH = 7
+# MLlib stores about a kilobyte per row for 100 trees. More rows than this are binned and counted instead.
+MAX_MLLIB_ROWS = 500_000
 ROWS_PER_TRAINING_TASK = 250_000
 # Fewer rows than this do not repay the cost of another task.
 _LEAST_ROWS_PER_TASK = 10_000
@@ -61,16 +65,22 @@ def with_series_level(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], tasks: int | None = None
-) -> Iterator[DataFrame | None]:
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], tasks: int | None = None, bins: int = GRID_BINS
+) -> Iterator[DataFrame | BinnedRows | None]:
     """``label`` and ``features`` of the rows, cached for fitting; None if there are no rows.
 
     MLlib's random draws follow the layout of its input. Here that depends on nothing but the rows, so a
     rerun gives the same model on any cluster. Hashing on the date too spreads even a single series, and
     sorting by the features makes neighbouring rows update the same nodes, which the processor's cache rewards.
+
+    Unless ``tasks`` are given, rows that are too many for MLlib come as ``BinnedRows`` with so many ``bins``.
     """
     if tasks is None:
         count = rows.count()
+        if count > MAX_MLLIB_ROWS:
+            with binned_rows(rows, features, bins) as train:
+                yield train
+            return
         # Cores usually come in eights, so tasks do too, unless that would leave each with very few rows.
         tasks = min(8 * math.ceil(count / (8 * ROWS_PER_TRAINING_TASK)), math.ceil(count / _LEAST_ROWS_PER_TASK))
     if tasks == 0:
@@ -81,12 +91,17 @@ def training_set(
         yield train
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings, bins: int = GRID_BINS) -> RandomForestRegressionModel:
+def fit_forest(
+    train: DataFrame | BinnedRows, settings: ForestSettings, bins: int = GRID_BINS
+) -> RandomForestRegressionModel | BinnedForest:
     """Fit a forest on a ``training_set``."""
+    depth = DEFAULT_DEPTH if settings.max_depth is None else settings.max_depth
+    if isinstance(train, BinnedRows):
+        return grow_forest(train, settings, depth)
     return RandomForestRegressor(
         numTrees=settings.trees,
         seed=settings.seed,
-        maxDepth=DEFAULT_DEPTH if settings.max_depth is None else settings.max_depth,
+        maxDepth=depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
         maxBins=bins,
@@ -123,10 +138,20 @@ def fit_in_groups(
     return reduce(DataFrame.unionByName, grown)
 
 
-def predict(model: PredictionModel | None, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+def predict(
+    model: PredictionModel | BinnedForest | None, rows: DataFrame, features: Sequence[str], name: str
+) -> DataFrame:
     """Add the model's prediction under ``name``; null if there was nothing to fit a model on."""
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("double"))
+    if isinstance(model, BinnedForest):
+        trees, width = rows.sparkSession.sparkContext.broadcast(model.trees), len(features)
+
+        @F.arrow_udf("DOUBLE")
+        def walk(cells: pa.Array) -> pa.Array:
+            return pa.array(tree_values(trees.value, as_matrix(cells, width)).mean(axis=1))
+
+        return rows.withColumn(name, walk(feature_array(features)))
     return model.transform(_assemble(rows, features), {model.predictionCol: name}).drop("features")
 
 
@@ -135,25 +160,51 @@ def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def node_table(
-    spark: SparkSession, model: RandomForestRegressionModel, metric: str, features: Sequence[str], first_tree: int = 0
+    spark: SparkSession,
+    model: RandomForestRegressionModel | BinnedForest,
+    metric: str,
+    features: Sequence[str],
+    first_tree: int = 0,
 ) -> DataFrame:
     """A fitted forest as a table of nodes, with the ``error_removed`` by each split. Trees count from ``first_tree``.
 
     MLlib shows its nodes to Python only in saved form, so the model passes through the shared folder.
     Node ids are unique across metrics.
     """
+    if isinstance(model, BinnedForest):
+        return materialize(_linked(_from_arrays(spark, model, features, first_tree), metric))
     folder = Folder(spark, shared_folder(spark))
     name = folder.new_name("forest")
     try:
         model.save(folder.path(name))
-        saved = spark.read.parquet(folder.path(f"{name}/data"))
-        return materialize(_from_saved(saved.withColumn("treeID", F.col("treeID") + first_tree), metric, features))
+        saved = spark.read.parquet(folder.path(f"{name}/data")).withColumn("treeID", F.col("treeID") + first_tree)
+        return materialize(_linked(_from_saved(saved, features), metric))
     finally:
         folder.discard(name)
 
 
-def _from_saved(saved: DataFrame, metric: str, features: Sequence[str]) -> DataFrame:
-    saved = saved.select(
+def _from_arrays(spark: SparkSession, model: BinnedForest, features: Sequence[str], first_tree: int) -> DataFrame:
+    trees, is_split = model.trees, model.error_removed > 0
+    sizes = np.diff(trees.roots, append=len(trees.value))
+    root = np.repeat(trees.roots, sizes)
+    left, right = np.where(is_split, trees.children.T - root, -1).astype(np.int32)
+    fields = {
+        "left": left,
+        "right": right,
+        "feature": np.where(is_split, trees.feature, -1).astype(np.int32),
+        "threshold": trees.threshold,
+        "node_value": trees.value,
+        "error_removed": model.error_removed,
+    }
+    numbers = np.arange(first_tree, first_tree + len(sizes), dtype=np.int32)
+    by_tree = pa.table({"tree_no": numbers, **{name: as_lists(field, sizes) for name, field in fields.items()}})
+    nodes = spark.createDataFrame(by_tree).select("tree_no", F.posexplode(F.arrays_zip(*fields)).alias("id", "node"))
+    feature, threshold = F.get(F.lit(list(features)), "feature"), F.when(F.col("left") >= 0, F.col("threshold"))
+    return nodes.select("tree_no", "id", "node.*").withColumns({"feature": feature, "threshold": threshold})
+
+
+def _from_saved(saved: DataFrame, features: Sequence[str]) -> DataFrame:
+    return saved.select(
         F.col("treeID").alias("tree_no"),
         F.col("nodeData.id").alias("id"),
         F.col("nodeData.leftChild").alias("left"),
@@ -163,6 +214,9 @@ def _from_saved(saved: DataFrame, metric: str, features: Sequence[str]) -> DataF
         F.col("nodeData.prediction").alias("node_value"),
         (F.col("nodeData.gain") * F.get("nodeData.impurityStats", 0)).alias("error_removed"),
     )
+
+
+def _linked(saved: DataFrame, metric: str) -> DataFrame:
     nodes = saved.groupBy("tree_no").applyInArrow(_with_depth, StructType([*saved.schema]).add("node_depth", "integer"))
     first_id = F.shiftleft(F.col("tree_no").cast("long") * len(METRICS) + METRICS.index(metric), 32)
     is_split = F.col("left") >= 0

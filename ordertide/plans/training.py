@@ -18,7 +18,7 @@ from ordertide.operators.series import order_series, weekly_series
 from ordertide.operators.tuning import tune
 from ordertide.plans.datasets import lagged_features
 from ordertide.plans.snapshot import RECENT_FROM, RECENT_MONTHS
-from ordertide.session import concurrently, materialize, new_folder
+from ordertide.session import concurrently, materialize, new_folder, stage
 from ordertide.settings import DEFAULT_FOREST, METRICS, SHARED_FOREST, STORE, STORE_DAY, ForestSettings
 from ordertide.sources.inputs import read_holidays, read_orders, read_summary
 from ordertide.sources.plain_tables import publish
@@ -103,7 +103,7 @@ def lagged_forest_backtest(
 ) -> DataFrame:
     """Retrain at the start of each recent month, predict it one day ahead, and write the errors per month."""
     output = output or new_folder(spark, "backtest")
-    predictions = lagged_models.backtest_months(materialize(lagged_features(spark, data)), origins)
+    predictions = lagged_models.backtest_months(stage(lagged_features(spark, data)), origins)
     predictions = publish(predictions, f"{output}/predictions")
     publish(lagged_models.backtest_errors(predictions), f"{output}/errors")
     return predictions

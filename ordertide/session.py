@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.folders import literal_path
+
 T = TypeVar("T")
 
 _AT_STARTUP = {
@@ -63,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``materialize``, as Parquet: many narrow rows take far less disk, and readers skip unused columns."""
+    path = path or new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost partitions are recomputed from their lineage."""
