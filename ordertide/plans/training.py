@@ -130,7 +130,7 @@ def tune_forest(
 ) -> DataFrame:
     """Choose tree depth and leaf size on the recent months, and save the best forest with its settings."""
     output = output or new_folder(spark, "tuning")
-    report, settings, nodes = tune(materialize(lagged_features(spark, data)), cutoff, depths, leaf_sizes)
+    report, settings, nodes = tune(stage(lagged_features(spark, data)), cutoff, depths, leaf_sizes)
     if nodes is not None:
         Table(spark, f"{output}/best_forest").replace(nodes, features=LAGGED_FEATURES, settings=asdict(settings))
     return report

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from ordertide.operators import binned_forests, lagged_models, shared_forests
 from ordertide.operators.features import lagged_features
 from ordertide.operators.saved_forests import load_forests
+from ordertide.operators.tuning import tune
 from ordertide.session import stage
 from ordertide.settings import ForestSettings
 from tests.support import fetch, root_mean_square
@@ -99,3 +100,10 @@ def test_a_backtest_on_many_rows_beats_last_weeks_value(many_rows, store_days):
     backtest = fetch(lagged_models.backtest_months(store_days, [date(2025, 4, 1)], SMALL_FOREST))
     forest, baseline = (root_mean_square(backtest[name] - backtest.actual) for name in ("prediction", "baseline"))
     assert len(backtest) == 90 and forest < baseline
+
+
+def test_tuning_on_many_rows_tries_every_candidate(many_rows, store_days):
+    report, best, nodes = tune(store_days, date(2025, 4, 1), (1, 3), (1, 40), SMALL_FOREST)
+    report = fetch(report)
+    assert len(report) == 4 and (report.rmse < report.baseline_rmse).all()
+    assert best.max_depth == fetch(nodes).node_depth.max() == 3
