@@ -25,7 +25,7 @@ from ordertide.operators.binned_forests import BinnedForest, BinnedRows, binned_
 from ordertide.operators.features import LOOKBACKS, MEANS, feature_array
 from ordertide.operators.saved_forests import load_forests
 from ordertide.operators.trees import tree_values
-from ordertide.session import cached, concurrently, heap_per_task_mb, materialize, shared_folder
+from ordertide.session import cached, concurrently, heap_per_task_mb, materialize, shared_folder, stage
 from ordertide.settings import METRICS, ForestSettings
 
 # Depth bounds the model, and with it what MLlib collects and broadcasts, whatever the number of rows.
@@ -277,7 +277,7 @@ def fit_and_score(
 ) -> DataFrame:
     """Like ``series_forests.fit_and_score``, with one forest per metric for all series together."""
     spark = matrix.sparkSession
-    matrix = materialize(matrix)
+    matrix = stage(matrix)
 
     def fit_metric(metric: str) -> DataFrame | None:
         rows = on_demand_grid(matrix.where((F.col("metric") == metric) & ~F.col("is_holdout")))

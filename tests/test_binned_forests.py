@@ -10,9 +10,10 @@ from ordertide.operators import binned_forests, lagged_models, shared_forests
 from ordertide.operators.features import lagged_features
 from ordertide.operators.saved_forests import load_forests
 from ordertide.operators.tuning import tune
+from ordertide.plans import training
 from ordertide.session import stage
 from ordertide.settings import ForestSettings
-from tests.support import fetch, root_mean_square
+from tests.support import defined, fetch, root_mean_square
 
 FEATURES = ["a", "b", "constant"]
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3)
@@ -107,3 +108,12 @@ def test_tuning_on_many_rows_tries_every_candidate(many_rows, store_days):
     report = fetch(report)
     assert len(report) == 4 and (report.rmse < report.baseline_rmse).all()
     assert best.max_depth == fetch(nodes).node_depth.max() == 3
+
+
+def test_intervals_on_many_rows_cover_every_held_out_day(many_rows, spark, data):
+    scored = fetch(training.holdout_intervals(spark, data, SMALL_FOREST))
+    scored = scored.merge(defined(data, "training_matrix"), how="outer", validate="1:1")
+    assert (scored.actual == scored.label).all()
+    assert ((scored.lower_bound <= scored.upper_bound) == scored.is_holdout).all()
+    for _, held in scored[scored.is_holdout].groupby("metric"):
+        assert root_mean_square(held.prediction - held.actual) < held.actual.std(ddof=0)
