@@ -52,13 +52,13 @@ def _in_orders(prediction: str) -> Column:
 
 def forecast_stores(rows: DataFrame, holidays: Holidays, settings: ForestSettings = SCALED_FOREST) -> DataFrame:
     """Each store's next six months from one shared forest. Lookbacks past the last day use earlier forecasts."""
-    scaled = scale_by_store(spread(rows, *STORE))
+    scaled = scale_by_store(rows)
     with training_set(scaled, STORE, LAGGED_FEATURES, bins=SCALED_BINS) as train:
         if train is None:
             return rows.select(*STORE, "period", F.lit(0).alias("lead_days"), F.lit(0.0).alias("total_forecast"))
         nodes = node_table(rows.sparkSession, fit_forest(train, settings, SCALED_BINS), "total", LAGGED_FEATURES)
     model = load_forests(nodes, LAGGED_FEATURES, ["total"])
-    labels = scaled.select(*STORE, "scale", "period", F.lit("total").alias("metric"), "label")
+    labels = spread(scaled.select(*STORE, "scale", "period", F.lit("total").alias("metric"), "label"), *STORE)
     future = forecast_recursively(labels, holidays, model, LOOKBACKS, [*STORE, "scale"], whole=False)
     return future.select(*STORE, "period", "lead_days", _in_orders("prediction").alias("total_forecast"))
 

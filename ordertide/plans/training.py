@@ -95,7 +95,7 @@ def holdout_rmse(spark: SparkSession, data: str, forest: ForestSettings = DEFAUL
 
 def lagged_store_forecast(spark: SparkSession, data: str) -> DataFrame:
     """Each store's next six months from a leak-free shared forest, without the low bias of zeroed averages."""
-    return lagged_models.forecast_stores(materialize(lagged_features(spark, data)), read_holidays(spark, data))
+    return lagged_models.forecast_stores(stage(lagged_features(spark, data)), read_holidays(spark, data))
 
 
 def lagged_forest_backtest(

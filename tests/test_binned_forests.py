@@ -117,3 +117,8 @@ def test_intervals_on_many_rows_cover_every_held_out_day(many_rows, spark, data)
     assert ((scored.lower_bound <= scored.upper_bound) == scored.is_holdout).all()
     for _, held in scored[scored.is_holdout].groupby("metric"):
         assert root_mean_square(held.prediction - held.actual) < held.actual.std(ddof=0)
+
+
+def test_a_forecast_from_many_rows_keeps_each_stores_level(many_rows, store_days):
+    forecast = fetch(lagged_models.forecast_stores(store_days, [], SMALL_FOREST))
+    assert forecast.groupby("store_id").total_forecast.mean().tolist() == pytest.approx([24, 29, 34], rel=0.1)
