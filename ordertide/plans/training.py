@@ -67,7 +67,7 @@ def train_and_save_forests(
     Started again with the same ``output``, it keeps the metrics that were already trained on these days.
     """
     output = output or new_folder(spark, "forests")
-    matrix = materialize(_store_days(spark, data, forest))
+    matrix = stage(_store_days(spark, data, forest))
     tables = {metric: Table(spark, f"{output}/{metric}") for metric in METRICS}
     fits = (partial(train_forest, matrix, metric, DAILY.features, table, forest) for metric, table in tables.items())
     concurrently(spark, *fits)

@@ -122,3 +122,9 @@ def test_intervals_on_many_rows_cover_every_held_out_day(many_rows, spark, data)
 def test_a_forecast_from_many_rows_keeps_each_stores_level(many_rows, store_days):
     forecast = fetch(lagged_models.forecast_stores(store_days, [], SMALL_FOREST))
     assert forecast.groupby("store_id").total_forecast.mean().tolist() == pytest.approx([24, 29, 34], rel=0.1)
+
+
+def test_forests_saved_from_many_rows_count_them_all(many_rows, spark, data, folder):
+    report = fetch(training.train_and_save_forests(spark, data, folder, SMALL_FOREST))
+    assert set(report.train_rows) == {(~defined(data, "holdout_split").is_holdout).sum()}
+    assert set(report.tree_count) == {5} and np.allclose(report.groupby("metric").importance.sum(), 1)
