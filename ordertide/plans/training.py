@@ -18,7 +18,7 @@ from ordertide.operators.series import order_series, weekly_series
 from ordertide.operators.tuning import tune
 from ordertide.plans.datasets import lagged_features
 from ordertide.plans.snapshot import RECENT_FROM, RECENT_MONTHS
-from ordertide.session import concurrently, materialize, new_folder, stage
+from ordertide.session import concurrently, new_folder, stage
 from ordertide.settings import DEFAULT_FOREST, METRICS, SHARED_FOREST, STORE, STORE_DAY, ForestSettings
 from ordertide.sources.inputs import read_holidays, read_orders, read_summary
 from ordertide.sources.plain_tables import publish
@@ -114,7 +114,7 @@ def boosted_challenger(
 ) -> DataFrame:
     """Try gradient-boosted trees against the forest on the recent months, and write each store's winner."""
     output = output or new_folder(spark, "challenger")
-    predictions = lagged_models.challenge_with_boosting(materialize(lagged_features(spark, data)), cutoff)
+    predictions = lagged_models.challenge_with_boosting(stage(lagged_features(spark, data)), cutoff)
     predictions = publish(predictions, f"{output}/predictions")
     publish(lagged_models.challenge_results(predictions), f"{output}/winners")
     return predictions

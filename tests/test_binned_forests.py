@@ -4,7 +4,8 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from ordertide.operators import binned_forests, lagged_models, shared_forests
 from ordertide.operators.features import lagged_features
@@ -128,3 +129,12 @@ def test_forests_saved_from_many_rows_count_them_all(many_rows, spark, data, fol
     report = fetch(training.train_and_save_forests(spark, data, folder, SMALL_FOREST))
     assert set(report.train_rows) == {(~defined(data, "holdout_split").is_holdout).sum()}
     assert set(report.tree_count) == {5} and np.allclose(report.groupby("metric").importance.sum(), 1)
+
+
+def test_boosting_on_bins_predicts_like_mllib(rows):
+    with binned_forests.binned_rows(rows, FEATURES, 32) as train:
+        boosted = binned_forests.boost(train, 3, 3, 20, 0.3)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    expected = GBTRegressor(maxIter=3, maxDepth=3, minInstancesPerNode=20, stepSize=0.3).fit(vectors)
+    both = fetch(shared_forests.predict(boosted, expected.transform(vectors).drop("features"), FEATURES, "binned"))
+    np.testing.assert_allclose(both.binned, both.prediction, atol=1e-5)
