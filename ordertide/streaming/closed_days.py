@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,26 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.dates import day_of
 from ordertide.operators.series import counted_orders
-from ordertide.session import concurrently
+from ordertide.session import concurrently, shuffle_width
 from ordertide.settings import STORE_DAY
 from ordertide.sources.tables import BY_DAY, BY_MONTH
 from ordertide.streaming.job import BATCH_BYTES, StreamJob, append_once, is_behind
 
+ORDERS_PER_TASK = 500_000
+
+
+def count_days(orders: DataFrame, at_most: int) -> DataFrame:
+    """Rows and distinct orders per store and day, for ``at_most`` so many rows.
+
+    A task has to remember every order that it meets. So the rows are first dealt by order over tasks whose number
+    grows with them, which also spreads a single busy day.
+    """
+    tasks = max(shuffle_width(orders.sparkSession), math.ceil(at_most / ORDERS_PER_TASK))
+    copies = orders.repartition(tasks, *STORE_DAY, "order_id").groupBy(*STORE_DAY, "order_id").count()
+    return copies.groupBy(*STORE_DAY).agg(
+        F.sum("count").alias("row_count"), F.count("order_id").alias("distinct_orders")
+    )
+
 
 class ClosedDays(StreamJob):
     """Counts a stream of orders by store and day. A day closes ``open_days`` after it starts.
@@ -36,7 +52,7 @@ class ClosedDays(StreamJob):
         if not is_behind(self.waiting, batch_id):
             return
         emitted_through = date.fromisoformat(self.waiting.progress().get("closed_through", str(date.min)))
-        today = batch.agg(F.max(day_of("loaded_at"))).first()[0]
+        today, row_count = batch.agg(F.max(day_of("loaded_at")), F.count("*")).first()
         closed_through = max(emitted_through, today - timedelta(self.open_days)) if today else emitted_through
         closing_days = [day for day in self.waiting.partitions() if day <= str(closed_through)]
 
@@ -45,10 +61,9 @@ class ClosedDays(StreamJob):
         on_time = orders.where(~is_late).select(*STORE_DAY, "order_id")
         closing = on_time.where(period <= str(closed_through))
         if closing_days:
-            closing = closing.unionByName(self.waiting.read(closing_days))
-        counts = closing.groupBy(*STORE_DAY).agg(
-            F.count("*").alias("row_count"), F.count_distinct("order_id").alias("distinct_orders")
-        )
+            waited = self.waiting.read(closing_days)
+            closing, row_count = closing.unionByName(waited), row_count + waited.count()
+        counts = count_days(closing, row_count)
         concurrently(
             self.spark,
             lambda: append_once(self.closed, counts, batch_id),

@@ -17,7 +17,7 @@ from ordertide.definitions import sql_definition
 from ordertide.settings import ForestSettings
 from ordertide.sources.inputs import SCHEMAS
 from ordertide.sources.tables import BY_DAY, Table
-from ordertide.streaming import retraining
+from ordertide.streaming import closed_days, retraining
 from ordertide.streaming.closed_days import ClosedDays
 from ordertide.streaming.overruns import ForecastOverruns
 from ordertide.streaming.retraining import RetrainingPolicy, TriggeredRetraining, stream_triggered_retraining
@@ -174,6 +174,16 @@ def test_a_day_is_emitted_once_when_it_closes(spark, folder, apply_with_stops):
     assert job.waiting.partitions() == ["2025-03-02"]
 
 
+def test_distinct_orders_are_counted_by_as_many_tasks_as_their_number_needs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(closed_days, "ORDERS_PER_TASK", 10)
+    rows = spark.range(1500).selectExpr("id % 2 AS store_id", f"DATE '{DAY}' AS period", "nullif(id % 100, 0) order_id")
+    counts = closed_days.count_days(rows, 1500)
+    counts.explain()
+    first_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert ", 150), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage
+    assert rows_of(counts) == [(0, DAY, 750, 49), (1, DAY, 750, 50)]
+
+
 def test_a_change_takes_back_what_the_order_counted_before(spark, folder, apply_with_stops):
     existing, moved = orders(spark, (1, at(0), at(0)), (1, at(0), at(0))), (2, date(2025, 4, 10), 1, None, 1)
     batches = [
